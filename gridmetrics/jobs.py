@@ -443,7 +443,7 @@ def _run_stream(spark: SparkSession, folder: str, with_load: bool):
     except Exception:
         aliases = None
     q = streaming.stream_interval_results(
-        spark, table_path(folder, "interval_results"), study.entities, aliases,
+        spark, table_path(folder, "interval_results"), study.table("entities"), aliases,
         paths["landing"], paths["facts"], paths["checkpoint"], paths["load"] if with_load else None,
     )
     q.awaitTermination()

@@ -296,11 +296,18 @@ def monthly_seasonality(study: Study) -> DataFrame:
 
 def hydro_seasons(study: Study) -> DataFrame:
     """Wet and dry months: highest and lowest monthly hydro generation in the
-    first scenario by name, applied to all scenarios."""
-    first = study.grid.agg(F.min("model").alias("scenario"))
+    first scenario by name, applied to all scenarios.  Months of that
+    scenario without hydro output count as zero."""
+    first = study.grid.agg(F.min("model").alias("_first"))
+    months = (
+        study.grid.join(F.broadcast(first), F.col("model") == F.col("_first"))
+        .select(F.col("model").alias("scenario"), F.month("timestamp").alias("m"))
+        .distinct()
+    )
     h = study.of("generators", properties=("Generation",)).where(F.col("category") == "Hydro")
-    h = h.join(F.broadcast(first), h.model == first.scenario)
-    m = h.groupBy("scenario", F.month("timestamp").alias("m")).agg(_z(F.sum("value")).alias("e"))
+    h = h.join(F.broadcast(first), F.col("model") == F.col("_first"))
+    e = h.groupBy(F.col("model").alias("scenario"), F.month("timestamp").alias("m")).agg(F.sum("value").alias("e"))
+    m = months.join(e, ["scenario", "m"], "left").withColumn("e", _z(F.col("e")))
     wet = F.min(F.struct((-F.col("e")).alias("k"), F.col("m").alias("m")))
     dry = F.min(F.struct(F.col("e").alias("k"), F.col("m").alias("m")))
     return m.groupBy("scenario").agg(wet.alias("w"), dry.alias("d")).select(

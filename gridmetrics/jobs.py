@@ -66,6 +66,9 @@ def plant_summary(spark: SparkSession, folder: str) -> DataFrame:
 def generation_series(spark: SparkSession, folder: str) -> DataFrame:
     return generation.generation_series(Study.open(spark, folder))
 
+def generation_ramps(spark: SparkSession, folder: str) -> DataFrame:
+    return generation.generation_ramps(Study.open(spark, folder))
+
 def installed_capacity(spark: SparkSession, folder: str) -> DataFrame:
     return generation.installed_capacity(Study.open(spark, folder))
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridmetrics.operators.series import day_window, duration_curve, extreme_at
-from gridmetrics.plans.base import OBJ, PROP, area_measures, area_series, system_series
+from gridmetrics.plans.base import area_measures, area_series, system_series
 from gridmetrics.plans.generation import FLEET
 from gridmetrics.settings import OVERALL, RESERVE_TYPES
 from gridmetrics.study import Study
@@ -17,8 +17,8 @@ def _z(c: Column) -> Column:
 
 
 def _available_rows() -> Column:
-    return ((OBJ == "generators") & (PROP == "Available Capacity")) | (
-        (OBJ == "batteries") & (PROP == "Generation Capacity")
+    return ((F.col("object") == "generators") & (F.col("property") == "Available Capacity")) | (
+        (F.col("object") == "batteries") & (F.col("property") == "Generation Capacity")
     )
 
 
@@ -76,8 +76,8 @@ def undispatched_capacity(study: Study) -> DataFrame:
         F.col("region").isNotNull() & F.col("category").isNotNull()
     )
     s = f.groupBy("model", "region", "category", "timestamp").agg(
-        _z(F.sum(F.when(PROP == "Available Capacity", F.col("value")))).alias("a"),
-        _z(F.sum(F.when(PROP == "Generation", F.col("value")))).alias("g"),
+        _z(F.sum(F.when(F.col("property") == "Available Capacity", F.col("value")))).alias("a"),
+        _z(F.sum(F.when(F.col("property") == "Generation", F.col("value")))).alias("g"),
     )
     return s.select("model", "region", "category", "timestamp",
                     F.greatest(F.col("a") - F.col("g"), F.lit(0.0)).alias("undispatched_mw"))
@@ -108,8 +108,8 @@ def operating_reserves(study: Study) -> DataFrame:
     return r.groupBy(
         "model", F.col("parent_type").alias("reserve_type"), "capacity_category", "category", "timestamp"
     ).agg(
-        _z(F.sum(F.when(PROP == "Available Response", F.col("value")))).alias("available_mw"),
-        _z(F.sum(F.when(PROP == "Provision", F.col("value")))).alias("provision_mw"),
+        _z(F.sum(F.when(F.col("property") == "Available Response", F.col("value")))).alias("available_mw"),
+        _z(F.sum(F.when(F.col("property") == "Provision", F.col("value")))).alias("provision_mw"),
     )
 
 
@@ -163,8 +163,8 @@ def plant_inertia_detail(study: Study) -> DataFrame:
     f = study.of("generators", properties=("Units", "Units Generating", "Installed Capacity"))
 
     def term(p: str) -> Column:
-        present = F.max(F.when(PROP == p, F.lit(1)))
-        return F.when(present.isNull(), F.lit(0.0)).otherwise(F.sum(F.when(PROP == p, F.col("value"))))
+        present = F.max(F.when(F.col("property") == p, F.lit(1)))
+        return F.when(present.isNull(), F.lit(0.0)).otherwise(F.sum(F.when(F.col("property") == p, F.col("value"))))
 
     s = f.groupBy("model", "name", "timestamp").agg(
         term("Units").alias("u"), term("Units Generating").alias("ug"), term("Installed Capacity").alias("ic"),

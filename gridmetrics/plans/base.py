@@ -10,6 +10,7 @@ summing to the level they report (regions or the system).
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -19,40 +20,47 @@ from gridmetrics.operators.series import dense_keys, dense_sum
 from gridmetrics.settings import FLEXIBLE_LOAD_KINDS, OVERALL, VRE
 from gridmetrics.study import Study
 
-OBJ = F.col("object")
-PROP = F.col("property")
 
 
 def is_vre() -> Column:
-    return (OBJ == "generators") & F.col("category").isin(*VRE)
+    return (F.col("object") == "generators") & F.col("category").isin(*VRE)
 
 
 def is_flexible_purchaser() -> Column:
     c = F.lit(False)
     for token, _ in FLEXIBLE_LOAD_KINDS:
         c = c | F.col("name").contains(token)
-    return (OBJ == "purchasers") & c
+    return (F.col("object") == "purchasers") & c
 
 
 def _region(props: Sequence[str]) -> Column:
-    return (OBJ == "regions") & PROP.isin(*props)
-
-
-MEASURES: dict[str, Column] = {
-    "load": _region(["Load"]),
-    "customer_load": _region(["Customer Load", "Unserved Energy"]),
-    "use": _region(["Unserved Energy"]),
-    "native_load": _region(["Native Load", "Unserved Energy"]),
-    "storage_load": _region(["Battery Load", "Pump Load"]),
-    "vre_available": is_vre() & (PROP == "Available Capacity"),
-    "vre_generation": is_vre() & (PROP == "Generation"),
-    "storage_generation": (OBJ == "batteries") & (PROP == "Generation"),
-    "flex_x": is_flexible_purchaser() & (PROP == "x"),
-    "net_export": (OBJ == "nodes") & (PROP == "Net DC Export"),
-    "gen_available": (OBJ == "generators") & (PROP == "Available Capacity"),
-    "available": ((OBJ == "generators") & (PROP == "Available Capacity"))
-    | ((OBJ == "batteries") & (PROP == "Generation Capacity")),
-}
+    return (F.col("object") == "regions") & F.col("property").isin(*props)
+
+
+# Shared hourly measures: name -> which facts it sums.
+MEASURE_NAMES = (
+    "load", "customer_load", "use", "native_load", "storage_load", "vre_available", "vre_generation",
+    "storage_generation", "flex_x", "net_export", "gen_available", "available",
+)
+
+
+def measure_rules() -> dict[str, Column]:
+    """Each shared measure and the condition on a fact row that makes it count."""
+    return {
+        "load": _region(["Load"]),
+        "customer_load": _region(["Customer Load", "Unserved Energy"]),
+        "use": _region(["Unserved Energy"]),
+        "native_load": _region(["Native Load", "Unserved Energy"]),
+        "storage_load": _region(["Battery Load", "Pump Load"]),
+        "vre_available": is_vre() & (F.col("property") == "Available Capacity"),
+        "vre_generation": is_vre() & (F.col("property") == "Generation"),
+        "storage_generation": (F.col("object") == "batteries") & (F.col("property") == "Generation"),
+        "flex_x": is_flexible_purchaser() & (F.col("property") == "x"),
+        "net_export": (F.col("object") == "nodes") & (F.col("property") == "Net DC Export"),
+        "gen_available": (F.col("object") == "generators") & (F.col("property") == "Available Capacity"),
+        "available": ((F.col("object") == "generators") & (F.col("property") == "Available Capacity"))
+        | ((F.col("object") == "batteries") & (F.col("property") == "Generation Capacity")),
+    }
 
 _OBJECTS = ("regions", "generators", "batteries", "purchasers", "nodes")
 _PROPERTIES = (
@@ -60,31 +68,50 @@ _PROPERTIES = (
     "Available Capacity", "Generation", "x", "Net DC Export", "Generation Capacity",
 )
 
-DOMAIN_FLAGS: dict[str, Column] = {
-    "has_regions": OBJ == "regions",
-    "has_vre": is_vre(),
-    "has_nodes": OBJ == "nodes",
-    "has_generation": OBJ.isin("generators", "batteries"),
-    "has_generators": OBJ == "generators",
-}
+def domain_flags() -> dict[str, Column]:
+    """Flags of an area: which kinds of hourly facts it has."""
+    return {
+        "has_regions": F.col("object") == "regions",
+        "has_vre": is_vre(),
+        "has_nodes": F.col("object") == "nodes",
+        "has_generation": F.col("object").isin("generators", "batteries"),
+        "has_generators": F.col("object") == "generators",
+    }
 
 
 def area_domain(study: Study) -> DataFrame:
     """(model, region) with flags telling which kinds of facts the region has."""
-    f = study.interval.where(OBJ.isin(*_OBJECTS)).where(F.col("region").isNotNull())
-    return f.groupBy("model", "region").agg(*[F.max(c).alias(n) for n, c in DOMAIN_FLAGS.items()])
-
-
-def area_measures(study: Study) -> DataFrame:
-    """All shared hourly sums per (model, region, timestamp), 0 where absent.
-
-    Facts of entities without a region are kept under a NULL region: regional
-    reports leave them out, system totals include them."""
-    f = study.interval.where(OBJ.isin(*_OBJECTS) & PROP.isin(*_PROPERTIES))
-    rows = f.select("model", "region", "timestamp", *[F.when(c, F.col("value")).alias(n) for n, c in MEASURES.items()])
+    f = study.present(*_OBJECTS).where(F.col("region").isNotNull())
+    return f.groupBy("model", "region").agg(*[F.max(c).alias(n) for n, c in domain_flags().items()])
+
+
+def referenced_measures(columns) -> list[str]:
+    """Names of the shared measures that some expressions use.
+
+    A measure is referenced when its name appears as a column identifier in
+    the expression text, e.g. `(customer_load - vre_available)`."""
+    text = " ".join(str(c) for c in columns)
+    return [m for m in MEASURE_NAMES if re.search(rf"(?<![\w`]){m}(?![\w`])", text)]
+
+
+def area_measures(study: Study, names: Sequence[str] | None = None) -> DataFrame:
+    """Shared hourly sums per (model, region, timestamp), 0 where absent.
+
+    `names` limits the work to some measures: only the facts those measures
+    read are cleaned and shuffled (the filter reaches the Parquet scan), so a
+    load report never moves generator rows.  Facts of entities without a
+    region are kept under a NULL region: regional reports leave them out,
+    system totals include them."""
+    names = list(MEASURE_NAMES) if names is None else [n for n in MEASURE_NAMES if n in set(names)]
+    rules = measure_rules()
+    wanted = F.lit(False)
+    for n in names:
+        wanted = wanted | rules[n]
+    f = study.interval.where(F.col("object").isin(*_OBJECTS) & F.col("property").isin(*_PROPERTIES)).where(wanted)
+    rows = f.select("model", "region", "timestamp", *[F.when(rules[n], F.col("value")).alias(n) for n in names])
     regions = area_domain(study).select("model", "region")
     dense = dense_keys(study.grid, regions)
-    return dense_sum(rows, ["model", "region", "timestamp"], list(MEASURES), dense)
+    return dense_sum(rows, ["model", "region", "timestamp"], names, dense)
 
 
 def area_series(
@@ -96,25 +123,29 @@ def area_series(
 ) -> DataFrame:
     """Regional series of derived columns, plus an 'Overall' system row.
 
-    `columns` are expressions over the shared measures.  The system row sums
-    the measures over the kept regions first and then evaluates the
-    expressions, so non-linear ones (clamps, ratios) are system-level.
+    `columns` are expressions over the shared measures; only the measures
+    they reference are computed.  The system row sums the measures over the
+    kept regions first and then evaluates the expressions, so non-linear ones
+    (clamps, ratios) are system-level.
     """
-    m = measures if measures is not None else area_measures(study)
-    m = m.where(F.col("region").isNotNull())
+    if measures is None:
+        measures = area_measures(study, referenced_measures(columns.values()))
+    m = measures.where(F.col("region").isNotNull())
     if domain_flag is not None:
         dom = area_domain(study).where(domain_flag).select("model", "region")
         m = m.join(F.broadcast(dom), ["model", "region"], "left_semi")
     if overall:
-        tot = m.groupBy("model", "timestamp").agg(*[F.sum(c).alias(c) for c in MEASURES])
+        sums = [c for c in m.columns if c in MEASURE_NAMES]
+        tot = m.groupBy("model", "timestamp").agg(*[F.sum(c).alias(c) for c in sums])
         m = m.unionByName(tot.withColumn("region", F.lit(OVERALL)).select(*m.columns))
     return m.select("model", "region", "timestamp", *[e.alias(n) for n, e in columns.items()])
 
 
 def system_series(study: Study, columns: dict[str, Column]) -> DataFrame:
     """System-level (all regions summed) series of derived columns."""
-    m = area_measures(study)
-    tot = m.groupBy("model", "timestamp").agg(*[F.sum(c).alias(c) for c in MEASURES])
+    m = area_measures(study, referenced_measures(columns.values()))
+    sums = [c for c in m.columns if c in MEASURE_NAMES]
+    tot = m.groupBy("model", "timestamp").agg(*[F.sum(c).alias(c) for c in sums])
     return tot.select("model", "timestamp", *[e.alias(n) for n, e in columns.items()])
 
 

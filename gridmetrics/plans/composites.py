@@ -19,7 +19,7 @@ from gridmetrics.operators.series import (
     top_periods,
 )
 from gridmetrics.plans import adequacy, costs, generation, netload
-from gridmetrics.plans.base import MEASURES, PROP, area_measures, area_series, net_load_expr
+from gridmetrics.plans.base import MEASURE_NAMES, area_measures, area_series, net_load_expr
 from gridmetrics.plans.generation import FLEET
 from gridmetrics.settings import OVERALL, RAMP_TOP_FRACTION, RESERVE_TYPES, TOP_K, TOTAL, VRE
 from gridmetrics.study import Study
@@ -53,8 +53,8 @@ def _fixed_columns(export: Column) -> dict[str, Column]:
 
 def _generation_by_category(study: Study, regions: DataFrame) -> DataFrame:
     f = study.of(*FLEET)
-    cats = domain(f, "model", "category")
-    rows = f.where((PROP == "Generation") & F.col("category").isNotNull() & F.col("region").isNotNull())
+    cats = domain(study.present(*FLEET), "model", "category")
+    rows = f.where((F.col("property") == "Generation") & F.col("category").isNotNull() & F.col("region").isNotNull())
     rows = rows.select("model", "region", "timestamp", F.col("category").alias("series"), F.col("value").alias("value_mw"))
     keys = ["model", "region", "timestamp", "series"]
     dense = dense_keys(study.grid, regions, cats.withColumnRenamed("category", "series"))
@@ -75,7 +75,7 @@ def dispatch_stack(study: Study) -> DataFrame:
 def system_dispatch_stack(study: Study) -> DataFrame:
     """Hourly system dispatch stack (GW), trade netted across regions first."""
     m = area_measures(study).where(F.col("region").isNotNull())
-    s = m.groupBy("model", "timestamp").agg(*[F.sum(c).alias(c) for c in MEASURES])
+    s = m.groupBy("model", "timestamp").agg(*[F.sum(c).alias(c) for c in MEASURE_NAMES])
     fixed = s.select("model", "timestamp", *[e.alias(n) for n, e in _fixed_columns(F.col("net_export")).items()])
     fixed = fixed.unpivot(["model", "timestamp"], list(FIXED_SERIES), "series", "value_mw")
     regions = m.select("model", "region").distinct()
@@ -160,7 +160,7 @@ def emission_savings(study: Study) -> DataFrame:
 def _system_orig(study: Study) -> DataFrame:
     v = netload._variant_columns()
     s = area_series(study, {"orig": v["orig"], "unshifted": F.col("native_load") + F.col("flex_x")},
-                    netload.NET_DOMAIN).where(F.col("region") == OVERALL)
+                    netload.net_domain()).where(F.col("region") == OVERALL)
     return s.select("model", "timestamp", "orig", "unshifted")
 
 
@@ -170,6 +170,12 @@ def _subtech_generation(study: Study) -> DataFrame:
     return f.select("model", F.col("capacity_category").alias("sub_technology"), "timestamp", val.alias("v"))
 
 
+def _subtech_domain(study: Study) -> DataFrame:
+    """(model, sub_technology) of plants with generation facts."""
+    p = study.present(*FLEET, properties=("Generation",)).where(F.col("capacity_category").isNotNull())
+    return domain(p.withColumnRenamed("capacity_category", "sub_technology"), "model", "sub_technology")
+
+
 def _mean_at(rows: DataFrame, tops: DataFrame, subs: DataFrame) -> DataFrame:
     """Mean over each scenario's top periods of a sub-technology value (0 where absent)."""
     k = tops.groupBy("model").agg(F.count(F.lit(1)).alias("_k"))
@@ -185,7 +191,7 @@ def peak_contribution(study: Study, k: int = TOP_K) -> DataFrame:
     o = _system_orig(study)
     tops = top_periods(o, ["model"], "orig", k)
     gen = _subtech_generation(study)
-    subs = domain(gen, "model", "sub_technology")
+    subs = _subtech_domain(study)
     main = _mean_at(gen, tops, subs)
     ul = top_periods(o, ["model"], "unshifted", k).groupBy("model").agg(F.avg("unshifted").alias("u"))
     ol = tops.groupBy("model").agg(F.avg("orig").alias("o"))
@@ -205,14 +211,14 @@ def ramp_contribution(study: Study, fraction: float = RAMP_TOP_FRACTION) -> Data
     ramps = ramps.join(F.broadcast(periods), "model")
     tops = top_periods(ramps, ["model"], "ramp1_mw", F.col("_k"))
     gen = _subtech_generation(study)
-    subs = domain(gen, "model", "sub_technology")
+    subs = _subtech_domain(study)
     keys = ["model", "sub_technology", "timestamp"]
     series = dense_sum(gen, keys, ["v"], dense_keys(study.grid, subs))
     series = lag_difference(series, ["model", "sub_technology"], "v", 1, "_r")
     series = series.select("model", "sub_technology", "timestamp", F.greatest(F.col("_r"), F.lit(0.0)).alias("v"))
     main = _mean_at(series, tops, subs)
     o = netload.area_series(study, {"orig": netload._variant_columns()["orig"], "net": net_load_expr()},
-                            netload.NET_DOMAIN).where(F.col("region") == OVERALL)
+                            netload.net_domain()).where(F.col("region") == OVERALL)
     o = lag_difference(o, ["model"], "orig", 1, "ro")
     o = lag_difference(o, ["model"], "net", 1, "rn")
     co = duration_curve(o, ["model"], "ro").withColumnRenamed("ro", "a")
@@ -245,8 +251,8 @@ def reserve_contribution(study: Study, k: int = TOP_K) -> DataFrame:
     tops = top_periods(_system_orig(study), ["model"], "orig", k).select("model", "timestamp", F.lit(True).alias("_top"))
     r = r.join(F.broadcast(tops), ["model", "timestamp"], "left")
     s = r.groupBy("model", F.col("parent_type").alias("reserve_type"), F.col("capacity_category").alias("sub_technology")).agg(
-        F.sum(F.when(PROP == "Provision", F.col("value"))).alias("p"),
-        F.sum(F.when((PROP == "Available Response") & F.col("_top").isNotNull(), F.greatest(F.col("value"), F.lit(0.0)))).alias("a"),
+        F.sum(F.when(F.col("property") == "Provision", F.col("value"))).alias("p"),
+        F.sum(F.when((F.col("property") == "Available Response") & F.col("_top").isNotNull(), F.greatest(F.col("value"), F.lit(0.0)))).alias("a"),
     )
     subs = domain(r, "model", "capacity_category").withColumnRenamed("capacity_category", "sub_technology")
     subs = subs.withColumn("reserve_type", F.explode(F.array(*[F.lit(t) for t in RESERVE_TYPES])))
@@ -331,7 +337,7 @@ def days_of_interest(study: Study) -> DataFrame:
             "net": net_load_expr(), "sto": v["sto"], "load": F.col("load"), "available": F.col("available"),
             "curtailment": F.col("vre_available") - F.col("vre_generation"), "use": F.col("use"),
         },
-        netload.NET_DOMAIN,
+        netload.net_domain(),
     ).where(F.col("region") == OVERALL)
     s = lag_difference(s, ["model"], "net", 1, "ramp")
     parts = []

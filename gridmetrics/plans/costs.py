@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from gridmetrics.functions import pollutant, sumif
 from gridmetrics.operators.series import with_totals
-from gridmetrics.plans.base import PROP
 from gridmetrics.plans.generation import FLEET
 from gridmetrics.settings import OVERALL, TOTAL
 from gridmetrics.sources import facts as _facts
@@ -36,14 +35,14 @@ _OPERATING = {"Emissions Cost": "Emissions", "Fuel Cost": "Fuel", "Start & Shutd
 
 def _annual_components(study: Study, with_capex: bool) -> DataFrame:
     f = study.of(*FLEET, annual=True).where(F.col("region").isNotNull() & F.col("category").isNotNull())
-    comp = F.when(PROP == "Generation", F.lit("VO&M"))
-    val = F.when(PROP == "Generation", F.col("value") * _z(F.col("vom")) / 1e3)
+    comp = F.when(F.col("property") == "Generation", F.lit("VO&M"))
+    val = F.when(F.col("property") == "Generation", F.col("value") * _z(F.col("vom")) / 1e3)
     for prop, name in _OPERATING.items():
-        comp = comp.when(PROP == prop, F.lit(name))
-        val = val.when(PROP == prop, F.col("value") / 1e3)
+        comp = comp.when(F.col("property") == prop, F.lit(name))
+        val = val.when(F.col("property") == prop, F.col("value") / 1e3)
     if with_capex:
-        comp = comp.when(PROP == "Installed Capacity", F.lit("Capex"))
-        val = val.when(PROP == "Installed Capacity", F.col("value") * _z(F.col("capex")) / 1e3)
+        comp = comp.when(F.col("property") == "Installed Capacity", F.lit("Capex"))
+        val = val.when(F.col("property") == "Installed Capacity", F.col("value") * _z(F.col("capex")) / 1e3)
     rows = f.select("model", "region", "category", comp.alias("component"), val.alias("cost_musd"))
     rows = rows.where(F.col("component").isNotNull())
     ramp = ramp_costs(study).select(
@@ -72,9 +71,9 @@ def violation_costs(study: Study) -> DataFrame:
         F.col("category") == "Coal"
     )
     per_plant = coal.groupBy("model", "name").agg(
-        F.max(F.when(PROP == "Min Energy Violation", F.lit(1))).alias("has_mev"),
-        sumif(PROP == "Min Energy Violation").alias("mev"),
-        sumif(PROP == "Average Cost").alias("ac"),
+        F.max(F.when(F.col("property") == "Min Energy Violation", F.lit(1))).alias("has_mev"),
+        sumif(F.col("property") == "Min Energy Violation").alias("mev"),
+        sumif(F.col("property") == "Average Cost").alias("ac"),
     ).where(F.col("has_mev") == 1)
     mev = per_plant.groupBy("model").agg((_z(F.sum(F.col("mev") * F.col("ac"))) / 1e3).alias("cost_musd")).select(
         "model", F.lit("Coal").alias("category"), F.lit("Min Energy Violation").alias("component"), "cost_musd"
@@ -97,7 +96,7 @@ def build_costs(study: Study) -> DataFrame:
     """Annualised build cost (million USD) per technology, without all-zero
     technologies or scenarios."""
     f = study.of(*FLEET, annual=True).where(F.col("category").isNotNull())
-    s = f.groupBy("model", "category").agg((_z(sumif(PROP == "Annualized Build Cost")) / 1e3).alias("build_cost_musd"))
+    s = f.groupBy("model", "category").agg((_z(sumif(F.col("property") == "Annualized Build Cost")) / 1e3).alias("build_cost_musd"))
     nz = F.max(F.abs("build_cost_musd"))
     s = s.withColumn("_c", nz.over(Window.partitionBy("category"))).withColumn("_m", nz.over(Window.partitionBy("model")))
     return s.where((F.col("_c") > 0) & (F.col("_m") > 0)).select("model", "category", "build_cost_musd")
@@ -110,7 +109,7 @@ def fuel_offtake(study: Study) -> DataFrame:
 
 
 def _co2(study: Study, obj: str) -> DataFrame:
-    r = study.annual_relations.where((F.col("object") == obj) & (PROP == "Production"))
+    r = study.annual_relations.where((F.col("object") == obj) & (F.col("property") == "Production"))
     return r.where(F.col("parent").contains("CO2"))
 
 
@@ -142,7 +141,7 @@ def co2_intensity(study: Study) -> DataFrame:
 
 def emissions_by_pollutant(study: Study) -> DataFrame:
     """Annual emissions from generators (Mt) per pollutant family."""
-    r = study.annual_relations.where((F.col("object") == "emissions_generators") & (PROP == "Production"))
+    r = study.annual_relations.where((F.col("object") == "emissions_generators") & (F.col("property") == "Production"))
     return r.groupBy("model", pollutant("parent").alias("pollutant")).agg((_z(F.sum("value")) / 1e6).alias("emissions_mt"))
 
 

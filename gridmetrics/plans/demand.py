@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from gridmetrics.functions import sumif
 from gridmetrics.operators.series import dense_keys, dense_sum, domain, duration_curve, with_total
-from gridmetrics.plans.base import PROP, area_series, net_load_expr
+from gridmetrics.plans.base import area_series, net_load_expr
 from gridmetrics.settings import FLEXIBLE_LOAD_KINDS
 from gridmetrics.study import Study
 
-REGION_DOMAIN = F.col("has_regions")
 
 
 def _z(c):
@@ -22,30 +21,30 @@ def annual_load(study: Study) -> DataFrame:
     """Annual load and customer load (GWh) per scenario and region from node results."""
     n = study.of("nodes", annual=True).where(F.col("region").isNotNull())
     return n.groupBy("model", "region").agg(
-        _z(sumif(PROP == "Load")).alias("load_gwh"),
-        _z(sumif(PROP.isin("Customer Load", "Unserved Energy"))).alias("customer_load_gwh"),
+        _z(sumif(F.col("property") == "Load")).alias("load_gwh"),
+        _z(sumif(F.col("property").isin("Customer Load", "Unserved Energy"))).alias("customer_load_gwh"),
     )
 
 
 def annual_unserved_energy(study: Study) -> DataFrame:
     """Annual unserved energy (GWh) per scenario and region from node results."""
     n = study.of("nodes", annual=True).where(F.col("region").isNotNull())
-    return n.groupBy("model", "region").agg(_z(sumif(PROP == "Unserved Energy")).alias("use_gwh"))
+    return n.groupBy("model", "region").agg(_z(sumif(F.col("property") == "Unserved Energy")).alias("use_gwh"))
 
 
 def load_series(study: Study) -> DataFrame:
     """Hourly total load (MW) per scenario and region, with a system total."""
-    return area_series(study, {"load_mw": F.col("load")}, REGION_DOMAIN)
+    return area_series(study, {"load_mw": F.col("load")}, F.col("has_regions"))
 
 
 def customer_load_series(study: Study) -> DataFrame:
     """Hourly demand before load shedding: customer load plus unserved energy."""
-    return area_series(study, {"customer_load_mw": F.col("customer_load")}, REGION_DOMAIN)
+    return area_series(study, {"customer_load_mw": F.col("customer_load")}, F.col("has_regions"))
 
 
 def storage_load_series(study: Study) -> DataFrame:
     """Hourly charging demand of batteries and pumped storage."""
-    return area_series(study, {"storage_load_mw": F.col("storage_load")}, REGION_DOMAIN)
+    return area_series(study, {"storage_load_mw": F.col("storage_load")}, F.col("has_regions"))
 
 
 def unshifted_load_series(study: Study) -> DataFrame:
@@ -53,19 +52,19 @@ def unshifted_load_series(study: Study) -> DataFrame:
     return area_series(
         study,
         {"native_load_mw": F.col("native_load"), "unshifted_load_mw": F.col("native_load") + F.col("flex_x")},
-        REGION_DOMAIN,
+        F.col("has_regions"),
     )
 
 
 def flexible_load_profiles(study: Study) -> DataFrame:
     """Hourly EV, DSM and electrolyser load after (Load) and before (x) shifting."""
     p = study.of("purchasers").where(F.col("region").isNotNull())
-    regions = domain(p, "model", "region")
+    regions = domain(study.present("purchasers"), "model", "region")
     kinds_arr = F.array(*[F.when(F.col("name").contains(tok), F.lit(kind)) for tok, kind in FLEXIBLE_LOAD_KINDS])
-    rows = p.where(PROP.isin("Load", "x")).select(
+    rows = p.where(F.col("property").isin("Load", "x")).select(
         "model", "region", "timestamp", F.explode(F.array_compact(kinds_arr)).alias("kind"),
-        F.when(PROP == "Load", F.col("value")).alias("shifted_mw"),
-        F.when(PROP == "x", F.col("value")).alias("unshifted_mw"),
+        F.when(F.col("property") == "Load", F.col("value")).alias("shifted_mw"),
+        F.when(F.col("property") == "x", F.col("value")).alias("unshifted_mw"),
     )
     all_kinds = F.array(*[F.lit(kind) for _, kind in FLEXIBLE_LOAD_KINDS])
     dense = dense_keys(study.grid, regions.withColumn("kind", F.explode(all_kinds)))
@@ -76,7 +75,7 @@ def flexible_load_profiles(study: Study) -> DataFrame:
 
 def daily_unserved_energy(study: Study) -> DataFrame:
     """Daily unserved energy (GWh) and its largest hourly value per area."""
-    s = area_series(study, {"use": F.col("use")}, REGION_DOMAIN)
+    s = area_series(study, {"use": F.col("use")}, F.col("has_regions"))
     return s.groupBy("model", "region", F.to_date("timestamp").alias("day")).agg(
         (F.sum("use") / 1000.0).alias("use_gwh"), F.max("use").alias("max_use_mw")
     )
@@ -97,7 +96,7 @@ def load_duration_curves(study: Study) -> DataFrame:
     s = area_series(
         study,
         {"customer": F.col("customer_load"), "unshifted": F.col("native_load") + F.col("flex_x")},
-        REGION_DOMAIN,
+        F.col("has_regions"),
     )
     long = s.unpivot(["model", "region", "timestamp"], ["customer", "unshifted"], "variant", "value_mw")
     return duration_curve(long, ["model", "variant", "region"], "value_mw").select(

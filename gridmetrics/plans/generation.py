@@ -6,8 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridmetrics.functions import sumif
-from gridmetrics.operators.series import dense_keys, dense_sum, domain, duration_curve, with_total, with_totals
-from gridmetrics.plans.base import PROP
+from gridmetrics.operators.series import (
+    dense_keys,
+    dense_sum,
+    domain,
+    duration_curve,
+    lag_difference,
+    with_total,
+    with_totals,
+)
 from gridmetrics.settings import OVERALL, TOTAL
 from gridmetrics.study import Study
 
@@ -25,7 +32,7 @@ def is_battery_tech() -> Column:
 def capacity_rows(prop_default: str = "Installed Capacity", prop_battery: str = "Generation Capacity") -> Column:
     """Which fact rows make up an entity's capacity: `prop_default`, except that
     battery technologies (weo_tech 'Battery') use `prop_battery`."""
-    return F.when(is_battery_tech(), PROP == prop_battery).otherwise(PROP == prop_default)
+    return F.when(is_battery_tech(), F.col("property") == prop_battery).otherwise(F.col("property") == prop_default)
 
 
 def fleet_annual(study: Study) -> DataFrame:
@@ -36,7 +43,7 @@ def annual_generation(study: Study) -> DataFrame:
     """Annual generation (GWh) per scenario, region and technology, zero-filled
     over every region and technology seen, with Overall and Total rows."""
     f = fleet_annual(study).where(F.col("region").isNotNull() & F.col("category").isNotNull())
-    rows = f.select("model", "region", "category", F.when(PROP == "Generation", F.col("value")).alias("generation_gwh"))
+    rows = f.select("model", "region", "category", F.when(F.col("property") == "Generation", F.col("value")).alias("generation_gwh"))
     # Every scenario x region x category seen: bounded by the entity index and
     # built by exploding three short distinct-value lists, so no join is needed.
     lists = f.agg(F.collect_set("model").alias("ms"), F.collect_set("region").alias("rs"),
@@ -56,7 +63,7 @@ def plant_summary(study: Study) -> DataFrame:
     f = fleet_annual(study)
     rows = f.select(
         "model", "name",
-        F.when(PROP == "Generation", F.col("value")).alias("generation_gwh"),
+        F.when(F.col("property") == "Generation", F.col("value")).alias("generation_gwh"),
         F.when(capacity_rows(), F.col("value")).alias("capacity_mw"),
     )
     lists = f.agg(F.collect_set("model").alias("ms"), F.collect_set("name").alias("ns"))
@@ -68,15 +75,26 @@ def generation_series(study: Study) -> DataFrame:
     """Hourly generation (MW) per scenario, region and technology, zero-filled
     over technologies present in the scenario, with a system total."""
     f = study.of(*FLEET)
-    regions = domain(f, "model", "region")
-    cats = domain(f, "model", "category")
-    rows = f.where(PROP == "Generation").where(F.col("category").isNotNull() & F.col("region").isNotNull())
+    regions = domain(study.present(*FLEET), "model", "region")
+    cats = domain(study.present(*FLEET), "model", "category")
+    rows = f.where(F.col("property") == "Generation").where(F.col("category").isNotNull() & F.col("region").isNotNull())
     rows = rows.select("model", "region", "category", "timestamp", F.col("value").alias("generation_mw"))
     keys = ["model", "region", "category", "timestamp"]
     s = dense_sum(rows, keys, ["generation_mw"], dense_keys(study.grid, regions, cats))
     return with_total(s, keys, "region", ["generation_mw"]).select(*keys, "generation_mw")
 
 
+def generation_ramps(study: Study) -> DataFrame:
+    """One- and three-hour change of each technology's output per scenario and
+    area.  Each window holds one (scenario, area, technology) series, so no
+    difference ever reaches across scenarios or areas."""
+    keys = ["model", "region", "category"]
+    s = generation_series(study)
+    s = lag_difference(s, keys, "generation_mw", 1, "ramp1_mw")
+    s = lag_difference(s, keys, "generation_mw", 3, "ramp3_mw")
+    return s.select(*keys, "timestamp", "ramp1_mw", "ramp3_mw")
+
+
 def installed_capacity(study: Study) -> DataFrame:
     """Installed capacity (MW) per scenario, region and technology, batteries
     by power rating, with Overall and Total rows."""
@@ -89,7 +107,7 @@ def capacity_factor(study: Study) -> DataFrame:
     """Annual capacity factor = GWh / (MW / 1000 × 24 × days in the year)."""
     f = fleet_annual(study).where(F.col("region").isNotNull() & F.col("category").isNotNull())
     s = f.groupBy("model", "region", "category").agg(
-        _z(sumif(PROP == "Generation")).alias("g"),
+        _z(sumif(F.col("property") == "Generation")).alias("g"),
         _z(sumif(capacity_rows())).alias("c"),
         F.max(F.dayofyear(F.make_date(F.year("timestamp"), F.lit(12), F.lit(31)))).alias("days"),
     )
@@ -102,7 +120,7 @@ def capacity_factor(study: Study) -> DataFrame:
 def unit_starts(study: Study) -> DataFrame:
     """Annual unit starts per scenario and technology."""
     f = fleet_annual(study).where(F.col("category").isNotNull())
-    return f.groupBy("model", "category").agg(_z(sumif(PROP == "Units Started")).alias("starts"))
+    return f.groupBy("model", "category").agg(_z(sumif(F.col("property") == "Units Started")).alias("starts"))
 
 
 def max_plant_output(study: Study) -> DataFrame:
@@ -125,8 +143,8 @@ def outage_series(study: Study) -> DataFrame:
     """Hourly forced and planned outage (MW) per scenario and technology."""
     f = study.of("generators", properties=("Forced Outage", "Maintenance")).where(F.col("category").isNotNull())
     s = f.groupBy("model", "category", "timestamp").agg(
-        _z(sumif(PROP == "Forced Outage")).alias("forced_mw"),
-        _z(sumif(PROP == "Maintenance")).alias("maintenance_mw"),
+        _z(sumif(F.col("property") == "Forced Outage")).alias("forced_mw"),
+        _z(sumif(F.col("property") == "Maintenance")).alias("maintenance_mw"),
     )
     return s.withColumn("outage_mw", F.col("forced_mw") + F.col("maintenance_mw"))
 
@@ -135,8 +153,8 @@ def generation_duration_curves(study: Study) -> DataFrame:
     """Duration curve of each technology's hourly output, absolute and
     relative to its installed capacity."""
     f = study.of(*FLEET)
-    cats = domain(f, "model", "category")
-    rows = f.where(PROP == "Generation").where(F.col("category").isNotNull()).select(
+    cats = domain(study.present(*FLEET), "model", "category")
+    rows = f.where(F.col("property") == "Generation").where(F.col("category").isNotNull()).select(
         "model", "category", "timestamp", F.col("value").alias("generation_mw")
     )
     keys = ["model", "category", "timestamp"]

@@ -17,7 +17,9 @@ from gridmetrics.plans.base import area_series, net_load_expr
 from gridmetrics.settings import CURVE_HEAD_FRACTION, OVERALL, TOP_K
 from gridmetrics.study import Study
 
-NET_DOMAIN = F.col("has_regions") | F.col("has_vre")
+def net_domain():
+    """Areas with region facts or VRE plants."""
+    return F.col("has_regions") | F.col("has_vre")
 VARIANTS = ("curtail", "orig", "sto", "sto_curtail")
 
 
@@ -37,25 +39,25 @@ def _variant_columns() -> dict:
 def net_load(study: Study) -> DataFrame:
     """Customer demand minus available VRE per scenario, region and hour,
     with a system total."""
-    return area_series(study, {"net_load_mw": net_load_expr()}, NET_DOMAIN)
+    return area_series(study, {"net_load_mw": net_load_expr()}, net_domain())
 
 
 def net_load_variants(study: Study) -> DataFrame:
     """Net load after curtailment, before load shifting and with storage."""
-    return area_series(study, _variant_columns(), NET_DOMAIN)
+    return area_series(study, _variant_columns(), net_domain())
 
 
 def net_load_duration_curves(study: Study) -> DataFrame:
     """Duration curves of net load and its four variants per scenario and area."""
     cols = {"net": net_load_expr(), **_variant_columns()}
-    s = area_series(study, cols, NET_DOMAIN)
+    s = area_series(study, cols, net_domain())
     long = s.unpivot(["model", "region", "timestamp"], list(cols), "variant", "value_mw")
     curve = duration_curve(long, ["model", "variant", "region"], "value_mw")
     return curve.select("model", "variant", "region", "rank", "value_mw")
 
 
 def _ramps(study: Study) -> DataFrame:
-    s = area_series(study, {"net": net_load_expr(), "cl": F.col("customer_load")}, NET_DOMAIN)
+    s = area_series(study, {"net": net_load_expr(), "cl": F.col("customer_load")}, net_domain())
     keys = ["model", "region"]
     s = lag_difference(s, keys, "net", 1, "ramp1_mw")
     s = lag_difference(s, keys, "net", 3, "ramp3_mw")
@@ -120,7 +122,7 @@ def daily_net_load(study: Study) -> DataFrame:
 
 def system_curves(study: Study, variants: tuple[str, ...] = ("net", "orig")) -> DataFrame:
     cols = {"net": net_load_expr(), **_variant_columns()}
-    s = area_series(study, {v: cols[v] for v in variants}, NET_DOMAIN).where(F.col("region") == OVERALL)
+    s = area_series(study, {v: cols[v] for v in variants}, net_domain()).where(F.col("region") == OVERALL)
     long = s.unpivot(["model", "timestamp"], list(variants), "variant", "value_mw")
     return duration_curve(long, ["model", "variant"], "value_mw")
 

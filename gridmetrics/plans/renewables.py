@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from gridmetrics.functions import sumif
 from gridmetrics.operators.series import dense_keys, dense_sum, duration_curve, with_total
-from gridmetrics.plans.base import PROP, area_domain, system_series
+from gridmetrics.plans.base import area_domain, system_series
 from gridmetrics.plans.generation import FLEET, fleet_annual
 from gridmetrics.settings import CONSTRAINED_RE, COFIRING_BIO_RATIO, RE, VRE
 from gridmetrics.study import Study
 
-CAT = F.col("category")
 
 
 def _z(c: Column) -> Column:
@@ -26,23 +25,23 @@ def _ratio_or_null(a: Column, b: Column) -> Column:
 def re_curtailment_series(study: Study) -> DataFrame:
     """Hourly VRE curtailment and constrained-RE spill per technology and region."""
     f = study.of("generators", properties=("Available Capacity", "Generation", "Min Energy Violation"))
-    f = f.where(CAT.isin(*VRE, *CONSTRAINED_RE) & F.col("region").isNotNull())
-    vre = CAT.isin(*VRE)
+    f = f.where(F.col("category").isin(*VRE, *CONSTRAINED_RE) & F.col("region").isNotNull())
+    vre = F.col("category").isin(*VRE)
     signed = (
-        F.when(vre & (PROP == "Available Capacity"), F.col("value"))
-        .when(vre & (PROP == "Generation"), -F.col("value"))
-        .when(~vre & (PROP == "Min Energy Violation"), F.col("value"))
+        F.when(vre & (F.col("property") == "Available Capacity"), F.col("value"))
+        .when(vre & (F.col("property") == "Generation"), -F.col("value"))
+        .when(~vre & (F.col("property") == "Min Energy Violation"), F.col("value"))
     )
     return f.groupBy("model", "category", "region", "timestamp").agg(_z(F.sum(signed)).alias("curtailed_mw"))
 
 
 def renewable_shares(study: Study) -> DataFrame:
     """RE and VRE shares of annual generation per region and overall."""
-    f = fleet_annual(study).where(F.col("region").isNotNull() & (PROP == "Generation"))
+    f = fleet_annual(study).where(F.col("region").isNotNull() & (F.col("property") == "Generation"))
     s = f.groupBy("model", "region").agg(
         _z(F.sum("value")).alias("g"),
-        _z(sumif(CAT.isin(*RE))).alias("re"),
-        _z(sumif(CAT.isin(*VRE))).alias("vre"),
+        _z(sumif(F.col("category").isin(*RE))).alias("re"),
+        _z(sumif(F.col("category").isin(*VRE))).alias("vre"),
     )
     s = with_total(s, ["model", "region"], "region", ["g", "re", "vre"])
     return s.select("model", "region", _ratio_or_null(F.col("re"), F.col("g")).alias("re_share"),
@@ -51,10 +50,10 @@ def renewable_shares(study: Study) -> DataFrame:
 
 def available_vre_share(study: Study) -> DataFrame:
     """Share of VRE before curtailment: A / (A + other generation)."""
-    a = study.of("generators", properties=("Available Capacity",)).where(CAT.isin(*VRE) & F.col("region").isNotNull())
+    a = study.of("generators", properties=("Available Capacity",)).where(F.col("category").isin(*VRE) & F.col("region").isNotNull())
     a = a.groupBy("model", "region").agg((F.sum("value") / 1000.0).alias("a"))
-    n = fleet_annual(study).where((PROP == "Generation") & F.col("region").isNotNull())
-    n = n.where(~F.coalesce(CAT.isin(*VRE), F.lit(False)))
+    n = fleet_annual(study).where((F.col("property") == "Generation") & F.col("region").isNotNull())
+    n = n.where(~F.coalesce(F.col("category").isin(*VRE), F.lit(False)))
     n = n.groupBy("model", "region").agg(F.sum("value").alias("n"))
     s = a.join(n, ["model", "region"], "full").select("model", "region", _z(F.col("a")).alias("a"), _z(F.col("n")).alias("n"))
     s = with_total(s, ["model", "region"], "region", ["a", "n"])
@@ -65,12 +64,12 @@ def available_vre_share(study: Study) -> DataFrame:
 def vre_curtailment_series(study: Study) -> DataFrame:
     """Hourly available and dispatched VRE output and curtailment per region and technology."""
     regions = area_domain(study).where(F.col("has_regions")).select("model", "region")
-    f = study.of("generators", properties=("Available Capacity", "Generation")).where(CAT.isin(*VRE))
+    f = study.of("generators", properties=("Available Capacity", "Generation")).where(F.col("category").isin(*VRE))
     f = f.join(F.broadcast(regions), ["model", "region"], "left_semi")
     rows = f.select(
         "model", "region", "category", "timestamp",
-        F.when(PROP == "Available Capacity", F.col("value")).alias("available_mw"),
-        F.when(PROP == "Generation", F.col("value")).alias("generation_mw"),
+        F.when(F.col("property") == "Available Capacity", F.col("value")).alias("available_mw"),
+        F.when(F.col("property") == "Generation", F.col("value")).alias("generation_mw"),
     )
     cats = regions.withColumn("category", F.explode(F.array(*[F.lit(c) for c in VRE])))
     keys = ["model", "region", "category", "timestamp"]
@@ -82,18 +81,18 @@ def vre_curtailment_series(study: Study) -> DataFrame:
 
 def vre_daily_energy(study: Study) -> DataFrame:
     """Daily available, generated and curtailed VRE energy (GWh)."""
-    f = study.of("generators", properties=("Available Capacity", "Generation")).where(CAT.isin(*VRE))
+    f = study.of("generators", properties=("Available Capacity", "Generation")).where(F.col("category").isin(*VRE))
     f = f.where(F.col("region").isNotNull())
     s = f.groupBy("model", "category", "region", F.to_date("timestamp").alias("day")).agg(
-        (_z(sumif(PROP == "Available Capacity")) / 1000.0).alias("available_gwh"),
-        (_z(sumif(PROP == "Generation")) / 1000.0).alias("generation_gwh"),
+        (_z(sumif(F.col("property") == "Available Capacity")) / 1000.0).alias("available_gwh"),
+        (_z(sumif(F.col("property") == "Generation")) / 1000.0).alias("generation_gwh"),
     )
     return s.withColumn("curtailed_gwh", F.col("available_gwh") - F.col("generation_gwh"))
 
 
 def vre_capacity(study: Study) -> DataFrame:
     """Installed VRE capacity (MW) per scenario, technology and region."""
-    f = study.of("generators", annual=True).where(CAT.isin(*VRE) & (PROP == "Installed Capacity"))
+    f = study.of("generators", annual=True).where(F.col("category").isin(*VRE) & (F.col("property") == "Installed Capacity"))
     return f.groupBy("model", "category", "region").agg(_z(F.sum("value")).alias("capacity_mw"))
 
 
@@ -109,11 +108,11 @@ def vre_normalised_availability(study: Study) -> DataFrame:
 
 def constrained_re_daily(study: Study) -> DataFrame:
     """Daily generation, spill and availability of hydro, bioenergy and geothermal."""
-    f = study.of("generators", properties=("Generation", "Min Energy Violation")).where(CAT.isin(*CONSTRAINED_RE))
+    f = study.of("generators", properties=("Generation", "Min Energy Violation")).where(F.col("category").isin(*CONSTRAINED_RE))
     f = f.where(F.col("region").isNotNull())
     s = f.groupBy("model", "category", "region", F.to_date("timestamp").alias("day")).agg(
-        (_z(sumif(PROP == "Generation")) / 1000.0).alias("generation_gwh"),
-        (_z(sumif(PROP == "Min Energy Violation")) / 1000.0).alias("spill_gwh"),
+        (_z(sumif(F.col("property") == "Generation")) / 1000.0).alias("generation_gwh"),
+        (_z(sumif(F.col("property") == "Min Energy Violation")) / 1000.0).alias("spill_gwh"),
     )
     return s.withColumn("available_gwh", F.col("generation_gwh") + F.col("spill_gwh"))
 
@@ -130,9 +129,9 @@ def re_curtailment_rate(study: Study) -> DataFrame:
 
 def vre_curtailment_rate(study: Study) -> DataFrame:
     """Annual utilisation of available VRE energy and the curtailment percentage."""
-    f = fleet_annual(study).where(CAT.isin(*VRE) & F.col("region").isNotNull())
+    f = fleet_annual(study).where(F.col("category").isin(*VRE) & F.col("region").isNotNull())
     s = f.groupBy("model", "region").agg(
-        _z(sumif(PROP == "Generation")).alias("g"), _z(sumif(PROP == "Available Energy")).alias("a")
+        _z(sumif(F.col("property") == "Generation")).alias("g"), _z(sumif(F.col("property") == "Available Energy")).alias("a")
     )
     s = with_total(s, ["model", "region"], "region", ["g", "a"])
     u = _ratio_or_null(F.col("g"), F.col("a"))
@@ -141,11 +140,11 @@ def vre_curtailment_rate(study: Study) -> DataFrame:
 
 def vre_monthly_capacity_factor(study: Study) -> DataFrame:
     """Monthly VRE energy per MW installed and as true capacity factors."""
-    f = study.of("generators", properties=("Available Capacity", "Generation")).where(CAT.isin(*VRE))
+    f = study.of("generators", properties=("Available Capacity", "Generation")).where(F.col("category").isin(*VRE))
     month = F.last_day("timestamp").alias("month")
     m = f.groupBy("model", "category", month).agg(
-        (_z(sumif(PROP == "Generation")) / 1000.0).alias("generation_gwh"),
-        (_z(sumif(PROP == "Available Capacity")) / 1000.0).alias("available_gwh"),
+        (_z(sumif(F.col("property") == "Generation")) / 1000.0).alias("generation_gwh"),
+        (_z(sumif(F.col("property") == "Available Capacity")) / 1000.0).alias("available_gwh"),
     )
     hours = study.grid.groupBy("model", month).agg(F.count(F.lit(1)).cast("double").alias("hours"))
     cap = vre_capacity(study).groupBy("model", "category").agg(F.sum("capacity_mw").alias("capacity_mw"))
@@ -169,7 +168,7 @@ def curtailment_duration_curve(study: Study) -> DataFrame:
 def split_cofiring_generation(study: Study, bio_ratio: float = COFIRING_BIO_RATIO) -> DataFrame:
     """Annual generation per region and technology with co-firing plants split
     between bioenergy (`bio_ratio`) and coal (the rest)."""
-    f = study.of(*FLEET, annual=True).where((PROP == "Generation") & F.col("region").isNotNull())
+    f = study.of(*FLEET, annual=True).where((F.col("property") == "Generation") & F.col("region").isNotNull())
     cof = (F.col("object") == "generators") & F.coalesce(F.col("cofiring") == "Y", F.lit(False))
     parts = F.when(
         cof,
@@ -177,7 +176,7 @@ def split_cofiring_generation(study: Study, bio_ratio: float = COFIRING_BIO_RATI
             F.struct(F.lit("Bioenergy").alias("c"), (F.col("value") * bio_ratio).alias("v")),
             F.struct(F.lit("Coal").alias("c"), (F.col("value") * (1.0 - bio_ratio)).alias("v")),
         ),
-    ).otherwise(F.array(F.struct(CAT.alias("c"), F.col("value").alias("v"))))
+    ).otherwise(F.array(F.struct(F.col("category").alias("c"), F.col("value").alias("v"))))
     x = f.select("model", "region", F.inline(parts))
     x = x.where(F.col("c").isNotNull())
     return x.groupBy("model", "region", F.col("c").alias("category")).agg(_z(F.sum("v")).alias("generation_gwh"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gridmetrics.functions import sumif
 from gridmetrics.operators.series import duration_curve, with_total
-from gridmetrics.plans.base import PROP, area_series, net_load_expr, system_series
+from gridmetrics.plans.base import area_series, net_load_expr, system_series
 from gridmetrics.plans.generation import FLEET
 from gridmetrics.settings import OVERALL
 from gridmetrics.study import Study
@@ -24,8 +24,8 @@ def _lines(study: Study) -> DataFrame:
 def corridor_capacity(study: Study) -> DataFrame:
     """Annual import and export limits per corridor (direction kept)."""
     s = _lines(study).groupBy("model", "reg_from", "reg_to").agg(
-        _z(sumif(PROP == "Import Limit")).alias("import_limit_mw"),
-        _z(sumif(PROP == "Export Limit")).alias("export_limit_mw"),
+        _z(sumif(F.col("property") == "Import Limit")).alias("import_limit_mw"),
+        _z(sumif(F.col("property") == "Export Limit")).alias("export_limit_mw"),
     )
     return s.select("model", "reg_from", "reg_to", F.concat_ws("-", "reg_from", "reg_to").alias("corridor"),
                     "import_limit_mw", "export_limit_mw")
@@ -34,7 +34,7 @@ def corridor_capacity(study: Study) -> DataFrame:
 def corridor_flows(study: Study) -> DataFrame:
     """Annual exports, imports and net exports per corridor."""
     s = _lines(study).groupBy("model", "reg_from", "reg_to").agg(
-        _z(sumif(PROP == "Flow")).alias("exports_gwh"), _z(sumif(PROP == "Flow Back")).alias("imports_gwh")
+        _z(sumif(F.col("property") == "Flow")).alias("exports_gwh"), _z(sumif(F.col("property") == "Flow Back")).alias("imports_gwh")
     )
     return s.withColumn("net_gwh", F.col("exports_gwh") - F.col("imports_gwh"))
 
@@ -61,7 +61,7 @@ def load_with_exports(study: Study) -> DataFrame:
 def annual_trade_balance(study: Study) -> DataFrame:
     """Annual net exports (TWh) per region and an External balancing row."""
     n = study.of("nodes", annual=True).where(F.col("region").isNotNull())
-    s = n.groupBy("model", "region").agg((_z(sumif(PROP == "Net DC Export")) / 1000.0).alias("net_export_twh"))
+    s = n.groupBy("model", "region").agg((_z(sumif(F.col("property") == "Net DC Export")) / 1000.0).alias("net_export_twh"))
     ext = s.groupBy("model").agg((-F.sum("net_export_twh")).alias("net_export_twh")).withColumn(
         "region", F.lit("External")
     )
@@ -89,8 +89,8 @@ def marginal_cost_series(study: Study) -> DataFrame:
     duration curve (rows with rank and no timestamp)."""
     f = study.of("regions", properties=("SRMC", "Load")).where(F.col("region").isNotNull())
     reg = f.groupBy("model", "region", "timestamp").agg(
-        F.max(F.when(PROP == "SRMC", F.col("value"))).alias("srmc"),
-        F.sum(F.when(PROP == "Load", F.col("value"))).alias("load"),
+        F.max(F.when(F.col("property") == "SRMC", F.col("value"))).alias("srmc"),
+        F.sum(F.when(F.col("property") == "Load", F.col("value"))).alias("load"),
     )
     both = F.col("srmc").isNotNull() & F.col("load").isNotNull()
     sysm = reg.groupBy("model", "timestamp").agg(
@@ -112,7 +112,7 @@ def marginal_cost_series(study: Study) -> DataFrame:
 
 def _hourly_trade(study: Study) -> DataFrame:
     """Per scenario and period: system net exports, neighbour price and value."""
-    nb = study.interval_unindexed.where((F.col("object") == "regions") & (PROP == "Price"))
+    nb = study.interval_unindexed.where((F.col("object") == "regions") & (F.col("property") == "Price"))
     price = nb.groupBy("model", "timestamp").agg(F.avg("value").alias("price"))
     exp = system_series(study, {"exports": F.col("net_export")})
     j = exp.join(price, ["model", "timestamp"], "left")

@@ -109,6 +109,19 @@ def _battery_power(df: DataFrame) -> DataFrame:
     return df.withColumn("value", F.when(is_batt_cap, mw).otherwise(F.col("value")))
 
 
+def filtered_interval(
+    raw: DataFrame, entities: DataFrame, scenarios: DataFrame, indexed: bool = True
+) -> DataFrame:
+    """Raw hourly rows that pass every row rule (allow-list, 29 February,
+    phase, entity index), before de-duplication.  Only broadcast joins and
+    filters: no shuffle.  A (scenario, entity, property, period) has a clean
+    fact exactly when it has a row here."""
+    not_listed = (F.col("object") == "generators") & ~F.col("property").isin(*GENERATOR_INTERVAL_PROPERTIES)
+    f = raw.where(~not_listed).where(~feb29("timestamp"))
+    f = _keep_phase(f, scenarios)
+    return f.join(_entity_keys(entities), ["object", "name"], "left_semi" if indexed else "left_anti")
+
+
 def enriched_interval(
     raw: DataFrame, entities: DataFrame, scenarios: DataFrame, indexed: bool = True
 ) -> DataFrame:
@@ -117,10 +130,7 @@ def enriched_interval(
     With `indexed=False` it returns instead the cleaned facts of entities
     missing from the index (such as foreign regions), without attributes.
     """
-    not_listed = (F.col("object") == "generators") & ~F.col("property").isin(*GENERATOR_INTERVAL_PROPERTIES)
-    f = raw.where(~not_listed).where(~feb29("timestamp"))
-    f = _keep_phase(f, scenarios)
-    f = f.join(_entity_keys(entities), ["object", "name"], "left_semi" if indexed else "left_anti")
+    f = filtered_interval(raw, entities, scenarios, indexed)
     key = ["model", "object", "name", "property", "timestamp"]
     f = f.select(*key, "band", nan_to_null("value").alias("value"))
     # One shuffle on the fact key; both aggregations below stay partition-local.
@@ -132,6 +142,24 @@ def enriched_interval(
     return _battery_power(f)
 
 
+def interval_grid(raw: DataFrame, entities: DataFrame, scenarios: DataFrame) -> DataFrame:
+    """(model, timestamp): every period that has a clean hourly fact.
+
+    Built from the filtered rows with a map-side partial aggregation, so only
+    one small row per scenario and period leaves each task; the facts
+    themselves are never shuffled for it."""
+    f = filtered_interval(raw, entities, scenarios).select("model", "timestamp").distinct()
+    return _relabel(f, scenarios).select("model", "timestamp")
+
+
+def interval_presence(raw: DataFrame, entities: DataFrame, scenarios: DataFrame) -> DataFrame:
+    """(model, object, name, property) of every clean hourly fact series, with
+    the entity's attributes.  Its size is bounded by scenarios × entities ×
+    properties, never by the number of periods."""
+    f = filtered_interval(raw, entities, scenarios).select("model", "object", "name", "property").distinct()
+    return _attach(_relabel(f, scenarios), entities)
+
+
 def enriched_annual(raw: DataFrame, entities: DataFrame, scenarios: DataFrame) -> DataFrame:
     """Clean annual facts with every entity attribute attached."""
     f = _keep_phase(raw, scenarios)

@@ -45,7 +45,8 @@ class Study:
     # --- dimensions -----------------------------------------------------
     @cached_property
     def entities(self) -> DataFrame:
-        e = prepare_entities(self.table("entities"))
+        # The index is small and joined by every fact table: cache it once.
+        e = prepare_entities(self.table("entities")).cache()
         if self._validate:
             check_entity_index(e)
         return e
@@ -60,11 +61,11 @@ class Study:
     # --- scenario tables (one row per scenario) ---------------------------
     @cached_property
     def interval_scenarios(self) -> DataFrame:
-        return _facts.scenario_table(self.table("interval_results"), self.aliases)
+        return _facts.scenario_table(self.table("interval_results"), self.aliases).cache()
 
     @cached_property
     def annual_scenarios(self) -> DataFrame:
-        return _facts.scenario_table(self.table("annual_results"), self.aliases)
+        return _facts.scenario_table(self.table("annual_results"), self.aliases).cache()
 
     # --- clean facts ------------------------------------------------------
     @cached_property
@@ -100,7 +101,23 @@ class Study:
     @cached_property
     def grid(self) -> DataFrame:
         """(model, timestamp): every period of each scenario's clean hourly facts."""
-        return self.interval.select("model", "timestamp").distinct()
+        return _facts.interval_grid(self.table("interval_results"), self.entities, self.interval_scenarios).cache()
+
+    @cached_property
+    def presence(self) -> DataFrame:
+        """(model, object, name, property) of every clean hourly series, with
+        entity attributes: the source of key domains (regions, technologies
+        present in a scenario) without touching the hourly values."""
+        return _facts.interval_presence(
+            self.table("interval_results"), self.entities, self.interval_scenarios
+        ).cache()
+
+    def present(self, *objects: str, properties: tuple[str, ...] | None = None) -> DataFrame:
+        """Rows of `presence` for some objects (and properties)."""
+        df = self.presence.where(F.col("object").isin(*objects))
+        if properties is not None:
+            df = df.where(F.col("property").isin(*properties))
+        return df
 
     def of(self, *objects: str, properties: tuple[str, ...] | None = None, annual: bool = False) -> DataFrame:
         """Clean facts of some objects (and properties), as a filter Catalyst

@@ -147,3 +147,37 @@ net_ramps AS (
     FROM net_areas
     WINDOW w AS (PARTITION BY model, region ORDER BY timestamp)
 )
+,
+-- Annual parent-child facts (emissions), by the annual rules, with the child's attributes.
+r_phase AS (
+    SELECT model AS raw_model,
+           CASE WHEN bool_or(phase = 'ST') THEN 'ST' ELSE 'LT' END AS phase
+    FROM annual_relations GROUP BY model
+),
+r_lab AS (
+    SELECT p.raw_model, p.phase, trim(a.label) AS alias_label
+    FROM r_phase p LEFT JOIN scenario_aliases a ON a.raw_name = p.raw_model
+),
+r_scen AS (
+    SELECT raw_model, phase,
+           CASE WHEN alias_label IS NULL OR count(*) OVER (PARTITION BY alias_label) > 1
+                THEN raw_model ELSE alias_label END AS model
+    FROM r_lab
+),
+r_rows AS (
+    SELECT DISTINCT r.model AS raw_model, r.object, r.parent, r.child, r.property, r.timestamp,
+           CASE WHEN lower(CAST(r.value AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE r.value END AS value
+    FROM annual_relations r JOIN r_scen s ON r.model = s.raw_model AND r.phase = s.phase
+),
+far AS (
+    SELECT s.model, g.object, g.parent, g.child, g.property, g.timestamp, g.value,
+           e.category, e.capacity_category, e.region, e.subregion
+    FROM r_rows g JOIN r_scen s ON g.raw_model = s.raw_model
+    JOIN ent e ON e.name = g.child AND e.object = CASE g.object
+        WHEN 'emissions_generators' THEN 'generators' WHEN 'emissions_fuels' THEN 'fuels'
+        WHEN 'reserves_generators' THEN 'generators' WHEN 'reserves_batteries' THEN 'batteries' END
+),
+co2_gen AS (
+    SELECT model, region, category, sum(value) AS co2_t
+    FROM far WHERE object = 'emissions_generators' AND contains(parent, 'CO2') GROUP BY ALL
+)

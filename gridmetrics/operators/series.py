@@ -25,6 +25,16 @@ def domain(df: DataFrame, *cols: str) -> DataFrame:
     return out
 
 
+def for_every_scenario(keys: DataFrame, facts: DataFrame) -> DataFrame:
+    """Every distinct row of `keys` repeated for every scenario of `facts`.
+
+    The key rows stay distributed (a shuffle-based distinct); only the list of
+    scenario names, one short array, is taken once as a scalar subquery and
+    exploded next to each key.  No cross join and no driver round trip."""
+    scenarios = facts.agg(F.array_sort(F.collect_set("model"))).scalar()
+    return keys.distinct().select(F.explode(scenarios).alias("model"), *keys.columns)
+
+
 def dense_keys(grid: DataFrame, *domains: DataFrame) -> DataFrame:
     """Every period of a scenario's grid crossed with its key domains.
 

@@ -11,6 +11,7 @@ from gridmetrics.operators.series import (
     dense_sum,
     domain,
     duration_curve,
+    for_every_scenario,
     lag_difference,
     with_total,
     with_totals,
@@ -44,15 +45,11 @@ def annual_generation(study: Study) -> DataFrame:
     over every region and technology seen, with Overall and Total rows."""
     f = fleet_annual(study).where(F.col("region").isNotNull() & F.col("category").isNotNull())
     rows = f.select("model", "region", "category", F.when(F.col("property") == "Generation", F.col("value")).alias("generation_gwh"))
-    # Every scenario x region x category seen: bounded by the entity index and
-    # built by exploding three short distinct-value lists, so no join is needed.
-    lists = f.agg(F.collect_set("model").alias("ms"), F.collect_set("region").alias("rs"),
-                  F.collect_set("category").alias("cs"))
-    dense = (
-        lists.select(F.explode("ms").alias("model"), "rs", "cs")
-        .select("model", F.explode("rs").alias("region"), "cs")
-        .select("model", "region", F.explode("cs").alias("category"))
-    )
+    # Every scenario x region x category seen.  Technology categories are a
+    # short vocabulary of the index, taken once as a scalar subquery.
+    cats = f.agg(F.array_sort(F.collect_set("category"))).scalar()
+    pairs = f.select("region").distinct().select("region", F.explode(cats).alias("category"))
+    dense = for_every_scenario(pairs, f)
     keys = ["model", "region", "category"]
     s = dense_sum(rows, keys, ["generation_gwh"], dense)
     return with_totals(s, keys, {"region": OVERALL, "category": TOTAL}, ["generation_gwh"])
@@ -66,8 +63,7 @@ def plant_summary(study: Study) -> DataFrame:
         F.when(F.col("property") == "Generation", F.col("value")).alias("generation_gwh"),
         F.when(capacity_rows(), F.col("value")).alias("capacity_mw"),
     )
-    lists = f.agg(F.collect_set("model").alias("ms"), F.collect_set("name").alias("ns"))
-    dense = lists.select(F.explode("ms").alias("model"), "ns").select("model", F.explode("ns").alias("name"))
+    dense = for_every_scenario(f.select("name"), f)
     return dense_sum(rows, ["model", "name"], ["generation_gwh", "capacity_mw"], dense)
 
 

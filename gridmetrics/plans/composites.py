@@ -339,7 +339,9 @@ def days_of_interest(study: Study) -> DataFrame:
         },
         netload.net_domain(),
     ).where(F.col("region") == OVERALL)
-    s = lag_difference(s, ["model"], "net", 1, "ramp")
+    # About twenty metrics read this one system series (one row per scenario
+    # and period): store it once instead of re-deriving it for each metric.
+    s = lag_difference(s, ["model"], "net", 1, "ramp").checkpoint(eager=True)
     parts = []
 
     def ext(df, col, largest, name):

@@ -11,6 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gridmetrics.plans import adequacy, composites, costs, demand, generation, netload, renewables, trade
 from gridmetrics.study import Study
@@ -61,13 +62,22 @@ def _long(df: DataFrame, report: str, value: str, units: str) -> DataFrame:
                      F.col(value).cast("double").alias("value"), F.lit(units).alias("units"))
 
 
+def read_report(spark, path: str, like: DataFrame) -> DataFrame:
+    """Read a written report back with the schema it was written with."""
+    schema = T.StructType([*like.schema.fields, T.StructField("units", T.StringType())])
+    return spark.read.schema(schema).option("header", True).csv(path)
+
+
 def write_report_set(study: Study, reports: tuple[Report, ...], dest: str) -> DataFrame:
     """Write each report under `dest/<report>` and return all of them as one
-    long table (report, model, key, value, units)."""
+    long table (report, model, key, value, units), read back from the written
+    files so no report is computed twice."""
     out = None
     for name, metric, value, units, per_scenario in reports:
         df = metric(study)
-        write_report(df, f"{dest.rstrip('/')}/{name}", units, per_scenario)
-        part = _long(df, name, value, units)
+        path = f"{dest.rstrip('/')}/{name}"
+        write_report(df, path, units, per_scenario)
+        written = read_report(study.spark, path, df).select(*df.columns)
+        part = _long(written, name, value, units)
         out = part if out is None else out.unionByName(part)
     return out

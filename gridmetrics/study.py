@@ -112,6 +112,26 @@ class Study:
             self.table("interval_results"), self.entities, self.interval_scenarios
         ).cache()
 
+    def with_stored_facts(self) -> "Study":
+        """The same study with its clean hourly facts computed once and kept
+        in the session's checkpoint folder (a reliable checkpoint: lineage is
+        cut and lost executors re-read the stored files).
+
+        Worth it when one job derives many reports from the same facts: each
+        report then reads the stored table instead of cleaning and shuffling
+        the raw rows again.  The period grid and the key domains are taken
+        from the stored facts too."""
+        out = Study(self.spark, self._loader, self._validate)
+        out.__dict__["entities"] = self.entities
+        out.__dict__["aliases"] = self.aliases
+        out.__dict__["interval_scenarios"] = self.interval_scenarios
+        facts = self.interval.checkpoint(eager=True)
+        out.__dict__["interval"] = facts
+        out.__dict__["grid"] = facts.select("model", "timestamp").distinct().cache()
+        attrs = [c for c in facts.columns if c not in ("timestamp", "value")]
+        out.__dict__["presence"] = facts.select(*attrs).distinct().cache()
+        return out
+
     def present(self, *objects: str, properties: tuple[str, ...] | None = None) -> DataFrame:
         """Rows of `presence` for some objects (and properties)."""
         df = self.presence.where(F.col("object").isin(*objects))

@@ -158,10 +158,13 @@ def emission_savings(study: Study) -> DataFrame:
 
 
 def _system_orig(study: Study) -> DataFrame:
+    """System series of unshifted net load ('orig'), unshifted load and net
+    load, one row per scenario and period, stored once: the peak reports rank
+    and filter it several times."""
     v = netload._variant_columns()
-    s = area_series(study, {"orig": v["orig"], "unshifted": F.col("native_load") + F.col("flex_x")},
-                    netload.net_domain()).where(F.col("region") == OVERALL)
-    return s.select("model", "timestamp", "orig", "unshifted")
+    cols = {"orig": v["orig"], "unshifted": F.col("native_load") + F.col("flex_x"), "net": net_load_expr()}
+    s = area_series(study, cols, netload.net_domain()).where(F.col("region") == OVERALL)
+    return s.select("model", "timestamp", "orig", "unshifted", "net").checkpoint(eager=True)
 
 
 def _subtech_generation(study: Study) -> DataFrame:
@@ -197,7 +200,7 @@ def peak_contribution(study: Study, k: int = TOP_K) -> DataFrame:
     ol = tops.groupBy("model").agg(F.avg("orig").alias("o"))
     vre = ul.join(ol, "model").select("model", F.lit("VRE").alias("sub_technology"),
                                       (F.col("u") - F.col("o")).alias("contribution_mw"))
-    dsm = netload.dsm_peak_reduction(study, k).select(
+    dsm = netload.dsm_peak_reduction(study, k, series=o).select(
         "model", F.lit("DSMshift").alias("sub_technology"), F.col("reduction_mw").alias("contribution_mw")
     )
     return main.unionByName(vre).unionByName(dsm)

@@ -127,14 +127,20 @@ def system_curves(study: Study, variants: tuple[str, ...] = ("net", "orig")) ->
     return duration_curve(long, ["model", "variant"], "value_mw")
 
 
-def dsm_peak_reduction(study: Study, k: int = TOP_K) -> DataFrame:
-    """Mean over the top k ranks of (unshifted − actual) system net load curve."""
-    c = system_curves(study).where(F.col("rank") < k)
+def dsm_peak_reduction(study: Study, k: int = TOP_K, series: DataFrame | None = None) -> DataFrame:
+    """Mean over the top k ranks of (unshifted − actual) system net load curve.
+
+    `series` may supply the system series (model, timestamp, net, orig) when a
+    caller already has it."""
+    if series is None:
+        c = system_curves(study).where(F.col("rank") < k)
+    else:
+        long = series.unpivot(["model", "timestamp"], ["net", "orig"], "variant", "value_mw")
+        c = duration_curve(long, ["model", "variant"], "value_mw").where(F.col("rank") < k)
     o = c.where(F.col("variant") == "orig").select("model", "rank", F.col("value_mw").alias("o"))
     n = c.where(F.col("variant") == "net").select("model", "rank", F.col("value_mw").alias("n"))
     return o.join(n, ["model", "rank"]).groupBy("model").agg(F.avg(F.col("o") - F.col("n")).alias("reduction_mw"))
 
-
 def _system_net(study: Study) -> DataFrame:
     return net_load(study).where(F.col("region") == OVERALL).select("model", "timestamp", "net_load_mw")
 

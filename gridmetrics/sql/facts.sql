@@ -181,3 +181,67 @@ co2_gen AS (
     SELECT model, region, category, sum(value) AS co2_t
     FROM far WHERE object = 'emissions_generators' AND contains(parent, 'CO2') GROUP BY ALL
 )
+,
+-- Hourly parent-child facts (reserve providers), with the child's attributes and the parent's type.
+ir_phase AS (
+    SELECT model AS raw_model,
+           CASE WHEN bool_or(phase = 'ST') THEN 'ST' ELSE 'LT' END AS phase
+    FROM interval_relations GROUP BY model
+),
+ir_lab AS (
+    SELECT p.raw_model, p.phase, trim(a.label) AS alias_label
+    FROM ir_phase p LEFT JOIN scenario_aliases a ON a.raw_name = p.raw_model
+),
+ir_scen AS (
+    SELECT raw_model, phase,
+           CASE WHEN alias_label IS NULL OR count(*) OVER (PARTITION BY alias_label) > 1
+                THEN raw_model ELSE alias_label END AS model
+    FROM ir_lab
+),
+ir_rows AS (
+    SELECT DISTINCT r.model AS raw_model, r.object, r.parent, r.child, r.property, r.timestamp,
+           CASE WHEN lower(CAST(r.value AS VARCHAR)) IN ('nan', '-nan') THEN NULL ELSE r.value END AS value
+    FROM interval_relations r JOIN ir_scen s ON r.model = s.raw_model AND r.phase = s.phase
+    WHERE NOT (month(r.timestamp) = 2 AND day(r.timestamp) = 29)
+),
+fir AS (
+    SELECT s.model, g.object, g.parent, g.child, g.property, g.timestamp, g.value,
+           CASE WHEN g.object LIKE 'reserves%' THEN coalesce(rk.kind, split_part(g.parent, '_', 1))
+                ELSE split_part(g.parent, '_', 1) END AS parent_type,
+           e.category, e.capacity_category, e.region, e.subregion
+    FROM ir_rows g JOIN ir_scen s ON g.raw_model = s.raw_model
+    JOIN ent e ON e.name = g.child AND e.object = CASE g.object
+        WHEN 'emissions_generators' THEN 'generators' WHEN 'emissions_fuels' THEN 'fuels'
+        WHEN 'reserves_generators' THEN 'generators' WHEN 'reserves_batteries' THEN 'batteries' END
+    LEFT JOIN (SELECT name, any_value(kind) AS kind FROM ent WHERE object = 'reserves' GROUP BY name) rk
+        ON rk.name = g.parent
+),
+-- Operating cost components per scenario, region and technology (million USD).
+ramp_cost_rows AS (
+    SELECT model, region, category, sum(change * coalesce(ramp_cost, 0)) / 1e6 AS cost_musd
+    FROM (
+        SELECT model, region, category, ramp_cost,
+               CASE WHEN row_number() OVER w = 1 THEN 0 ELSE coalesce(abs(value - lag(value) OVER w), 0) END AS change
+        FROM fi WHERE object = 'generators' AND property = 'Generation'
+        WINDOW w AS (PARTITION BY model, name ORDER BY timestamp)
+    ) WHERE region IS NOT NULL AND category IS NOT NULL GROUP BY ALL
+),
+opex AS (
+    SELECT f.model, f.region, f.category, c.component, c.cost_musd
+    FROM (
+        SELECT model, region, category,
+               coalesce(sum(value) FILTER (WHERE property = 'Emissions Cost'), 0) / 1e3 AS em,
+               coalesce(sum(value) FILTER (WHERE property = 'Fuel Cost'), 0) / 1e3 AS fuel,
+               coalesce(sum(value) FILTER (WHERE property = 'Start & Shutdown Cost'), 0) / 1e3 AS ss,
+               coalesce(sum(value * coalesce(vom, 0)) FILTER (WHERE property = 'Generation'), 0) / 1e3 AS vom,
+               bool_or(property = 'Emissions Cost') AS has_em, bool_or(property = 'Fuel Cost') AS has_fuel,
+               bool_or(property = 'Start & Shutdown Cost') AS has_ss, bool_or(property = 'Generation') AS has_vom
+        FROM (SELECT f.*, e.vom FROM fa f JOIN ent e ON e.object = f.object AND e.name = f.name) f
+        WHERE object IN ('generators', 'batteries') AND region IS NOT NULL AND category IS NOT NULL
+        GROUP BY ALL
+    ) f, LATERAL (VALUES ('Emissions', em, has_em), ('Fuel', fuel, has_fuel),
+                         ('Start & Shutdown', ss, has_ss), ('VO&M', vom, has_vom)) c(component, cost_musd, present)
+    WHERE c.present
+    UNION ALL
+    SELECT model, region, category, 'Ramp', cost_musd FROM ramp_cost_rows
+)

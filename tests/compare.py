@@ -34,6 +34,15 @@ def _text(v):
     return str(v)
 
 
+def _key_text(v):
+    """Key values as text; whole floats (nullable integers) lose their '.0'."""
+    if v is None or (isinstance(v, float) and np.isnan(v)):
+        return None
+    if isinstance(v, float) and v.is_integer():
+        return str(int(v))
+    return str(v)
+
+
 def _normalise(df: pd.DataFrame) -> pd.DataFrame:
     out = df.copy()
     for c in out.columns:
@@ -44,19 +53,33 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
     return out
 
 
-def differences(actual: pd.DataFrame, expected: pd.DataFrame, rel: float = 1e-6, abs_: float = 1e-6) -> list[str]:
+def key_columns(df) -> list[str]:
+    """Columns of a Spark result that form its row key: all but the doubles."""
+    return [f.name for f in df.schema.fields if f.dataType.typeName() not in ("double", "float")]
+
+
+def differences(
+    actual: pd.DataFrame, expected: pd.DataFrame, rel: float = 1e-6, abs_: float = 1e-6, keys: list[str] | None = None
+) -> list[str]:
     """Readable differences between two results with the same columns.
 
-    Non-float columns form the row key; float columns are compared with a
-    tolerance, NULL and NaN counting as equal to each other only."""
+    `keys` (by default the non-float columns) form the row key; the other
+    columns are compared as floats with a tolerance, NULL and NaN counting as
+    equal to each other only."""
     problems: list[str] = []
     expected = expected.copy()
     expected.columns = list(actual.columns)[: len(expected.columns)] if len(expected.columns) == len(actual.columns) else expected.columns
     if list(actual.columns) != list(expected.columns):
         return [f"columns differ: {list(actual.columns)} vs {list(expected.columns)}"]
     a, e = _normalise(actual), _normalise(expected)
-    floats = [c for c in a.columns if pd.api.types.is_float_dtype(a[c]) or pd.api.types.is_float_dtype(e[c])]
-    keys = [c for c in a.columns if c not in floats]
+    if keys is None:
+        floats = [c for c in a.columns if pd.api.types.is_float_dtype(a[c]) or pd.api.types.is_float_dtype(e[c])]
+        keys = [c for c in a.columns if c not in floats]
+    else:
+        floats = [c for c in a.columns if c not in keys]
+        for c in keys:
+            a[c] = a[c].map(_key_text)
+            e[c] = e[c].map(_key_text)
     if len(a) != len(e):
         problems.append(f"row count {len(a)} vs {len(e)}")
     if keys:

@@ -9,11 +9,11 @@ import pytest
 
 from gridmetrics import jobs
 from gridmetrics import sql as reference
-from tests.compare import differences, duck
+from tests.compare import differences, duck, key_columns
 
 
 @pytest.mark.parametrize("name", reference.available())
 def test_report_matches_reference_sql(spark, medium_study, name):
     expected = duck(medium_study).execute(reference.statement(name)).df()
-    actual = getattr(jobs, name)(spark, medium_study).toPandas()
-    assert not differences(actual, expected)
+    df = getattr(jobs, name)(spark, medium_study)
+    assert not differences(df.toPandas(), expected, keys=key_columns(df))

@@ -82,8 +82,12 @@ class Study:
 
     @cached_property
     def annual(self) -> DataFrame:
-        """Clean annual facts with all entity attributes."""
-        return _facts.enriched_annual(self.table("annual_results"), self.entities, self.annual_scenarios)
+        """Clean annual facts with all entity attributes.
+
+        One row per scenario, entity and property (no periods), so the table
+        is small next to the hourly facts; it is cached once and shared by all
+        annual reports of the study."""
+        return _facts.enriched_annual(self.table("annual_results"), self.entities, self.annual_scenarios).cache()
 
     @cached_property
     def interval_relations(self) -> DataFrame:
@@ -93,9 +97,10 @@ class Study:
 
     @cached_property
     def annual_relations(self) -> DataFrame:
+        """Clean annual parent-child facts (emissions); small like `annual`, so cached."""
         raw = self.table("annual_relations")
         scen = _facts.scenario_table(raw, self.aliases)
-        return _facts.enriched_relations(raw, self.entities, scen, "year")
+        return _facts.enriched_relations(raw, self.entities, scen, "year").cache()
 
     # --- shared derived domains --------------------------------------------
     @cached_property

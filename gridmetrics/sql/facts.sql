@@ -245,3 +245,39 @@ opex AS (
     UNION ALL
     SELECT model, region, category, 'Ramp', cost_musd FROM ramp_cost_rows
 )
+,
+-- The hourly dispatch stack per area (MW): generation by technology, trade, load parts,
+-- net load, curtailment and unserved energy, for every area with facts.
+stack_fixed AS (
+    SELECT g.model, f.region, g.timestamp,
+           coalesce(s.nx, 0) AS nx, coalesce(s.load, 0) AS load, coalesce(s.sl, 0) AS sl,
+           coalesce(s.cl, 0) - coalesce(s.av, 0) + coalesce(s.sl, 0) AS net,
+           coalesce(s.av, 0) - coalesce(s.gv, 0) AS curt, coalesce(s.use, 0) AS use
+    FROM grid g JOIN area_flags f ON f.model = g.model
+    LEFT JOIN area_sums s ON s.model = g.model AND s.region = f.region AND s.timestamp = g.timestamp
+),
+stack_gen AS (
+    SELECT g.model, f.region, g.timestamp, c.category AS series, coalesce(v.x, 0) AS value_mw
+    FROM grid g JOIN area_flags f ON f.model = g.model
+    JOIN (SELECT DISTINCT model, category FROM fi WHERE object IN ('generators', 'batteries') AND category IS NOT NULL) c
+        ON c.model = g.model
+    LEFT JOIN (
+        SELECT model, region, category, timestamp, sum(value) FILTER (WHERE property = 'Generation') AS x
+        FROM fi WHERE object IN ('generators', 'batteries') AND region IS NOT NULL AND category IS NOT NULL GROUP BY ALL
+    ) v ON v.model = g.model AND v.region = f.region AND v.category = c.category AND v.timestamp = g.timestamp
+),
+system_stack AS (
+    SELECT model, timestamp, series, value_mw / 1000 AS value_gw FROM (
+        SELECT model, timestamp, series, sum(value_mw) AS value_mw FROM stack_gen GROUP BY ALL
+        UNION ALL
+        SELECT model, timestamp, series, value_mw FROM (
+            SELECT model, timestamp,
+                   greatest(sum(nx), 0) AS "Exports", greatest(-sum(nx), 0) AS "Imports",
+                   sum(load) AS "Total Load", sum(sl) AS "Storage Load", sum(load) - sum(sl) AS "Underlying Load",
+                   sum(net) AS "Net Load", sum(net) + greatest(sum(nx), 0) AS "Net Load w/ Exports",
+                   sum(curt) AS "Curtailment", sum(use) AS "Unserved Energy"
+            FROM stack_fixed GROUP BY model, timestamp
+        ) UNPIVOT (value_mw FOR series IN ("Exports", "Imports", "Total Load", "Storage Load", "Underlying Load",
+                                            "Net Load", "Net Load w/ Exports", "Curtailment", "Unserved Energy"))
+    )
+)

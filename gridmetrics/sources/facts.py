@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridmetrics.functions import feb29, nan_to_null
-from gridmetrics.settings import FALLBACK_PHASE, GENERATOR_INTERVAL_PROPERTIES, PREFERRED_PHASE
+from gridmetrics.settings import BROADCAST_MAX_ROWS, FALLBACK_PHASE, GENERATOR_INTERVAL_PROPERTIES, PREFERRED_PHASE
 from gridmetrics.sources.entities import ATTRIBUTES
 
 INTERVAL_COLUMNS = (
@@ -70,7 +70,7 @@ def scenario_table(raw: DataFrame, aliases: DataFrame | None) -> DataFrame:
         s = s.withColumn("alias_label", F.lit(None).cast("string"))
     else:
         a = aliases.select(F.col("raw_name"), F.trim("label").alias("alias_label"))
-        s = s.join(F.broadcast(a), s.raw_model == a.raw_name, "left").drop("raw_name")
+        s = s.join(a, s.raw_model == a.raw_name, "left").drop("raw_name")
     shared = F.count(F.lit(1)).over(Window.partitionBy("alias_label")) > 1
     s = s.withColumn("label_shared", F.col("alias_label").isNotNull() & shared)
     label = F.when(F.col("alias_label").isNull() | F.col("label_shared"), F.col("raw_model")).otherwise(
@@ -79,26 +79,36 @@ def scenario_table(raw: DataFrame, aliases: DataFrame | None) -> DataFrame:
     return s.select("raw_model", "phase", label.alias("model"), "alias_label", "label_shared")
 
 
-def _keep_phase(raw: DataFrame, scenarios: DataFrame) -> DataFrame:
-    keep = F.broadcast(scenarios.select(F.col("raw_model").alias("model"), "phase"))
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """Whether a dimension is small enough to broadcast: its rows are counted
+    (up to the bound), so the decision rests on the data, not on a guess."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def _small(df: DataFrame, broadcast: bool) -> DataFrame:
+    return F.broadcast(df) if broadcast else df
+
+
+def _keep_phase(raw: DataFrame, scenarios: DataFrame, broadcast: bool = True) -> DataFrame:
+    keep = _small(scenarios.select(F.col("raw_model").alias("model"), "phase"), broadcast)
     return raw.join(keep, ["model", "phase"], "left_semi")
 
 
-def _relabel(df: DataFrame, scenarios: DataFrame) -> DataFrame:
+def _relabel(df: DataFrame, scenarios: DataFrame, broadcast: bool = True) -> DataFrame:
     """Replace the raw scenario name by its label; keep the raw name as `scenario`."""
-    lab = F.broadcast(scenarios.select(F.col("raw_model").alias("model"), F.col("model").alias("_label")))
+    lab = _small(scenarios.select(F.col("raw_model").alias("model"), F.col("model").alias("_label")), broadcast)
     return df.join(lab, "model").withColumnRenamed("model", "scenario").withColumnRenamed("_label", "model")
 
 
-def _entity_keys(entities: DataFrame) -> DataFrame:
-    return F.broadcast(entities.where(F.col("object").isNotNull()).select("object", "name").distinct())
+def _entity_keys(entities: DataFrame, broadcast: bool = True) -> DataFrame:
+    return _small(entities.where(F.col("object").isNotNull()).select("object", "name").distinct(), broadcast)
 
 
-def _attach(df: DataFrame, entities: DataFrame, on: str = "name") -> DataFrame:
+def _attach(df: DataFrame, entities: DataFrame, on: str = "name", broadcast: bool = True) -> DataFrame:
     attrs = entities.where(F.col("object").isNotNull()).select(
         "object", F.col("name").alias(on) if on != "name" else F.col("name"), *ATTRIBUTES
     )
-    return df.join(F.broadcast(attrs), ["object", on], "inner")
+    return df.join(_small(attrs, broadcast), ["object", on], "inner")
 
 
 def _battery_power(df: DataFrame) -> DataFrame:
@@ -110,7 +120,7 @@ def _battery_power(df: DataFrame) -> DataFrame:
 
 
 def filtered_interval(
-    raw: DataFrame, entities: DataFrame, scenarios: DataFrame, indexed: bool = True
+    raw: DataFrame, entities: DataFrame, scenarios: DataFrame, indexed: bool = True, broadcast: bool = True
 ) -> DataFrame:
     """Raw hourly rows that pass every row rule (allow-list, 29 February,
     phase, entity index), before de-duplication.  Only broadcast joins and
@@ -118,66 +128,67 @@ def filtered_interval(
     fact exactly when it has a row here."""
     not_listed = (F.col("object") == "generators") & ~F.col("property").isin(*GENERATOR_INTERVAL_PROPERTIES)
     f = raw.where(~not_listed).where(~feb29("timestamp"))
-    f = _keep_phase(f, scenarios)
-    return f.join(_entity_keys(entities), ["object", "name"], "left_semi" if indexed else "left_anti")
+    f = _keep_phase(f, scenarios, broadcast)
+    return f.join(_entity_keys(entities, broadcast), ["object", "name"], "left_semi" if indexed else "left_anti")
 
 
 def enriched_interval(
-    raw: DataFrame, entities: DataFrame, scenarios: DataFrame, indexed: bool = True
+    raw: DataFrame, entities: DataFrame, scenarios: DataFrame, indexed: bool = True, broadcast: bool = True
 ) -> DataFrame:
     """Clean hourly facts with every entity attribute attached.
 
     With `indexed=False` it returns instead the cleaned facts of entities
     missing from the index (such as foreign regions), without attributes.
     """
-    f = filtered_interval(raw, entities, scenarios, indexed)
+    f = filtered_interval(raw, entities, scenarios, indexed, broadcast)
     key = ["model", "object", "name", "property", "timestamp"]
     f = f.select(*key, "band", nan_to_null("value").alias("value"))
     # One shuffle on the fact key; both aggregations below stay partition-local.
     f = f.repartition(*key).dropDuplicates([*key, "band"]).groupBy(*key).agg(F.sum("value").alias("value"))
-    f = _relabel(f, scenarios)
+    f = _relabel(f, scenarios, broadcast)
     if not indexed:
         return f
-    f = _attach(f, entities)
+    f = _attach(f, entities, broadcast=broadcast)
     return _battery_power(f)
 
 
-def interval_grid(raw: DataFrame, entities: DataFrame, scenarios: DataFrame) -> DataFrame:
+def interval_grid(raw: DataFrame, entities: DataFrame, scenarios: DataFrame, broadcast: bool = True) -> DataFrame:
     """(model, timestamp): every period that has a clean hourly fact.
 
     Built from the filtered rows with a map-side partial aggregation, so only
     one small row per scenario and period leaves each task; the facts
     themselves are never shuffled for it."""
-    f = filtered_interval(raw, entities, scenarios).select("model", "timestamp").distinct()
-    return _relabel(f, scenarios).select("model", "timestamp")
+    f = filtered_interval(raw, entities, scenarios, broadcast=broadcast).select("model", "timestamp").distinct()
+    return _relabel(f, scenarios, broadcast).select("model", "timestamp")
 
 
-def interval_presence(raw: DataFrame, entities: DataFrame, scenarios: DataFrame) -> DataFrame:
+def interval_presence(raw: DataFrame, entities: DataFrame, scenarios: DataFrame, broadcast: bool = True) -> DataFrame:
     """(model, object, name, property) of every clean hourly fact series, with
     the entity's attributes.  Its size is bounded by scenarios × entities ×
     properties, never by the number of periods."""
-    f = filtered_interval(raw, entities, scenarios).select("model", "object", "name", "property").distinct()
-    return _attach(_relabel(f, scenarios), entities)
+    f = filtered_interval(raw, entities, scenarios, broadcast=broadcast)
+    f = f.select("model", "object", "name", "property").distinct()
+    return _attach(_relabel(f, scenarios, broadcast), entities, broadcast=broadcast)
 
 
-def enriched_annual(raw: DataFrame, entities: DataFrame, scenarios: DataFrame) -> DataFrame:
+def enriched_annual(raw: DataFrame, entities: DataFrame, scenarios: DataFrame, broadcast: bool = True) -> DataFrame:
     """Clean annual facts with every entity attribute attached."""
-    f = _keep_phase(raw, scenarios)
-    f = f.join(_entity_keys(entities), ["object", "name"], "left_semi")
+    f = _keep_phase(raw, scenarios, broadcast)
+    f = f.join(_entity_keys(entities, broadcast), ["object", "name"], "left_semi")
     key = ["model", "object", "name", "property", "timestamp"]
     f = f.select(*key, nan_to_null("value").alias("value"), "unit")
     # Repeats are exact copies, so any one of them stands for the group.
     f = f.groupBy(*key).agg(F.max("value").alias("value"), F.max("unit").alias("unit"))
-    f = _relabel(f, scenarios)
-    f = _attach(f, entities)
+    f = _relabel(f, scenarios, broadcast)
+    f = _attach(f, entities, broadcast=broadcast)
     return _battery_power(f)
 
 
 def enriched_relations(
-    raw: DataFrame, entities: DataFrame, scenarios: DataFrame, timescale: str
+    raw: DataFrame, entities: DataFrame, scenarios: DataFrame, timescale: str, broadcast: bool = True
 ) -> DataFrame:
     """Clean parent-child facts with the child's attributes and the parent's type."""
-    f = _keep_phase(raw, scenarios)
+    f = _keep_phase(raw, scenarios, broadcast)
     if timescale == "interval":
         f = f.where(~feb29("timestamp"))
     child_object = F.create_map(*[F.lit(x) for kv in RELATION_CHILD_OBJECT.items() for x in kv])
@@ -185,15 +196,16 @@ def enriched_relations(
     key = ["model", "object", "child_object", "parent", "child", "property", "timestamp"]
     f = f.select(*key, nan_to_null("value").alias("value"))
     f = f.groupBy(*key).agg(F.max("value").alias("value"))
-    f = _relabel(f, scenarios)
+    f = _relabel(f, scenarios, broadcast)
     attrs = entities.where(F.col("object").isNotNull()).select(
         F.col("object").alias("child_object"), F.col("name").alias("child"), *ATTRIBUTES
     )
-    f = f.join(F.broadcast(attrs), ["child_object", "child"], "inner")
-    reserve_kind = F.broadcast(
+    f = f.join(_small(attrs, broadcast), ["child_object", "child"], "inner")
+    reserve_kind = _small(
         entities.where(F.col("object") == "reserves").select(
             F.col("name").alias("parent"), F.col("kind").alias("_reserve_kind")
-        )
+        ),
+        broadcast,
     )
     f = f.join(reserve_kind, "parent", "left")
     prefix = F.substring_index("parent", "_", 1)
@@ -215,10 +227,9 @@ def unmatched_children(raw: DataFrame, entities: DataFrame, scenarios: DataFrame
     child_object = F.create_map(*[F.lit(x) for kv in RELATION_CHILD_OBJECT.items() for x in kv])
     f = _keep_phase(raw, scenarios).select("model", "object", "child").distinct()
     f = f.withColumn("child_object", child_object[F.col("object")])
-    keys = F.broadcast(
-        entities.where(F.col("object").isNotNull()).select(
-            F.col("object").alias("child_object"), F.col("name").alias("child")
-        ).distinct()
-    )
+    keys = entities.where(F.col("object").isNotNull()).select(
+        F.col("object").alias("child_object"), F.col("name").alias("child")
+    ).distinct()
+    # Both sides are distinct key lists; the planner picks the join by their measured size.
     f = f.join(keys, ["child_object", "child"], "left_anti").drop("child_object")
     return _relabel(f, scenarios)

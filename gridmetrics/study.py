@@ -51,6 +51,15 @@ class Study:
             check_entity_index(e)
         return e
 
+    @cached_property
+    def small_dims(self) -> bool:
+        """Whether the entity index and the scenario tables are small enough to
+        broadcast into the fact joins (rows counted once, on cached tables).
+        Beyond the bound the joins are planned as shuffle joins."""
+        return all(
+            _facts.fits_broadcast(d) for d in (self.entities, self.interval_scenarios, self.annual_scenarios)
+        )
+
     @cached_property
     def aliases(self) -> DataFrame | None:
         try:
@@ -71,13 +80,16 @@ class Study:
     @cached_property
     def interval(self) -> DataFrame:
         """Clean hourly facts with all entity attributes."""
-        return _facts.enriched_interval(self.table("interval_results"), self.entities, self.interval_scenarios)
+        return _facts.enriched_interval(
+            self.table("interval_results"), self.entities, self.interval_scenarios, broadcast=self.small_dims
+        )
 
     @cached_property
     def interval_unindexed(self) -> DataFrame:
         """Clean hourly facts of entities missing from the index (e.g. foreign regions)."""
         return _facts.enriched_interval(
-            self.table("interval_results"), self.entities, self.interval_scenarios, indexed=False
+            self.table("interval_results"), self.entities, self.interval_scenarios, indexed=False,
+            broadcast=self.small_dims,
         )
 
     @cached_property
@@ -87,26 +99,30 @@ class Study:
         One row per scenario, entity and property (no periods), so the table
         is small next to the hourly facts; it is cached once and shared by all
         annual reports of the study."""
-        return _facts.enriched_annual(self.table("annual_results"), self.entities, self.annual_scenarios).cache()
+        return _facts.enriched_annual(
+            self.table("annual_results"), self.entities, self.annual_scenarios, broadcast=self.small_dims
+        ).cache()
 
     @cached_property
     def interval_relations(self) -> DataFrame:
         raw = self.table("interval_relations")
         scen = _facts.scenario_table(raw, self.aliases)
-        return _facts.enriched_relations(raw, self.entities, scen, "interval")
+        return _facts.enriched_relations(raw, self.entities, scen, "interval", broadcast=self.small_dims)
 
     @cached_property
     def annual_relations(self) -> DataFrame:
         """Clean annual parent-child facts (emissions); small like `annual`, so cached."""
         raw = self.table("annual_relations")
         scen = _facts.scenario_table(raw, self.aliases)
-        return _facts.enriched_relations(raw, self.entities, scen, "year").cache()
+        return _facts.enriched_relations(raw, self.entities, scen, "year", broadcast=self.small_dims).cache()
 
     # --- shared derived domains --------------------------------------------
     @cached_property
     def grid(self) -> DataFrame:
         """(model, timestamp): every period of each scenario's clean hourly facts."""
-        return _facts.interval_grid(self.table("interval_results"), self.entities, self.interval_scenarios).cache()
+        return _facts.interval_grid(
+            self.table("interval_results"), self.entities, self.interval_scenarios, broadcast=self.small_dims
+        ).cache()
 
     @cached_property
     def presence(self) -> DataFrame:
@@ -114,7 +130,7 @@ class Study:
         entity attributes: the source of key domains (regions, technologies
         present in a scenario) without touching the hourly values."""
         return _facts.interval_presence(
-            self.table("interval_results"), self.entities, self.interval_scenarios
+            self.table("interval_results"), self.entities, self.interval_scenarios, broadcast=self.small_dims
         ).cache()
 
     def with_stored_facts(self) -> "Study":

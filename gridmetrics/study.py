@@ -53,12 +53,15 @@ class Study:
 
     @cached_property
     def small_dims(self) -> bool:
-        """Whether the entity index and the scenario tables are small enough to
-        broadcast into the fact joins (rows counted once, on cached tables).
-        Beyond the bound the joins are planned as shuffle joins."""
-        return all(
-            _facts.fits_broadcast(d) for d in (self.entities, self.interval_scenarios, self.annual_scenarios)
-        )
+        """Whether the entity index and the hourly scenario table are small
+        enough to broadcast into the hourly fact joins (rows counted once, on
+        cached tables).  Beyond the bound the joins are planned as shuffle joins."""
+        return _facts.fits_broadcast(self.entities) and _facts.fits_broadcast(self.interval_scenarios)
+
+    @cached_property
+    def small_annual_dims(self) -> bool:
+        """The same check for the annual fact joins."""
+        return _facts.fits_broadcast(self.entities) and _facts.fits_broadcast(self.annual_scenarios)
 
     @cached_property
     def aliases(self) -> DataFrame | None:
@@ -100,21 +103,23 @@ class Study:
         is small next to the hourly facts; it is cached once and shared by all
         annual reports of the study."""
         return _facts.enriched_annual(
-            self.table("annual_results"), self.entities, self.annual_scenarios, broadcast=self.small_dims
+            self.table("annual_results"), self.entities, self.annual_scenarios, broadcast=self.small_annual_dims
         ).cache()
 
     @cached_property
     def interval_relations(self) -> DataFrame:
         raw = self.table("interval_relations")
-        scen = _facts.scenario_table(raw, self.aliases)
-        return _facts.enriched_relations(raw, self.entities, scen, "interval", broadcast=self.small_dims)
+        scen = _facts.scenario_table(raw, self.aliases).cache()
+        small = _facts.fits_broadcast(self.entities) and _facts.fits_broadcast(scen)
+        return _facts.enriched_relations(raw, self.entities, scen, "interval", broadcast=small)
 
     @cached_property
     def annual_relations(self) -> DataFrame:
         """Clean annual parent-child facts (emissions); small like `annual`, so cached."""
         raw = self.table("annual_relations")
-        scen = _facts.scenario_table(raw, self.aliases)
-        return _facts.enriched_relations(raw, self.entities, scen, "year", broadcast=self.small_dims).cache()
+        scen = _facts.scenario_table(raw, self.aliases).cache()
+        small = _facts.fits_broadcast(self.entities) and _facts.fits_broadcast(scen)
+        return _facts.enriched_relations(raw, self.entities, scen, "year", broadcast=small).cache()
 
     # --- shared derived domains --------------------------------------------
     @cached_property

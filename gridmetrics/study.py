@@ -145,13 +145,20 @@ class Study:
 
         Worth it when one job derives many reports from the same facts: each
         report then reads the stored table instead of cleaning and shuffling
-        the raw rows again.  The period grid and the key domains are taken
-        from the stored facts too."""
+        the raw rows again."""
+        return self._over_facts(self.interval.checkpoint(eager=True))
+
+    def using_fact_table(self, path: str) -> "Study":
+        """The same study reading its clean hourly facts from a table written
+        by the hourly ingest job (Parquet partitioned by scenario), so reports
+        skip the cleaning shuffle entirely.  The period grid and key domains
+        come from the stored facts too."""
+        return self._over_facts(self.spark.read.parquet(path))
+
+    def _over_facts(self, facts: DataFrame) -> "Study":
         out = Study(self.spark, self._loader, self._validate)
         out.__dict__["entities"] = self.entities
         out.__dict__["aliases"] = self.aliases
-        out.__dict__["interval_scenarios"] = self.interval_scenarios
-        facts = self.interval.checkpoint(eager=True)
         out.__dict__["interval"] = facts
         out.__dict__["grid"] = facts.select("model", "timestamp").distinct().cache()
         attrs = [c for c in facts.columns if c not in ("timestamp", "value")]

@@ -54,3 +54,16 @@ def test_stream_ends_with_the_batch_table(spark, small_study):
     streamed = jobs.stream_interval_results(spark, small_study)
     batch = Study.open(spark, small_study).interval
     assert _rows(streamed) == _rows(batch)
+
+
+def test_reports_from_the_stored_fact_table(spark, small_study):
+    from gridmetrics.plans import demand, netload
+
+    dest = os.path.join(tempfile.mkdtemp(prefix="facts-"), "interval")
+    jobs.ingest_interval_results(spark, small_study, dest)
+    raw = Study.open(spark, small_study)
+    stored = Study.open(spark, small_study).using_fact_table(dest)
+    for report in (demand.load_series, netload.net_load_duration_curves):
+        a = sorted(map(tuple, report(stored).collect()), key=repr)
+        b = sorted(map(tuple, report(raw).collect()), key=repr)
+        assert a == b

@@ -1,0 +1,18 @@
+"""Intermediate tables written to the cluster's shared folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from gridmetrics.sources.store import shared_folder
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write df as Parquet under the shared checkpoint folder and read it back.
+
+    Later steps then start from files that every executor can read, so a lost
+    executor costs the tasks it ran and not the whole lineage, and a table used
+    twice is computed once."""
+    path = shared_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -4,8 +4,11 @@ with production parameters, to its whole table in that folder."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from gridmetrics.llm.mixing import mix_sources
 from gridmetrics.llm.near_duplicates import near_duplicates
+from gridmetrics.llm.quality import passes, quality_ledger
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -15,3 +18,17 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Components of documents whose two-word shingles are at least 80 % alike, and the one kept of each."""
     return near_duplicates(table(spark, folder, "documents"), shingle_words=2)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Measurements of every document, the rules it fails, and whether the current policy keeps it."""
+    ledger = quality_ledger(table(spark, folder, "documents"))
+    return ledger.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        (~passes("base")).alias("base_failed"), passes("v1").alias("kept"), "failures")
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Words the training mix takes from every document so that sources meet their weights."""
+    mixed = mix_sources(table(spark, folder, "documents"))
+    return mixed.select("doc_id", "source", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from gridmetrics.llm.mixing import mix_sources
 from gridmetrics.llm.near_duplicates import near_duplicates
 from gridmetrics.llm.quality import passes, quality_ledger
+from gridmetrics.llm.repeated_text import remove_repeated_text
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -32,3 +33,9 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words the training mix takes from every document so that sources meet their weights."""
     mixed = mix_sources(table(spark, folder, "documents"))
     return mixed.select("doc_id", "source", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document once passages that stand earlier in the corpus are removed."""
+    kept = remove_repeated_text(table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"), F.size("factors").alias("n_factors"))

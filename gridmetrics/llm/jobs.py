@@ -3,9 +3,12 @@ with production parameters, to its whole table in that folder."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridmetrics.llm.bpe import decode_ids, encode_texts, share_lexicon
 from gridmetrics.llm.mixing import mix_sources
 from gridmetrics.llm.near_duplicates import near_duplicates
 from gridmetrics.llm.quality import passes, quality_ledger
@@ -39,3 +42,13 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document once passages that stand earlier in the corpus are removed."""
     kept = remove_repeated_text(table(spark, folder, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"), F.size("factors").alias("n_factors"))
+
+
+def byte_pair_tokens(spark: SparkSession, folder: str, vocabulary_file: str | None = None) -> DataFrame:
+    """Every document encoded with a byte-level vocabulary and decoded again, as digests.
+
+    The vocabulary defaults to byte_bpe_50k.json in the folder that TOKENIZER_DIR names."""
+    lexicon = share_lexicon(spark, vocabulary_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encoded = encode_texts(table(spark, folder, "documents"), lexicon)
+    digests = encoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), "ids")
+    return decode_ids(digests, lexicon).select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridmetrics.llm.words import first_of_each, slices, span_hashes, split_words
+from gridmetrics.llm.words import SPACE, first_of_each, slices, span_hashes, split_words
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_letters", "n_capitals", "n_marks")
 
@@ -57,14 +57,12 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return sums[cuts[1:]] - sums[cuts[:-1]]
 
         starts_char = (data & 0xC0) != 0x80
-        in_word = np.zeros(len(data) + 1, np.int64)
-        np.add.at(in_word, words.starts, 1)
-        np.subtract.at(in_word, words.ends, 1)
-        in_word = np.cumsum(in_word[:-1]) > 0
+        in_word = ~SPACE[data]
 
         breaks = data == 0x0A
-        line_starts = np.union1d(bounds[:-1], np.flatnonzero(breaks) + 1)
-        line_starts = line_starts[line_starts < len(data)]
+        begins = np.concatenate([[False], breaks[:-1]]) if len(data) else breaks
+        begins[bounds[:-1][np.diff(bounds) > 0]] = True
+        line_starts = np.flatnonzero(begins)
         line_ends = np.append(line_starts[1:], len(data))
         line_ends = np.where(breaks[line_ends - 1], line_ends - 1, line_ends) if len(data) else line_ends
         filled = np.searchsorted(words.starts, line_ends) > np.searchsorted(words.starts, line_starts)

@@ -17,8 +17,8 @@ import pyarrow as pa
 
 SLICE_BYTES = 4 << 20
 
-_SPACE = np.zeros(256, bool)
-_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+SPACE = np.zeros(256, bool)
+SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
 _RANDOM = np.random.Generator(np.random.PCG64(0x5EED))
 _BYTE_VALUE = _RANDOM.integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -91,10 +91,10 @@ class Words:
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all texts and their bounds; a null text has no bytes."""
+    """The bytes of all texts (or binaries) and their bounds; a null has no bytes."""
     if texts.null_count:
-        texts = texts.fill_null("")
-    wide = pa.types.is_large_string(texts.type)
+        texts = texts.fill_null("" if pa.types.is_string(texts.type) or pa.types.is_large_string(texts.type) else b"")
+    wide = pa.types.is_large_string(texts.type) or pa.types.is_large_binary(texts.type)
     offsets = np.frombuffer(texts.buffers()[1], np.int64 if wide else np.int32)[texts.offset:texts.offset + len(texts) + 1].astype(np.int64)
     buffer = texts.buffers()[2]
     data = np.frombuffer(buffer, np.uint8)[offsets[0]:offsets[-1]] if buffer is not None and len(texts) else np.zeros(0, np.uint8)
@@ -104,7 +104,7 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def split_words(texts: pa.Array) -> Words:
     """Find the words of every text."""
     data, bounds = text_bytes(texts)
-    inside = ~_SPACE[data]
+    inside = ~SPACE[data]
     before = np.zeros(len(data), bool)
     before[1:] = inside[:-1]
     cuts = bounds[:-1][np.diff(bounds) > 0]

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from gridmetrics.llm.bpe import decode_ids, encode_texts, share_lexicon
 from gridmetrics.llm.mixing import mix_sources
 from gridmetrics.llm.near_duplicates import near_duplicates
+from gridmetrics.llm.pseudonyms import pseudonymize
 from gridmetrics.llm.quality import passes, quality_ledger
 from gridmetrics.llm.repeated_text import remove_repeated_text
 
@@ -52,3 +53,15 @@ def byte_pair_tokens(spark: SparkSession, folder: str, vocabulary_file: str | No
     encoded = encode_texts(table(spark, folder, "documents"), lexicon)
     digests = encoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), "ids")
     return decode_ids(digests, lexicon).select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def pseudonym_key(spark: SparkSession) -> str:
+    """The secret behind all pseudonyms: the session's spark.gridmetrics.pseudonymKey.  Sessions
+    without one share a fixed key, which links values but protects nothing."""
+    return spark.conf.get("spark.gridmetrics.pseudonymKey", "unprotected")
+
+
+def documents_with_pseudonyms(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its personal data replaced by format-preserving pseudonyms."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return pseudonymize(docs, pseudonym_key(spark), count_column="n_replaced")

@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmetrics.llm.bpe import decode_ids, encode_texts, share_lexicon
+from gridmetrics.llm.main_text import extract_main_text
 from gridmetrics.llm.mixing import mix_sources
 from gridmetrics.llm.near_duplicates import near_duplicates
+from gridmetrics.llm.perspectives import rotate_perspectives
 from gridmetrics.llm.pseudonyms import pseudonymize
 from gridmetrics.llm.quality import passes, quality_ledger
 from gridmetrics.llm.repeated_text import remove_repeated_text
@@ -65,3 +67,14 @@ def documents_with_pseudonyms(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its personal data replaced by format-preserving pseudonyms."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
     return pseudonymize(docs, pseudonym_key(spark), count_column="n_replaced")
+
+
+def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    texts = extract_main_text(table(spark, folder, "pages").select("page_id", "url", "html"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def conversation_perspectives(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conversation rendered once per participant, with that speaker as the assistant."""
+    return rotate_perspectives(table(spark, folder, "conversations"))

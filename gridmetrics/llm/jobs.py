@@ -16,6 +16,7 @@ from gridmetrics.llm.perspectives import rotate_perspectives
 from gridmetrics.llm.pseudonyms import pseudonymize
 from gridmetrics.llm.quality import passes, quality_ledger
 from gridmetrics.llm.repeated_text import remove_repeated_text
+from gridmetrics.llm.toxicity import score_toxicity, train
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -78,3 +79,13 @@ def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
 def conversation_perspectives(spark: SparkSession, folder: str) -> DataFrame:
     """Every conversation rendered once per participant, with that speaker as the assistant."""
     return rotate_perspectives(table(spark, folder, "conversations"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document, learned from the labelled ones that are not held out."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = table(spark, folder, "labels").select("doc_id", "toxic")
+    model = train(docs.where(~held_out).join(labels, "doc_id"))
+    return score_toxicity(docs, model).select(
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "clause_sum")

@@ -83,6 +83,11 @@ class Words:
         """One hash per word; with lower, A-Z count as a-z."""
         return span_hashes((_BYTE_VALUE_LOWER if lower else _BYTE_VALUE)[self.data], self.starts, self.ends)
 
+    def beginnings(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """(word, hash of its first n bytes) of every word of at least n bytes; A-Z count as a-z."""
+        at = np.flatnonzero(self.ends - self.starts >= n)
+        return at, span_hashes(_BYTE_VALUE_LOWER[self.data], self.starts[at], self.starts[at] + n)
+
     def runs(self, hashes: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
         """(first word, hash) of every run of n consecutive words that lies in one text."""
         last = np.repeat(self.first[1:], self.counts)
@@ -101,10 +106,10 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0] if len(texts) else np.zeros(1, np.int64)
 
 
-def split_words(texts: pa.Array) -> Words:
-    """Find the words of every text."""
+def split_words(texts: pa.Array, separators: np.ndarray = SPACE) -> Words:
+    """Find the words of every text: runs of bytes that separators (a flag per byte) leaves out."""
     data, bounds = text_bytes(texts)
-    inside = ~SPACE[data]
+    inside = ~separators[data]
     before = np.zeros(len(data), bool)
     before[1:] = inside[:-1]
     cuts = bounds[:-1][np.diff(bounds) > 0]

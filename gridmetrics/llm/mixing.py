@@ -124,3 +124,12 @@ def mix_sources(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     id_type = docs.schema[id_column].dataType.simpleString()
     return rated.groupBy("source", "part").applyInPandas(
         _round_group, f"id {id_type}, source string, size long, source_size long, target double, copies long").withColumnRenamed("id", id_column)
+
+
+def mixed_documents(docs: DataFrame, id_column: str = "doc_id", **options: object) -> DataFrame:
+    """The mix itself: every row of docs as often as mix_sources takes it, with all columns.
+    options are those of mix_sources."""
+    copies = mix_sources(docs, id_column, **options).groupBy(F.col(id_column).alias("of")).agg(F.max("copies").alias("copies"))
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_column).alias("id"))
+    taken = rows.join(copies.where("copies > 0"), F.col("id").eqNullSafe(F.col("of")))
+    return taken.withColumn("copy", F.explode(F.expr("sequence(1, copies)"))).select("row.*")

@@ -24,7 +24,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridmetrics.llm.components import connected_components
@@ -207,3 +207,16 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     result = sketch.select("id", "n_shingles").join(of_set, "id", "left").withColumn("component_id", F.coalesce("component_id", "id"))
     return result.select(F.col("id").alias(id_column), "n_shingles", "component_id",
                          F.coalesce(F.col("id") == F.col("component_id"), F.lit(True)).alias("kept"))
+
+
+def without_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options: int) -> DataFrame:
+    """One document of each group of near-duplicates, the one with the smallest id, with all columns.
+
+    Of rows that repeat an id one stays, the one whose text sorts first.  Rows without an id all stay.
+    options are those of near_duplicates."""
+    found = near_duplicates(docs, id_column, text_column, **options)
+    kept = found.where(F.col("kept") & F.col(id_column).isNotNull()).select(id_column).distinct()
+    first = F.row_number().over(Window.partitionBy(id_column).orderBy(F.col(text_column).asc_nulls_last()))
+    ranked = docs.select(F.struct("*").alias("row"), id_column, text_column).where(F.col(id_column).isNotNull())
+    chosen = ranked.join(kept, id_column, "left_semi").withColumn("place", first).where("place = 1").select("row.*")
+    return chosen.union(docs.where(F.col(id_column).isNull()))

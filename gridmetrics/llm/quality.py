@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridmetrics.llm.words import SPACE, first_of_each, slices, span_hashes, split_words
@@ -81,7 +81,15 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             np.bincount(line_text[~first], minlength=batch.num_rows), per_text(cover[:-1], words.first),
             per_text(_LETTER[data]), per_text(_CAPITAL[data]), per_text(data == ord("!")),
         )
-        yield pa.RecordBatch.from_arrays([batch.column("id"), *(pa.array(v.astype(np.int64)) for v in values)], ["id", *MEASURES])
+        yield pa.RecordBatch.from_arrays([batch.column("row"), *(pa.array(v.astype(np.int64)) for v in values)], ["row", *MEASURES])
+
+
+def _ledger(docs: DataFrame, row: Column, text_column: str) -> DataFrame:
+    """row, every measurement and the failure mask of every row of docs."""
+    chosen = docs.select(row.alias("row"), F.col(text_column).alias("text"))
+    measured = chosen.mapInArrow(_measure, f"row {chosen.schema['row'].dataType.simpleString()}, " + ", ".join(f"{m} long" for m in MEASURES))
+    failures = " | ".join(f"if({condition}, {1 << bit}L, 0L)" for bit, condition in enumerate(RULES.values()))
+    return measured.withColumn("failures", F.expr(failures))
 
 
 def quality_ledger(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -93,14 +101,15 @@ def quality_ledger(docs: DataFrame, id_column: str = "doc_id", text_column: str
     and blank texts measure 0 and fail few_words.  Repeated rows and null ids
     give one row each; other columns of docs are ignored.
     """
-    id_type = docs.schema[id_column].dataType.simpleString()
-    measured = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).mapInArrow(
-        _measure, f"id {id_type}, " + ", ".join(f"{m} long" for m in MEASURES))
-    failures = " | ".join(f"if({condition}, {1 << bit}L, 0L)" for bit, condition in enumerate(RULES.values()))
-    return measured.withColumn("failures", F.expr(failures)).withColumnRenamed("id", id_column)
+    return _ledger(docs, F.col(id_column), text_column).withColumnRenamed("row", id_column)
+
+
+def passing_documents(docs: DataFrame, policy: str = "v1", text_column: str = "text") -> DataFrame:
+    """The rows of docs that pass a policy, with all their columns as they are."""
+    return _ledger(docs, F.struct("*"), text_column).where(passes(policy)).select("row.*")
 
 
-def passes(policy: str = "v1") -> F.Column:
+def passes(policy: str = "v1") -> Column:
     """Whether a ledger row fails none of the policy's rules."""
     return F.col("failures").bitwiseAND(F.lit(mask(POLICIES[policy]))) == 0
 

@@ -66,7 +66,7 @@ def changed_paragraphs(a: Column, b: Column) -> Column:
         return F.split(F.substring_index(print_, ":", -1), ";")
 
     def in_section(x: Column, i: Column) -> Column:
-        pairs = F.arrays_zip(F.split(x["a"], ",").alias("a"), F.split(x["b"], ",").alias("b"))
+        pairs = F.arrays_zip(*(F.split(F.coalesce(x[side], F.lit("")), ",").alias(side) for side in "ab"))
         marked = F.transform(pairs, lambda p, j: F.when(~p["a"].eqNullSafe(p["b"]), F.struct((i + 1).alias("section"), (j + 1).alias("paragraph"))))
         return F.when(x["a"].eqNullSafe(x["b"]), F.slice(marked, 1, 0)).otherwise(F.filter(marked, lambda m: m.isNotNull()))
 

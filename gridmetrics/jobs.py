@@ -1,10 +1,8 @@
-"""Runnable jobs: one function per report, each taking a Spark session and
-the folder that holds a study's tables (`<folder>/<table>.parquet`) and
-returning the result as a lazy DataFrame.
+"""All jobs of the library by name.
 
-Metric jobs read the raw exports and clean them on the fly; the ingest jobs
-store the cleaned fact tables (partitioned by scenario) so that production
-runs can point later metric runs at the stored facts instead.
+Every report takes (spark, folder), where the folder holds a study's tables
+(`<folder>/<table>.parquet`), and returns a lazy DataFrame.  The jobs written
+here store tables: ingestion, merges, streams and report sets.
 """
 
 from __future__ import annotations
@@ -12,8 +10,146 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmetrics.plans import adequacy, composites, costs, demand, generation, netload, renewables, trade, validation
-from gridmetrics.plans import reports
+from gridmetrics.plans import demand, reports, validation
+from gridmetrics.plans.adequacy import (
+    available_capacity_series,
+    available_capacity_stats,
+    capacity_shortage,
+    monthly_stress,
+    operating_reserves,
+    plant_inertia,
+    regional_reserve,
+    reserve_margin,
+    reserve_shortage,
+    shortage_duration_curves,
+    spare_capacity_on_shortage_days,
+    system_inertia,
+    undispatched_capacity,
+)
+from gridmetrics.plans.comparison import (
+    compare_scenarios,
+    cost_savings_by_component,
+    full_system_costs,
+    hourly_scenario_comparison,
+    levelised_cost_by_region,
+    ordered_report_tables,
+    stack_around_reference_event,
+)
+from gridmetrics.plans.composites import (
+    cost_savings,
+    days_of_interest,
+    dispatch_stack,
+    emission_savings,
+    hydro_seasons,
+    inertia_contribution,
+    monthly_seasonality,
+    peak_contribution,
+    ramp_contribution,
+    reference_scenario,
+    reserve_contribution,
+    scenario_delta,
+    scenario_scorecard,
+    stack_around_events,
+    system_dispatch_stack,
+    system_services,
+)
+from gridmetrics.plans.costs import (
+    build_costs,
+    co2_against_target,
+    co2_by_fuel,
+    co2_emissions,
+    co2_intensity,
+    emissions_by_pollutant,
+    fuel_offtake,
+    levelised_cost,
+    operating_costs,
+    ramp_costs,
+    total_costs,
+    violation_costs,
+)
+from gridmetrics.plans.demand import (
+    annual_load,
+    annual_unserved_energy,
+    customer_load_series,
+    daily_unserved_energy,
+    flexible_load_profiles,
+    load_duration_curves,
+    load_series,
+    peak_load,
+    storage_load_series,
+    unshifted_load_series,
+)
+from gridmetrics.plans.generation import (
+    annual_generation,
+    capacity_built,
+    capacity_factor,
+    generation_duration_curves,
+    generation_ramps,
+    generation_series,
+    installed_capacity,
+    max_plant_output,
+    outage_series,
+    plant_summary,
+    unit_starts,
+)
+from gridmetrics.plans.netload import (
+    approx_net_load_quantiles,
+    daily_cycling,
+    daily_net_load,
+    dsm_peak_reduction,
+    net_load,
+    net_load_curve_head,
+    net_load_duration_curves,
+    net_load_median_period,
+    net_load_quantiles,
+    net_load_ramps,
+    net_load_variants,
+    peak_ramps,
+    ramp_duration_curves,
+)
+from gridmetrics.plans.renewables import (
+    available_vre_share,
+    constrained_re_daily,
+    curtailment_duration_curve,
+    re_curtailment_rate,
+    re_curtailment_series,
+    renewable_shares,
+    split_cofiring_generation,
+    vre_curtailment_rate,
+    vre_curtailment_series,
+    vre_daily_energy,
+    vre_monthly_capacity_factor,
+    vre_normalised_availability,
+)
+from gridmetrics.plans.subtechnology import (
+    curtailment_by_region_daily,
+    generation_duration_by_region,
+    line_flow_series,
+    series_completeness,
+    subtechnology_dispatch,
+    subtechnology_fleet,
+    unshifted_net_load_ramps,
+)
+from gridmetrics.plans.trade import (
+    annual_trade_balance,
+    corridor_capacity,
+    corridor_flows,
+    load_with_exports,
+    marginal_cost_series,
+    monthly_trade,
+    net_export_series,
+    net_generation,
+    price_series,
+    trade_value,
+    transmission_losses,
+)
+from gridmetrics.plans.validation import (
+    active_regions,
+    entity_coverage,
+    time_resolution,
+    validate_against_actuals,
+    validate_input_demand,
+)
 from gridmetrics.sources import archive
 from gridmetrics.sources import facts as _facts
 from gridmetrics.sources import store
@@ -23,375 +159,51 @@ from gridmetrics.streaming import ingest as streaming
 from gridmetrics.study import Study
 
 
-# --- demand ------------------------------------------------------
-
-def annual_load(spark: SparkSession, folder: str) -> DataFrame:
-    return demand.annual_load(Study.open(spark, folder))
-
-def annual_unserved_energy(spark: SparkSession, folder: str) -> DataFrame:
-    return demand.annual_unserved_energy(Study.open(spark, folder))
-
-def load_series(spark: SparkSession, folder: str) -> DataFrame:
-    return demand.load_series(Study.open(spark, folder))
-
-def customer_load_series(spark: SparkSession, folder: str) -> DataFrame:
-    return demand.customer_load_series(Study.open(spark, folder))
-
-def storage_load_series(spark: SparkSession, folder: str) -> DataFrame:
-    return demand.storage_load_series(Study.open(spark, folder))
-
-def flexible_load_profiles(spark: SparkSession, folder: str) -> DataFrame:
-    return demand.flexible_load_profiles(Study.open(spark, folder))
-
-def unshifted_load_series(spark: SparkSession, folder: str) -> DataFrame:
-    return demand.unshifted_load_series(Study.open(spark, folder))
-
-def daily_unserved_energy(spark: SparkSession, folder: str) -> DataFrame:
-    return demand.daily_unserved_energy(Study.open(spark, folder))
-
-def peak_load(spark: SparkSession, folder: str) -> DataFrame:
-    return demand.peak_load(Study.open(spark, folder))
-
-def load_duration_curves(spark: SparkSession, folder: str) -> DataFrame:
-    return demand.load_duration_curves(Study.open(spark, folder))
-
-# --- generation --------------------------------------------------
-
-def annual_generation(spark: SparkSession, folder: str) -> DataFrame:
-    return generation.annual_generation(Study.open(spark, folder))
-
-def plant_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return generation.plant_summary(Study.open(spark, folder))
-
-def generation_series(spark: SparkSession, folder: str) -> DataFrame:
-    return generation.generation_series(Study.open(spark, folder))
-
-def generation_ramps(spark: SparkSession, folder: str) -> DataFrame:
-    return generation.generation_ramps(Study.open(spark, folder))
-
-def installed_capacity(spark: SparkSession, folder: str) -> DataFrame:
-    return generation.installed_capacity(Study.open(spark, folder))
-
-def capacity_factor(spark: SparkSession, folder: str) -> DataFrame:
-    return generation.capacity_factor(Study.open(spark, folder))
-
-def unit_starts(spark: SparkSession, folder: str) -> DataFrame:
-    return generation.unit_starts(Study.open(spark, folder))
-
-def max_plant_output(spark: SparkSession, folder: str) -> DataFrame:
-    return generation.max_plant_output(Study.open(spark, folder))
-
-def capacity_built(spark: SparkSession, folder: str) -> DataFrame:
-    return generation.capacity_built(Study.open(spark, folder))
-
-def outage_series(spark: SparkSession, folder: str) -> DataFrame:
-    return generation.outage_series(Study.open(spark, folder))
-
-def generation_duration_curves(spark: SparkSession, folder: str) -> DataFrame:
-    return generation.generation_duration_curves(Study.open(spark, folder))
-
-# --- renewables --------------------------------------------------
-
-def re_curtailment_series(spark: SparkSession, folder: str) -> DataFrame:
-    return renewables.re_curtailment_series(Study.open(spark, folder))
-
-def renewable_shares(spark: SparkSession, folder: str) -> DataFrame:
-    return renewables.renewable_shares(Study.open(spark, folder))
-
-def available_vre_share(spark: SparkSession, folder: str) -> DataFrame:
-    return renewables.available_vre_share(Study.open(spark, folder))
-
-def vre_curtailment_series(spark: SparkSession, folder: str) -> DataFrame:
-    return renewables.vre_curtailment_series(Study.open(spark, folder))
-
-def vre_daily_energy(spark: SparkSession, folder: str) -> DataFrame:
-    return renewables.vre_daily_energy(Study.open(spark, folder))
-
-def vre_normalised_availability(spark: SparkSession, folder: str) -> DataFrame:
-    return renewables.vre_normalised_availability(Study.open(spark, folder))
-
-def constrained_re_daily(spark: SparkSession, folder: str) -> DataFrame:
-    return renewables.constrained_re_daily(Study.open(spark, folder))
-
-def re_curtailment_rate(spark: SparkSession, folder: str) -> DataFrame:
-    return renewables.re_curtailment_rate(Study.open(spark, folder))
-
-def vre_curtailment_rate(spark: SparkSession, folder: str) -> DataFrame:
-    return renewables.vre_curtailment_rate(Study.open(spark, folder))
-
-def vre_monthly_capacity_factor(spark: SparkSession, folder: str) -> DataFrame:
-    return renewables.vre_monthly_capacity_factor(Study.open(spark, folder))
-
-def curtailment_duration_curve(spark: SparkSession, folder: str) -> DataFrame:
-    return renewables.curtailment_duration_curve(Study.open(spark, folder))
-
-def split_cofiring_generation(spark: SparkSession, folder: str) -> DataFrame:
-    return renewables.split_cofiring_generation(Study.open(spark, folder))
-
-# --- netload -----------------------------------------------------
-
-def net_load(spark: SparkSession, folder: str) -> DataFrame:
-    return netload.net_load(Study.open(spark, folder))
-
-def net_load_variants(spark: SparkSession, folder: str) -> DataFrame:
-    return netload.net_load_variants(Study.open(spark, folder))
-
-def net_load_duration_curves(spark: SparkSession, folder: str) -> DataFrame:
-    return netload.net_load_duration_curves(Study.open(spark, folder))
-
-def net_load_ramps(spark: SparkSession, folder: str) -> DataFrame:
-    return netload.net_load_ramps(Study.open(spark, folder))
-
-def peak_ramps(spark: SparkSession, folder: str) -> DataFrame:
-    return netload.peak_ramps(Study.open(spark, folder))
-
-def ramp_duration_curves(spark: SparkSession, folder: str) -> DataFrame:
-    return netload.ramp_duration_curves(Study.open(spark, folder))
-
-def daily_cycling(spark: SparkSession, folder: str) -> DataFrame:
-    return netload.daily_cycling(Study.open(spark, folder))
-
-def daily_net_load(spark: SparkSession, folder: str) -> DataFrame:
-    return netload.daily_net_load(Study.open(spark, folder))
-
-def dsm_peak_reduction(spark: SparkSession, folder: str) -> DataFrame:
-    return netload.dsm_peak_reduction(Study.open(spark, folder))
-
-def net_load_curve_head(spark: SparkSession, folder: str) -> DataFrame:
-    return netload.net_load_curve_head(Study.open(spark, folder))
-
-def net_load_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    return netload.net_load_quantiles(Study.open(spark, folder))
-
-def approx_net_load_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    return netload.approx_net_load_quantiles(Study.open(spark, folder))
-
-def net_load_median_period(spark: SparkSession, folder: str) -> DataFrame:
-    return netload.net_load_median_period(Study.open(spark, folder))
-
-# --- adequacy ----------------------------------------------------
-
-def available_capacity_series(spark: SparkSession, folder: str) -> DataFrame:
-    return adequacy.available_capacity_series(Study.open(spark, folder))
-
-def available_capacity_stats(spark: SparkSession, folder: str) -> DataFrame:
-    return adequacy.available_capacity_stats(Study.open(spark, folder))
-
-def reserve_margin(spark: SparkSession, folder: str) -> DataFrame:
-    return adequacy.reserve_margin(Study.open(spark, folder))
-
-def regional_reserve(spark: SparkSession, folder: str) -> DataFrame:
-    return adequacy.regional_reserve(Study.open(spark, folder))
-
-def undispatched_capacity(spark: SparkSession, folder: str) -> DataFrame:
-    return adequacy.undispatched_capacity(Study.open(spark, folder))
-
-def spare_capacity_on_shortage_days(spark: SparkSession, folder: str) -> DataFrame:
-    return adequacy.spare_capacity_on_shortage_days(Study.open(spark, folder))
-
-def operating_reserves(spark: SparkSession, folder: str) -> DataFrame:
-    return adequacy.operating_reserves(Study.open(spark, folder))
-
-def reserve_shortage(spark: SparkSession, folder: str) -> DataFrame:
-    return adequacy.reserve_shortage(Study.open(spark, folder))
-
-def capacity_shortage(spark: SparkSession, folder: str) -> DataFrame:
-    return adequacy.capacity_shortage(Study.open(spark, folder))
-
-def shortage_duration_curves(spark: SparkSession, folder: str) -> DataFrame:
-    return adequacy.shortage_duration_curves(Study.open(spark, folder))
-
-def plant_inertia(spark: SparkSession, folder: str) -> DataFrame:
-    return adequacy.plant_inertia(Study.open(spark, folder))
-
-def system_inertia(spark: SparkSession, folder: str) -> DataFrame:
-    return adequacy.system_inertia(Study.open(spark, folder))
-
-def monthly_stress(spark: SparkSession, folder: str) -> DataFrame:
-    return adequacy.monthly_stress(Study.open(spark, folder))
-
-# --- trade -------------------------------------------------------
-
-def corridor_capacity(spark: SparkSession, folder: str) -> DataFrame:
-    return trade.corridor_capacity(Study.open(spark, folder))
-
-def corridor_flows(spark: SparkSession, folder: str) -> DataFrame:
-    return trade.corridor_flows(Study.open(spark, folder))
-
-def transmission_losses(spark: SparkSession, folder: str) -> DataFrame:
-    return trade.transmission_losses(Study.open(spark, folder))
-
-def net_export_series(spark: SparkSession, folder: str) -> DataFrame:
-    return trade.net_export_series(Study.open(spark, folder))
-
-def load_with_exports(spark: SparkSession, folder: str) -> DataFrame:
-    return trade.load_with_exports(Study.open(spark, folder))
-
-def annual_trade_balance(spark: SparkSession, folder: str) -> DataFrame:
-    return trade.annual_trade_balance(Study.open(spark, folder))
-
-def net_generation(spark: SparkSession, folder: str) -> DataFrame:
-    return trade.net_generation(Study.open(spark, folder))
-
-def price_series(spark: SparkSession, folder: str) -> DataFrame:
-    return trade.price_series(Study.open(spark, folder))
-
-def marginal_cost_series(spark: SparkSession, folder: str) -> DataFrame:
-    return trade.marginal_cost_series(Study.open(spark, folder))
-
-def trade_value(spark: SparkSession, folder: str) -> DataFrame:
-    return trade.trade_value(Study.open(spark, folder))
-
-def monthly_trade(spark: SparkSession, folder: str) -> DataFrame:
-    return trade.monthly_trade(Study.open(spark, folder))
-
-# --- costs -------------------------------------------------------
-
-def ramp_costs(spark: SparkSession, folder: str) -> DataFrame:
-    return costs.ramp_costs(Study.open(spark, folder))
-
-def operating_costs(spark: SparkSession, folder: str) -> DataFrame:
-    return costs.operating_costs(Study.open(spark, folder))
-
-def total_costs(spark: SparkSession, folder: str) -> DataFrame:
-    return costs.total_costs(Study.open(spark, folder))
-
-def violation_costs(spark: SparkSession, folder: str) -> DataFrame:
-    return costs.violation_costs(Study.open(spark, folder))
-
-def levelised_cost(spark: SparkSession, folder: str) -> DataFrame:
-    return costs.levelised_cost(Study.open(spark, folder))
-
-def build_costs(spark: SparkSession, folder: str) -> DataFrame:
-    return costs.build_costs(Study.open(spark, folder))
-
-def fuel_offtake(spark: SparkSession, folder: str) -> DataFrame:
-    return costs.fuel_offtake(Study.open(spark, folder))
-
-def co2_emissions(spark: SparkSession, folder: str) -> DataFrame:
-    return costs.co2_emissions(Study.open(spark, folder))
-
-def co2_by_fuel(spark: SparkSession, folder: str) -> DataFrame:
-    return costs.co2_by_fuel(Study.open(spark, folder))
-
-def co2_intensity(spark: SparkSession, folder: str) -> DataFrame:
-    return costs.co2_intensity(Study.open(spark, folder))
-
-def emissions_by_pollutant(spark: SparkSession, folder: str) -> DataFrame:
-    return costs.emissions_by_pollutant(Study.open(spark, folder))
-
-def co2_against_target(spark: SparkSession, folder: str) -> DataFrame:
-    return costs.co2_against_target(Study.open(spark, folder))
-
-# --- composites --------------------------------------------------
-
-def days_of_interest(spark: SparkSession, folder: str) -> DataFrame:
-    return composites.days_of_interest(Study.open(spark, folder))
-
-def hydro_seasons(spark: SparkSession, folder: str) -> DataFrame:
-    return composites.hydro_seasons(Study.open(spark, folder))
-
-def dispatch_stack(spark: SparkSession, folder: str) -> DataFrame:
-    return composites.dispatch_stack(Study.open(spark, folder))
-
-def system_dispatch_stack(spark: SparkSession, folder: str) -> DataFrame:
-    return composites.system_dispatch_stack(Study.open(spark, folder))
-
-def stack_around_events(spark: SparkSession, folder: str) -> DataFrame:
-    return composites.stack_around_events(Study.open(spark, folder))
-
-def reference_scenario(spark: SparkSession, folder: str) -> DataFrame:
-    return composites.reference_scenario(Study.open(spark, folder))
-
-def scenario_delta(spark: SparkSession, folder: str) -> DataFrame:
-    return composites.scenario_delta(Study.open(spark, folder))
-
-def cost_savings(spark: SparkSession, folder: str) -> DataFrame:
-    return composites.cost_savings(Study.open(spark, folder))
-
-def emission_savings(spark: SparkSession, folder: str) -> DataFrame:
-    return composites.emission_savings(Study.open(spark, folder))
-
-def peak_contribution(spark: SparkSession, folder: str) -> DataFrame:
-    return composites.peak_contribution(Study.open(spark, folder))
-
-def ramp_contribution(spark: SparkSession, folder: str) -> DataFrame:
-    return composites.ramp_contribution(Study.open(spark, folder))
-
-def inertia_contribution(spark: SparkSession, folder: str) -> DataFrame:
-    return composites.inertia_contribution(Study.open(spark, folder))
-
-def reserve_contribution(spark: SparkSession, folder: str) -> DataFrame:
-    return composites.reserve_contribution(Study.open(spark, folder))
-
-def system_services(spark: SparkSession, folder: str) -> DataFrame:
-    return composites.system_services(Study.open(spark, folder))
-
-def monthly_seasonality(spark: SparkSession, folder: str) -> DataFrame:
-    return composites.monthly_seasonality(Study.open(spark, folder))
-
-def scenario_scorecard(spark: SparkSession, folder: str) -> DataFrame:
-    return composites.scenario_scorecard(Study.open(spark, folder))
-
-# --- validation --------------------------------------------------
-
-def entity_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    return validation.entity_coverage(Study.open(spark, folder))
-
-def active_regions(spark: SparkSession, folder: str) -> DataFrame:
-    return validation.active_regions(Study.open(spark, folder))
-
-def time_resolution(spark: SparkSession, folder: str) -> DataFrame:
-    return validation.time_resolution(Study.open(spark, folder))
-
-def validate_against_actuals(spark: SparkSession, folder: str) -> DataFrame:
-    return validation.validate_against_actuals(Study.open(spark, folder))
+def _study(spark: SparkSession, folder: str, also_loaded: DataFrame | None = None) -> Study:
+    study = Study.open(spark, folder, validate=False, also_loaded=also_loaded)
+    check_entity_index(study.entities)
+    return study
 
-def validate_input_demand(spark: SparkSession, folder: str) -> DataFrame:
-    return validation.validate_input_demand(Study.open(spark, folder))
 
+def _exported(study: Study, name: str) -> DataFrame:
+    """Every scenario of an export's fact table, with clean facts or without."""
+    return study.scenarios(name).select(F.col("raw_model").alias(store.PARTITION))
 
-# --- ingest, merge, stream --------------------------------------------------
 
-def _study(spark: SparkSession, folder: str) -> Study:
-    study = Study.open(spark, folder, validate=False)
-    check_entity_index(study.entities)
-    return study
+def _require_match(facts: DataFrame, what: str) -> None:
+    """Stop before anything is written when no row of an export belongs to an indexed entity."""
+    if facts.isEmpty():
+        raise ValueError(f"no {what} row matched the entity index")
 
 
 def store_interval_results(study: Study, dest: str, review: str) -> None:
     """Write the clean hourly fact table partitioned by scenario, the entities
     missing from the index and the scenarios whose alias labels collide."""
-    raw = study.table("interval_results")
-    scen = study.interval_scenarios
-    scen.where(F.col("label_shared")).select("raw_model", "alias_label").write.mode("overwrite").parquet(
-        f"{review}/alias_collisions"
-    )
-    _facts.unmatched_entities(raw, study.entities, scen).write.mode("overwrite").parquet(f"{review}/unmatched")
-    store.store_facts(study.interval, dest, _facts.INTERVAL_COLUMNS)
-    store.require_rows(study.spark, dest, "hourly")
+    _require_match(study.presence, "hourly")
+    scenarios = study.scenarios("interval_results")
+    scenarios.where("label_shared").select("raw_model", "alias_label").write.mode("overwrite").parquet(f"{review}/alias_collisions")
+    _facts.unmatched_entities(study.table("interval_results"), study.entities, scenarios).write.mode("overwrite").parquet(f"{review}/unmatched")
+    store.store_facts(study.interval, dest, _facts.INTERVAL_COLUMNS, _exported(study, "interval_results"))
 
 
 def store_annual_results(study: Study, dest: str, review: str) -> None:
     """Write the clean annual fact table partitioned by scenario and the
     entities missing from the index."""
-    raw = study.table("annual_results")
-    _facts.unmatched_entities(raw, study.entities, study.annual_scenarios).write.mode("overwrite").parquet(
-        f"{review}/unmatched"
-    )
-    store.store_facts(study.annual, dest, _facts.ANNUAL_COLUMNS)
-    store.require_rows(study.spark, dest, "annual")
+    _require_match(study.annual, "annual")
+    _facts.unmatched_entities(study.table("annual_results"), study.entities, study.scenarios("annual_results")).write.mode(
+        "overwrite").parquet(f"{review}/unmatched")
+    store.store_facts(study.annual, dest, _facts.ANNUAL_COLUMNS, _exported(study, "annual_results"))
 
 
 def store_relation_results(study: Study, dest: str, review: str) -> None:
     """Write both relation tables (hourly and annual) partitioned by scenario
     and the children missing from the index."""
-    rel = study.interval_relations.unionByName(study.annual_relations)
-    for name in ("interval_relations", "annual_relations"):
-        raw = study.table(name)
-        scen = _facts.scenario_table(raw, study.aliases)
-        _facts.unmatched_children(raw, study.entities, scen).write.mode("overwrite").parquet(f"{review}/{name}_unmatched")
-    store.store_facts(rel, dest, _facts.RELATION_COLUMNS)
+    names = ("interval_relations", "annual_relations")
+    for name in names:
+        _facts.unmatched_children(study.table(name), study.entities, study.scenarios(name)).write.mode(
+            "overwrite").parquet(f"{review}/{name}_unmatched")
+    relations = study.interval_relations.unionByName(study.annual_relations)
+    store.store_facts(relations, dest, _facts.RELATION_COLUMNS, _exported(study, names[0]).union(_exported(study, names[1])))
 
 
 def ingest_interval_results(spark: SparkSession, folder: str, dest: str | None = None) -> DataFrame:
@@ -422,48 +234,54 @@ def refresh_scenario_results(
     spark: SparkSession, folder: str, interval_store: str | None = None, annual_store: str | None = None
 ) -> DataFrame:
     """Merge the current export into stored fact tables: every scenario in the
-    export replaces all its stored rows, others stay as they are.  Without
-    stores, it builds them from the export first (an earlier run) and merges
-    the export again, which must change nothing.  Returns the hourly table."""
-    study = _study(spark, folder)
-    if interval_store is None:
-        interval_store = store.shared_folder(spark, "interval_facts")
-        store.store_facts(study.interval, interval_store, _facts.INTERVAL_COLUMNS)
-    if annual_store is None:
-        annual_store = store.shared_folder(spark, "annual_facts")
-        store.store_facts(study.annual, annual_store, _facts.ANNUAL_COLUMNS)
-    store.scenario_merge(study.interval, interval_store, _facts.INTERVAL_COLUMNS)
-    store.scenario_merge(study.annual, annual_store, _facts.ANNUAL_COLUMNS)
+    export replaces all its stored rows, others stay as they are, and no two
+    scenarios end up with one label.  Without stores, it builds them from the
+    export first (an earlier run) and merges the export again, which must change
+    nothing.  Returns the hourly table."""
+    loaded = None
+    for path in filter(None, (interval_store, annual_store)):
+        names = store.read_facts(spark, path).select(F.col(store.PARTITION).alias("raw_model")).distinct()
+        loaded = names if loaded is None else loaded.union(names)
+    study = _study(spark, folder, loaded)
+    _require_match(study.presence, "hourly")
+    first_run = [interval_store is None, annual_store is None]
+    interval_store = interval_store or store.shared_folder(spark, "interval_facts")
+    annual_store = annual_store or store.shared_folder(spark, "annual_facts")
+    for again in (True, False):
+        if first_run[0] or not again:
+            store.store_facts(study.interval, interval_store, _facts.INTERVAL_COLUMNS, _exported(study, "interval_results"))
+        if first_run[1] or not again:
+            store.store_facts(study.annual, annual_store, _facts.ANNUAL_COLUMNS, _exported(study, "annual_results"))
     return store.read_stored(spark, interval_store, _facts.INTERVAL_COLUMNS, study.interval)
 
 
-def _run_stream(spark: SparkSession, folder: str, with_load: bool):
+def _run_stream(spark: SparkSession, folder: str, state: str | None, with_load: bool) -> tuple[Study, dict[str, str]]:
     study = _study(spark, folder)
-    base = store.shared_folder(spark, "stream")
+    base = (state or store.shared_folder(spark, "stream")).rstrip("/")
     paths = {k: f"{base}/{k}" for k in ("landing", "facts", "checkpoint", "load")}
-    try:
-        aliases = read_table(spark, folder, "scenario_aliases")
-    except Exception:
-        aliases = None
-    q = streaming.stream_interval_results(
-        spark, table_path(folder, "interval_results"), study.table("entities"), aliases,
+    query = streaming.stream_interval_results(
+        spark, table_path(folder, "interval_results"), study.table("entities"), study.aliases,
         paths["landing"], paths["facts"], paths["checkpoint"], paths["load"] if with_load else None,
     )
-    q.awaitTermination()
+    query.awaitTermination()
     return study, paths
 
 
-def stream_interval_results(spark: SparkSession, folder: str) -> DataFrame:
+def stream_interval_results(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Ingest hourly results as a stream until all available files are read;
-    returns the fact table the stream keeps."""
-    study, paths = _run_stream(spark, folder, with_load=False)
+    returns the fact table the stream keeps.
+
+    `state` is the folder of the stream's progress and tables: a run with the
+    same one goes on where the last run stopped.  Without it a new one is made."""
+    study, paths = _run_stream(spark, folder, state, with_load=False)
     return store.read_stored(spark, paths["facts"], _facts.INTERVAL_COLUMNS, study.interval)
 
 
-def stream_system_load(spark: SparkSession, folder: str) -> DataFrame:
+def stream_system_load(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Keep hourly system customer demand current while results stream in;
-    returns the demand table after all available files are read."""
-    study, paths = _run_stream(spark, folder, with_load=True)
+    returns the demand table after all available files are read.  `state` is as
+    for stream_interval_results."""
+    study, paths = _run_stream(spark, folder, state, with_load=True)
     like = demand.customer_load_series(study).select(*streaming.LOAD_COLUMNS)
     return store.read_stored(spark, paths["load"], streaming.LOAD_COLUMNS, like)
 
@@ -492,23 +310,30 @@ def interval_summary_reports(spark: SparkSession, folder: str, dest: str | None
 
 
 def reconcile_with_baseline(spark: SparkSession, folder: str, baseline: str | None = None) -> DataFrame:
-    """Compare this run's annual generation report with an earlier run's
-    (stored as Parquet at `baseline`; by default a stored copy of this run,
-    which must reconcile)."""
-    current = generation.annual_generation(Study.open(spark, folder))
+    """Compare this run's annual generation report with an earlier run's, stored
+    as Parquet at `baseline`.  Without one, the earlier run is taken to be the
+    study before its last scenario (by name) was added, which must show as
+    additional rows."""
+    current = annual_generation(spark, folder)
     if baseline is None:
-        baseline = store.shared_folder(spark, "baseline")
-        current.write.parquet(baseline)
+        current = store.stored(current, "report")
+        last = current.agg(F.max("model").alias("last"))
+        return validation.reconcile_tables(current, current.join(last, F.col("model") == F.col("last"), "left_anti"))
     return validation.reconcile_tables(current, spark.read.parquet(baseline))
 
 
 def profile_drift(spark: SparkSession, folder: str, other_folder: str | None = None) -> DataFrame:
-    """Compare column types and null ratios of this study's clean annual facts
-    with another study's (by default the hourly facts of the same study)."""
-    study = Study.open(spark, folder)
-    if other_folder is None:
-        return validation.profile_drift(
-            study.annual.select(*_facts.INTERVAL_COLUMNS), study.interval.select(*_facts.INTERVAL_COLUMNS)
-        )
-    other = Study.open(spark, other_folder)
-    return validation.profile_drift(study.annual.select(*_facts.ANNUAL_COLUMNS), other.annual.select(*_facts.ANNUAL_COLUMNS))
+    """Compare column types and null ratios of this study's clean annual and
+    hourly facts with another study's.  Without another one, the first scenario
+    (by name) is compared with the rest of the study."""
+    study, out = Study.open(spark, folder), None
+    other = Study.open(spark, other_folder) if other_folder else study
+    for name, columns in (("annual", _facts.ANNUAL_COLUMNS), ("interval", _facts.INTERVAL_COLUMNS)):
+        actual, against = getattr(study, name).select(*columns), getattr(other, name).select(*columns)
+        if not other_folder:
+            first = actual.agg(F.min("model").alias("first"))
+            is_first = F.col("model") == F.col("first")
+            actual, against = actual.join(first, is_first, "left_anti"), actual.join(first, is_first, "left_semi")
+        part = validation.profile_drift(actual, against).withColumn("facts", F.lit(name))
+        out = part if out is None else out.unionByName(part)
+    return out

@@ -39,12 +39,11 @@ def dense_keys(grid: DataFrame, *domains: DataFrame) -> DataFrame:
     """Every period of a scenario's grid crossed with its key domains.
 
     Each domain is keyed by `model` and has one row per scenario and key
-    value (regions, technologies), bounded by the entity index, so it is
-    broadcast; the result has exactly the rows a dense report must show.
+    value (regions, technologies), bounded by the entity index; the result has exactly the rows a dense report must show.
     """
     out = grid
     for d in domains:
-        out = out.join(F.broadcast(d), "model")
+        out = out.join(d, "model")
     return out
 
 
@@ -192,7 +191,7 @@ def ordered_pairs(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     the pair list on its own scenario; one aggregation then lines them up.
     """
     keys = list(keys)
-    pairs = F.broadcast(scenario_pairs(df))
+    pairs = scenario_pairs(df)
     v = df.select("model", *keys, F.col(value).alias("_v"))
     as_ref = pairs.join(v.withColumnRenamed("model", "ref"), "ref").select(
         "ref", "model", *keys, F.col("_v").alias("ref_value"), F.lit(0.0).alias("value")

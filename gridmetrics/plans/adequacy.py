@@ -9,7 +9,7 @@ from gridmetrics.operators.series import day_window, duration_curve, extreme_at
 from gridmetrics.plans.base import area_measures, area_series, system_series
 from gridmetrics.plans.generation import FLEET
 from gridmetrics.settings import OVERALL, RESERVE_TYPES
-from gridmetrics.study import Study
+from gridmetrics.study import Study, report
 
 
 def _z(c: Column) -> Column:
@@ -22,6 +22,7 @@ def _available_rows() -> Column:
     )
 
 
+@report
 def available_capacity_series(study: Study) -> DataFrame:
     """Hourly available capacity per technology, batteries at their power rating."""
     f = study.of(*FLEET).where(F.col("category").isNotNull())
@@ -34,6 +35,7 @@ def _system_available(study: Study) -> DataFrame:
     return system_series(study, {"available": F.col("available"), "load": F.col("load"), "use": F.col("use")})
 
 
+@report
 def available_capacity_stats(study: Study) -> DataFrame:
     """Min, max and mean of system available capacity, and its daily minimum."""
     s = _system_available(study)
@@ -46,6 +48,7 @@ def available_capacity_stats(study: Study) -> DataFrame:
     return whole.select("model", "day", "min_mw", "max_mw", "mean_mw").unionByName(daily)
 
 
+@report
 def reserve_margin(study: Study) -> DataFrame:
     """Hourly system reserve margin relative to the day's peak load, and its daily minimum."""
     s = _system_available(study)
@@ -61,6 +64,7 @@ def reserve_margin(study: Study) -> DataFrame:
     return s.select("model", "timestamp", "margin", "daily_min_margin")
 
 
+@report
 def regional_reserve(study: Study) -> DataFrame:
     """Hourly spare generator capacity above load per region, in MW and
     relative to the same hour's load (batteries not added)."""
@@ -70,6 +74,7 @@ def regional_reserve(study: Study) -> DataFrame:
     return s.select("model", "region", "timestamp", reserve.alias("reserve_mw"), margin.alias("margin"))
 
 
+@report
 def undispatched_capacity(study: Study) -> DataFrame:
     """Available but undispatched capacity, clamped at zero after summing."""
     f = study.of(*FLEET, properties=("Available Capacity", "Generation")).where(
@@ -83,14 +88,15 @@ def undispatched_capacity(study: Study) -> DataFrame:
                     F.greatest(F.col("a") - F.col("g"), F.lit(0.0)).alias("undispatched_mw"))
 
 
+@report
 def spare_capacity_on_shortage_days(study: Study) -> DataFrame:
     """Undispatched capacity and regional unserved energy for every hour of
     days on which the system sheds load."""
     sys_use = system_series(study, {"use": F.col("use")})
     days = sys_use.where(F.col("use") > 0).select("model", F.to_date("timestamp").alias("_day")).distinct()
     u = undispatched_capacity(study).withColumn("_day", F.to_date("timestamp"))
-    u = u.join(F.broadcast(days), ["model", "_day"], "left_semi").drop("_day")
-    use = area_measures(study).where(F.col("region").isNotNull()).select(
+    u = u.join(days, ["model", "_day"], "left_semi").drop("_day")
+    use = area_measures(study, ["use"]).where(F.col("region").isNotNull()).select(
         "model", "region", "timestamp", F.col("use").alias("use_mw")
     )
     reg = u.join(use, ["model", "region", "timestamp"], "left").withColumn("use_mw", _z(F.col("use_mw")))
@@ -101,6 +107,7 @@ def spare_capacity_on_shortage_days(study: Study) -> DataFrame:
     return reg.select(*cols).unionByName(tot.select(*cols))
 
 
+@report
 def operating_reserves(study: Study) -> DataFrame:
     """Hourly available and provided spinning and regulating reserve by type and technology."""
     r = study.interval_relations.where(F.col("parent_type").isin(*RESERVE_TYPES))
@@ -118,6 +125,7 @@ def _reserve_facts(study: Study) -> DataFrame:
     return f.withColumn("reserve_type", F.coalesce(F.col("kind"), F.substring_index("name", "_", 1)))
 
 
+@report
 def reserve_shortage(study: Study) -> DataFrame:
     """Hourly reserve shortage per reserve type."""
     return _reserve_facts(study).groupBy("model", "reserve_type", "timestamp").agg(
@@ -131,6 +139,7 @@ def _shortage_series(study: Study) -> DataFrame:
     return use.unionByName(res).groupBy("model", "timestamp").agg(_z(F.sum("v")).alias("shortage_mw"))
 
 
+@report
 def capacity_shortage(study: Study) -> DataFrame:
     """Hourly capacity shortage (reserve shortage + unserved energy) with
     monthly and whole-run maxima."""
@@ -146,6 +155,7 @@ def capacity_shortage(study: Study) -> DataFrame:
     return hourly.unionByName(monthly).unionByName(whole)
 
 
+@report
 def shortage_duration_curves(study: Study) -> DataFrame:
     """Duration curves of system unserved energy and of capacity shortage."""
     use = system_series(study, {"value_mw": F.col("use")}).withColumn("variant", F.lit("use"))
@@ -179,11 +189,13 @@ def plant_inertia_detail(study: Study) -> DataFrame:
     )
 
 
+@report
 def plant_inertia(study: Study) -> DataFrame:
     """Hourly inertia of each plant from units online, capacity and its constants."""
     return plant_inertia_detail(study).select("model", "name", "timestamp", "inertia_low", "inertia_high")
 
 
+@report
 def system_inertia(study: Study) -> DataFrame:
     """Hourly inertia by technology, by region and in total, with daily minima.
 
@@ -210,6 +222,7 @@ def system_inertia(study: Study) -> DataFrame:
     return g.withColumn("daily_min_low", F.when(F.col("group_by") == "total", day_min))
 
 
+@report
 def monthly_stress(study: Study) -> DataFrame:
     """Each month's highest unserved energy and lowest available capacity with when they occur."""
     s = _system_available(study).withColumn("month", F.trunc("timestamp", "month"))

@@ -133,7 +133,7 @@ def area_series(
     m = measures.where(F.col("region").isNotNull())
     if domain_flag is not None:
         dom = area_domain(study).where(domain_flag).select("model", "region")
-        m = m.join(F.broadcast(dom), ["model", "region"], "left_semi")
+        m = m.join(dom, ["model", "region"], "left_semi")
     if overall:
         sums = [c for c in m.columns if c in MEASURE_NAMES]
         tot = m.groupBy("model", "timestamp").agg(*[F.sum(c).alias(c) for c in sums])

@@ -19,10 +19,10 @@ from gridmetrics.operators.series import (
     top_periods,
 )
 from gridmetrics.plans import adequacy, costs, generation, netload
-from gridmetrics.plans.base import MEASURE_NAMES, area_measures, area_series, net_load_expr
+from gridmetrics.plans.base import MEASURE_NAMES, area_domain, area_measures, area_series, net_load_expr
 from gridmetrics.plans.generation import FLEET
 from gridmetrics.settings import OVERALL, RAMP_TOP_FRACTION, RESERVE_TYPES, TOP_K, TOTAL, VRE
-from gridmetrics.study import Study
+from gridmetrics.study import Study, report
 
 FIXED_SERIES = (
     "Exports", "Imports", "Total Load", "Storage Load", "Underlying Load", "Net Load",
@@ -61,24 +61,26 @@ def _generation_by_category(study: Study, regions: DataFrame) -> DataFrame:
     return dense_sum(rows, keys, ["value_mw"], dense)
 
 
+@report
 def dispatch_stack(study: Study) -> DataFrame:
     """Hourly regional dispatch stack (MW): generation by technology plus
     trade, load components, net load, curtailment and unserved energy."""
     m = area_measures(study).where(F.col("region").isNotNull())
     fixed = m.select("model", "region", "timestamp", *[e.alias(n) for n, e in _fixed_columns(F.col("net_export")).items()])
     fixed = fixed.unpivot(["model", "region", "timestamp"], list(FIXED_SERIES), "series", "value_mw")
-    regions = m.select("model", "region").distinct()
+    regions = area_domain(study).select("model", "region")
     gen = _generation_by_category(study, regions)
     return gen.unionByName(fixed)
 
 
+@report
 def system_dispatch_stack(study: Study) -> DataFrame:
     """Hourly system dispatch stack (GW), trade netted across regions first."""
     m = area_measures(study).where(F.col("region").isNotNull())
     s = m.groupBy("model", "timestamp").agg(*[F.sum(c).alias(c) for c in MEASURE_NAMES])
     fixed = s.select("model", "timestamp", *[e.alias(n) for n, e in _fixed_columns(F.col("net_export")).items()])
     fixed = fixed.unpivot(["model", "timestamp"], list(FIXED_SERIES), "series", "value_mw")
-    regions = m.select("model", "region").distinct()
+    regions = area_domain(study).select("model", "region")
     gen = _generation_by_category(study, regions).groupBy("model", "timestamp", "series").agg(
         F.sum("value_mw").alias("value_mw")
     )
@@ -86,9 +88,10 @@ def system_dispatch_stack(study: Study) -> DataFrame:
     return out.select("model", "timestamp", "series", (F.col("value_mw") / 1000.0).alias("value_gw"))
 
 
+@report
 def stack_around_events(study: Study, days: int = 3) -> DataFrame:
     """System dispatch stack for the days around each month's worst
-    unserved-energy hour: a broadcast equi-join on calendar date."""
+    unserved-energy hour: an equi-join on calendar date."""
     ev = adequacy.monthly_stress(study).where(F.col("metric") == "max_use").select(
         "model", F.col("month").alias("event_month"), F.to_date("at").alias("_anchor")
     ).where(F.col("_anchor").isNotNull())
@@ -97,14 +100,15 @@ def stack_around_events(study: Study, days: int = 3) -> DataFrame:
         F.explode(F.sequence(F.date_sub("_anchor", days), F.date_add("_anchor", days))).alias("_day"),
     )
     stack = system_dispatch_stack(study).withColumn("_day", F.to_date("timestamp"))
-    return stack.join(F.broadcast(ev), ["model", "_day"]).select(
+    return stack.join(ev, ["model", "_day"]).select(
         "model", "event_month", "timestamp", "series", "value_gw"
     )
 
 
+@report
 def reference_scenario(study: Study) -> DataFrame:
     """The reference scenario by two rules: first by name, most unserved energy."""
-    m = area_measures(study)
+    m = area_measures(study, ["use"])
     tot = m.groupBy("model").agg(F.sum("use").alias("use"))
     first = tot.agg(F.min("model").alias("model")).select(F.lit("first").alias("rule"), "model")
     most = tot.agg(F.min(F.struct((-F.col("use")).alias("k"), F.col("model").alias("m"))).alias("_b")).select(
@@ -113,18 +117,20 @@ def reference_scenario(study: Study) -> DataFrame:
     return first.unionByName(most)
 
 
+@report
 def scenario_delta(study: Study) -> DataFrame:
     """Change of annual generation by technology against the first scenario."""
     g = generation.annual_generation(study).where(F.col("region") == OVERALL).select("model", "category", "generation_gwh")
     ref_name = g.agg(F.min("model").alias("ref"))
-    ref = g.join(F.broadcast(ref_name), g.model == ref_name.ref).select("category", F.col("generation_gwh").alias("r"))
-    j = g.join(F.broadcast(ref), "category", "left")
+    ref = g.join(ref_name, g.model == ref_name.ref).select("category", F.col("generation_gwh").alias("r"))
+    j = g.join(ref, "category", "left")
     r = _z(F.col("r"))
     delta = F.col("generation_gwh") - r
     return j.select("model", "category", delta.alias("delta_gwh"),
                     F.when(r == 0, F.lit(0.0)).otherwise(delta / r).alias("delta_rel"))
 
 
+@report
 def cost_savings(study: Study) -> DataFrame:
     """Cost savings of every scenario against every other, by technology."""
     c = costs.total_costs(study).groupBy("model", "category").agg(F.sum("cost_musd").alias("c"))
@@ -135,6 +141,7 @@ def cost_savings(study: Study) -> DataFrame:
                     F.when(tot == 0, F.lit(None).cast("double")).otherwise(saving / tot).alias("saving_rel"))
 
 
+@report
 def emission_savings(study: Study) -> DataFrame:
     """CO2 savings by technology and region, and pollutant savings, for every
     ordered pair of scenarios."""
@@ -150,7 +157,7 @@ def emission_savings(study: Study) -> DataFrame:
         "model", F.lit("pollutant").alias("dimension"), F.col("pollutant").alias("key_value"), F.col("emissions_mt").alias("v")
     )
     p = ordered_pairs(by_cat.unionByName(by_reg).unionByName(pol), ["dimension", "key_value"], "v")
-    p = p.join(F.broadcast(total.withColumnRenamed("model", "ref")), "ref", "left")
+    p = p.join(total.withColumnRenamed("model", "ref"), "ref", "left")
     saving = F.col("ref_value") - F.col("value")
     denom = F.when(F.col("dimension") == "pollutant", F.col("ref_value")).otherwise(_z(F.col("t")))
     return p.select("ref", "model", "dimension", "key_value", saving.alias("saving"),
@@ -182,12 +189,13 @@ def _subtech_domain(study: Study) -> DataFrame:
 def _mean_at(rows: DataFrame, tops: DataFrame, subs: DataFrame) -> DataFrame:
     """Mean over each scenario's top periods of a sub-technology value (0 where absent)."""
     k = tops.groupBy("model").agg(F.count(F.lit(1)).alias("_k"))
-    hit = rows.join(F.broadcast(tops.select("model", "timestamp")), ["model", "timestamp"], "left_semi")
+    hit = rows.join(tops.select("model", "timestamp"), ["model", "timestamp"], "left_semi")
     s = hit.groupBy("model", "sub_technology").agg(F.sum("v").alias("v"))
-    s = subs.join(s, ["model", "sub_technology"], "left").join(F.broadcast(k), "model")
+    s = subs.join(s, ["model", "sub_technology"], "left").join(k, "model")
     return s.select("model", "sub_technology", (_z(F.col("v")) / F.col("_k")).alias("contribution_mw"))
 
 
+@report
 def peak_contribution(study: Study, k: int = TOP_K) -> DataFrame:
     """Mean output of each sub-technology during the k highest unshifted
     net-load hours, with 'VRE' and 'DSMshift' rows."""
@@ -206,12 +214,13 @@ def peak_contribution(study: Study, k: int = TOP_K) -> DataFrame:
     return main.unionByName(vre).unionByName(dsm)
 
 
+@report
 def ramp_contribution(study: Study, fraction: float = RAMP_TOP_FRACTION) -> DataFrame:
     """Mean upward ramp of each sub-technology in the top tenth of net-load
     ramps, with a 'DSMshift' row (unshifted minus actual ramp curve)."""
     ramps = netload._ramps(study).where(F.col("region") == OVERALL).select("model", "timestamp", "ramp1_mw")
     periods = study.grid.groupBy("model").agg(F.floor(F.count(F.lit(1)) * F.lit(fraction)).alias("_k"))
-    ramps = ramps.join(F.broadcast(periods), "model")
+    ramps = ramps.join(periods, "model")
     tops = top_periods(ramps, ["model"], "ramp1_mw", F.col("_k"))
     gen = _subtech_generation(study)
     subs = _subtech_domain(study)
@@ -226,13 +235,14 @@ def ramp_contribution(study: Study, fraction: float = RAMP_TOP_FRACTION) -> Data
     o = lag_difference(o, ["model"], "net", 1, "rn")
     co = duration_curve(o, ["model"], "ro").withColumnRenamed("ro", "a")
     cn = duration_curve(o, ["model"], "rn").withColumnRenamed("rn", "b")
-    c = co.join(cn, ["model", "rank"]).join(F.broadcast(periods), "model").where(F.col("rank") < F.col("_k"))
+    c = co.join(cn, ["model", "rank"]).join(periods, "model").where(F.col("rank") < F.col("_k"))
     dsm = c.groupBy("model").agg(F.avg(F.col("a") - F.col("b")).alias("contribution_mw")).select(
         "model", F.lit("DSMshift").alias("sub_technology"), "contribution_mw"
     )
     return main.unionByName(dsm)
 
 
+@report
 def inertia_contribution(study: Study, k: int = TOP_K) -> DataFrame:
     """Inertia of each sub-technology during the k hours of lowest system inertia."""
     p = adequacy.plant_inertia_detail(study)
@@ -240,19 +250,20 @@ def inertia_contribution(study: Study, k: int = TOP_K) -> DataFrame:
     low = top_periods(sysi, ["model"], "s", k, largest=False).select("model", "timestamp")
     plants = p.where(F.col("capacity_category").isNotNull())
     subs = domain(plants, "model", "capacity_category")
-    hit = plants.join(F.broadcast(low), ["model", "timestamp"], "left_semi")
+    hit = plants.join(low, ["model", "timestamp"], "left_semi")
     s = hit.groupBy("model", "capacity_category").agg(F.sum("inertia_low").alias("v"))
     s = subs.join(s, ["model", "capacity_category"], "left")
     return s.select("model", F.col("capacity_category").alias("sub_technology"), _z(F.col("v")).alias("inertia_mws"))
 
 
+@report
 def reserve_contribution(study: Study, k: int = TOP_K) -> DataFrame:
     """Annual reserve provision and availability in the k highest unshifted
     net-load hours, per reserve type and sub-technology."""
     r = study.interval_relations.where(F.col("parent_type").isin(*RESERVE_TYPES))
     r = r.where(F.col("capacity_category").isNotNull())
     tops = top_periods(_system_orig(study), ["model"], "orig", k).select("model", "timestamp", F.lit(True).alias("_top"))
-    r = r.join(F.broadcast(tops), ["model", "timestamp"], "left")
+    r = r.join(tops, ["model", "timestamp"], "left")
     s = r.groupBy("model", F.col("parent_type").alias("reserve_type"), F.col("capacity_category").alias("sub_technology")).agg(
         F.sum(F.when(F.col("property") == "Provision", F.col("value"))).alias("p"),
         F.sum(F.when((F.col("property") == "Available Response") & F.col("_top").isNotNull(), F.greatest(F.col("value"), F.lit(0.0)))).alias("a"),
@@ -265,6 +276,7 @@ def reserve_contribution(study: Study, k: int = TOP_K) -> DataFrame:
                     _z(F.col("a")).alias("peak_available_mw"))
 
 
+@report
 def system_services(study: Study) -> DataFrame:
     """Shares of eight system services supplied by each technology group."""
     energy = study.of(*FLEET, properties=("Generation",), annual=True).where(F.col("capacity_category").isNotNull())
@@ -287,7 +299,7 @@ def system_services(study: Study) -> DataFrame:
     for p in parts[1:]:
         u = u.unionByName(p)
     groups = study.table("service_groups").select("sub_technology", "service_group")
-    u = u.join(F.broadcast(groups), "sub_technology", "left").withColumn(
+    u = u.join(groups, "sub_technology", "left").withColumn(
         "group", F.coalesce(F.col("service_group"), F.col("sub_technology"))
     )
     g = u.groupBy("model", "service", "group").agg(F.sum("value").alias("value"))
@@ -295,6 +307,7 @@ def system_services(study: Study) -> DataFrame:
     return g.withColumn("share", F.when(tot == 0, F.lit(None).cast("double")).otherwise(F.col("value") / tot))
 
 
+@report
 def monthly_seasonality(study: Study) -> DataFrame:
     """Monthly energy (TWh) of every system dispatch-stack series."""
     s = system_dispatch_stack(study)
@@ -303,18 +316,19 @@ def monthly_seasonality(study: Study) -> DataFrame:
     )
 
 
+@report
 def hydro_seasons(study: Study) -> DataFrame:
     """Wet and dry months: highest and lowest monthly hydro generation in the
     first scenario by name, applied to all scenarios.  Months of that
     scenario without hydro output count as zero."""
     first = study.grid.agg(F.min("model").alias("_first"))
     months = (
-        study.grid.join(F.broadcast(first), F.col("model") == F.col("_first"))
+        study.grid.join(first, F.col("model") == F.col("_first"))
         .select(F.col("model").alias("scenario"), F.month("timestamp").alias("m"))
         .distinct()
     )
     h = study.of("generators", properties=("Generation",)).where(F.col("category") == "Hydro")
-    h = h.join(F.broadcast(first), F.col("model") == F.col("_first"))
+    h = h.join(first, F.col("model") == F.col("_first"))
     e = h.groupBy(F.col("model").alias("scenario"), F.month("timestamp").alias("m")).agg(F.sum("value").alias("e"))
     m = months.join(e, ["scenario", "m"], "left").withColumn("e", _z(F.col("e")))
     wet = F.min(F.struct((-F.col("e")).alias("k"), F.col("m").alias("m")))
@@ -324,6 +338,7 @@ def hydro_seasons(study: Study) -> DataFrame:
     )
 
 
+@report
 def days_of_interest(study: Study) -> DataFrame:
     """Twenty-one stress metrics per scenario, each with when it occurs.
 
@@ -363,11 +378,12 @@ def days_of_interest(study: Study) -> DataFrame:
     dmed = daily.join(med, "model").withColumn("_d", F.abs(F.col("net_avg") - F.col("value")))
     dmed = dmed.groupBy("model").agg(F.min(F.struct("_d", "timestamp")).alias("_b"), F.first("value").alias("value"))
     parts.append(dmed.select("model", "value", F.col("_b.timestamp").alias("at")).withColumn("metric", F.lit("daily_net_load_median")))
-    seasons = hydro_seasons(study)
+    hydro = study.present("generators").where(F.col("category") == "Hydro").select(F.col("model").alias("scenario"))
+    seasons = hydro_seasons(study).join(hydro, "scenario", "left_semi")  # without hydro there are no seasons
     months = seasons.select(F.col("wet_month").alias("_month"), F.lit("wet").alias("_season")).unionByName(
         seasons.select(F.col("dry_month").alias("_month"), F.lit("dry").alias("_season"))
     )
-    sm = s.withColumn("_month", F.month("timestamp")).join(F.broadcast(months), "_month")
+    sm = s.withColumn("_month", F.month("timestamp")).join(months, "_month")
     for season in ("wet", "dry"):
         x = sm.where(F.col("_season") == season)
         ext(x, "net", True, f"net_load_max_{season}")
@@ -388,6 +404,7 @@ def days_of_interest(study: Study) -> DataFrame:
     return out.select("model", "metric", "value", "at")
 
 
+@report
 def scenario_scorecard(study: Study) -> DataFrame:
     """A chosen list of summary tables gathered into one long table with the
     metric name and units; empty tables simply contribute no rows."""

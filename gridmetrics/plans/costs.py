@@ -9,8 +9,7 @@ from gridmetrics.functions import pollutant, sumif
 from gridmetrics.operators.series import with_totals
 from gridmetrics.plans.generation import FLEET
 from gridmetrics.settings import OVERALL, TOTAL
-from gridmetrics.sources import facts as _facts
-from gridmetrics.study import Study
+from gridmetrics.study import Study, report
 
 COST_KEYS = ["model", "region", "category", "component"]
 
@@ -19,6 +18,7 @@ def _z(c: Column) -> Column:
     return F.coalesce(c, F.lit(0.0))
 
 
+@report
 def ramp_costs(study: Study) -> DataFrame:
     """Cost of ramping each plant up and down (million USD), summed per
     scenario, region and technology.  The lag runs per plant and scenario."""
@@ -51,16 +51,19 @@ def _annual_components(study: Study, with_capex: bool) -> DataFrame:
     return rows.unionByName(ramp).groupBy(*COST_KEYS).agg(_z(F.sum("cost_musd")).alias("cost_musd"))
 
 
+@report
 def operating_costs(study: Study) -> DataFrame:
     """Annual operating costs (million USD) per region, technology and component."""
     return _annual_components(study, with_capex=False)
 
 
+@report
 def total_costs(study: Study) -> DataFrame:
     """Operating costs plus annualised investment (capacity × CAPEX)."""
     return _annual_components(study, with_capex=True)
 
 
+@report
 def violation_costs(study: Study) -> DataFrame:
     """Fuel-contract take-or-pay and coal minimum-energy violation costs."""
     top = study.of("fuelcontracts", properties=("Take-or-Pay Violation Cost",), annual=True)
@@ -81,6 +84,7 @@ def violation_costs(study: Study) -> DataFrame:
     return top.unionByName(mev)
 
 
+@report
 def levelised_cost(study: Study) -> DataFrame:
     """Undiscounted cost per MWh generated (USD/MWh) per technology."""
     c = total_costs(study).groupBy("model", "category").agg(F.sum("cost_musd").alias("c"))
@@ -92,6 +96,7 @@ def levelised_cost(study: Study) -> DataFrame:
                     .alias("lcoe_usd_per_mwh"))
 
 
+@report
 def build_costs(study: Study) -> DataFrame:
     """Annualised build cost (million USD) per technology, without all-zero
     technologies or scenarios."""
@@ -102,6 +107,7 @@ def build_costs(study: Study) -> DataFrame:
     return s.where((F.col("_c") > 0) & (F.col("_m") > 0)).select("model", "category", "build_cost_musd")
 
 
+@report
 def fuel_offtake(study: Study) -> DataFrame:
     """Annual fuel offtake (TJ) per fuel category and type."""
     f = study.of("fuels", properties=("Offtake",), annual=True).where(F.col("category").isNotNull())
@@ -113,6 +119,7 @@ def _co2(study: Study, obj: str) -> DataFrame:
     return r.where(F.col("parent").contains("CO2"))
 
 
+@report
 def co2_emissions(study: Study) -> DataFrame:
     """Annual CO2 from generators (tonnes) per region and technology, with totals."""
     r = _co2(study, "emissions_generators").where(F.col("region").isNotNull() & F.col("category").isNotNull())
@@ -121,12 +128,14 @@ def co2_emissions(study: Study) -> DataFrame:
     return s.withColumn("co2_mt", F.col("co2_t") / 1e6)
 
 
+@report
 def co2_by_fuel(study: Study) -> DataFrame:
     """Annual CO2 (tonnes) per fuel category."""
     r = _co2(study, "emissions_fuels").where(F.col("category").isNotNull())
     return r.groupBy("model", "category").agg(_z(F.sum("value")).alias("co2_t"))
 
 
+@report
 def co2_intensity(study: Study) -> DataFrame:
     """CO2 intensity of generation (t/GWh = kg/MWh) per region and overall."""
     e = co2_emissions(study).where(F.col("category") == TOTAL).select("model", "region", F.col("co2_t").alias("e"))
@@ -139,18 +148,20 @@ def co2_intensity(study: Study) -> DataFrame:
                     .alias("intensity_t_per_gwh"))
 
 
+@report
 def emissions_by_pollutant(study: Study) -> DataFrame:
     """Annual emissions from generators (Mt) per pollutant family."""
     r = study.annual_relations.where((F.col("object") == "emissions_generators") & (F.col("property") == "Production"))
     return r.groupBy("model", pollutant("parent").alias("pollutant")).agg((_z(F.sum("value")) / 1e6).alias("emissions_mt"))
 
 
+@report
 def co2_against_target(study: Study) -> DataFrame:
     """Total CO2 of each scenario beside the target of the year in its name.
 
     The year is found by an equi-join of every four-character piece of the
     raw name with the target years (the largest match wins; none gives 0)."""
-    scen = _facts.scenario_table(study.table("annual_relations"), study.aliases).select(
+    scen = study.scenarios("annual_relations").select(
         F.col("raw_model").alias("raw_name"), "model"
     )
     targets = study.table("co2_targets").select(F.col("year").cast("string").alias("_piece"), "year", "target_mt")
@@ -158,7 +169,7 @@ def co2_against_target(study: Study) -> DataFrame:
         "model", "raw_name",
         F.explode(F.sequence(F.lit(1), F.greatest(F.length("raw_name") - 3, F.lit(1)))).alias("_i"),
     ).select("model", "raw_name", F.substring("raw_name", F.col("_i"), 4).alias("_piece"))
-    hit = pieces.join(F.broadcast(targets), "_piece").groupBy("model").agg(
+    hit = pieces.join(targets, "_piece").groupBy("model").agg(
         F.max_by("target_mt", "year").alias("target_mt")
     )
     co2 = co2_emissions(study).where((F.col("region") == OVERALL) & (F.col("category") == TOTAL)).select(

@@ -9,7 +9,7 @@ from gridmetrics.functions import sumif
 from gridmetrics.operators.series import dense_keys, dense_sum, domain, duration_curve, with_total
 from gridmetrics.plans.base import area_series, net_load_expr
 from gridmetrics.settings import FLEXIBLE_LOAD_KINDS
-from gridmetrics.study import Study
+from gridmetrics.study import Study, report
 
 
 
@@ -17,6 +17,7 @@ def _z(c):
     return F.coalesce(c, F.lit(0.0))
 
 
+@report
 def annual_load(study: Study) -> DataFrame:
     """Annual load and customer load (GWh) per scenario and region from node results."""
     n = study.of("nodes", annual=True).where(F.col("region").isNotNull())
@@ -26,27 +27,32 @@ def annual_load(study: Study) -> DataFrame:
     )
 
 
+@report
 def annual_unserved_energy(study: Study) -> DataFrame:
     """Annual unserved energy (GWh) per scenario and region from node results."""
     n = study.of("nodes", annual=True).where(F.col("region").isNotNull())
     return n.groupBy("model", "region").agg(_z(sumif(F.col("property") == "Unserved Energy")).alias("use_gwh"))
 
 
+@report
 def load_series(study: Study) -> DataFrame:
     """Hourly total load (MW) per scenario and region, with a system total."""
     return area_series(study, {"load_mw": F.col("load")}, F.col("has_regions"))
 
 
+@report
 def customer_load_series(study: Study) -> DataFrame:
     """Hourly demand before load shedding: customer load plus unserved energy."""
     return area_series(study, {"customer_load_mw": F.col("customer_load")}, F.col("has_regions"))
 
 
+@report
 def storage_load_series(study: Study) -> DataFrame:
     """Hourly charging demand of batteries and pumped storage."""
     return area_series(study, {"storage_load_mw": F.col("storage_load")}, F.col("has_regions"))
 
 
+@report
 def unshifted_load_series(study: Study) -> DataFrame:
     """Hourly native demand and demand before flexible loads were shifted."""
     return area_series(
@@ -56,6 +62,7 @@ def unshifted_load_series(study: Study) -> DataFrame:
     )
 
 
+@report
 def flexible_load_profiles(study: Study) -> DataFrame:
     """Hourly EV, DSM and electrolyser load after (Load) and before (x) shifting."""
     p = study.of("purchasers").where(F.col("region").isNotNull())
@@ -73,6 +80,7 @@ def flexible_load_profiles(study: Study) -> DataFrame:
     return with_total(s, keys, "region", ["shifted_mw", "unshifted_mw"]).select(*keys, "shifted_mw", "unshifted_mw")
 
 
+@report
 def daily_unserved_energy(study: Study) -> DataFrame:
     """Daily unserved energy (GWh) and its largest hourly value per area."""
     s = area_series(study, {"use": F.col("use")}, F.col("has_regions"))
@@ -81,6 +89,7 @@ def daily_unserved_energy(study: Study) -> DataFrame:
     )
 
 
+@report
 def peak_load(study: Study) -> DataFrame:
     """Coincident peak customer load and peak net load (GW) per area."""
     s = area_series(
@@ -91,6 +100,7 @@ def peak_load(study: Study) -> DataFrame:
     )
 
 
+@report
 def load_duration_curves(study: Study) -> DataFrame:
     """Duration curves of customer load and unshifted load per scenario and area."""
     s = area_series(

@@ -17,7 +17,7 @@ from gridmetrics.operators.series import (
     with_totals,
 )
 from gridmetrics.settings import OVERALL, TOTAL
-from gridmetrics.study import Study
+from gridmetrics.study import Study, report
 
 FLEET = ("generators", "batteries")
 
@@ -40,6 +40,7 @@ def fleet_annual(study: Study) -> DataFrame:
     return study.of(*FLEET, annual=True)
 
 
+@report
 def annual_generation(study: Study) -> DataFrame:
     """Annual generation (GWh) per scenario, region and technology, zero-filled
     over every region and technology seen, with Overall and Total rows."""
@@ -55,6 +56,7 @@ def annual_generation(study: Study) -> DataFrame:
     return with_totals(s, keys, {"region": OVERALL, "category": TOTAL}, ["generation_gwh"])
 
 
+@report
 def plant_summary(study: Study) -> DataFrame:
     """Annual generation and capacity of each plant in every scenario."""
     f = fleet_annual(study)
@@ -67,6 +69,7 @@ def plant_summary(study: Study) -> DataFrame:
     return dense_sum(rows, ["model", "name"], ["generation_gwh", "capacity_mw"], dense)
 
 
+@report
 def generation_series(study: Study) -> DataFrame:
     """Hourly generation (MW) per scenario, region and technology, zero-filled
     over technologies present in the scenario, with a system total."""
@@ -80,6 +83,7 @@ def generation_series(study: Study) -> DataFrame:
     return with_total(s, keys, "region", ["generation_mw"]).select(*keys, "generation_mw")
 
 
+@report
 def generation_ramps(study: Study) -> DataFrame:
     """One- and three-hour change of each technology's output per scenario and
     area.  Each window holds one (scenario, area, technology) series, so no
@@ -91,6 +95,7 @@ def generation_ramps(study: Study) -> DataFrame:
     return s.select(*keys, "timestamp", "ramp1_mw", "ramp3_mw")
 
 
+@report
 def installed_capacity(study: Study) -> DataFrame:
     """Installed capacity (MW) per scenario, region and technology, batteries
     by power rating, with Overall and Total rows."""
@@ -99,6 +104,7 @@ def installed_capacity(study: Study) -> DataFrame:
     return with_totals(s, ["model", "region", "category"], {"region": OVERALL, "category": TOTAL}, ["capacity_mw"])
 
 
+@report
 def capacity_factor(study: Study) -> DataFrame:
     """Annual capacity factor = GWh / (MW / 1000 × 24 × days in the year)."""
     f = fleet_annual(study).where(F.col("region").isNotNull() & F.col("category").isNotNull())
@@ -113,12 +119,16 @@ def capacity_factor(study: Study) -> DataFrame:
     return s.select("model", "category", "region", cf.alias("capacity_factor"))
 
 
+@report
 def unit_starts(study: Study) -> DataFrame:
-    """Annual unit starts per scenario and technology."""
+    """Annual unit starts per scenario and technology that has generators."""
     f = fleet_annual(study).where(F.col("category").isNotNull())
-    return f.groupBy("model", "category").agg(_z(sumif(F.col("property") == "Units Started")).alias("starts"))
+    s = f.groupBy("model", "category").agg(
+        _z(sumif(F.col("property") == "Units Started")).alias("starts"), F.max(F.col("object") == "generators").alias("_has"))
+    return s.where("_has").drop("_has")
 
 
+@report
 def max_plant_output(study: Study) -> DataFrame:
     """Largest hourly output of any single plant per scenario, region and technology."""
     f = study.of(*FLEET, properties=("Generation",)).where(
@@ -127,6 +137,7 @@ def max_plant_output(study: Study) -> DataFrame:
     return f.groupBy("model", "region", "category").agg(F.max("value").alias("max_mw"))
 
 
+@report
 def capacity_built(study: Study) -> DataFrame:
     """Capacity built by the expansion model per scenario, technology and region."""
     built = capacity_rows("Capacity Built", "Generation Capacity Built")
@@ -135,6 +146,7 @@ def capacity_built(study: Study) -> DataFrame:
     return with_total(s, ["model", "category", "region"], "region", ["built_mw"])
 
 
+@report
 def outage_series(study: Study) -> DataFrame:
     """Hourly forced and planned outage (MW) per scenario and technology."""
     f = study.of("generators", properties=("Forced Outage", "Maintenance")).where(F.col("category").isNotNull())
@@ -145,6 +157,7 @@ def outage_series(study: Study) -> DataFrame:
     return s.withColumn("outage_mw", F.col("forced_mw") + F.col("maintenance_mw"))
 
 
+@report
 def generation_duration_curves(study: Study) -> DataFrame:
     """Duration curve of each technology's hourly output, absolute and
     relative to its installed capacity."""
@@ -157,7 +170,7 @@ def generation_duration_curves(study: Study) -> DataFrame:
     s = dense_sum(rows, keys, ["generation_mw"], dense_keys(study.grid, cats))
     c = duration_curve(s, ["model", "category"], "generation_mw")
     cap = installed_capacity(study).where(F.col("region") == OVERALL).select("model", "category", "capacity_mw")
-    c = c.join(F.broadcast(cap), ["model", "category"], "left")
+    c = c.join(cap, ["model", "category"], "left")
     norm = F.when(F.col("capacity_mw") == 0, F.lit(None).cast("double")).otherwise(
         F.col("generation_mw") / F.col("capacity_mw")
     )

@@ -15,7 +15,7 @@ from gridmetrics.operators.series import (
 )
 from gridmetrics.plans.base import area_series, net_load_expr
 from gridmetrics.settings import CURVE_HEAD_FRACTION, OVERALL, TOP_K
-from gridmetrics.study import Study
+from gridmetrics.study import Study, report
 
 def net_domain():
     """Areas with region facts or VRE plants."""
@@ -36,17 +36,20 @@ def _variant_columns() -> dict:
     }
 
 
+@report
 def net_load(study: Study) -> DataFrame:
     """Customer demand minus available VRE per scenario, region and hour,
     with a system total."""
     return area_series(study, {"net_load_mw": net_load_expr()}, net_domain())
 
 
+@report
 def net_load_variants(study: Study) -> DataFrame:
     """Net load after curtailment, before load shifting and with storage."""
     return area_series(study, _variant_columns(), net_domain())
 
 
+@report
 def net_load_duration_curves(study: Study) -> DataFrame:
     """Duration curves of net load and its four variants per scenario and area."""
     cols = {"net": net_load_expr(), **_variant_columns()}
@@ -71,11 +74,13 @@ def _ramps(study: Study) -> DataFrame:
     return s
 
 
+@report
 def net_load_ramps(study: Study) -> DataFrame:
     """One- and three-hour net load ramps in MW and % of the day's peak customer load."""
     return _ramps(study).select("model", "region", "timestamp", "ramp1_mw", "ramp3_mw", "ramp1_pct", "ramp3_pct")
 
 
+@report
 def peak_ramps(study: Study) -> DataFrame:
     """Largest upward ramps per scenario and area (areas summed first)."""
     r = _ramps(study)
@@ -84,6 +89,7 @@ def peak_ramps(study: Study) -> DataFrame:
     )
 
 
+@report
 def ramp_duration_curves(study: Study) -> DataFrame:
     """Duration curves of the system's ramp series."""
     r = _ramps(study).where(F.col("region") == OVERALL)
@@ -92,6 +98,7 @@ def ramp_duration_curves(study: Study) -> DataFrame:
     return duration_curve(long, ["model", "variant"], "value")
 
 
+@report
 def daily_cycling(study: Study) -> DataFrame:
     """Daily swing of net load per scenario and area, with ranks."""
     s = net_load(study).withColumn("day", F.to_date("timestamp"))
@@ -108,6 +115,7 @@ def daily_cycling(study: Study) -> DataFrame:
     )
 
 
+@report
 def daily_net_load(study: Study) -> DataFrame:
     """Daily mean and maximum system net load and the largest one-hour ramp
     (the midnight period left out)."""
@@ -127,6 +135,7 @@ def system_curves(study: Study, variants: tuple[str, ...] = ("net", "orig")) ->
     return duration_curve(long, ["model", "variant"], "value_mw")
 
 
+@report
 def dsm_peak_reduction(study: Study, k: int = TOP_K, series: DataFrame | None = None) -> DataFrame:
     """Mean over the top k ranks of (unshifted − actual) system net load curve.
 
@@ -145,6 +154,7 @@ def _system_net(study: Study) -> DataFrame:
     return net_load(study).where(F.col("region") == OVERALL).select("model", "timestamp", "net_load_mw")
 
 
+@report
 def net_load_curve_head(study: Study, fraction: float = CURVE_HEAD_FRACTION) -> DataFrame:
     """The top `fraction` of each scenario's system net load duration curve
     placed at x = (rank + 1) / m × fraction."""
@@ -156,6 +166,7 @@ def net_load_curve_head(study: Study, fraction: float = CURVE_HEAD_FRACTION) ->
                     F.col("net_load_mw").alias("value_mw"))
 
 
+@report
 def net_load_quantiles(study: Study) -> DataFrame:
     """Min, lower quartile, median, upper quartile and max of system net load
     with the earliest timestamp holding each value."""
@@ -172,6 +183,7 @@ def net_load_quantiles(study: Study) -> DataFrame:
     return out.select("model", "metric", F.col("value").alias("value_mw"), "at")
 
 
+@report
 def approx_net_load_quantiles(study: Study, accuracy: int = 10000) -> DataFrame:
     """Approximate percentiles of net load per scenario and area.
 
@@ -189,6 +201,7 @@ def approx_net_load_quantiles(study: Study, accuracy: int = 10000) -> DataFrame:
     ).select("model", "region", F.element_at(F.array(*[F.lit(p) for p in ps]), F.col("_i") + 1).alias("p"), "value_mw")
 
 
+@report
 def net_load_median_period(study: Study) -> DataFrame:
     """The period whose percentile rank (average rank / n) is closest to 0.5."""
     s = _system_net(study).where(F.col("net_load_mw").isNotNull())

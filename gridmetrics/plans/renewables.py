@@ -10,7 +10,7 @@ from gridmetrics.operators.series import dense_keys, dense_sum, duration_curve,
 from gridmetrics.plans.base import area_domain, system_series
 from gridmetrics.plans.generation import FLEET, fleet_annual
 from gridmetrics.settings import CONSTRAINED_RE, COFIRING_BIO_RATIO, RE, VRE
-from gridmetrics.study import Study
+from gridmetrics.study import Study, report
 
 
 
@@ -22,6 +22,7 @@ def _ratio_or_null(a: Column, b: Column) -> Column:
     return F.when((b == 0) | b.isNull(), F.lit(None).cast("double")).otherwise(a / b)
 
 
+@report
 def re_curtailment_series(study: Study) -> DataFrame:
     """Hourly VRE curtailment and constrained-RE spill per technology and region."""
     f = study.of("generators", properties=("Available Capacity", "Generation", "Min Energy Violation"))
@@ -35,6 +36,7 @@ def re_curtailment_series(study: Study) -> DataFrame:
     return f.groupBy("model", "category", "region", "timestamp").agg(_z(F.sum(signed)).alias("curtailed_mw"))
 
 
+@report
 def renewable_shares(study: Study) -> DataFrame:
     """RE and VRE shares of annual generation per region and overall."""
     f = fleet_annual(study).where(F.col("region").isNotNull() & (F.col("property") == "Generation"))
@@ -48,6 +50,7 @@ def renewable_shares(study: Study) -> DataFrame:
                     _ratio_or_null(F.col("vre"), F.col("g")).alias("vre_share"))
 
 
+@report
 def available_vre_share(study: Study) -> DataFrame:
     """Share of VRE before curtailment: A / (A + other generation)."""
     a = study.of("generators", properties=("Available Capacity",)).where(F.col("category").isin(*VRE) & F.col("region").isNotNull())
@@ -61,11 +64,12 @@ def available_vre_share(study: Study) -> DataFrame:
                     _ratio_or_null(F.col("a"), F.col("a") + F.col("n")).alias("share"))
 
 
+@report
 def vre_curtailment_series(study: Study) -> DataFrame:
     """Hourly available and dispatched VRE output and curtailment per region and technology."""
     regions = area_domain(study).where(F.col("has_regions")).select("model", "region")
     f = study.of("generators", properties=("Available Capacity", "Generation")).where(F.col("category").isin(*VRE))
-    f = f.join(F.broadcast(regions), ["model", "region"], "left_semi")
+    f = f.join(regions, ["model", "region"], "left_semi")
     rows = f.select(
         "model", "region", "category", "timestamp",
         F.when(F.col("property") == "Available Capacity", F.col("value")).alias("available_mw"),
@@ -79,6 +83,7 @@ def vre_curtailment_series(study: Study) -> DataFrame:
                     (F.col("available_mw") - F.col("generation_mw")).alias("curtailed_mw"))
 
 
+@report
 def vre_daily_energy(study: Study) -> DataFrame:
     """Daily available, generated and curtailed VRE energy (GWh)."""
     f = study.of("generators", properties=("Available Capacity", "Generation")).where(F.col("category").isin(*VRE))
@@ -96,16 +101,18 @@ def vre_capacity(study: Study) -> DataFrame:
     return f.groupBy("model", "category", "region").agg(_z(F.sum("value")).alias("capacity_mw"))
 
 
+@report
 def vre_normalised_availability(study: Study) -> DataFrame:
     """Daily VRE availability relative to installed capacity."""
     d = vre_daily_energy(study)
     cap = vre_capacity(study)
-    j = d.join(F.broadcast(cap), ["model", "category", "region"], "left")
+    j = d.join(cap, ["model", "category", "region"], "left")
     c = _z(F.col("capacity_mw"))
     norm = F.when(c == 0, F.lit(0.0)).otherwise(F.col("available_gwh") * 1000.0 / (c * 24.0))
     return j.select("model", "category", "region", "day", c.alias("capacity_mw"), norm.alias("normalised"))
 
 
+@report
 def constrained_re_daily(study: Study) -> DataFrame:
     """Daily generation, spill and availability of hydro, bioenergy and geothermal."""
     f = study.of("generators", properties=("Generation", "Min Energy Violation")).where(F.col("category").isin(*CONSTRAINED_RE))
@@ -117,6 +124,7 @@ def constrained_re_daily(study: Study) -> DataFrame:
     return s.withColumn("available_gwh", F.col("generation_gwh") + F.col("spill_gwh"))
 
 
+@report
 def re_curtailment_rate(study: Study) -> DataFrame:
     """Percent of available renewable energy curtailed or spilled, per technology and overall."""
     v = vre_daily_energy(study).select("model", "category", F.col("curtailed_gwh").alias("c"), F.col("available_gwh").alias("a"))
@@ -127,6 +135,7 @@ def re_curtailment_rate(study: Study) -> DataFrame:
     return s.select("model", "category", rate.alias("rate_pct"))
 
 
+@report
 def vre_curtailment_rate(study: Study) -> DataFrame:
     """Annual utilisation of available VRE energy and the curtailment percentage."""
     f = fleet_annual(study).where(F.col("category").isin(*VRE) & F.col("region").isNotNull())
@@ -138,6 +147,7 @@ def vre_curtailment_rate(study: Study) -> DataFrame:
     return s.select("model", "region", u.alias("utilisation"), (100.0 * (1.0 - u)).alias("curtailment_pct"))
 
 
+@report
 def vre_monthly_capacity_factor(study: Study) -> DataFrame:
     """Monthly VRE energy per MW installed and as true capacity factors."""
     f = study.of("generators", properties=("Available Capacity", "Generation")).where(F.col("category").isin(*VRE))
@@ -148,7 +158,7 @@ def vre_monthly_capacity_factor(study: Study) -> DataFrame:
     )
     hours = study.grid.groupBy("model", month).agg(F.count(F.lit(1)).cast("double").alias("hours"))
     cap = vre_capacity(study).groupBy("model", "category").agg(F.sum("capacity_mw").alias("capacity_mw"))
-    j = m.join(F.broadcast(cap), ["model", "category"], "left").join(hours, ["model", "month"], "left")
+    j = m.join(cap, ["model", "category"], "left").join(hours, ["model", "month"], "left")
     c = F.col("capacity_mw")
     ok = c.isNotNull() & (c != 0)
     return j.select(
@@ -159,12 +169,14 @@ def vre_monthly_capacity_factor(study: Study) -> DataFrame:
     )
 
 
+@report
 def curtailment_duration_curve(study: Study) -> DataFrame:
     """Duration curve of system-wide hourly VRE curtailment."""
     s = system_series(study, {"curtailed_mw": F.col("vre_available") - F.col("vre_generation")})
     return duration_curve(s, ["model"], "curtailed_mw")
 
 
+@report
 def split_cofiring_generation(study: Study, bio_ratio: float = COFIRING_BIO_RATIO) -> DataFrame:
     """Annual generation per region and technology with co-firing plants split
     between bioenergy (`bio_ratio`) and coal (the rest)."""

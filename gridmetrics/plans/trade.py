@@ -10,7 +10,7 @@ from gridmetrics.operators.series import duration_curve, with_total
 from gridmetrics.plans.base import area_series, net_load_expr, system_series
 from gridmetrics.plans.generation import FLEET
 from gridmetrics.settings import OVERALL
-from gridmetrics.study import Study
+from gridmetrics.study import Study, report
 
 
 def _z(c: Column) -> Column:
@@ -21,6 +21,7 @@ def _lines(study: Study) -> DataFrame:
     return study.of("lines", annual=True).where(F.col("reg_from").isNotNull() & F.col("reg_to").isNotNull())
 
 
+@report
 def corridor_capacity(study: Study) -> DataFrame:
     """Annual import and export limits per corridor (direction kept)."""
     s = _lines(study).groupBy("model", "reg_from", "reg_to").agg(
@@ -31,6 +32,7 @@ def corridor_capacity(study: Study) -> DataFrame:
                     "import_limit_mw", "export_limit_mw")
 
 
+@report
 def corridor_flows(study: Study) -> DataFrame:
     """Annual exports, imports and net exports per corridor."""
     s = _lines(study).groupBy("model", "reg_from", "reg_to").agg(
@@ -39,17 +41,20 @@ def corridor_flows(study: Study) -> DataFrame:
     return s.withColumn("net_gwh", F.col("exports_gwh") - F.col("imports_gwh"))
 
 
+@report
 def transmission_losses(study: Study) -> DataFrame:
     """Annual losses per line."""
     f = study.of("lines", properties=("Loss",), annual=True)
     return f.groupBy("model", "timestamp", "name").agg(_z(F.sum("value")).alias("loss_gwh"))
 
 
+@report
 def net_export_series(study: Study) -> DataFrame:
     """Hourly net DC exports per region and system; positive is export."""
     return area_series(study, {"net_export_mw": F.col("net_export")}, F.col("has_nodes"))
 
 
+@report
 def load_with_exports(study: Study) -> DataFrame:
     """Hourly load and net load plus positive net exports, per area."""
     e = F.greatest(F.col("net_export"), F.lit(0.0))
@@ -58,6 +63,7 @@ def load_with_exports(study: Study) -> DataFrame:
     )
 
 
+@report
 def annual_trade_balance(study: Study) -> DataFrame:
     """Annual net exports (TWh) per region and an External balancing row."""
     n = study.of("nodes", annual=True).where(F.col("region").isNotNull())
@@ -68,6 +74,7 @@ def annual_trade_balance(study: Study) -> DataFrame:
     return s.unionByName(ext.select(*s.columns))
 
 
+@report
 def net_generation(study: Study) -> DataFrame:
     """Annual generation minus load per region (TWh)."""
     g = study.of(*FLEET, properties=("Generation",), annual=True).select("model", "region", F.col("value").alias("v"))
@@ -76,6 +83,7 @@ def net_generation(study: Study) -> DataFrame:
     return u.groupBy("model", "region").agg((_z(F.sum("v")) / 1000.0).alias("net_generation_twh"))
 
 
+@report
 def price_series(study: Study) -> DataFrame:
     """Hourly unweighted mean price per region and for the system (mean of rows)."""
     f = study.of("regions", properties=("Price",)).where(F.col("value").isNotNull() & F.col("region").isNotNull())
@@ -84,6 +92,7 @@ def price_series(study: Study) -> DataFrame:
     return out.select("model", "region", "timestamp", (F.col("s") / F.col("n")).alias("price"))
 
 
+@report
 def marginal_cost_series(study: Study) -> DataFrame:
     """Hourly SRMC per region, its load-weighted system mean, and the system
     duration curve (rows with rank and no timestamp)."""
@@ -100,7 +109,7 @@ def marginal_cost_series(study: Study) -> DataFrame:
         F.when((F.col("l") == 0) | F.col("l").isNull(), F.lit(None).cast("double"))
         .otherwise(F.col("w") / F.col("l")).alias("srmc"),
     )
-    rows = reg.where(F.col("srmc").isNotNull()).select(
+    rows = reg.select(
         "model", "region", "timestamp", F.lit(None).cast("long").alias("rank"), "srmc"
     )
     overall = sysm.select("model", F.lit(OVERALL).alias("region"), "timestamp", F.lit(None).cast("long").alias("rank"), "srmc")
@@ -112,13 +121,14 @@ def marginal_cost_series(study: Study) -> DataFrame:
 
 def _hourly_trade(study: Study) -> DataFrame:
     """Per scenario and period: system net exports, neighbour price and value."""
-    nb = study.interval_unindexed.where((F.col("object") == "regions") & (F.col("property") == "Price"))
+    nb = study.clean_hourly("interval_results", indexed=False).where((F.col("object") == "regions") & (F.col("property") == "Price"))
     price = nb.groupBy("model", "timestamp").agg(F.avg("value").alias("price"))
     exp = system_series(study, {"exports": F.col("net_export")})
     j = exp.join(price, ["model", "timestamp"], "left")
     return j.withColumn("value_usd", F.col("price") * F.col("exports") * 1.0)
 
 
+@report
 def trade_value(study: Study) -> DataFrame:
     """Hourly value of net exports at neighbouring prices, and annual import
     costs and export revenues (a row with no timestamp)."""
@@ -133,6 +143,7 @@ def trade_value(study: Study) -> DataFrame:
     return rows.unionByName(tot)
 
 
+@report
 def monthly_trade(study: Study) -> DataFrame:
     """Monthly gross exports, gross imports, net exports and trade value."""
     h = _hourly_trade(study)

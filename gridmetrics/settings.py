@@ -75,6 +75,3 @@ TOP_K = 100
 RAMP_TOP_FRACTION = 0.1
 # Fraction of the duration curve kept by the curve head report.
 CURVE_HEAD_FRACTION = 0.01
-# Largest dimension (rows) joined to fact tables by broadcast; larger ones
-# are left to the planner's shuffle join.
-BROADCAST_MAX_ROWS = 2_000_000

@@ -14,8 +14,8 @@ and entities missing from the index.  The functions here apply one rule set:
 * the scenario gets its display label unless that label is missing or
   collides with another loaded scenario's label.
 
-Scale notes: the scenario table has one row per scenario and the entity index
-one row per entity, so both are broadcast.  The hourly de-duplication and band
+Scale notes: the scenario table and the entity index are read from small files,
+so the planner knows their size and broadcasts them while they stay small.  The hourly de-duplication and band
 sum run after one hash repartition on the fact key (model, object, name,
 property, timestamp): both aggregations are then partition-local and the fact
 table is shuffled once.  The key spreads a very large plant over all tasks
@@ -24,11 +24,11 @@ because it includes the timestamp.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridmetrics.functions import feb29, nan_to_null
-from gridmetrics.settings import BROADCAST_MAX_ROWS, FALLBACK_PHASE, GENERATOR_INTERVAL_PROPERTIES, PREFERRED_PHASE
+from gridmetrics.settings import FALLBACK_PHASE, GENERATOR_INTERVAL_PROPERTIES, PREFERRED_PHASE
 from gridmetrics.sources.entities import ATTRIBUTES
 
 INTERVAL_COLUMNS = (
@@ -53,62 +53,64 @@ RELATION_CHILD_OBJECT = {
 }
 
 
-def scenario_table(raw: DataFrame, aliases: DataFrame | None) -> DataFrame:
-    """One row per loaded scenario: raw name, phase kept and display label.
+def scenario_table(
+    facts: dict[str, DataFrame], aliases: DataFrame | None, also_loaded: DataFrame | None = None
+) -> DataFrame:
+    """One row per fact table and scenario in it: raw name, phase kept and display label.
 
-    Columns: raw_model, phase, model (label), alias_label, label_shared.
-    The aggregate runs map-side on (model, phase) pairs, so its shuffle is
-    one small row per scenario and partition.
+    Columns: source (the fact table), raw_model, phase, model (label),
+    alias_label, label_shared.  The phase is chosen per fact table, the label
+    once per scenario over all of them, so a scenario bears one name in every
+    report and no two scenarios share one.  `also_loaded` (raw_model) lists
+    scenarios stored earlier, whose labels are taken too.
     """
-    s = raw.groupBy(F.col("model").alias("raw_model")).agg(
-        F.max((F.col("phase") == PREFERRED_PHASE).cast("int")).alias("has_preferred")
-    )
-    s = s.withColumn(
-        "phase", F.when(F.col("has_preferred") == 1, F.lit(PREFERRED_PHASE)).otherwise(F.lit(FALLBACK_PHASE))
-    )
+    s = None
+    for name, raw in facts.items():
+        part = raw.groupBy(F.col("model").alias("raw_model")).agg(
+            F.max((F.col("phase") == PREFERRED_PHASE).cast("int")).alias("has_preferred")
+        ).withColumn("source", F.lit(name))
+        s = part if s is None else s.unionByName(part)
+    phase = F.when(F.col("has_preferred") == 1, F.lit(PREFERRED_PHASE)).otherwise(F.lit(FALLBACK_PHASE))
+    s = s.select("source", "raw_model", phase.alias("phase"))
+    names = s.select("raw_model")
+    if also_loaded is not None:
+        names = names.union(also_loaded.select("raw_model"))
+    names = names.distinct()
     if aliases is None:
-        s = s.withColumn("alias_label", F.lit(None).cast("string"))
+        names = names.withColumn("alias_label", F.lit(None).cast("string"))
     else:
-        a = aliases.select(F.col("raw_name"), F.trim("label").alias("alias_label"))
-        s = s.join(a, s.raw_model == a.raw_name, "left").drop("raw_name")
-    shared = F.count(F.lit(1)).over(Window.partitionBy("alias_label")) > 1
-    s = s.withColumn("label_shared", F.col("alias_label").isNotNull() & shared)
+        a = aliases.select(F.col("raw_name").alias("raw_model"), F.trim("label").alias("alias_label"))
+        names = names.join(a, "raw_model", "left")
+    counts = names.where(F.col("alias_label").isNotNull()).groupBy("alias_label").count()
+    names = names.join(counts, "alias_label", "left").select(
+        "raw_model", "alias_label", (F.coalesce("count", F.lit(0)) > 1).alias("label_shared"))
     label = F.when(F.col("alias_label").isNull() | F.col("label_shared"), F.col("raw_model")).otherwise(
         F.col("alias_label")
     )
-    return s.select("raw_model", "phase", label.alias("model"), "alias_label", "label_shared")
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """Whether a dimension is small enough to broadcast: its rows are counted
-    (up to the bound), so the decision rests on the data, not on a guess."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    return s.join(names, "raw_model").select("source", "raw_model", "phase", label.alias("model"), "alias_label", "label_shared")
 
 
-def _small(df: DataFrame, broadcast: bool) -> DataFrame:
-    return F.broadcast(df) if broadcast else df
-
-
-def _keep_phase(raw: DataFrame, scenarios: DataFrame, broadcast: bool = True) -> DataFrame:
-    keep = _small(scenarios.select(F.col("raw_model").alias("model"), "phase"), broadcast)
+def _keep_phase(raw: DataFrame, scenarios: DataFrame) -> DataFrame:
+    keep = scenarios.select(F.col("raw_model").alias("model"), "phase")
     return raw.join(keep, ["model", "phase"], "left_semi")
 
 
-def _relabel(df: DataFrame, scenarios: DataFrame, broadcast: bool = True) -> DataFrame:
+def _relabel(df: DataFrame, scenarios: DataFrame) -> DataFrame:
     """Replace the raw scenario name by its label; keep the raw name as `scenario`."""
-    lab = _small(scenarios.select(F.col("raw_model").alias("model"), F.col("model").alias("_label")), broadcast)
+    lab = scenarios.select(F.col("raw_model").alias("model"), F.col("model").alias("_label"))
     return df.join(lab, "model").withColumnRenamed("model", "scenario").withColumnRenamed("_label", "model")
 
 
-def _entity_keys(entities: DataFrame, broadcast: bool = True) -> DataFrame:
-    return _small(entities.where(F.col("object").isNotNull()).select("object", "name").distinct(), broadcast)
+def _entity_keys(entities: DataFrame) -> DataFrame:
+    return entities.where(F.col("object").isNotNull()).select("object", "name").distinct()
 
 
-def _attach(df: DataFrame, entities: DataFrame, on: str = "name", broadcast: bool = True) -> DataFrame:
+def _attach(df: DataFrame, entities: DataFrame, on: str = "name") -> DataFrame:
+    """Facts with every attribute of their entity; unmatched ones leave."""
     attrs = entities.where(F.col("object").isNotNull()).select(
         "object", F.col("name").alias(on) if on != "name" else F.col("name"), *ATTRIBUTES
     )
-    return df.join(_small(attrs, broadcast), ["object", on], "inner")
+    return df.join(attrs, ["object", on], "inner")
 
 
 def _battery_power(df: DataFrame) -> DataFrame:
@@ -119,76 +121,83 @@ def _battery_power(df: DataFrame) -> DataFrame:
     return df.withColumn("value", F.when(is_batt_cap, mw).otherwise(F.col("value")))
 
 
+def with_attributes(stored: DataFrame, entities: DataFrame) -> DataFrame:
+    """Facts read back from a stored table, with every entity attribute: the
+    table itself keeps only the few that its readers filter by."""
+    return _attach(stored.select("scenario", "model", "object", "name", "property", "timestamp", "value",
+                                 *[c for c in ("unit",) if c in stored.columns]), entities)
+
+
 def filtered_interval(
-    raw: DataFrame, entities: DataFrame, scenarios: DataFrame, indexed: bool = True, broadcast: bool = True
+    raw: DataFrame, entities: DataFrame, scenarios: DataFrame, indexed: bool = True
 ) -> DataFrame:
     """Raw hourly rows that pass every row rule (allow-list, 29 February,
-    phase, entity index), before de-duplication.  Only broadcast joins and
-    filters: no shuffle.  A (scenario, entity, property, period) has a clean
+    phase, entity index), before de-duplication.  Only filters and joins with
+    small tables.  A (scenario, entity, property, period) has a clean
     fact exactly when it has a row here."""
     not_listed = (F.col("object") == "generators") & ~F.col("property").isin(*GENERATOR_INTERVAL_PROPERTIES)
     f = raw.where(~not_listed).where(~feb29("timestamp"))
-    f = _keep_phase(f, scenarios, broadcast)
-    return f.join(_entity_keys(entities, broadcast), ["object", "name"], "left_semi" if indexed else "left_anti")
+    f = _keep_phase(f, scenarios)
+    return f.join(_entity_keys(entities), ["object", "name"], "left_semi" if indexed else "left_anti")
 
 
 def enriched_interval(
-    raw: DataFrame, entities: DataFrame, scenarios: DataFrame, indexed: bool = True, broadcast: bool = True
+    raw: DataFrame, entities: DataFrame, scenarios: DataFrame, indexed: bool = True
 ) -> DataFrame:
     """Clean hourly facts with every entity attribute attached.
 
     With `indexed=False` it returns instead the cleaned facts of entities
     missing from the index (such as foreign regions), without attributes.
     """
-    f = filtered_interval(raw, entities, scenarios, indexed, broadcast)
+    f = filtered_interval(raw, entities, scenarios, indexed)
     key = ["model", "object", "name", "property", "timestamp"]
     f = f.select(*key, "band", nan_to_null("value").alias("value"))
     # One shuffle on the fact key; both aggregations below stay partition-local.
     f = f.repartition(*key).dropDuplicates([*key, "band"]).groupBy(*key).agg(F.sum("value").alias("value"))
-    f = _relabel(f, scenarios, broadcast)
+    f = _relabel(f, scenarios)
     if not indexed:
         return f
-    f = _attach(f, entities, broadcast=broadcast)
+    f = _attach(f, entities)
     return _battery_power(f)
 
 
-def interval_grid(raw: DataFrame, entities: DataFrame, scenarios: DataFrame, broadcast: bool = True) -> DataFrame:
+def interval_grid(raw: DataFrame, entities: DataFrame, scenarios: DataFrame) -> DataFrame:
     """(model, timestamp): every period that has a clean hourly fact.
 
     Built from the filtered rows with a map-side partial aggregation, so only
     one small row per scenario and period leaves each task; the facts
     themselves are never shuffled for it."""
-    f = filtered_interval(raw, entities, scenarios, broadcast=broadcast).select("model", "timestamp").distinct()
-    return _relabel(f, scenarios, broadcast).select("model", "timestamp")
+    f = filtered_interval(raw, entities, scenarios).select("model", "timestamp").distinct()
+    return _relabel(f, scenarios).select("model", "timestamp")
 
 
-def interval_presence(raw: DataFrame, entities: DataFrame, scenarios: DataFrame, broadcast: bool = True) -> DataFrame:
+def interval_presence(raw: DataFrame, entities: DataFrame, scenarios: DataFrame) -> DataFrame:
     """(model, object, name, property) of every clean hourly fact series, with
     the entity's attributes.  Its size is bounded by scenarios × entities ×
     properties, never by the number of periods."""
-    f = filtered_interval(raw, entities, scenarios, broadcast=broadcast)
+    f = filtered_interval(raw, entities, scenarios)
     f = f.select("model", "object", "name", "property").distinct()
-    return _attach(_relabel(f, scenarios, broadcast), entities, broadcast=broadcast)
+    return _attach(_relabel(f, scenarios), entities)
 
 
-def enriched_annual(raw: DataFrame, entities: DataFrame, scenarios: DataFrame, broadcast: bool = True) -> DataFrame:
+def enriched_annual(raw: DataFrame, entities: DataFrame, scenarios: DataFrame) -> DataFrame:
     """Clean annual facts with every entity attribute attached."""
-    f = _keep_phase(raw, scenarios, broadcast)
-    f = f.join(_entity_keys(entities, broadcast), ["object", "name"], "left_semi")
+    f = _keep_phase(raw, scenarios)
+    f = f.join(_entity_keys(entities), ["object", "name"], "left_semi")
     key = ["model", "object", "name", "property", "timestamp"]
     f = f.select(*key, nan_to_null("value").alias("value"), "unit")
     # Repeats are exact copies, so any one of them stands for the group.
     f = f.groupBy(*key).agg(F.max("value").alias("value"), F.max("unit").alias("unit"))
-    f = _relabel(f, scenarios, broadcast)
-    f = _attach(f, entities, broadcast=broadcast)
+    f = _relabel(f, scenarios)
+    f = _attach(f, entities)
     return _battery_power(f)
 
 
 def enriched_relations(
-    raw: DataFrame, entities: DataFrame, scenarios: DataFrame, timescale: str, broadcast: bool = True
+    raw: DataFrame, entities: DataFrame, scenarios: DataFrame, timescale: str
 ) -> DataFrame:
     """Clean parent-child facts with the child's attributes and the parent's type."""
-    f = _keep_phase(raw, scenarios, broadcast)
+    f = _keep_phase(raw, scenarios)
     if timescale == "interval":
         f = f.where(~feb29("timestamp"))
     child_object = F.create_map(*[F.lit(x) for kv in RELATION_CHILD_OBJECT.items() for x in kv])
@@ -196,16 +205,13 @@ def enriched_relations(
     key = ["model", "object", "child_object", "parent", "child", "property", "timestamp"]
     f = f.select(*key, nan_to_null("value").alias("value"))
     f = f.groupBy(*key).agg(F.max("value").alias("value"))
-    f = _relabel(f, scenarios, broadcast)
+    f = _relabel(f, scenarios)
     attrs = entities.where(F.col("object").isNotNull()).select(
         F.col("object").alias("child_object"), F.col("name").alias("child"), *ATTRIBUTES
     )
-    f = f.join(_small(attrs, broadcast), ["child_object", "child"], "inner")
-    reserve_kind = _small(
-        entities.where(F.col("object") == "reserves").select(
-            F.col("name").alias("parent"), F.col("kind").alias("_reserve_kind")
-        ),
-        broadcast,
+    f = f.join(attrs, ["child_object", "child"], "inner")
+    reserve_kind = entities.where(F.col("object") == "reserves").select(
+        F.col("name").alias("parent"), F.col("kind").alias("_reserve_kind")
     )
     f = f.join(reserve_kind, "parent", "left")
     prefix = F.substring_index("parent", "_", 1)

@@ -12,14 +12,13 @@ folder (`spark.checkpoint.dir`), never on a machine-local path.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gridmetrics.sources.facts import ANNUAL_COLUMNS, INTERVAL_COLUMNS, RELATION_COLUMNS
-
 PARTITION = "scenario"
 
 
@@ -27,10 +26,21 @@ def shared_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the session's shared checkpoint folder."""
     base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set; a shared folder is needed for stored tables")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; a shared folder is needed for stored tables")
+        base = tempfile.mkdtemp(prefix="gridmetrics-")  # one machine: its own folder is shared
+        spark.sparkContext.setCheckpointDir(base)
     return f"{base.rstrip('/')}/gridmetrics/{name}-{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write df under the shared folder and read it back: it is computed once,
+    survives lost executors, and the planner knows its size."""
+    path = shared_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_partitioned(df: DataFrame, path: str, partition: str = PARTITION) -> None:
     """Write `df` under `path`, replacing only the partitions present in `df`."""
     (
@@ -44,28 +54,27 @@ def write_partitioned(df: DataFrame, path: str, partition: str = PARTITION) -> N
 def read_stored(spark: SparkSession, path: str, columns: tuple[str, ...], like: DataFrame) -> DataFrame:
     """Read a stored fact table back with the schema of `like` (partition
     column as text, so labels are never re-typed)."""
-    fields = [like.schema[c] for c in columns] + [T.StructField(PARTITION, T.StringType())]
-    return spark.read.schema(T.StructType(fields)).parquet(path).select(*columns)
-
-
-def store_facts(df: DataFrame, path: str, columns: tuple[str, ...]) -> None:
-    write_partitioned(df.select(*columns, PARTITION), path)
-
+    return _rows(spark, path, [like.schema[c] for c in columns]).select(*columns)
 
-def require_rows(spark: SparkSession, path: str, what: str) -> None:
-    """Fail when a stored table holds no rows (no fact matched the index)."""
-    if spark.read.parquet(path).limit(1).count() == 0:
-        raise ValueError(f"no {what} row matched the entity index")
 
+def read_facts(spark: SparkSession, path: str) -> DataFrame:
+    """A stored fact table with its `scenario` column."""
+    return _rows(spark, path, [f for f in spark.read.parquet(path).schema if f.name != PARTITION])
 
-COLUMNS = {"interval": INTERVAL_COLUMNS, "annual": ANNUAL_COLUMNS, "relations": RELATION_COLUMNS}
 
+def _rows(spark: SparkSession, path: str, fields: list[T.StructField]) -> DataFrame:
+    schema = T.StructType([*fields, T.StructField(PARTITION, T.StringType())])
+    return spark.read.schema(schema).parquet(path).where(F.col("model").isNotNull())
 
-def scenario_merge(current: DataFrame, path: str, columns: tuple[str, ...]) -> None:
-    """Merge a newer export into a stored table: each scenario in `current`
-    replaces all its stored rows; other scenarios are not touched."""
-    store_facts(current, path, columns)
 
+def store_facts(df: DataFrame, path: str, columns: tuple[str, ...], exported: DataFrame | None = None) -> None:
+    """Write facts by scenario; each scenario in df replaces all its stored rows.
 
-def empty_like(df: DataFrame, columns: tuple[str, ...]) -> DataFrame:
-    return df.select(*columns).where(F.lit(False))
+    `exported` (scenario) lists every scenario of the export.  One that is left
+    without clean rows gets a row without a name in place of its old rows;
+    readers skip such rows."""
+    out = df.select(*columns, PARTITION)
+    if exported is not None:
+        empty = exported.select(PARTITION).distinct().join(out.select(PARTITION).distinct(), PARTITION, "left_anti")
+        out = out.unionByName(empty, allowMissingColumns=True)
+    write_partitioned(out, path)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-FACT_TABLES = ("interval_results", "interval_relations", "annual_results", "annual_relations")
+FACT_TABLES = ("interval_results", "interval_relations", "interval_line_results", "annual_results", "annual_relations")
 SIDE_TABLES = (
     "entities",
     "scenario_aliases",

@@ -12,7 +12,7 @@ sys AS (
                      / sum(load) FILTER (WHERE srmc IS NOT NULL AND load IS NOT NULL) END AS srmc
     FROM r GROUP BY ALL
 )
-SELECT model, region, timestamp, CAST(NULL AS BIGINT) AS rank, srmc FROM r WHERE srmc IS NOT NULL
+SELECT model, region, timestamp, CAST(NULL AS BIGINT) AS rank, srmc FROM r
 UNION ALL SELECT model, 'Overall', timestamp, CAST(NULL AS BIGINT), srmc FROM sys
 UNION ALL SELECT model, 'Overall', CAST(NULL AS TIMESTAMP),
     row_number() OVER (PARTITION BY model ORDER BY srmc DESC, timestamp) - 1, srmc FROM sys WHERE srmc IS NOT NULL

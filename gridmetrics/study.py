@@ -3,32 +3,38 @@ tables derived from them.
 
 `Study.open(spark, folder)` reads `<folder>/<table>.parquet`;
 `Study.from_frames(spark, ...)` wraps DataFrames built elsewhere (tests,
-streams, stored fact tables).  All properties are lazy DataFrames; they are
-cached on the object only as query plans, so two metrics that share a study
-share one plan and Spark can reuse its exchanges.
+streams).  Facts are lazy DataFrames.  Small tables that many joins share
+(entity index, scenarios, periods, series present) are computed once per study
+and kept as files of their own, so a study opened later sees a newer export and
+nothing stays behind in the session.
 """
 
 from __future__ import annotations
 
-from functools import cached_property
+from collections.abc import Callable
+from functools import cached_property, wraps
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmetrics.sources import facts as _facts
 from gridmetrics.sources.entities import check_entity_index, prepare_entities
-from gridmetrics.sources.tables import read_table
+from gridmetrics.sources.store import read_facts, shared_folder, store_facts, stored
+from gridmetrics.sources.tables import FACT_TABLES, read_table
 
 
 class Study:
-    def __init__(self, spark: SparkSession, loader, validate: bool = True):
+    def __init__(self, spark: SparkSession, loader, validate: bool = True, also_loaded: DataFrame | None = None):
         self.spark = spark
         self._loader = loader
         self._validate = validate
+        self._also_loaded = also_loaded
 
     @classmethod
-    def open(cls, spark: SparkSession, folder: str, validate: bool = True) -> "Study":
-        return cls(spark, lambda name: read_table(spark, folder, name), validate)
+    def open(cls, spark: SparkSession, folder: str, validate: bool = True, also_loaded: DataFrame | None = None) -> "Study":
+        """`also_loaded` (raw_model) lists scenarios stored earlier, whose display labels are taken."""
+        return cls(spark, lambda name: read_table(spark, folder, name), validate, also_loaded)
 
     @classmethod
     def from_frames(cls, spark: SparkSession, validate: bool = True, **frames: DataFrame) -> "Study":
@@ -42,127 +48,107 @@ class Study:
     def table(self, name: str) -> DataFrame:
         return self._loader(name)
 
+    def optional_table(self, name: str) -> DataFrame | None:
+        """A table, or None when the study has none of that name; any other failure to read is an error."""
+        try:
+            return self.table(name)
+        except KeyError:
+            return None
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return None
+
     # --- dimensions -----------------------------------------------------
     @cached_property
     def entities(self) -> DataFrame:
-        # The index is small and joined by every fact table: cache it once.
-        e = prepare_entities(self.table("entities")).cache()
+        e = stored(prepare_entities(self.table("entities")), "entities")
         if self._validate:
             check_entity_index(e)
         return e
 
-    @cached_property
-    def small_dims(self) -> bool:
-        """Whether the entity index and the hourly scenario table are small
-        enough to broadcast into the hourly fact joins (rows counted once, on
-        cached tables).  Beyond the bound the joins are planned as shuffle joins."""
-        return _facts.fits_broadcast(self.entities) and _facts.fits_broadcast(self.interval_scenarios)
-
-    @cached_property
-    def small_annual_dims(self) -> bool:
-        """The same check for the annual fact joins."""
-        return _facts.fits_broadcast(self.entities) and _facts.fits_broadcast(self.annual_scenarios)
-
     @cached_property
     def aliases(self) -> DataFrame | None:
-        try:
-            return self.table("scenario_aliases")
-        except Exception:
-            return None
+        return self.optional_table("scenario_aliases")
 
-    # --- scenario tables (one row per scenario) ---------------------------
     @cached_property
-    def interval_scenarios(self) -> DataFrame:
-        return _facts.scenario_table(self.table("interval_results"), self.aliases).cache()
+    def _all_scenarios(self) -> DataFrame:
+        tables = {name: t for name in FACT_TABLES if (t := self.optional_table(name)) is not None}
+        return stored(_facts.scenario_table(tables, self.aliases, self._also_loaded), "scenarios")
 
-    @cached_property
-    def annual_scenarios(self) -> DataFrame:
-        return _facts.scenario_table(self.table("annual_results"), self.aliases).cache()
+    def scenarios(self, fact_table: str) -> DataFrame:
+        """One row per scenario of a fact table: raw name, phase kept, display label."""
+        return self._all_scenarios.where(F.col("source") == fact_table).drop("source")
 
     # --- clean facts ------------------------------------------------------
+    def clean_hourly(self, fact_table: str, indexed: bool = True) -> DataFrame:
+        """Clean hourly facts of one table, with all entity attributes; or, with indexed=False,
+        those of entities missing from the index (e.g. foreign regions)."""
+        return _facts.enriched_interval(self.table(fact_table), self.entities, self.scenarios(fact_table), indexed)
+
     @cached_property
     def interval(self) -> DataFrame:
         """Clean hourly facts with all entity attributes."""
-        return _facts.enriched_interval(
-            self.table("interval_results"), self.entities, self.interval_scenarios, broadcast=self.small_dims
-        )
-
-    @cached_property
-    def interval_unindexed(self) -> DataFrame:
-        """Clean hourly facts of entities missing from the index (e.g. foreign regions)."""
-        return _facts.enriched_interval(
-            self.table("interval_results"), self.entities, self.interval_scenarios, indexed=False,
-            broadcast=self.small_dims,
-        )
+        return self.clean_hourly("interval_results")
 
     @cached_property
     def annual(self) -> DataFrame:
-        """Clean annual facts with all entity attributes.
-
-        One row per scenario, entity and property (no periods), so the table
-        is small next to the hourly facts; it is cached once and shared by all
-        annual reports of the study."""
-        return _facts.enriched_annual(
-            self.table("annual_results"), self.entities, self.annual_scenarios, broadcast=self.small_annual_dims
-        ).cache()
+        """Clean annual facts with all entity attributes: one row per scenario, entity and property."""
+        return _facts.enriched_annual(self.table("annual_results"), self.entities, self.scenarios("annual_results"))
 
     @cached_property
     def interval_relations(self) -> DataFrame:
-        raw = self.table("interval_relations")
-        scen = _facts.scenario_table(raw, self.aliases).cache()
-        small = _facts.fits_broadcast(self.entities) and _facts.fits_broadcast(scen)
-        return _facts.enriched_relations(raw, self.entities, scen, "interval", broadcast=small)
+        return _facts.enriched_relations(
+            self.table("interval_relations"), self.entities, self.scenarios("interval_relations"), "interval")
 
     @cached_property
     def annual_relations(self) -> DataFrame:
-        """Clean annual parent-child facts (emissions); small like `annual`, so cached."""
-        raw = self.table("annual_relations")
-        scen = _facts.scenario_table(raw, self.aliases).cache()
-        small = _facts.fits_broadcast(self.entities) and _facts.fits_broadcast(scen)
-        return _facts.enriched_relations(raw, self.entities, scen, "year", broadcast=small).cache()
+        """Clean annual parent-child facts (emissions)."""
+        return _facts.enriched_relations(
+            self.table("annual_relations"), self.entities, self.scenarios("annual_relations"), "year")
 
     # --- shared derived domains --------------------------------------------
     @cached_property
     def grid(self) -> DataFrame:
         """(model, timestamp): every period of each scenario's clean hourly facts."""
-        return _facts.interval_grid(
-            self.table("interval_results"), self.entities, self.interval_scenarios, broadcast=self.small_dims
-        ).cache()
+        return stored(_facts.interval_grid(
+            self.table("interval_results"), self.entities, self.scenarios("interval_results")), "periods")
 
     @cached_property
     def presence(self) -> DataFrame:
         """(model, object, name, property) of every clean hourly series, with
         entity attributes: the source of key domains (regions, technologies
         present in a scenario) without touching the hourly values."""
-        return _facts.interval_presence(
-            self.table("interval_results"), self.entities, self.interval_scenarios, broadcast=self.small_dims
-        ).cache()
+        return stored(_facts.interval_presence(
+            self.table("interval_results"), self.entities, self.scenarios("interval_results")), "series")
 
     def with_stored_facts(self) -> "Study":
-        """The same study with its clean hourly facts computed once and kept
-        in the session's checkpoint folder (a reliable checkpoint: lineage is
-        cut and lost executors re-read the stored files).
+        """The same study with its clean hourly facts written once, by scenario,
+        to the session's shared folder.
 
         Worth it when one job derives many reports from the same facts: each
-        report then reads the stored table instead of cleaning and shuffling
-        the raw rows again."""
-        return self._over_facts(self.interval.checkpoint(eager=True))
+        report then reads the columns and rows it needs from the stored table
+        instead of cleaning and shuffling the raw rows again."""
+        path = shared_folder(self.spark, "interval-facts")
+        store_facts(self.interval, path, _facts.INTERVAL_COLUMNS)
+        return self.using_fact_table(path)
 
     def using_fact_table(self, path: str) -> "Study":
         """The same study reading its clean hourly facts from a table written
         by the hourly ingest job (Parquet partitioned by scenario), so reports
-        skip the cleaning shuffle entirely.  The period grid and key domains
-        come from the stored facts too."""
-        return self._over_facts(self.spark.read.parquet(path))
+        skip the cleaning shuffle entirely.  Entity attributes are joined on
+        reading; the period grid and key domains come from the stored facts."""
+        return self.using_facts(read_facts(self.spark, path))
 
-    def _over_facts(self, facts: DataFrame) -> "Study":
-        out = Study(self.spark, self._loader, self._validate)
+    def using_facts(self, table: DataFrame) -> "Study":
+        """The same as using_fact_table, for a table already read."""
+        out = Study(self.spark, self._loader, self._validate, self._also_loaded)
         out.__dict__["entities"] = self.entities
-        out.__dict__["aliases"] = self.aliases
+        facts = _facts.with_attributes(table, self.entities)
         out.__dict__["interval"] = facts
-        out.__dict__["grid"] = facts.select("model", "timestamp").distinct().cache()
-        attrs = [c for c in facts.columns if c not in ("timestamp", "value")]
-        out.__dict__["presence"] = facts.select(*attrs).distinct().cache()
+        out.__dict__["grid"] = stored(facts.select("model", "timestamp").distinct(), "periods")
+        attributes = [c for c in facts.columns if c not in ("timestamp", "value")]
+        out.__dict__["presence"] = stored(facts.select(*attributes).distinct(), "series")
         return out
 
     def present(self, *objects: str, properties: tuple[str, ...] | None = None) -> DataFrame:
@@ -180,3 +166,14 @@ class Study:
         if properties is not None:
             df = df.where(F.col("property").isin(*properties))
         return df
+
+
+def report(metric: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let a report of a study also run as a job: report(study) or report(spark, folder)."""
+    @wraps(metric)
+    def run(source: Study | SparkSession, *args, **options) -> DataFrame:
+        if not isinstance(source, Study):
+            source, args = Study.open(source, args[0]), args[1:]
+        return metric(source, *args, **options)
+
+    return run

@@ -101,7 +101,7 @@ def test_attributes_attached(facts):
 
 
 def test_unindexed_facts_kept_aside(study):
-    rows = study.interval_unindexed.collect()
+    rows = study.clean_hourly("interval_results", indexed=False).collect()
     assert [(r.model, r.name, r.value) for r in rows] == [("Alpha", "FOREIGN_X", 50.0)]
 
 
@@ -126,17 +126,3 @@ def test_repeated_index_entry_is_rejected(spark):
 
 def test_nan_is_not_a_value(facts):
     assert all(r.value is None or not math.isnan(r.value) for r in facts.values())
-
-
-def test_shuffle_joins_give_the_same_facts(spark, study):
-    """Beyond the broadcast bound the fact joins carry no broadcast hint and the
-    planner chooses by measured size; the clean facts must not change."""
-    shuffled = Study.from_frames(
-        spark,
-        interval_results=study.table("interval_results"),
-        annual_results=study.table("annual_results"),
-        entities=study.table("entities"),
-        scenario_aliases=study.table("scenario_aliases"),
-    )
-    shuffled.__dict__["small_dims"] = False
-    assert sorted(map(tuple, shuffled.interval.collect()), key=repr) == sorted(map(tuple, study.interval.collect()), key=repr)

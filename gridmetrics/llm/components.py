@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridmetrics.llm.stored import stored
+from gridmetrics.sources.store import stored
 
 
 def _smallest(pairs: DataFrame) -> DataFrame:

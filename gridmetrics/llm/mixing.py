@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridmetrics.llm.stored import stored
+from gridmetrics.sources.store import stored
 
 MAX_RATE = 3
 WEIGHTS = (1, 2, 3)

@@ -28,8 +28,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridmetrics.llm.components import connected_components
-from gridmetrics.llm.stored import stored
 from gridmetrics.llm.words import Words, first_of_each, mix, slices, span_hashes, split_words
+from gridmetrics.sources.store import stored
 
 PERMUTATIONS = 100
 BAND_VALUES = 5

@@ -25,8 +25,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridmetrics.llm.stored import stored
 from gridmetrics.llm.words import Words, mix, slices, span_hashes, split_words
+from gridmetrics.sources.store import stored
 
 WINDOW = 20
 SEED_WORDS = 6

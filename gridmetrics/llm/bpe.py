@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 from gridmetrics.llm.lexicon import Lexicon, compile_lexicon, open_lexicon, save_lexicon
 from gridmetrics.llm.words import slices, span_hashes, text_bytes
 
+SLICE_BYTES = 1 << 20  # a text's tokens and their places take many times its bytes
+
 # The split pattern of byte-level vocabularies: contractions, then words, numbers and other
 # characters with at most one space before them, then white space.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -112,7 +114,7 @@ def encode_slice(texts: pa.Array, lexicon: Lexicon) -> tuple[np.ndarray, np.ndar
 
 def _encode(batches: Iterator[pa.RecordBatch], lexicon: str) -> Iterator[pa.RecordBatch]:
     tables = open_lexicon(SparkFiles.get(lexicon))
-    for batch in slices(batches):
+    for batch in slices(batches, limit=SLICE_BYTES):
         ids, ends = encode_slice(batch.column("text"), tables)
         offsets = np.concatenate([[0], ends])
         packed = pa.LargeBinaryArray.from_buffers(
@@ -122,7 +124,7 @@ def _encode(batches: Iterator[pa.RecordBatch], lexicon: str) -> Iterator[pa.Reco
 
 def _decode(batches: Iterator[pa.RecordBatch], lexicon: str) -> Iterator[pa.RecordBatch]:
     tables = open_lexicon(SparkFiles.get(lexicon))
-    for batch in slices(batches, "ids"):
+    for batch in slices(batches, "ids", SLICE_BYTES):
         data, bounds = text_bytes(batch.column("ids"))
         pieces, ends = _gather(tables.piece_bytes, tables.piece_bounds, np.frombuffer(data.tobytes(), "<u4").astype(np.int64))
         cuts = np.concatenate([[0], ends])[bounds // 4]

@@ -22,7 +22,7 @@ MAX_RATE = 3
 WEIGHTS = (1, 2, 3)
 STEPS = 40
 TOLERANCE = 1e-6
-GROUP_DOCUMENTS = 20_000
+GROUP_DOCUMENTS = 2_000
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_rate: int = MAX_RATE) -> DataFrame:

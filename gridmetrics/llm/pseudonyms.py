@@ -7,8 +7,8 @@ each with its own base, whose two halves take turns being shifted by a keyed has
 the other half.  Only SQL functions are used.
 
 ==============  =====================================================================
-card numbers    13 to 19 digits; all but the last are permuted, the last restores the
-                checksum's state, so valid numbers stay valid and invalid ones invalid
+card numbers    13 to 19 digits with a valid checksum; all but the last are permuted, the
+                last makes the checksum valid again.  Other long numbers stay
 phone numbers   permuted digits behind an unchanged country code
 identity        000-00-0000 with permuted digits
 numbers
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 ROUNDS = 8
 
-# Kind -> pattern.  Where two could start at the same place the earlier one wins.
+# Kind -> pattern.  Where two could start at the same place the earlier one wins; card numbers come last.
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)*\.[A-Za-z]{2,}+",
     "secret": r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?![0-9A-Za-z])",
@@ -36,8 +36,8 @@ PATTERNS = {
     "day": r"(?<![0-9./-])(?:(?:19|20)[0-9]{2}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}([./])[0-9]{1,2}\1(?:19|20)[0-9]{2})(?![0-9]|[./-][0-9])",
     "identity": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
     "phone": r"(?<![0-9A-Za-z])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9A-Za-z])|\+[0-9]{1,3}(?:[ .-]?[0-9]){8,12}(?![0-9A-Za-z])",
-    "card": r"(?<![0-9A-Za-z])[0-9](?:[ -]?[0-9]){12,18}(?![0-9A-Za-z])",
 }
+CARD_DIGITS = range(19, 12, -1)
 
 # What every match contains: four digits close together, an @ or a long hexadecimal run.
 HINT = r"[0-9](?:[^\n]{0,2}[0-9]){3}|@|[0-9a-fA-F]{32}"
@@ -77,6 +77,24 @@ def _checksum(digits: str) -> str:
             "0, (a, d) -> a + d) % 10")
 
 
+def _card_numbers(text: str) -> str:
+    """SQL for the distinct card numbers in a text, longest first.  Each length is looked for at every
+    number, so a card number is also found where other numbers stand right before or after it."""
+    found = ", ".join(
+        f"regexp_extract_all({text}, '(?<![0-9A-Za-z])(?=([0-9](?:[ -]?[0-9]){{{n - 1}}})(?![0-9A-Za-z]))', 1)" for n in CARD_DIGITS)
+    checksum = _checksum("regexp_replace(m, '[^0-9]', '')")
+    return f"filter(array_distinct(flatten(array({found}))), m -> {checksum} = 0)"
+
+
+def _pattern(text: str) -> str:
+    """SQL for the pattern of all personal data in a text.  No pattern can tell a valid checksum, so
+    the text's own card numbers are written out in it."""
+    others = _sql_text("|".join(PATTERNS.values()))
+    with_cards = f"concat({others}, '|(?<![0-9A-Za-z])(?:', array_join(cards, '|'), ')(?![0-9A-Za-z])')"
+    return (f"if({text} rlike '[0-9](?:[ -]?[0-9]){{12}}', "
+            f"transform(array({_card_numbers(text)}), cards -> if(size(cards) = 0, {others}, {with_cards}))[0], {others})")
+
+
 def _card(m: str, key: str) -> str:
     """Permute all digits but the last; the last one brings back the checksum."""
     plain = f"regexp_replace({m}, '[^0-9]', '')"
@@ -126,15 +144,16 @@ def pseudonymize(docs: DataFrame, key: str, text_column: str = "text", count_col
     """docs with personal data in text_column replaced; everything else, and all other columns, stay.
 
     key is the secret that selects the permutation; the same key gives the same pseudonyms
-    in every run.  Look-alikes that no format accepts (31.02.2001, 999.1.1.1) stay.  Null
+    in every run.  Look-alikes that no format accepts (31.02.2001, 999.1.1.1) stay, as do
+    long numbers whose checksum is that of no card.  Null
     texts stay null, empty and blank ones as they are; repeated rows are treated alike.
     count_column, if named, is added with the number of values replaced (0 for null).
     """
-    pattern = _sql_text("|".join(PATTERNS.values()))
     text = f"`{text_column}`"
-    found = f"regexp_extract_all({text}, {pattern}, 0)"
-    replaced = (f"array_join(zip_with(split({text}, {pattern}, -1), transform({found}, m -> {_pseudonym('m', _sql_text(key))}), "
-                "(part, new) -> concat(part, coalesce(new, ''))), '')")
+    found = f"regexp_extract_all({text}, {_pattern(text)}, 0)"
+    replaced = (f"transform(array({_pattern(text)}), p -> array_join(zip_with(split({text}, p, -1), "
+                f"transform(regexp_extract_all({text}, p, 0), m -> {_pseudonym('m', _sql_text(key))}), "
+                "(part, new) -> concat(part, coalesce(new, ''))), ''))[0]")
     hinted = f"{text} rlike {_sql_text(HINT)}"
     if count_column:
         docs = docs.withColumn(count_column, F.expr(f"if({hinted}, size({found}), 0)"))

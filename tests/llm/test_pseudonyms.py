@@ -46,6 +46,21 @@ def test_formats_and_links(spark):
     assert replaced(spark, TEXTS) == new != replaced(spark, TEXTS, "other key")
 
 
+def test_only_valid_card_numbers_are_replaced(spark):
+    # Made-up numbers: an order number, a book number and a time in milliseconds are no cards.
+    texts = {1: "order 4111111111111112, book 978-3-16-148410-0", 2: "card 4111111111111111",
+             3: "1700000000001 192.168.0.1", 4: "1234567890123456 123-45-6789", 5: "4111 1111 1111 1111 123", 6: "No 12345 4111 1111 1111 1111"}
+    found = {r.doc_id: r for r in pseudonymize(documents(spark, list(texts.items())), "key", count_column="n_replaced").collect()}
+    assert {i: r.n_replaced for i, r in found.items()} == {1: 0, 2: 1, 3: 1, 4: 1, 5: 1, 6: 1}
+    new = {i: r.text for i, r in found.items()}
+    card = new[2].removeprefix("card ")
+    spaced = " ".join(card[i:i + 4] for i in range(0, 16, 4))
+    assert new[1] == texts[1] and card != "4111111111111111" and checksum(card) == 0
+    assert new[3].startswith("1700000000001 ") and "192.168.0.1" not in new[3]
+    assert new[4].startswith("1234567890123456 ") and "123-45-6789" not in new[4]
+    assert new[5] == f"{spaced} 123" and new[6] == f"No 12345 {spaced}"
+
+
 def test_different_values_never_meet(spark):
     days = [date(1900, 1, 1) + timedelta(d) for d in range(0, 73049, 7)]
     texts = {i: f"{d} {i:03d}-00-{i % 10000:04d} 10.0.{i // 256}.{i % 256}" for i, d in enumerate(days[:1000])}

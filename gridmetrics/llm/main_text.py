@@ -3,8 +3,9 @@
 Each block of text gives points for its length and its commas to the elements around
 it: all to its container, half to the next one, a third to the one after.  Text inside
 links counts against an element.  The element with the most points is the article; of
-the elements beside it, those that score well too belong to it.  Parts that by tag or
-name are no article text (menus, forms, adverts, comments and the like) never count.
+the elements beside it, those that score well too belong to it, and so do single texts
+beside it that read as running text, unless the page marks the article itself.  Parts
+that by tag or name are no article text (menus, forms, adverts, comments and the like) never count.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ RAW = frozenset("script style textarea title xmp noembed noframes".split())
 BLOCKS = SKIPPED | frozenset("""
     html body main article section div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre figure figcaption table caption
     thead tbody tfoot tr td th address details summary fieldset hr center""".split())
+# Elements that hold one text; their points go to the element around them.
+TEXTS = frozenset("p pre blockquote li td".split())
 EMPTY = frozenset("hr br img input meta link area base col embed source track wbr".split())
 # A new element closes an open one of its group, unless a parent listed beside it lies between.
 CLOSES = {
@@ -48,6 +51,8 @@ HIDDEN = re.compile(r"""(?:^|\s)hidden(?:[\s=/]|$)|aria-hidden\s*=\s*["']?true|d
 
 SHARES = (1.0, 0.5, 1 / 3)
 BESIDE = 0.2  # share of the best score that an element beside the article needs
+# A single text beside the article needs this length or as many commas.
+RUNNING_CHARS, RUNNING_COMMAS = 80, 2
 
 
 class _Element:
@@ -66,11 +71,11 @@ class _Element:
         return self.points * self.prior * (1 - self.linked / self.chars) if self.chars else 0.0
 
 
-def _blocks(page: str) -> list[tuple[_Element, str]]:
-    """All blocks of text with their element, in page order."""
+def _blocks(page: str) -> list[tuple[_Element, str, int]]:
+    """All blocks of text with their element and the characters inside links, in page order."""
     top = _Element("html", None, "")
     stack, open_tags = [top], {}
-    blocks: list[tuple[_Element, str]] = []
+    blocks: list[tuple[_Element, str, int]] = []
     pieces: list[str] = []
     in_link = linked = links = 0
     at = 0
@@ -81,11 +86,11 @@ def _blocks(page: str) -> list[tuple[_Element, str]]:
         pieces.clear()
         if text:
             element = stack[-1]
-            blocks.append((element, text))
+            linked = min(linked, len(text))
+            blocks.append((element, text, linked))
             if not element.skipped:
-                linked = min(linked, len(text))
                 points = (1 + min(len(text) / 100, 3) + text.count(",")) * (1 - linked / len(text))
-                holder = element.parent if element.tag in ("p", "pre", "blockquote", "li", "td") and element.parent else element
+                holder = element.parent if element.tag in TEXTS and element.parent else element
                 for share in SHARES:
                     holder.points += points * share
                     holder = holder.parent
@@ -153,11 +158,11 @@ def _is_menu(element: _Element) -> bool:
 
 def main_text(page: str) -> str:
     """The article of an HTML page: its blocks in page order, joined by an empty line."""
-    blocks = [(e, t) for e, t in _blocks(page) if not e.skipped]
+    blocks = [b for b in _blocks(page) if not b[0].skipped]
     if not blocks:
         return ""
     elements: dict[int, _Element] = {}
-    for element, _ in blocks:
+    for element, _, _ in blocks:
         while element is not None and id(element) not in elements:
             elements[id(element)] = element
             element = element.parent
@@ -190,7 +195,13 @@ def main_text(page: str) -> str:
             verdicts[id(e)] = kept
         return kept
 
-    return "\n\n".join(t for e, t in blocks if belongs(e))
+    def runs_beside(element: _Element, text: str, linked: int) -> bool:
+        """Running text directly beside the article, in an element of its own or in none."""
+        beside = element is best.parent or element.parent is best.parent and element.tag in TEXTS
+        return (beside and best.tag not in ("article", "main") and linked < 0.25 * len(text)
+                and (len(text) >= RUNNING_CHARS or text.count(",") >= RUNNING_COMMAS))
+
+    return "\n\n".join(t for e, t, linked in blocks if belongs(e) or runs_beside(e, t, linked))
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -27,6 +27,17 @@ def test_finds_the_article(content):
     assert main_text(page(content.format(LONG))) == f"Title\n\n{LONG}\n\nShort."
 
 
+@pytest.mark.parametrize("beside", ["<p>{}</p>", "<blockquote>{}</blockquote>", "{}"])
+def test_running_text_beside_the_article_belongs_to_it(beside):
+    first, last, links = "First. " + LONG, "Last. " + LONG, f"<p><a href=/x>{LONG}</a></p>"
+    content = f"<div>{beside.format(first)}<div>{f'<p>{LONG}</p>' * 10}</div>{beside.format(last)}{links}<p>Next page</p></div>"
+    assert main_text(page(content)) == "\n\n".join([first, *[LONG] * 10, last])
+
+
+def test_a_marked_article_ends_where_it_says():
+    assert main_text(f"<div><p>{LONG}</p><article><p>{LONG} {LONG}</p></article></div>") == f"{LONG} {LONG}"
+
+
 def test_blocks_and_characters():
     content = "<article><p>a\n &amp;  b&nbsp;c<br>d &lt;e&gt;</p>loose<ul><li>one<li>two</ul><table><tr><td>1<td>2</table><pre>x\n y</pre></article>"
     assert main_text(content) == "a & b c d <e>\n\nloose\n\none\n\ntwo\n\n1\n\n2\n\nx y"

@@ -31,17 +31,21 @@ def rotate_perspectives(turns: DataFrame, id_column: str = "conv_id", turn_colum
     Null texts are empty messages.  Rows without a conversation id or turn number are left out,
     since they have no place.
 
-    A conversation is rendered in parts of PART_TURNS turn numbers, each an example of its
-    own, so that no task gathers one of unbounded length.  Parts in which the speaker is
-    silent have no target and are left out.
+    A conversation is rendered in parts of PART_TURNS turn numbers, so that no task gathers
+    one of unbounded length.  Every participant gets every part, also those in which they are
+    silent.  A part's messages open with the system turns of all earlier parts; n_turns counts
+    only its own turns, which come last, so these in order of part are the whole rendering.
     """
     rows = turns.select(
         F.col(id_column).alias("id"), F.col(turn_column).alias("turn"),
         F.coalesce(F.col(role_column), F.lit("unknown")).alias("name"), F.coalesce(F.col(text_column), F.lit("")).alias("text"),
     ).where("id is not null and turn is not null").distinct().withColumn("part", F.floor(F.col("turn") / PART_TURNS))
     parts = rows.groupBy("id", "part").agg(
-        F.array_sort(F.collect_list(F.struct("turn", "name", "text"))).alias("said"),
-        F.array_sort(F.collect_set(F.when(F.col("name") != SYSTEM, F.col("name")))).alias("speakers"))
+        F.array_sort(F.collect_list(F.struct("turn", "name", "text"))).alias("said"))
+    shared = rows.groupBy("id").agg(
+        F.array_sort(F.collect_set(F.when(F.col("name") != SYSTEM, F.col("name")))).alias("speakers"),
+        F.array_sort(F.collect_list(F.when(F.col("name") == SYSTEM, F.struct("turn", "name", "text")))).alias("instructions"))
+    earlier = F.filter("instructions", lambda t: F.floor(t["turn"] / PART_TURNS) < F.col("part"))
 
     def message(t: F.Column) -> F.Column:
         role = F.when(t["name"] == SYSTEM, SYSTEM).when(t["name"] == F.col("speaker"), "assistant").otherwise("user")
@@ -52,9 +56,10 @@ def rotate_perspectives(turns: DataFrame, id_column: str = "conv_id", turn_colum
         return F.concat(F.lit("<|im_start|>"), m["role"], name, F.lit("\n"), _escaped(m["text"]), F.lit("<|im_end|>\n"))
 
     return (
-        parts.select("id", "part", "said", F.explode("speakers").alias("speaker"))
+        parts.join(shared, "id")
+        .select("id", "part", F.size("said").alias("n_turns"), F.concat(earlier, "said").alias("said"), F.explode("speakers").alias("speaker"))
         .withColumn("messages", F.transform("said", message))
         .select(
-            F.col("id").alias(id_column), "speaker", "part", F.size("said").alias("n_turns"), "messages",
+            F.col("id").alias(id_column), "speaker", "part", "n_turns", "messages",
             F.transform("messages", lambda m: (m["role"] == "assistant").cast("int")).alias("masks"),
             F.array_join(F.transform("messages", written), "").alias("prompt")))

@@ -23,7 +23,21 @@ def test_everyone_is_the_assistant_once(spark):
 
 def test_long_dialogues_come_in_parts(spark):
     found = rotated(spark, [(1, t, "ab"[t % 2], str(t)) for t in range(2 * PART_TURNS + 1)]).collect()
-    assert sorted((r.part, r.speaker, r.n_turns) for r in found) == [(0, "a", 64), (0, "b", 64), (1, "a", 64), (1, "b", 64), (2, "a", 1)]
+    assert sorted((r.part, r.speaker, r.n_turns) for r in found) == [(0, "a", 64), (0, "b", 64), (1, "a", 64), (1, "b", 64), (2, "a", 1), (2, "b", 1)]
+
+
+def test_parts_give_the_whole_rendering(spark):
+    # A made-up dialogue: "late" speaks in the last part only, a second system turn comes in the middle one.
+    names = {0: "system", PART_TURNS + 5: "system", 2 * PART_TURNS: "late"}
+    rows = [(1, t, names.get(t, "ab"[t % 2]), str(t)) for t in range(2 * PART_TURNS + 1)]
+    found = sorted(rotated(spark, rows).collect(), key=lambda r: r.part)
+    for speaker in ("a", "b", "late"):
+        own = [r for r in found if r.speaker == speaker]
+        whole = [m for r in own for m in r.messages[-r.n_turns:]]
+        assert [(m.role, m.text) for m in whole] == [
+            ("system" if name == "system" else "assistant" if name == speaker else "user", text) for _, _, name, text in rows]
+        assert [[m.text for m in r.messages[:-r.n_turns]] for r in own] == [[], ["0"], ["0", str(PART_TURNS + 5)]]
+        assert all(len(r.masks) == len(r.messages) == r.prompt.count("<|im_end|>") for r in own)
 
 
 def test_odd_rows(spark):

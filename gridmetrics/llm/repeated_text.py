@@ -54,12 +54,19 @@ def _blocks(words: Words, hashes: np.ndarray, window: int) -> tuple[np.ndarray,
 
 def _entries(batch: pa.RecordBatch, words: Words, key: np.ndarray, content: np.ndarray, at: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
     """Index entries of one slice.  Of equal contents only the first goes to the index; the
-    others have found an earlier place already and are spread evenly."""
+    others have found an earlier place already and are spread evenly.  Of equal rows only one
+    has entries, which hold for all of them."""
+    order = pc.sort_indices(
+        pa.table({"i": batch.column("id"), "v": batch.column("version")}), sort_keys=[("i", "ascending"), ("v", "ascending")]).to_numpy()
+    rank = np.empty(batch.num_rows, np.int64)
+    rank[order] = np.arange(batch.num_rows)
+    names, versions = batch.column("id").dictionary_encode().indices.to_numpy()[order], batch.column("version").to_numpy()[order]
+    repeated = np.zeros(batch.num_rows, bool)
+    repeated[order[1:]] = (names[1:] == names[:-1]) & (versions[1:] == versions[:-1])
     text = words.text_of[at] if len(at) else at
+    single = ~repeated[text]
+    key, content, at, n, text = key[single], content[single], at[single], n[single], text[single]
     place = at - words.first[text]
-    order = pc.sort_indices(pa.table({"i": batch.column("id"), "v": batch.column("version")}), sort_keys=[("i", "ascending"), ("v", "ascending")])
-    rank = np.empty(batch.num_rows, np.int64)
-    rank[order.to_numpy()] = np.arange(batch.num_rows)
     sort = np.lexsort((place, rank[text], content))
     leader = np.maximum.accumulate(np.where(np.diff(content[sort], prepend=~content[sort[:1]]) != 0, np.arange(len(sort)), 0)) if len(sort) else sort
     source = np.empty(len(sort), np.int64)
@@ -125,6 +132,8 @@ def _remove(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Recor
         text, spans = np.repeat(np.arange(batch.num_rows), lengths), found.flatten()
         at, n, source_at = (spans.field(f).to_numpy(zero_copy_only=False).astype(np.int64) for f in ("at", "n", "source_at"))
         order = np.lexsort((at, text))
+        # Equal rows in different slices can have found different sources for one place.
+        order = order[(np.diff(text[order], prepend=-1) != 0) | (np.diff(at[order], prepend=-1) != 0)]
         text, at, n, source_at = text[order], at[order], n[order], source_at[order]
         source = spans.field("source_id").take(pa.array(order))
         codes = source.dictionary_encode().indices.to_numpy(zero_copy_only=False)
@@ -180,7 +189,7 @@ def remove_repeated_text(docs: DataFrame, id_column: str = "doc_id", text_column
     blocks = stored(_earlier_places(docs.where("id is not null").mapInArrow(partial(_index_blocks, window=window), entry)), "blocks")
 
     def by_text(spans: DataFrame) -> DataFrame:
-        return spans.groupBy("id", "version").agg(F.collect_list(F.struct("at", "n", "source_id", "source_at")).alias("spans"))
+        return spans.groupBy("id", "version").agg(F.collect_set(F.struct("at", "n", "source_id", "source_at")).alias("spans"))
 
     open_blocks = docs.join(by_text(blocks.where("source_at is null")), ["id", "version"])
     windows = _earlier_places(open_blocks.mapInArrow(partial(_index_windows, window=window), entry)).where("source_at is not null")

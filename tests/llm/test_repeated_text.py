@@ -49,6 +49,15 @@ def test_factors_name_an_earlier_source(spark):
     assert found[2].text == "new start new end"
 
 
+def test_equal_rows_are_not_copies_of_each_other(spark):
+    text = words(4, 80)
+    rows = [(1, " ".join(text))] * 4 + [(2, "new start " + " ".join(text[10:70]) + " new end")] * 4
+    for partitions in (1, 3):
+        found = remove_repeated_text(documents(spark, rows, partitions)).collect()
+        assert sorted((r.doc_id, r.n_removed, [(f.start, f.length, f.source_id, f.source_start) for f in r.factors]) for r in found) == (
+            [(1, 0, [])] * 4 + [(2, 60, [(2, 60, 1, 10)])] * 4)
+
+
 def test_odd_rows(spark):
     rows = ODD + ODD[3:6] + [(903, "other text, same id")]
     found = remove_repeated_text(documents(spark, rows)).collect()

@@ -119,11 +119,12 @@ def mix_sources(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
         _rate(F.col("a"), F.col("size"), F.col("unit"), max_rate))
     rated = sizes.join(solved, F.col("of").eqNullSafe(F.col("source")), "left").select(
         "id", "source", "size", F.coalesce("words", F.lit(0)).alias("source_size"), F.coalesce("target", F.lit(0.0)).alias("target"),
-        F.when(F.col("size") == 0, F.lit(1.0)).otherwise(rate).alias("rate"),
-        F.pmod(F.xxhash64("id"), F.ceil(F.coalesce("n_docs", F.lit(1)) / GROUP_DOCUMENTS)).alias("part"))
+        rate.alias("rate"), F.pmod(F.xxhash64("id"), F.ceil(F.col("n_docs") / GROUP_DOCUMENTS)).alias("part"))
     id_type = docs.schema[id_column].dataType.simpleString()
-    return rated.groupBy("source", "part").applyInPandas(
-        _round_group, f"id {id_type}, source string, size long, source_size long, target double, copies long").withColumnRenamed("id", id_column)
+    rounded = rated.where("size > 0").groupBy("source", "part").applyInPandas(
+        _round_group, f"id {id_type}, source string, size long, source_size long, target double, copies long")
+    wordless = rated.where("size = 0").drop("rate", "part").withColumn("copies", F.lit(1).cast("long"))
+    return rounded.unionByName(wordless).withColumnRenamed("id", id_column)
 
 
 def mixed_documents(docs: DataFrame, id_column: str = "doc_id", **options: object) -> DataFrame:

@@ -3,6 +3,8 @@ from __future__ import annotations
 import math
 import random
 
+from pyspark.sql import functions as F
+
 from gridmetrics.llm.mixing import _multipliers, mix_sources, mixed_documents, source_targets
 from tests.llm.made_up import ODD, documents
 
@@ -60,6 +62,13 @@ def test_rates_solve_the_balancing_problem(spark):
             assert math.isclose(taken, r.target, rel_tol=1e-5)
 
 
+def test_a_source_without_words_is_not_gathered(spark):
+    rows = [(i, " ", "blank") for i in range(400)] + [(400 + i, "some words", "s") for i in range(4)]
+    found = mix_sources(documents(spark, rows, 4)).where("source = 'blank'").withColumn("task", F.spark_partition_id()).collect()
+    assert len(found) == 400 and {(r.copies, r.source_size, r.target) for r in found} == {(1, 0, 0.0)}
+    assert len({r.task for r in found}) > 1
+
+
 def test_odd_rows(spark):
     rows = [(*r, None) for r in ODD] + [(1, "one two three", "s"), (1, "one two three", "s"), (2, "", "empty source")]
     docs = documents(spark, rows)

@@ -41,6 +41,21 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored_in_buckets(df: DataFrame, name: str, *keys: str) -> DataFrame:
+    """The same as stored, bucketed by the keys: joins and sums on them read the
+    files as they lie, without a shuffle.
+
+    The table's name in the catalog is only needed to write buckets, and goes at
+    once; the files stay."""
+    spark = df.sparkSession
+    path, table = shared_folder(spark, name), f"gridmetrics_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.write.bucketBy(buckets, *keys).option("path", path).saveAsTable(table)
+    out = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")
+    return out
+
+
 def write_partitioned(df: DataFrame, path: str, partition: str = PARTITION) -> None:
     """Write `df` under `path`, replacing only the partitions present in `df`."""
     (

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmetrics.llm.bpe import decode_ids, encode_texts, share_lexicon
+from gridmetrics.llm.distinct_words import decode_tokens, encode_by_distinct_words, share_ranks
+from gridmetrics.llm.filter_audit import audit_filters
 from gridmetrics.llm.main_text import extract_main_text
 from gridmetrics.llm.mixing import mix_sources
 from gridmetrics.llm.near_duplicates import near_duplicates
@@ -17,6 +19,7 @@ from gridmetrics.llm.pseudonyms import pseudonymize
 from gridmetrics.llm.quality import passes, quality_ledger
 from gridmetrics.llm.repeated_text import remove_repeated_text
 from gridmetrics.llm.toxicity import score_toxicity, train
+from gridmetrics.llm.whitening import fit_whitening, whiten
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -89,3 +92,31 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     model = train(docs.where(~held_out).join(labels, "doc_id"))
     return score_toxicity(docs, model).select(
         "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "clause_sum")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the 32 components of most variance, scaled to variance 1.
+
+    deviation is null where the exact number is too large for a long."""
+    vectors = table(spark, folder, "embeddings").select("vec_id", "embedding")
+    model = fit_whitening(vectors)
+    explained = F.array(*map(F.lit, model.explained.tolist())).cast("array<double>")
+    return whiten(vectors, model).select(
+        "vec_id", F.posexplode("whitened").alias("at", "whitened"), F.expr("try_cast(deviation AS long)").alias("deviation")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(explained, F.col("at")).alias("explained"), F.lit(model.identity_error).alias("identity_error"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five filters removes from every source, in every order of the filters."""
+    return audit_filters(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def distinct_word_tokens(spark: SparkSession, folder: str, ranks_file: str | None = None) -> DataFrame:
+    """Every document encoded through the corpus's distinct words and decoded again, as digests.
+
+    The vocabulary defaults to byte_bpe_50k.tiktoken in the folder that TOKENIZER_DIR names."""
+    ranks = share_ranks(spark, ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    encoded = encode_by_distinct_words(table(spark, folder, "documents"), ranks)
+    digests = encoded.select("doc_id", "n_tokens", F.sha2("tokens", 256).alias("ids_sha256"), "tokens")
+    return decode_tokens(digests, ranks).select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))

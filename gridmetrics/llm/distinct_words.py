@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from gridmetrics.llm.words import slices, text_bytes
 from gridmetrics.sources.store import stored_in_buckets
 
-SLICE_BYTES = 32 << 20  # the larger, the fewer distinct words for the same text
+SLICE_BYTES = 48 << 20  # the larger, the fewer distinct words for the same text
 
 # The split pattern of byte-level vocabularies: contractions, then words, numbers and other
 # characters with at most one space before them, then white space.
@@ -44,13 +44,24 @@ NEWER = (
 )
 
 
+_SPLIT = regex.compile(PATTERN)
+
+
 @lru_cache(maxsize=1)
-def _splitter() -> regex.Pattern:
-    """The split pattern, with newer letters and numbers counted as neither."""
+def _newer() -> tuple[frozenset[str], regex.Pattern]:
+    """The newer characters, and the split pattern that counts them as neither letters nor numbers."""
     newer = "[" + "".join(f"{chr(a)}-{chr(b)}" for a, b in NEWER) + "]"
     pattern = PATTERN.replace(r"[^\s\p{L}\p{N}]", rf"[[^\s\p{{L}}\p{{N}}]||{newer}]")
     pattern = pattern.replace(r"\p{L}+|", rf"[\p{{L}}--{newer}]+|").replace(r"\p{N}+|", rf"[\p{{N}}--{newer}]+|")
-    return regex.compile(pattern, regex.V1)
+    return frozenset(chr(c) for a, b in NEWER for c in range(a, b + 1)), regex.compile(pattern, regex.V1)
+
+
+def split_text(text: str) -> list[str]:
+    """The words of a text by the split pattern."""
+    if text.isascii():
+        return _SPLIT.findall(text)
+    newer, careful = _newer()
+    return (_SPLIT if newer.isdisjoint(text) else careful).findall(text)
 
 
 def merge(word: bytes, ranks: dict[bytes, int]) -> list[int]:
@@ -102,51 +113,80 @@ def _pick(values: np.ndarray, bounds: np.ndarray, chosen: np.ndarray) -> tuple[n
     return values[np.arange(cuts[-1]) + np.repeat(bounds[chosen] - cuts[:-1], lengths)], cuts
 
 
+def _pack(places: np.ndarray) -> bytes:
+    """Places as 4 bytes each, all lowest bytes first, compressed."""
+    return pa.Codec("zstd").compress(np.ascontiguousarray(places.astype("<u4").view(np.uint8).reshape(-1, 4).T), asbytes=True)
+
+
+def _unpack(packed: bytes, n: int) -> np.ndarray:
+    planes = np.frombuffer(pa.Codec("zstd").decompress(packed, 4 * n, asbytes=True), np.uint8).reshape(4, n)
+    return np.ascontiguousarray(planes.T).view("<u4").ravel().astype(np.int64)
+
+
+def _slice_row(key: int, ids: list[pa.Array], places: list[np.ndarray], known: dict[str, int]) -> pa.RecordBatch:
+    """One row for a slice of texts: its key, the texts' ids and numbers of words, the place of every
+    word in the list of distinct ones, and that list, frequent words first."""
+    every = np.concatenate(places)
+    order = np.argsort(-np.bincount(every, minlength=len(known)), kind="stable")
+    rank = np.empty_like(order)
+    rank[order] = np.arange(len(order))
+    words = np.array([w.encode() for w in known], object)[order]
+    ids = pa.concat_arrays(ids)
+    return pa.RecordBatch.from_arrays([
+        pa.array([key], pa.int64()), pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids),
+        pa.array([[len(p) for p in places]], pa.list_(pa.int64())), pa.array([_pack(rank[every])], pa.binary()),
+        pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), pa.array(words, pa.binary()))],
+        ["slice", "ids", "counts", "places", "words"])
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per slice of texts: its key, the texts' ids and numbers of words, the place of every
-    word in the list of distinct ones, and that list."""
-    task, split, codec = TaskContext.get().partitionId(), _splitter(), pa.Codec("zstd")
-    for number, batch in enumerate(slices(batches, limit=SLICE_BYTES)):
-        known: dict[str, int] = {}
-        places, counts = [], []
+    """Number the words of a task's texts, slice by slice."""
+    key = TaskContext.get().partitionId() << 32
+    ids, places, known, size = [], [], {}, 0
+    for batch in slices(batches, limit=SLICE_BYTES // 8):
         for text in batch.column("text"):
-            words = split.findall(text.as_py())
+            words = split_text(text.as_py())
             places.append(np.fromiter((known.setdefault(w, len(known)) for w in words), np.uint32, len(words)))
-            counts.append(len(words))
-        packed = codec.compress(np.concatenate(places).tobytes(), asbytes=True)
-        yield pa.RecordBatch.from_arrays([
-            pa.array([(task << 32) + number], pa.int64()),
-            pa.ListArray.from_arrays(pa.array([0, batch.num_rows], pa.int32()), batch.column("id")),
-            pa.array([counts], pa.list_(pa.int64())), pa.array([packed], pa.binary()),
-            pa.array([[w.encode() for w in known]], pa.list_(pa.binary()))], ["slice", "ids", "counts", "places", "words"])
+        ids.append(batch.column("id"))
+        size += batch.column("text").nbytes
+        if size >= SLICE_BYTES:
+            yield _slice_row(key, ids, places, known)
+            key, ids, places, known, size = key + 1, [], [], {}, 0
+    if ids:
+        yield _slice_row(key, ids, places, known)
+
+
+def _width(ranks: Broadcast) -> np.dtype:
+    """The smallest type for the vocabulary's ids."""
+    return np.dtype("<u2" if max(ranks.value.values(), default=0) < 1 << 16 else "<u4")
 
 
 def _merge_words(batches: Iterator[pa.RecordBatch], ranks: Broadcast) -> Iterator[pa.RecordBatch]:
     """Replace words, which come in order, by their token ids, merging each distinct word once."""
+    width = _width(ranks)
     last: dict[bytes, bytes] = {}
     for batch in batches:
         if batch.num_rows == 0:
             continue
         words = batch.column("word").dictionary_encode()
         distinct = words.dictionary.to_pylist()
-        tokens = [last[w] if w in last else np.array(merge(w, ranks.value), "<u4").tobytes() for w in distinct]
+        tokens = [last[w] if w in last else np.array(merge(w, ranks.value), width).tobytes() for w in distinct]
         last = {batch.column("word")[-1].as_py(): tokens[words.indices[-1].as_py()]}
         yield pa.RecordBatch.from_arrays(
             [batch.column("slice"), batch.column("place"), pa.array(tokens, pa.binary()).take(words.indices)], ["slice", "place", "tokens"])
 
 
-def _lay_out(texts: pa.Table, words: pa.Table) -> pa.Table:
+def _lay_out(texts: pa.Table, words: pa.Table, ranks: Broadcast) -> pa.Table:
     """The token ids of one slice's texts, from its places and the ids of its distinct words."""
     ids, counts = texts.column("ids").combine_chunks().flatten(), texts.column("counts").combine_chunks().flatten().to_numpy()
-    packed = texts.column("places")[0].as_py()
-    places = np.frombuffer(pa.Codec("zstd").decompress(packed, int(counts.sum()) * 4, asbytes=True), np.uint32)
+    places, width = _unpack(texts.column("places")[0].as_py(), int(counts.sum())), _width(ranks)
     words = words.sort_by("place").column("tokens").combine_chunks()
     data, bounds = text_bytes(words)
     if len(words) <= places.max(initial=0) and len(places):
         raise RuntimeError("a slice lacks words")
-    tokens, cuts = _pick(np.frombuffer(data.tobytes(), "<u4"), bounds // 4, places.astype(np.int64))
+    tokens, cuts = _pick(np.frombuffer(data.tobytes(), width), bounds // width.itemsize, places)
     ends = cuts[np.concatenate([[0], np.cumsum(counts)])]
-    packed_ids = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(ends * 4), pa.py_buffer(tokens)])
+    packed_ids = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(ends * 4), pa.py_buffer(tokens.astype("<u4"))])
     return pa.table({"id": ids, "n_tokens": np.diff(ends), "tokens": packed_ids.cast(pa.binary())})
 
 
@@ -165,7 +205,7 @@ def encode_by_distinct_words(docs: DataFrame, ranks: Broadcast, id_column: str =
         partial(_merge_words, ranks=ranks), "slice long, place int, tokens binary")
     return (
         cut.select("slice", "ids", "counts", "places").groupBy("slice").cogroup(merged.groupBy("slice"))
-        .applyInArrow(_lay_out, f"id {id_type}, n_tokens long, tokens binary").withColumnRenamed("id", id_column))
+        .applyInArrow(lambda texts, words: _lay_out(texts, words, ranks), f"id {id_type}, n_tokens long, tokens binary").withColumnRenamed("id", id_column))
 
 
 def _pieces(batches: Iterator[pa.RecordBatch], ranks: Broadcast) -> Iterator[pa.RecordBatch]:

@@ -107,6 +107,7 @@ from gridmetrics.plans.netload import (
     peak_ramps,
     ramp_duration_curves,
 )
+from gridmetrics.plans.preparation import prepare_study
 from gridmetrics.plans.renewables import (
     available_vre_share,
     constrained_re_daily,
@@ -305,8 +306,7 @@ def annual_summary_reports(spark: SparkSession, folder: str, dest: str | None =
 def interval_summary_reports(spark: SparkSession, folder: str, dest: str | None = None) -> DataFrame:
     """Write the hourly report set; returns all reports as one long table."""
     dest = dest or store.shared_folder(spark, "interval_reports")
-    study = Study.open(spark, folder).with_stored_facts()
-    return reports.write_report_set(study, reports.INTERVAL_REPORTS, dest)
+    return reports.write_report_set(Study.open(spark, folder), reports.INTERVAL_REPORTS, dest)
 
 
 def reconcile_with_baseline(spark: SparkSession, folder: str, baseline: str | None = None) -> DataFrame:

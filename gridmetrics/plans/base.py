@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -94,24 +95,24 @@ def referenced_measures(columns) -> list[str]:
     return [m for m in MEASURE_NAMES if re.search(rf"(?<![\w`]){m}(?![\w`])", text)]
 
 
-def area_measures(study: Study, names: Sequence[str] | None = None) -> DataFrame:
-    """Shared hourly sums per (model, region, timestamp), 0 where absent.
-
-    `names` limits the work to some measures: only the facts those measures
-    read are cleaned and shuffled (the filter reaches the Parquet scan), so a
-    load report never moves generator rows.  Facts of entities without a
-    region are kept under a NULL region: regional reports leave them out,
-    system totals include them."""
-    names = list(MEASURE_NAMES) if names is None else [n for n in MEASURE_NAMES if n in set(names)]
+def _all_measures(study: Study) -> DataFrame:
     rules = measure_rules()
-    wanted = F.lit(False)
-    for n in names:
-        wanted = wanted | rules[n]
-    f = study.interval.where(F.col("object").isin(*_OBJECTS) & F.col("property").isin(*_PROPERTIES)).where(wanted)
-    rows = f.select("model", "region", "timestamp", *[F.when(rules[n], F.col("value")).alias(n) for n in names])
+    f = study.interval.where(F.col("object").isin(*_OBJECTS) & F.col("property").isin(*_PROPERTIES)).where(
+        reduce(Column.__or__, rules.values()))
+    rows = f.select("model", "region", "timestamp", *[F.when(rules[n], F.col("value")).alias(n) for n in MEASURE_NAMES])
     regions = area_domain(study).select("model", "region")
     dense = dense_keys(study.grid, regions)
-    return dense_sum(rows, ["model", "region", "timestamp"], names, dense)
+    return dense_sum(rows, ["model", "region", "timestamp"], MEASURE_NAMES, dense)
+
+
+def area_measures(study: Study, names: Sequence[str] = MEASURE_NAMES) -> DataFrame:
+    """Shared hourly sums per (model, region, timestamp), 0 where absent.
+
+    All of them are summed in one pass and kept with the study, in buckets by
+    scenario and period: reports read the columns they name and add regions up
+    without a shuffle.  Facts of entities without a region are kept under a NULL
+    region: regional reports leave them out, system totals include them."""
+    return study.hourly_sums("area_sums", _all_measures).select("model", "region", "timestamp", *names)
 
 
 def area_series(

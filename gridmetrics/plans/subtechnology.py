@@ -88,7 +88,7 @@ def unshifted_net_load_ramps(study: Study) -> DataFrame:
 def line_flow_series(study: Study) -> DataFrame:
     """Hourly flow, limits (MW) and loading (%) of each line and of each corridor, the lines
     between the same two regions in the same direction."""
-    f = study.clean_hourly("interval_line_results").where(F.col("object") == "lines")
+    f = study.lines.where(F.col("object") == "lines")
     lines = f.groupBy("model", "name", "timestamp", "reg_from", "reg_to").agg(
         sumif(F.col("property") == "Flow").alias("flow_mw"),
         sumif(F.col("property") == "Export Limit").alias("export_limit_mw"),

@@ -121,7 +121,7 @@ def marginal_cost_series(study: Study) -> DataFrame:
 
 def _hourly_trade(study: Study) -> DataFrame:
     """Per scenario and period: system net exports, neighbour price and value."""
-    nb = study.clean_hourly("interval_results", indexed=False).where((F.col("object") == "regions") & (F.col("property") == "Price"))
+    nb = study.unindexed.where((F.col("object") == "regions") & (F.col("property") == "Price"))
     price = nb.groupBy("model", "timestamp").agg(F.avg("value").alias("price"))
     exp = system_series(study, {"exports": F.col("net_export")})
     j = exp.join(price, ["model", "timestamp"], "left")

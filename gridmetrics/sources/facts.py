@@ -16,15 +16,14 @@ and entities missing from the index.  The functions here apply one rule set:
 
 Scale notes: the scenario table and the entity index are read from small files,
 so the planner knows their size and broadcasts them while they stay small.  The hourly de-duplication and band
-sum run after one hash repartition on the fact key (model, object, name,
-property, timestamp): both aggregations are then partition-local and the fact
-table is shuffled once.  The key spreads a very large plant over all tasks
-because it includes the timestamp.
+sum run after one hash repartition by scenario and period: both aggregations are
+then partition-local and the fact table is shuffled once.  A very large plant
+spreads over all tasks, and a period holds at most one row per entity, property and band.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridmetrics.functions import feb29, nan_to_null
@@ -53,6 +52,11 @@ RELATION_CHILD_OBJECT = {
 }
 
 
+def child_object() -> Column:
+    """The object of a relation's child entity."""
+    return F.create_map(*[F.lit(x) for kv in RELATION_CHILD_OBJECT.items() for x in kv])[F.col("object")]
+
+
 def scenario_table(
     facts: dict[str, DataFrame], aliases: DataFrame | None, also_loaded: DataFrame | None = None
 ) -> DataFrame:
@@ -149,12 +153,11 @@ def enriched_interval(
     With `indexed=False` it returns instead the cleaned facts of entities
     missing from the index (such as foreign regions), without attributes.
     """
-    f = filtered_interval(raw, entities, scenarios, indexed)
-    key = ["model", "object", "name", "property", "timestamp"]
+    f = _relabel(filtered_interval(raw, entities, scenarios, indexed), scenarios)
+    key = ["scenario", "model", "object", "name", "property", "timestamp"]
     f = f.select(*key, "band", nan_to_null("value").alias("value"))
-    # One shuffle on the fact key; both aggregations below stay partition-local.
-    f = f.repartition(*key).dropDuplicates([*key, "band"]).groupBy(*key).agg(F.sum("value").alias("value"))
-    f = _relabel(f, scenarios)
+    # One shuffle by period; both aggregations below stay partition-local, and so do later sums per period.
+    f = f.repartition("model", "timestamp").dropDuplicates([*key, "band"]).groupBy(*key).agg(F.sum("value").alias("value"))
     if not indexed:
         return f
     f = _attach(f, entities)
@@ -200,12 +203,10 @@ def enriched_relations(
     f = _keep_phase(raw, scenarios)
     if timescale == "interval":
         f = f.where(~feb29("timestamp"))
-    child_object = F.create_map(*[F.lit(x) for kv in RELATION_CHILD_OBJECT.items() for x in kv])
-    f = f.withColumn("child_object", child_object[F.col("object")])
-    key = ["model", "object", "child_object", "parent", "child", "property", "timestamp"]
+    f = _relabel(f.withColumn("child_object", child_object()), scenarios)
+    key = ["scenario", "model", "object", "child_object", "parent", "child", "property", "timestamp"]
     f = f.select(*key, nan_to_null("value").alias("value"))
-    f = f.groupBy(*key).agg(F.max("value").alias("value"))
-    f = _relabel(f, scenarios)
+    f = f.repartition("model", "timestamp").groupBy(*key).agg(F.max("value").alias("value"))
     attrs = entities.where(F.col("object").isNotNull()).select(
         F.col("object").alias("child_object"), F.col("name").alias("child"), *ATTRIBUTES
     )
@@ -230,9 +231,8 @@ def unmatched_entities(raw: DataFrame, entities: DataFrame, scenarios: DataFrame
 
 
 def unmatched_children(raw: DataFrame, entities: DataFrame, scenarios: DataFrame) -> DataFrame:
-    child_object = F.create_map(*[F.lit(x) for kv in RELATION_CHILD_OBJECT.items() for x in kv])
     f = _keep_phase(raw, scenarios).select("model", "object", "child").distinct()
-    f = f.withColumn("child_object", child_object[F.col("object")])
+    f = f.withColumn("child_object", child_object())
     keys = entities.where(F.col("object").isNotNull()).select(
         F.col("object").alias("child_object"), F.col("name").alias("child")
     ).distinct()

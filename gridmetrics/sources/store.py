@@ -14,6 +14,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,15 +24,20 @@ from pyspark.sql import types as T
 PARTITION = "scenario"
 
 
-def shared_folder(spark: SparkSession, name: str) -> str:
-    """A new, unique folder under the session's shared checkpoint folder."""
+def shared_root(spark: SparkSession) -> str:
+    """The library's folder under the session's shared checkpoint folder."""
     base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir is not set; a shared folder is needed for stored tables")
         base = tempfile.mkdtemp(prefix="gridmetrics-")  # one machine: its own folder is shared
         spark.sparkContext.setCheckpointDir(base)
-    return f"{base.rstrip('/')}/gridmetrics/{name}-{uuid.uuid4().hex}"
+    return f"{base.rstrip('/')}/gridmetrics"
+
+
+def shared_folder(spark: SparkSession, name: str) -> str:
+    """A new, unique folder under the session's shared checkpoint folder."""
+    return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex}"
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -41,19 +48,48 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def stored_in_buckets(df: DataFrame, name: str, *keys: str) -> DataFrame:
+def stored_in_buckets(df: DataFrame, name: str, *keys: str, partition: str | None = None) -> DataFrame:
     """The same as stored, bucketed by the keys: joins and sums on them read the
-    files as they lie, without a shuffle.
-
-    The table's name in the catalog is only needed to write buckets, and goes at
-    once; the files stay."""
-    spark = df.sparkSession
-    path, table = shared_folder(spark, name), f"gridmetrics_{uuid.uuid4().hex}"
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    df.write.bucketBy(buckets, *keys).option("path", path).saveAsTable(table)
-    out = spark.table(table)
-    spark.sql(f"DROP TABLE {table}")
-    return out
+    files as they lie, without a shuffle."""
+    path = shared_folder(df.sparkSession, name)
+    buckets = write_buckets(df, path, keys, partition)
+    return read_buckets(df.sparkSession, path, df.schema, keys, buckets, partition)
+
+
+def write_buckets(df: DataFrame, path: str, keys: Sequence[str], partition: str | None = None) -> int:
+    """Write df under path in as many buckets as the session has shuffle partitions; returns their number."""
+    buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    with _table_name(df.sparkSession) as table:
+        out = df.write.bucketBy(buckets, *keys).option("path", path).option("compression", "zstd")
+        (out.partitionBy(partition) if partition else out).saveAsTable(table)
+    return buckets
+
+
+def read_buckets(
+    spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str], buckets: int, partition: str | None = None
+) -> DataFrame:
+    """Read a table that write_buckets wrote."""
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+    location = path.replace("\\", "\\\\").replace("'", "\\'")
+    with _table_name(spark) as table:
+        spark.sql(
+            f"CREATE TABLE {table} ({fields}) USING parquet " + (f"PARTITIONED BY (`{partition}`) " if partition else "")
+            + f"CLUSTERED BY ({', '.join(f'`{k}`' for k in keys)}) INTO {buckets} BUCKETS LOCATION '{location}'")
+        return spark.table(table).select(*schema.names)
+
+
+@contextmanager
+def _table_name(spark: SparkSession) -> Iterator[str]:
+    """A name in the catalog, through which alone Spark writes and reads buckets.  It goes at
+    once, the files stay.  Partitions are found in the files, not in the catalog."""
+    table, setting = f"gridmetrics_{uuid.uuid4().hex}", "spark.sql.hive.manageFilesourcePartitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        yield table
+        spark.sql(f"DROP TABLE {table}")
+    finally:
+        spark.conf.set(setting, before)
 
 
 def write_partitioned(df: DataFrame, path: str, partition: str = PARTITION) -> None:

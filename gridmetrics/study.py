@@ -1,17 +1,17 @@
 """A study: the raw tables of one set of scenario runs and the cleaned fact
 tables derived from them.
 
-`Study.open(spark, folder)` reads `<folder>/<table>.parquet`;
+`Study.open(spark, folder)` reads `<folder>/<table>.parquet`.  What reports
+start from (clean facts, hourly sums per region, entity index, scenarios,
+periods, series present) is made by the first report that needs it and kept in
+the session's shared folder; every later report on the same export reads that.
 `Study.from_frames(spark, ...)` wraps DataFrames built elsewhere (tests,
-streams).  Facts are lazy DataFrames.  Small tables that many joins share
-(entity index, scenarios, periods, series present) are computed once per study
-and kept as files of their own, so a study opened later sees a newer export and
-nothing stays behind in the session.
+streams); its facts are cleaned anew each time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import cached_property, wraps
 
 from pyspark.errors import AnalysisException
@@ -20,21 +20,32 @@ from pyspark.sql import functions as F
 
 from gridmetrics.sources import facts as _facts
 from gridmetrics.sources.entities import check_entity_index, prepare_entities
-from gridmetrics.sources.store import read_facts, shared_folder, store_facts, stored
+from gridmetrics.sources.prepared import PreparedTables, scenario_versions
+from gridmetrics.sources.store import read_facts, stored
 from gridmetrics.sources.tables import FACT_TABLES, read_table
 
+STUDY_TABLES = (*FACT_TABLES, "entities", "scenario_aliases")
+
+# Hourly facts are kept in buckets by these keys, so that sums per period need no shuffle.
+HOURLY_KEYS = ("model", "timestamp")
+
 
 class Study:
-    def __init__(self, spark: SparkSession, loader, validate: bool = True, also_loaded: DataFrame | None = None):
+    def __init__(
+        self, spark: SparkSession, loader, validate: bool = True, also_loaded: DataFrame | None = None,
+        prepared: PreparedTables | None = None,
+    ):
         self.spark = spark
         self._loader = loader
         self._validate = validate
         self._also_loaded = also_loaded
+        self._prepared = prepared
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str, validate: bool = True, also_loaded: DataFrame | None = None) -> "Study":
         """`also_loaded` (raw_model) lists scenarios stored earlier, whose display labels are taken."""
-        return cls(spark, lambda name: read_table(spark, folder, name), validate, also_loaded)
+        prepared = PreparedTables(spark, folder, STUDY_TABLES) if validate and also_loaded is None else None
+        return cls(spark, lambda name: read_table(spark, folder, name), validate, also_loaded, prepared)
 
     @classmethod
     def from_frames(cls, spark: SparkSession, validate: bool = True, **frames: DataFrame) -> "Study":
@@ -59,13 +70,31 @@ class Study:
                 raise
             return None
 
+    def _kept(self, name: str, make: Callable[[], DataFrame]) -> DataFrame:
+        """A small table that many reports share, computed once."""
+        return self._prepared.table(name, make) if self._prepared else stored(make(), name)
+
+    def _kept_facts(self, name: str, source: str, make: Callable[[DataFrame | None], DataFrame], keys: Sequence[str]) -> DataFrame:
+        """Facts with a column `scenario`, derived from the table `source`.
+
+        make(scenarios) gives those of some scenarios (a column raw_model), make(None)
+        all.  They are kept if the study was opened from a folder, and lazy otherwise."""
+        if self._prepared is None:
+            return make(None)
+        return self._prepared.facts(
+            name, keys, lambda: scenario_versions(self.table(source), self.scenarios(source), self.table("entities")),
+            lambda names: make(self.spark.createDataFrame([(n,) for n in names], "raw_model string")))
+
     # --- dimensions -----------------------------------------------------
     @cached_property
     def entities(self) -> DataFrame:
-        e = stored(prepare_entities(self.table("entities")), "entities")
-        if self._validate:
-            check_entity_index(e)
-        return e
+        def checked() -> DataFrame:
+            e = stored(prepare_entities(self.table("entities")), "entities")
+            if self._validate:
+                check_entity_index(e)
+            return e
+
+        return self._prepared.table("entities", checked) if self._prepared else checked()
 
     @cached_property
     def aliases(self) -> DataFrame | None:
@@ -73,8 +102,11 @@ class Study:
 
     @cached_property
     def _all_scenarios(self) -> DataFrame:
-        tables = {name: t for name in FACT_TABLES if (t := self.optional_table(name)) is not None}
-        return stored(_facts.scenario_table(tables, self.aliases, self._also_loaded), "scenarios")
+        def label() -> DataFrame:
+            tables = {name: t for name in FACT_TABLES if (t := self.optional_table(name)) is not None}
+            return _facts.scenario_table(tables, self.aliases, self._also_loaded)
+
+        return self._kept("scenarios", label)
 
     def scenarios(self, fact_table: str) -> DataFrame:
         """One row per scenario of a fact table: raw name, phase kept, display label."""
@@ -82,35 +114,88 @@ class Study:
 
     # --- clean facts ------------------------------------------------------
     def clean_hourly(self, fact_table: str, indexed: bool = True) -> DataFrame:
-        """Clean hourly facts of one table, with all entity attributes; or, with indexed=False,
-        those of entities missing from the index (e.g. foreign regions)."""
+        """Clean hourly facts of one table, with all entity attributes, straight from the export; or,
+        with indexed=False, those of entities missing from the index (e.g. foreign regions)."""
         return _facts.enriched_interval(self.table(fact_table), self.entities, self.scenarios(fact_table), indexed)
 
+    def _facts_of(self, source: str, clean: Callable[..., DataFrame], *args, keys: Sequence[str] = (), name: str | None = None) -> DataFrame:
+        def make(chosen: DataFrame | None) -> DataFrame:
+            scenarios = self.scenarios(source)
+            if chosen is not None:
+                scenarios = scenarios.join(chosen, "raw_model", "left_semi")
+            return clean(self.table(source), self.entities, scenarios, *args)
+
+        return self._kept_facts(name or source, source, make, keys)
+
     @cached_property
     def interval(self) -> DataFrame:
         """Clean hourly facts with all entity attributes."""
-        return self.clean_hourly("interval_results")
+        return self._facts_of("interval_results", _facts.enriched_interval, keys=HOURLY_KEYS)
+
+    @cached_property
+    def unindexed(self) -> DataFrame:
+        """Clean hourly facts of entities missing from the index (e.g. foreign regions), without attributes."""
+        return self._facts_of("interval_results", _facts.enriched_interval, False, keys=HOURLY_KEYS, name="unindexed_results")
+
+    @cached_property
+    def lines(self) -> DataFrame:
+        """Clean hourly facts of transmission lines with all entity attributes."""
+        return self._facts_of("interval_line_results", _facts.enriched_interval, keys=HOURLY_KEYS)
 
     @cached_property
     def annual(self) -> DataFrame:
         """Clean annual facts with all entity attributes: one row per scenario, entity and property."""
-        return _facts.enriched_annual(self.table("annual_results"), self.entities, self.scenarios("annual_results"))
+        return self._facts_of("annual_results", _facts.enriched_annual)
 
     @cached_property
     def interval_relations(self) -> DataFrame:
-        return _facts.enriched_relations(
-            self.table("interval_relations"), self.entities, self.scenarios("interval_relations"), "interval")
+        return self._facts_of("interval_relations", _facts.enriched_relations, "interval", keys=HOURLY_KEYS)
 
     @cached_property
     def annual_relations(self) -> DataFrame:
         """Clean annual parent-child facts (emissions)."""
-        return _facts.enriched_relations(
-            self.table("annual_relations"), self.entities, self.scenarios("annual_relations"), "year")
+        return self._facts_of("annual_relations", _facts.enriched_relations, "year")
+
+    def fact_tables(self) -> dict[str, DataFrame]:
+        """The clean facts of every fact table that the study has."""
+        facts = dict(zip(FACT_TABLES, ("interval", "interval_relations", "lines", "annual", "annual_relations")))
+        return {name: getattr(self, a) for name, a in facts.items() if self.optional_table(name) is not None}
+
+    def unmatched(self, source: str) -> DataFrame:
+        """(model, object, name or child) of a fact table's entities that the index lacks, for review."""
+        find = _facts.unmatched_children if source.endswith("relations") else _facts.unmatched_entities
+        return self._kept(f"{source}-unmatched", lambda: find(self.table(source), self.entities, self.scenarios(source)))
+
+    def hourly_sums(self, name: str, make: Callable[["Study"], DataFrame]) -> DataFrame:
+        """A table of sums per scenario and period (columns model and timestamp), kept like the facts:
+        a newer export recomputes only the scenarios that it changed."""
+        if name not in self._sums:
+            labels = self.scenarios("interval_results").select(F.col("raw_model").alias("scenario"), "model")
+
+            def of(chosen: DataFrame | None) -> DataFrame:
+                part = self if chosen is None else self._restricted(chosen.join(labels, chosen.raw_model == labels.scenario).select("model"))
+                return make(part).join(labels, "model").repartition(*HOURLY_KEYS)
+
+            self._sums[name] = self._kept_facts(name, "interval_results", of, HOURLY_KEYS)
+        return self._sums[name]
+
+    @cached_property
+    def _sums(self) -> dict[str, DataFrame]:
+        return {}
+
+    def _restricted(self, models: DataFrame) -> "Study":
+        """The same study with the hourly facts of some scenarios only."""
+        out = Study(self.spark, self._loader, self._validate, self._also_loaded)
+        for name in ("interval", "grid", "presence"):
+            out.__dict__[name] = getattr(self, name).join(models, "model", "left_semi")
+        return out
 
     # --- shared derived domains --------------------------------------------
     @cached_property
     def grid(self) -> DataFrame:
         """(model, timestamp): every period of each scenario's clean hourly facts."""
+        if self._prepared:
+            return self._kept("periods", lambda: self.interval.select("model", "timestamp").distinct())
         return stored(_facts.interval_grid(
             self.table("interval_results"), self.entities, self.scenarios("interval_results")), "periods")
 
@@ -119,20 +204,11 @@ class Study:
         """(model, object, name, property) of every clean hourly series, with
         entity attributes: the source of key domains (regions, technologies
         present in a scenario) without touching the hourly values."""
+        if self._prepared:
+            return self._kept("series", lambda: _series(self.interval))
         return stored(_facts.interval_presence(
             self.table("interval_results"), self.entities, self.scenarios("interval_results")), "series")
 
-    def with_stored_facts(self) -> "Study":
-        """The same study with its clean hourly facts written once, by scenario,
-        to the session's shared folder.
-
-        Worth it when one job derives many reports from the same facts: each
-        report then reads the columns and rows it needs from the stored table
-        instead of cleaning and shuffling the raw rows again."""
-        path = shared_folder(self.spark, "interval-facts")
-        store_facts(self.interval, path, _facts.INTERVAL_COLUMNS)
-        return self.using_fact_table(path)
-
     def using_fact_table(self, path: str) -> "Study":
         """The same study reading its clean hourly facts from a table written
         by the hourly ingest job (Parquet partitioned by scenario), so reports
@@ -147,8 +223,7 @@ class Study:
         facts = _facts.with_attributes(table, self.entities)
         out.__dict__["interval"] = facts
         out.__dict__["grid"] = stored(facts.select("model", "timestamp").distinct(), "periods")
-        attributes = [c for c in facts.columns if c not in ("timestamp", "value")]
-        out.__dict__["presence"] = stored(facts.select(*attributes).distinct(), "series")
+        out.__dict__["presence"] = stored(_series(facts), "series")
         return out
 
     def present(self, *objects: str, properties: tuple[str, ...] | None = None) -> DataFrame:
@@ -168,6 +243,10 @@ class Study:
         return df
 
 
+def _series(facts: DataFrame) -> DataFrame:
+    return facts.select(*[c for c in facts.columns if c not in ("timestamp", "value")]).distinct()
+
+
 def report(metric: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Let a report of a study also run as a job: report(study) or report(spark, folder)."""
     @wraps(metric)

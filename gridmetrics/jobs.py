@@ -263,6 +263,7 @@ def _run_stream(spark: SparkSession, folder: str, state: str | None, with_load:
     query = streaming.stream_interval_results(
         spark, table_path(folder, "interval_results"), study.table("entities"), study.aliases,
         paths["landing"], paths["facts"], paths["checkpoint"], paths["load"] if with_load else None,
+        also_loaded=study.scenarios_elsewhere("interval_results"),
     )
     query.awaitTermination()
     return study, paths
@@ -291,10 +292,13 @@ def extract_build_units(spark: SparkSession, folder: str, dest: str | None = Non
     """Scale expansion build decisions by the planning margin and write one
     folder per scenario; returns the written table."""
     units = archive.scale_build_units(read_table(spark, folder, "build_units"))
-    dest = dest or store.shared_folder(spark, "build_units")
-    units.write.mode("errorifexists").partitionBy("model").parquet(dest)
-    schema = "member string, name string, year int, value double, model string"
-    return spark.read.schema(schema).parquet(dest).select("model", "member", "name", "year", "value")
+    return archive.write_build_units(units, dest or store.shared_folder(spark, "build_units"))
+
+
+def load_build_archives(spark: SparkSession, archives: str, dest: str | None = None) -> DataFrame:
+    """The same from the scenarios' result archives in a folder, read as they were exported."""
+    units = archive.scale_build_units(archive.read_archive_members(spark, archives))
+    return archive.write_build_units(units, dest or store.shared_folder(spark, "build_units"))
 
 
 def annual_summary_reports(spark: SparkSession, folder: str, dest: str | None = None) -> DataFrame:

@@ -10,6 +10,7 @@ series of at most one row per period.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -90,63 +91,108 @@ def with_totals(
     return out
 
 
+def _per_series(df: DataFrame, per_series: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """df with the columns of a table that has one row per series; NULL keys match each other."""
+    small = per_series.select(*[F.col(k).alias(f"_key_{k}") for k in keys], *[c for c in per_series.columns if c not in keys])
+    same = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_key_{k}")) for k in keys])
+    return df.join(small, same).drop(*[f"_key_{k}" for k in keys])
+
+
+def in_ranges(df: DataFrame, keys: Sequence[str], by: str, ranges: int, descending: bool = False) -> DataFrame:
+    """Cut each series into ranges of `by` that hold about equally many rows.
+
+    Adds _range (from 0, in sort order), _starts (how many rows of the series come before
+    each range) and _rows (how many it has).  Equal values share a range.  The cuts come
+    from a mergeable sketch, the counts are exact: no series is gathered in one task."""
+    ranges = max(ranges, 2)
+    parts = [i / ranges for i in range(1, ranges)]
+    cuts = df.groupBy(*keys).agg(F.percentile_approx(by, parts).alias("_cuts"))
+    beyond = F.filter("_cuts", lambda cut: (cut > F.col(by)) if descending else (cut < F.col(by)))
+    out = _per_series(df, cuts, keys).withColumn("_range", F.size(beyond)).drop("_cuts")
+    counts = out.groupBy(*keys).agg(
+        F.array(*[F.count_if(F.col("_range") < i) for i in range(ranges)]).alias("_starts"), F.count(F.lit(1)).alias("_rows"))
+    return _per_series(out, counts, keys)
+
+
+def numbered(df: DataFrame, keys: Sequence[str], order: Sequence[Column], by: str, ranges: int, name: str, descending: bool = False) -> DataFrame:
+    """Number the rows of each series from 0 in the given order, which must begin with `by`.
+
+    With several ranges, a series is sorted by as many tasks, each going on from the
+    count of the rows before its range."""
+    if ranges <= 1:
+        return df.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)) - 1)
+    place = F.row_number().over(Window.partitionBy(*keys, "_range").orderBy(*order)) - 1
+    return in_ranges(df, keys, by, ranges, descending).withColumn(name, F.get("_starts", F.col("_range")) + place)
+
+
 def duration_curve(
-    df: DataFrame, keys: Sequence[str], value: str, order_ts: str | None = "timestamp", rank: str = "rank"
+    df: DataFrame, keys: Sequence[str], value: str, order_ts: str | None = "timestamp", rank: str = "rank", ranges: int = 1
 ) -> DataFrame:
     """Sort each series high to low on its own and number it from 0.
 
     NULL values are left out.  Ties are broken by timestamp so ranks are
-    deterministic.  The timestamp is dropped.
+    deterministic.  The timestamp is dropped.  `ranges` is the number of tasks
+    that share a series.
     """
     order = [F.col(value).desc()]
     if order_ts:
         order.append(F.col(order_ts).asc())
-    w = Window.partitionBy(*keys).orderBy(*order)
-    out = df.where(F.col(value).isNotNull()).withColumn(rank, F.row_number().over(w) - 1)
+    out = numbered(df.where(F.col(value).isNotNull()), keys, order, value, ranges, rank, descending=True)
     return out.select(*keys, F.col(rank).cast("long").alias(rank), value)
 
 
-def lag_difference(df: DataFrame, keys: Sequence[str], value: str, steps: int, name: str) -> DataFrame:
-    """x[t] - x[t - steps rows] within each series; leading rows are 0."""
-    w = Window.partitionBy(*keys).orderBy("timestamp")
-    diff = F.col(value) - F.lag(value, steps).over(w)
-    return df.withColumn(name, F.when(F.row_number().over(w) <= steps, F.lit(0.0)).otherwise(diff))
+def lag_difference(df: DataFrame, keys: Sequence[str], value: str, steps: int, name: str, ranges: int = 1) -> DataFrame:
+    """x[t] - x[t - steps rows] within each series; leading rows are 0.
+
+    With several ranges, a series is split by time, and the rows that a later
+    range looks back to are handed to it."""
+    if ranges <= 1:
+        w = Window.partitionBy(*keys).orderBy("timestamp")
+        diff = F.col(value) - F.lag(value, steps).over(w)
+        return df.withColumn(name, F.when(F.row_number().over(w) <= steps, F.lit(0.0)).otherwise(diff))
+    rows = numbered(df, keys, [F.col("timestamp")], "timestamp", ranges, "_at")
+    ahead = F.size(F.filter("_starts", lambda start: start <= F.col("_at") + steps)) - 1  # the range of the row that looks back here
+    rows = rows.withColumn("_part", F.explode(F.array_distinct(F.array(F.col("_range"), ahead))))
+    back = Window.partitionBy(*keys, "_part").orderBy("_at").rangeBetween(-steps, -steps)
+    diff = F.when(F.col("_at") < steps, F.lit(0.0)).otherwise(F.col(value) - F.first(value).over(back))
+    return rows.withColumn(name, diff).where(F.col("_part") == F.col("_range")).select(*df.columns, name)
 
 
 def day_window(keys: Sequence[str]) -> Window:
     return Window.partitionBy(*keys, F.to_date("timestamp"))
 
 
-def extreme_at(
-    df: DataFrame, keys: Sequence[str], value: str, largest: bool, ts: str = "timestamp"
-) -> DataFrame:
-    """The maximum (or minimum) of `value` per key and the earliest timestamp
-    at which it occurs.  One aggregate: min over (±value, timestamp) structs."""
-    v = F.col(value)
-    probe = F.struct((-v if largest else v).alias("k"), F.col(ts).alias("t"), v.alias("v"))
-    best = F.min(F.when(v.isNotNull(), probe))
-    return df.groupBy(*keys).agg(best.alias("_b")).select(
-        *keys, F.col("_b.v").alias("value"), F.col("_b.t").alias("at")
-    )
-
-
-def positions(df: DataFrame, keys: Sequence[str], value: str, ts: str = "timestamp") -> DataFrame:
-    """Ascending zero-based position of each non-NULL value in its series
-    (ties by timestamp) and the series length."""
-    w = Window.partitionBy(*keys).orderBy(F.col(value).asc(), F.col(ts).asc())
-    d = df.where(F.col(value).isNotNull())
-    return d.withColumn("_pos", F.row_number().over(w) - 1).withColumn(
-        "_n", F.count(F.lit(1)).over(Window.partitionBy(*keys))
-    )
-
-
-def lower_quantile_at(df: DataFrame, keys: Sequence[str], value: str, q: float) -> DataFrame:
-    """Element at ascending position floor(q (n - 1)) and the earliest
-    timestamp holding that value."""
-    p = positions(df, keys, value)
-    pick = p.where(F.col("_pos") == F.floor(F.lit(q) * (F.col("_n") - 1))).select(*keys, F.col(value).alias("_q"))
-    hit = df.join(pick, list(keys)).where(F.col(value) == F.col("_q"))
-    return hit.groupBy(*keys).agg(F.first("_q").alias("value"), F.min("timestamp").alias("at"))
+def extremes(df: DataFrame, keys: Sequence[str], wanted: dict[str, tuple[str, bool]], ts: str = "timestamp") -> DataFrame:
+    """Several extremes in one aggregation: (keys, metric, value, at).
+
+    `wanted` maps a metric to its column and whether the largest value is meant; `at` is
+    the earliest timestamp that has the value.  A metric without any value has no row."""
+    found = []
+    for metric, (value, largest) in wanted.items():
+        v = F.col(value)
+        probe = F.struct((-v if largest else v).alias("k"), F.col(ts).alias("at"), v.alias("value"))
+        found.append(F.struct(F.lit(metric).alias("metric"), F.min(F.when(v.isNotNull(), probe)).alias("best")))
+    out = df.groupBy(*keys).agg(F.array(*found).alias("_found")).select(*keys, F.explode("_found").alias("_f"))
+    return out.where(F.col("_f.best").isNotNull()).select(*keys, "_f.metric", F.col("_f.best.value").alias("value"), F.col("_f.best.at").alias("at"))
+
+
+def quantiles_at(df: DataFrame, keys: Sequence[str], value: str, quantiles: dict[str, float], ranges: int = 64) -> DataFrame:
+    """Exact quantiles in one plan: (keys, metric, value, at).
+
+    A metric's value is the element at ascending position floor(q (n - 1)), `at` the
+    earliest timestamp that has it.  Each series is counted by value ranges first; only
+    the ranges that hold a wanted position are sorted."""
+    rows = in_ranges(df.where(F.col(value).isNotNull()), keys, value, ranges)
+    wanted = F.array(*[
+        F.struct(F.lit(m).alias("metric"), F.floor(F.lit(q) * (F.col("_rows") - 1)).alias("position")) for m, q in quantiles.items()])
+    end = F.coalesce(F.get("_starts", F.col("_range") + 1), F.col("_rows"))
+    start = F.get("_starts", F.col("_range"))
+    rows = rows.withColumn("_wanted", F.filter(wanted, lambda w: (w["position"] >= start) & (w["position"] < end))).where(F.size("_wanted") > 0)
+    in_range = Window.partitionBy(*keys, "_range")
+    rows = rows.withColumn("_at", start + F.row_number().over(in_range.orderBy(value, "timestamp")) - 1)
+    earliest = F.min("timestamp").over(Window.partitionBy(*keys, "_range", value))
+    rows = rows.withColumn("at", earliest).withColumn("_w", F.explode("_wanted"))
+    return rows.where(F.col("_w.position") == F.col("_at")).select(*keys, "_w.metric", F.col(value).alias("value"), "at")
 
 
 def top_periods(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridmetrics.operators.series import day_window, duration_curve, extreme_at
+from gridmetrics.operators.series import day_window, duration_curve, extremes
 from gridmetrics.plans.base import area_measures, area_series, system_series
 from gridmetrics.plans.generation import FLEET
 from gridmetrics.settings import OVERALL, RESERVE_TYPES
@@ -162,7 +162,7 @@ def shortage_duration_curves(study: Study) -> DataFrame:
     sh = _shortage_series(study).select("model", "timestamp", F.col("shortage_mw").alias("value_mw")).withColumn(
         "variant", F.lit("shortage")
     )
-    return duration_curve(use.unionByName(sh), ["model", "variant"], "value_mw").select(
+    return duration_curve(use.unionByName(sh), ["model", "variant"], "value_mw", ranges=study.ranges).select(
         "model", "variant", "rank", "value_mw"
     )
 
@@ -226,8 +226,7 @@ def system_inertia(study: Study) -> DataFrame:
 def monthly_stress(study: Study) -> DataFrame:
     """Each month's highest unserved energy and lowest available capacity with when they occur."""
     s = _system_available(study).withColumn("month", F.trunc("timestamp", "month"))
-    hi = extreme_at(s, ["model", "month"], "use", largest=True).withColumn("metric", F.lit("max_use"))
-    lo = extreme_at(s, ["model", "month"], "available", largest=False).withColumn("metric", F.lit("min_available"))
-    return hi.unionByName(lo).select("model", "month", "metric", "value", "at")
+    found = extremes(s, ["model", "month"], {"max_use": ("use", True), "min_available": ("available", False)})
+    return found.select("model", "month", "metric", "value", "at")
 
 

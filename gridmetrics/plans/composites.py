@@ -12,16 +12,17 @@ from gridmetrics.operators.series import (
     dense_sum,
     domain,
     duration_curve,
-    extreme_at,
+    extremes,
     lag_difference,
-    lower_quantile_at,
     ordered_pairs,
+    quantiles_at,
     top_periods,
 )
 from gridmetrics.plans import adequacy, costs, generation, netload
 from gridmetrics.plans.base import MEASURE_NAMES, area_domain, area_measures, area_series, net_load_expr
 from gridmetrics.plans.generation import FLEET
 from gridmetrics.settings import OVERALL, RAMP_TOP_FRACTION, RESERVE_TYPES, TOP_K, TOTAL, VRE
+from gridmetrics.sources.store import stored
 from gridmetrics.study import Study, report
 
 FIXED_SERIES = (
@@ -226,15 +227,15 @@ def ramp_contribution(study: Study, fraction: float = RAMP_TOP_FRACTION) -> Data
     subs = _subtech_domain(study)
     keys = ["model", "sub_technology", "timestamp"]
     series = dense_sum(gen, keys, ["v"], dense_keys(study.grid, subs))
-    series = lag_difference(series, ["model", "sub_technology"], "v", 1, "_r")
+    series = lag_difference(series, ["model", "sub_technology"], "v", 1, "_r", ranges=study.ranges)
     series = series.select("model", "sub_technology", "timestamp", F.greatest(F.col("_r"), F.lit(0.0)).alias("v"))
     main = _mean_at(series, tops, subs)
     o = netload.area_series(study, {"orig": netload._variant_columns()["orig"], "net": net_load_expr()},
                             netload.net_domain()).where(F.col("region") == OVERALL)
-    o = lag_difference(o, ["model"], "orig", 1, "ro")
-    o = lag_difference(o, ["model"], "net", 1, "rn")
-    co = duration_curve(o, ["model"], "ro").withColumnRenamed("ro", "a")
-    cn = duration_curve(o, ["model"], "rn").withColumnRenamed("rn", "b")
+    o = lag_difference(o, ["model"], "orig", 1, "ro", ranges=study.ranges)
+    o = lag_difference(o, ["model"], "net", 1, "rn", ranges=study.ranges)
+    co = duration_curve(o, ["model"], "ro", ranges=study.ranges).withColumnRenamed("ro", "a")
+    cn = duration_curve(o, ["model"], "rn", ranges=study.ranges).withColumnRenamed("rn", "b")
     c = co.join(cn, ["model", "rank"]).join(periods, "model").where(F.col("rank") < F.col("_k"))
     dsm = c.groupBy("model").agg(F.avg(F.col("a") - F.col("b")).alias("contribution_mw")).select(
         "model", F.lit("DSMshift").alias("sub_technology"), "contribution_mw"
@@ -357,50 +358,38 @@ def days_of_interest(study: Study) -> DataFrame:
         },
         netload.net_domain(),
     ).where(F.col("region") == OVERALL)
-    # About twenty metrics read this one system series (one row per scenario
-    # and period): store it once instead of re-deriving it for each metric.
-    s = lag_difference(s, ["model"], "net", 1, "ramp").checkpoint(eager=True)
-    parts = []
-
-    def ext(df, col, largest, name):
-        parts.append(extreme_at(df, ["model"], col, largest).withColumn("metric", F.lit(name)))
-
-    ext(s, "net", True, "net_load_max")
-    ext(s, "net", False, "net_load_min")
-    for name, q in (("net_load_q25", 0.25), ("net_load_q50", 0.5), ("net_load_q75", 0.75)):
-        parts.append(lower_quantile_at(s, ["model"], "net", q).withColumn("metric", F.lit(name)))
+    # Four aggregations and the quantiles read this series (one row per scenario and period): store it once.
+    s = stored(lag_difference(s, ["model"], "net", 1, "ramp", ranges=study.ranges), "system-series")
+    hourly = extremes(s, ["model"], {
+        "net_load_max": ("net", True), "net_load_min": ("net", False),
+        "total_load_max": ("load", True), "total_load_min": ("load", False),
+        "available_capacity_min": ("available", False), "net_load_sto_min": ("sto", False),
+        "curtailment_max": ("curtailment", True), "ramp_max": ("ramp", True), "use_max": ("use", True)})
+    quantiles = quantiles_at(s, ["model"], "net", {"net_load_q25": 0.25, "net_load_q50": 0.5, "net_load_q75": 0.75})
+
     daily = s.groupBy("model", F.to_date("timestamp").alias("day")).agg(
         F.avg("net").alias("net_avg"), F.sum("use").alias("use_day")
     ).withColumn("timestamp", F.to_timestamp_ntz(F.col("day")))
-    ext(daily, "net_avg", True, "daily_net_load_max")
-    ext(daily, "net_avg", False, "daily_net_load_min")
+    by_day = extremes(daily, ["model"], {
+        "daily_net_load_max": ("net_avg", True), "daily_net_load_min": ("net_avg", False), "daily_use_max": ("use_day", True)})
     med = daily.groupBy("model").agg(F.median("net_avg").alias("value"))
     dmed = daily.join(med, "model").withColumn("_d", F.abs(F.col("net_avg") - F.col("value")))
     dmed = dmed.groupBy("model").agg(F.min(F.struct("_d", "timestamp")).alias("_b"), F.first("value").alias("value"))
-    parts.append(dmed.select("model", "value", F.col("_b.timestamp").alias("at")).withColumn("metric", F.lit("daily_net_load_median")))
+    median_day = dmed.select("model", F.lit("daily_net_load_median").alias("metric"), "value", F.col("_b.timestamp").alias("at"))
+
     hydro = study.present("generators").where(F.col("category") == "Hydro").select(F.col("model").alias("scenario"))
     seasons = hydro_seasons(study).join(hydro, "scenario", "left_semi")  # without hydro there are no seasons
-    months = seasons.select(F.col("wet_month").alias("_month"), F.lit("wet").alias("_season")).unionByName(
-        seasons.select(F.col("dry_month").alias("_month"), F.lit("dry").alias("_season"))
-    )
-    sm = s.withColumn("_month", F.month("timestamp")).join(months, "_month")
-    for season in ("wet", "dry"):
-        x = sm.where(F.col("_season") == season)
-        ext(x, "net", True, f"net_load_max_{season}")
-        ext(x, "net", False, f"net_load_min_{season}")
-    ext(s, "load", True, "total_load_max")
-    ext(s, "load", False, "total_load_min")
-    ext(s, "available", False, "available_capacity_min")
-    ext(s, "sto", False, "net_load_sto_min")
+    months = seasons.select(F.explode(F.array(
+        F.struct(F.col("wet_month").alias("_month"), F.lit("wet").alias("_season")),
+        F.struct(F.col("dry_month").alias("_month"), F.lit("dry").alias("_season")))).alias("_m")).select("_m.*")
+    seasonal = extremes(s.withColumn("_month", F.month("timestamp")).join(months, "_month"), ["model", "_season"], {
+        "net_load_max": ("net", True), "net_load_min": ("net", False)})
+    seasonal = seasonal.withColumn("metric", F.concat_ws("_", "metric", "_season")).drop("_season")
+
     inertia = adequacy.plant_inertia_detail(study).groupBy("model", "timestamp").agg(F.sum("inertia_low").alias("i"))
-    ext(inertia, "i", False, "inertia_min")
-    ext(s, "curtailment", True, "curtailment_max")
-    ext(s, "ramp", True, "ramp_max")
-    ext(s, "use", True, "use_max")
-    ext(daily, "use_day", True, "daily_use_max")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    out = hourly
+    for part in (quantiles, by_day, median_day, seasonal, extremes(inertia, ["model"], {"inertia_min": ("i", False)})):
+        out = out.unionByName(part)
     return out.select("model", "metric", "value", "at")
 
 

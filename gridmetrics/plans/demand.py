@@ -109,7 +109,7 @@ def load_duration_curves(study: Study) -> DataFrame:
         F.col("has_regions"),
     )
     long = s.unpivot(["model", "region", "timestamp"], ["customer", "unshifted"], "variant", "value_mw")
-    return duration_curve(long, ["model", "variant", "region"], "value_mw").select(
+    return duration_curve(long, ["model", "variant", "region"], "value_mw", ranges=study.ranges).select(
         "model", "variant", "region", "rank", "value_mw"
     )
 

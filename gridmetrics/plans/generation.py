@@ -90,8 +90,8 @@ def generation_ramps(study: Study) -> DataFrame:
     difference ever reaches across scenarios or areas."""
     keys = ["model", "region", "category"]
     s = generation_series(study)
-    s = lag_difference(s, keys, "generation_mw", 1, "ramp1_mw")
-    s = lag_difference(s, keys, "generation_mw", 3, "ramp3_mw")
+    s = lag_difference(s, keys, "generation_mw", 1, "ramp1_mw", ranges=study.ranges)
+    s = lag_difference(s, keys, "generation_mw", 3, "ramp3_mw", ranges=study.ranges)
     return s.select(*keys, "timestamp", "ramp1_mw", "ramp3_mw")
 
 
@@ -168,7 +168,7 @@ def generation_duration_curves(study: Study) -> DataFrame:
     )
     keys = ["model", "category", "timestamp"]
     s = dense_sum(rows, keys, ["generation_mw"], dense_keys(study.grid, cats))
-    c = duration_curve(s, ["model", "category"], "generation_mw")
+    c = duration_curve(s, ["model", "category"], "generation_mw", ranges=study.ranges)
     cap = installed_capacity(study).where(F.col("region") == OVERALL).select("model", "category", "capacity_mw")
     c = c.join(cap, ["model", "category"], "left")
     norm = F.when(F.col("capacity_mw") == 0, F.lit(None).cast("double")).otherwise(

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from gridmetrics.operators.series import (
     day_window,
     duration_curve,
-    extreme_at,
     lag_difference,
-    lower_quantile_at,
+    quantiles_at,
 )
 from gridmetrics.plans.base import area_series, net_load_expr
 from gridmetrics.settings import CURVE_HEAD_FRACTION, OVERALL, TOP_K
@@ -55,15 +54,15 @@ def net_load_duration_curves(study: Study) -> DataFrame:
     cols = {"net": net_load_expr(), **_variant_columns()}
     s = area_series(study, cols, net_domain())
     long = s.unpivot(["model", "region", "timestamp"], list(cols), "variant", "value_mw")
-    curve = duration_curve(long, ["model", "variant", "region"], "value_mw")
+    curve = duration_curve(long, ["model", "variant", "region"], "value_mw", ranges=study.ranges)
     return curve.select("model", "variant", "region", "rank", "value_mw")
 
 
 def _ramps(study: Study) -> DataFrame:
     s = area_series(study, {"net": net_load_expr(), "cl": F.col("customer_load")}, net_domain())
     keys = ["model", "region"]
-    s = lag_difference(s, keys, "net", 1, "ramp1_mw")
-    s = lag_difference(s, keys, "net", 3, "ramp3_mw")
+    s = lag_difference(s, keys, "net", 1, "ramp1_mw", ranges=study.ranges)
+    s = lag_difference(s, keys, "net", 3, "ramp3_mw", ranges=study.ranges)
     peak = F.max("cl").over(day_window(keys))
     s = s.withColumn("_peak", peak)
     for n in ("ramp1", "ramp3"):
@@ -95,7 +94,7 @@ def ramp_duration_curves(study: Study) -> DataFrame:
     r = _ramps(study).where(F.col("region") == OVERALL)
     cols = ["ramp1_mw", "ramp3_mw", "ramp1_pct", "ramp3_pct"]
     long = r.unpivot(["model", "timestamp"], cols, "variant", "value")
-    return duration_curve(long, ["model", "variant"], "value")
+    return duration_curve(long, ["model", "variant"], "value", ranges=study.ranges)
 
 
 @report
@@ -132,7 +131,7 @@ def system_curves(study: Study, variants: tuple[str, ...] = ("net", "orig")) ->
     cols = {"net": net_load_expr(), **_variant_columns()}
     s = area_series(study, {v: cols[v] for v in variants}, net_domain()).where(F.col("region") == OVERALL)
     long = s.unpivot(["model", "timestamp"], list(variants), "variant", "value_mw")
-    return duration_curve(long, ["model", "variant"], "value_mw")
+    return duration_curve(long, ["model", "variant"], "value_mw", ranges=study.ranges)
 
 
 @report
@@ -145,7 +144,7 @@ def dsm_peak_reduction(study: Study, k: int = TOP_K, series: DataFrame | None =
         c = system_curves(study).where(F.col("rank") < k)
     else:
         long = series.unpivot(["model", "timestamp"], ["net", "orig"], "variant", "value_mw")
-        c = duration_curve(long, ["model", "variant"], "value_mw").where(F.col("rank") < k)
+        c = duration_curve(long, ["model", "variant"], "value_mw", ranges=study.ranges).where(F.col("rank") < k)
     o = c.where(F.col("variant") == "orig").select("model", "rank", F.col("value_mw").alias("o"))
     n = c.where(F.col("variant") == "net").select("model", "rank", F.col("value_mw").alias("n"))
     return o.join(n, ["model", "rank"]).groupBy("model").agg(F.avg(F.col("o") - F.col("n")).alias("reduction_mw"))
@@ -158,7 +157,7 @@ def _system_net(study: Study) -> DataFrame:
 def net_load_curve_head(study: Study, fraction: float = CURVE_HEAD_FRACTION) -> DataFrame:
     """The top `fraction` of each scenario's system net load duration curve
     placed at x = (rank + 1) / m × fraction."""
-    c = duration_curve(_system_net(study), ["model"], "net_load_mw")
+    c = duration_curve(_system_net(study), ["model"], "net_load_mw", ranges=study.ranges)
     n = F.count(F.lit(1)).over(Window.partitionBy("model"))
     c = c.withColumn("_m", F.ceil(n * F.lit(fraction)))
     c = c.where(F.col("rank") < F.col("_m"))
@@ -170,17 +169,9 @@ def net_load_curve_head(study: Study, fraction: float = CURVE_HEAD_FRACTION) ->
 def net_load_quantiles(study: Study) -> DataFrame:
     """Min, lower quartile, median, upper quartile and max of system net load
     with the earliest timestamp holding each value."""
-    s = _system_net(study)
-    parts = [
-        extreme_at(s, ["model"], "net_load_mw", largest=False).withColumn("metric", F.lit("min")),
-        extreme_at(s, ["model"], "net_load_mw", largest=True).withColumn("metric", F.lit("max")),
-    ]
-    for name, q in (("q25", 0.25), ("median", 0.5), ("q75", 0.75)):
-        parts.append(lower_quantile_at(s, ["model"], "net_load_mw", q).withColumn("metric", F.lit(name)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("model", "metric", F.col("value").alias("value_mw"), "at")
+    quantiles = {"min": 0.0, "q25": 0.25, "median": 0.5, "q75": 0.75, "max": 1.0}
+    found = quantiles_at(_system_net(study), ["model"], "net_load_mw", quantiles)
+    return found.select("model", "metric", F.col("value").alias("value_mw"), "at")
 
 
 @report

@@ -173,7 +173,7 @@ def vre_monthly_capacity_factor(study: Study) -> DataFrame:
 def curtailment_duration_curve(study: Study) -> DataFrame:
     """Duration curve of system-wide hourly VRE curtailment."""
     s = system_series(study, {"curtailed_mw": F.col("vre_available") - F.col("vre_generation")})
-    return duration_curve(s, ["model"], "curtailed_mw")
+    return duration_curve(s, ["model"], "curtailed_mw", ranges=study.ranges)
 
 
 @report

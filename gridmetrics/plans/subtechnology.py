@@ -34,8 +34,8 @@ def subtechnology_dispatch(study: Study) -> DataFrame:
     dense = dense_keys(study.grid, domain(present, "model", "region"), domain(present, "model", "sub_technology"))
     s = dense_sum(rows, [*series, "timestamp"], ["generation_mw", "available_mw"], dense)
     s = s.withColumn("undispatched_mw", F.greatest(F.col("available_mw") - F.col("generation_mw"), F.lit(0.0)))
-    s = lag_difference(s, series, "generation_mw", 1, "ramp1_mw")
-    s = lag_difference(s, series, "generation_mw", 3, "ramp3_mw")
+    s = lag_difference(s, series, "generation_mw", 1, "ramp1_mw", ranges=study.ranges)
+    s = lag_difference(s, series, "generation_mw", 3, "ramp3_mw", ranges=study.ranges)
     values = ["generation_mw", "available_mw", "undispatched_mw", "ramp1_mw", "ramp3_mw"]
     return with_total(s.select(*series, "timestamp", *values), [*series, "timestamp"], "region", values)
 
@@ -60,7 +60,7 @@ def generation_duration_by_region(study: Study) -> DataFrame:
     """Duration curve of each technology's hourly output per region, absolute and relative to
     the capacity installed there."""
     keys = ["model", "region", "category"]
-    curve = duration_curve(generation_series(study).where(F.col("region") != OVERALL), keys, "generation_mw")
+    curve = duration_curve(generation_series(study).where(F.col("region") != OVERALL), keys, "generation_mw", ranges=study.ranges)
     c = curve.join(installed_capacity(study), keys, "left")
     return c.select(*keys, "rank", "generation_mw",
                     (F.col("generation_mw") / F.nullif(F.col("capacity_mw"), F.lit(0.0))).alias("normalised"))
@@ -79,8 +79,8 @@ def curtailment_by_region_daily(study: Study) -> DataFrame:
 def unshifted_net_load_ramps(study: Study) -> DataFrame:
     """One- and three-hour ramps (MW) of net load as it would be without load shifting."""
     s = netload.net_load_variants(study)
-    s = lag_difference(s, ["model", "region"], "orig", 1, "ramp1_mw")
-    s = lag_difference(s, ["model", "region"], "orig", 3, "ramp3_mw")
+    s = lag_difference(s, ["model", "region"], "orig", 1, "ramp1_mw", ranges=study.ranges)
+    s = lag_difference(s, ["model", "region"], "orig", 3, "ramp3_mw", ranges=study.ranges)
     return s.select("model", "region", "timestamp", "ramp1_mw", "ramp3_mw")
 
 

@@ -113,7 +113,7 @@ def marginal_cost_series(study: Study) -> DataFrame:
         "model", "region", "timestamp", F.lit(None).cast("long").alias("rank"), "srmc"
     )
     overall = sysm.select("model", F.lit(OVERALL).alias("region"), "timestamp", F.lit(None).cast("long").alias("rank"), "srmc")
-    curve = duration_curve(sysm, ["model"], "srmc").select(
+    curve = duration_curve(sysm, ["model"], "srmc", ranges=study.ranges).select(
         "model", F.lit(OVERALL).alias("region"), F.lit(None).cast("timestamp_ntz").alias("timestamp"), "rank", "srmc"
     )
     return rows.unionByName(overall).unionByName(curve)

@@ -28,6 +28,8 @@ STUDY_TABLES = (*FACT_TABLES, "entities", "scenario_aliases")
 
 # Hourly facts are kept in buckets by these keys, so that sums per period need no shuffle.
 HOURLY_KEYS = ("model", "timestamp")
+# The most periods of one series that a single task sorts: 57 years by the hour.
+PERIODS_PER_TASK = 500_000
 
 
 class Study:
@@ -48,13 +50,15 @@ class Study:
         return cls(spark, lambda name: read_table(spark, folder, name), validate, also_loaded, prepared)
 
     @classmethod
-    def from_frames(cls, spark: SparkSession, validate: bool = True, **frames: DataFrame) -> "Study":
+    def from_frames(
+        cls, spark: SparkSession, validate: bool = True, also_loaded: DataFrame | None = None, **frames: DataFrame
+    ) -> "Study":
         def load(name: str) -> DataFrame:
             if name not in frames:
                 raise KeyError(f"table {name!r} was not given")
             return frames[name]
 
-        return cls(spark, load, validate)
+        return cls(spark, load, validate, also_loaded)
 
     def table(self, name: str) -> DataFrame:
         return self._loader(name)
@@ -112,6 +116,10 @@ class Study:
         """One row per scenario of a fact table: raw name, phase kept, display label."""
         return self._all_scenarios.where(F.col("source") == fact_table).drop("source")
 
+    def scenarios_elsewhere(self, fact_table: str) -> DataFrame:
+        """(raw_model) of every other fact table: their display labels are taken."""
+        return self._all_scenarios.where(F.col("source") != fact_table).select("raw_model").distinct()
+
     # --- clean facts ------------------------------------------------------
     def clean_hourly(self, fact_table: str, indexed: bool = True) -> DataFrame:
         """Clean hourly facts of one table, with all entity attributes, straight from the export; or,
@@ -199,6 +207,12 @@ class Study:
         return stored(_facts.interval_grid(
             self.table("interval_results"), self.entities, self.scenarios("interval_results")), "periods")
 
+    @cached_property
+    def ranges(self) -> int:
+        """How many tasks should share the sorting of one hourly series."""
+        longest = self.grid.groupBy("model").count().agg(F.max("count")).first()[0] or 0
+        return 1 + longest // PERIODS_PER_TASK
+
     @cached_property
     def presence(self) -> DataFrame:
         """(model, object, name, property) of every clean hourly series, with

@@ -97,3 +97,14 @@ def test_a_stopped_stream_goes_on_with_new_files(spark, small_study):
     rest.union(early.limit(50)).write.mode("append").parquet(source)  # late rows, and some repeated
     resumed = jobs.stream_interval_results(spark, folder, state)
     assert rows(resumed) == rows(Study.open(spark, folder).interval) and resumed.count() > first
+
+
+def test_a_stream_names_scenarios_like_the_batch(spark, small_study):
+    """An annual-only scenario, made up here, has the label of an hourly one: neither may bear it."""
+    folder = export(spark, small_study, 1)
+    first = spark.read.parquet(f"{folder}/interval_results.parquet").first().model
+    write(spark, small_study, folder, 1,
+          annual_results=lambda df: df.unionByName(df.withColumn("model", F.lit("annual only"))),
+          scenario_aliases=lambda df: spark.createDataFrame([(first, "Plan"), ("annual only", "Plan")], df.schema))
+    assert {r.model for r in jobs.stream_interval_results(spark, folder).select("model").distinct().collect()} == {first}
+    assert {r.model for r in jobs.ingest_interval_results(spark, folder).select("model").distinct().collect()} == {first}

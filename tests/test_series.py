@@ -11,10 +11,10 @@ import pytest
 
 from gridmetrics.operators.series import (
     duration_curve,
-    extreme_at,
+    extremes,
     for_every_scenario,
     lag_difference,
-    lower_quantile_at,
+    quantiles_at,
     top_periods,
 )
 from gridmetrics.plans import netload
@@ -46,10 +46,11 @@ def _groups(rows):
     return {k: sorted(x) for k, x in out.items()}
 
 
-def test_duration_curve(series):
+@pytest.mark.parametrize("ranges", [1, 2, 7])
+def test_duration_curve(series, ranges):
     rows, df = series
     got = {}
-    for r in duration_curve(df, ["model", "region"], "v").collect():
+    for r in duration_curve(df, ["model", "region"], "v", ranges=ranges).collect():
         got.setdefault((r.model, r.region), []).append((r["rank"], r.v))
     for key, pts in _groups(rows).items():
         expected = sorted((v for _, v in pts if v is not None), reverse=True)
@@ -57,10 +58,11 @@ def test_duration_curve(series):
         assert [k for k, _ in sorted(got[key])] == list(range(len(expected)))
 
 
-def test_lag_difference_stays_within_series(series):
+@pytest.mark.parametrize("ranges", [1, 2, 7, 29])
+def test_lag_difference_stays_within_series(series, ranges):
     rows, df = series
     filled = df.fillna(0.0, subset=["v"])
-    out = lag_difference(filled, ["model", "region"], "v", 3, "d").collect()
+    out = lag_difference(filled, ["model", "region"], "v", 3, "d", ranges).collect()
     got = {(r.model, r.region, r.timestamp): r.d for r in out}
     for (m, reg), pts in _groups(rows).items():
         vals = [v or 0.0 for _, v in pts]
@@ -69,24 +71,38 @@ def test_lag_difference_stays_within_series(series):
             assert got[(m, reg, t)] == pytest.approx(want)
 
 
-def test_extreme_at_takes_earliest_on_ties(series):
+def test_extremes_take_the_earliest_on_ties(series):
     rows, df = series
-    got = {(r.model, r.region): (r.value, r.at) for r in extreme_at(df, ["model", "region"], "v", True).collect()}
+    found = extremes(df, ["model", "region"], {"most": ("v", True), "least": ("v", False)}).collect()
+    got = {(r.model, r.region, r.metric): (r.value, r["at"]) for r in found}
     for key, pts in _groups(rows).items():
         present = [(t, v) for t, v in pts if v is not None]
-        best = max(v for _, v in present)
-        assert got[key] == (best, min(t for t, v in present if v == best))
+        for metric, pick in (("most", max), ("least", min)):
+            best = pick(v for _, v in present)
+            assert got[*key, metric] == (best, min(t for t, v in present if v == best))
 
 
-@pytest.mark.parametrize("q", [0.0, 0.25, 0.5, 0.75, 1.0])
-def test_lower_quantile_without_interpolation(series, q):
+@pytest.mark.parametrize("ranges", [1, 3, 64])
+def test_all_quantiles_without_interpolation(series, ranges):
     rows, df = series
-    got = {(r.model, r.region): (r.value, r.at) for r in lower_quantile_at(df, ["model", "region"], "v", q).collect()}
+    quantiles = {"none": 0.0, "lower": 0.25, "half": 0.5, "near half": 0.51, "upper": 0.75, "all": 1.0}
+    found = quantiles_at(df, ["model", "region"], "v", quantiles, ranges).collect()
+    got = {(r.model, r.region, r.metric): (r.value, r["at"]) for r in found}
+    assert len(found) == len(got) == 4 * len(quantiles)
     for key, pts in _groups(rows).items():
         present = [(t, v) for t, v in pts if v is not None]
         ordered = sorted(v for _, v in present)
-        value = ordered[math.floor(q * (len(ordered) - 1))]
-        assert got[key] == (value, min(t for t, v in present if v == value))
+        for metric, q in quantiles.items():
+            value = ordered[math.floor(q * (len(ordered) - 1))]
+            assert got[*key, metric] == (value, min(t for t, v in present if v == value))
+
+
+def test_series_without_a_key_are_series_too(spark):
+    rows = [("m", None, t, float(h % 7)) for h, t in enumerate(_hours(20))] + [("m", "A", t, 1.0) for t in _hours(5)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    for ranges in (1, 4):
+        assert duration_curve(df, ["model", "region"], "v", ranges=ranges).where("region IS NULL").count() == 20
+        assert lag_difference(df, ["model", "region"], "v", 1, "d", ranges).count() == 25
 
 
 def test_top_periods(series):

@@ -315,29 +315,30 @@ def interval_summary_reports(spark: SparkSession, folder: str, dest: str | None
 
 def reconcile_with_baseline(spark: SparkSession, folder: str, baseline: str | None = None) -> DataFrame:
     """Compare this run's annual generation report with an earlier run's, stored
-    as Parquet at `baseline`.  Without one, the earlier run is taken to be the
-    study before its last scenario (by name) was added, which must show as
-    additional rows."""
+    as Parquet at `baseline`.  Without one, the last scenario (by name) is held
+    against the first, as if it were a later run of it."""
     current = annual_generation(spark, folder)
-    if baseline is None:
-        current = store.stored(current, "report")
-        last = current.agg(F.max("model").alias("last"))
-        return validation.reconcile_tables(current, current.join(last, F.col("model") == F.col("last"), "left_anti"))
-    return validation.reconcile_tables(current, spark.read.parquet(baseline))
+    if baseline is not None:
+        return validation.reconcile_tables(current, spark.read.parquet(baseline))
+    current = store.stored(current, "report")
+    names = current.agg(F.min("model").alias("first"), F.max("model").alias("last"))
+    first, last = (current.join(names, F.col("model") == F.col(n), "left_semi").withColumn("model", F.lit("scenario")) for n in ("first", "last"))
+    return validation.reconcile_tables(last, first)
 
 
 def profile_drift(spark: SparkSession, folder: str, other_folder: str | None = None) -> DataFrame:
-    """Compare column types and null ratios of this study's clean annual and
+    """Compare types, null ratios, distinct values and distributions of this study's clean annual and
     hourly facts with another study's.  Without another one, the first scenario
-    (by name) is compared with the rest of the study."""
+    (by name) is what the rest of the study is compared with."""
     study, out = Study.open(spark, folder), None
     other = Study.open(spark, other_folder) if other_folder else study
-    for name, columns in (("annual", _facts.ANNUAL_COLUMNS), ("interval", _facts.INTERVAL_COLUMNS)):
-        actual, against = getattr(study, name).select(*columns), getattr(other, name).select(*columns)
+    for name, columns in (("annual_results", _facts.ANNUAL_COLUMNS), ("interval_results", _facts.INTERVAL_COLUMNS)):
+        columns = [c for c in columns if c != "model"]
+        actual, against = (s.profile(name, columns, validation.column_profile) for s in (study, other))
         if not other_folder:
-            first = actual.agg(F.min("model").alias("first"))
-            is_first = F.col("model") == F.col("first")
+            first = actual.agg(F.min("scenario").alias("first"))
+            is_first = F.col("scenario") == F.col("first")
             actual, against = actual.join(first, is_first, "left_anti"), actual.join(first, is_first, "left_semi")
-        part = validation.profile_drift(actual, against).withColumn("facts", F.lit(name))
+        part = validation.compare_profiles(actual, against).withColumn("facts", F.lit(name))
         out = part if out is None else out.unionByName(part)
     return out

@@ -174,6 +174,12 @@ class Study:
         find = _facts.unmatched_children if source.endswith("relations") else _facts.unmatched_entities
         return self._kept(f"{source}-unmatched", lambda: find(self.table(source), self.entities, self.scenarios(source)))
 
+    def profile(self, source: str, columns: Sequence[str], summarise: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+        """A summary of some columns of a table's clean facts, by scenario, kept so that studies are
+        compared without reading their facts again."""
+        facts = self.fact_tables()[source].select("scenario", *columns)
+        return self._kept(f"{source}-profile", lambda: summarise(facts, "scenario"))
+
     def hourly_sums(self, name: str, make: Callable[["Study"], DataFrame]) -> DataFrame:
         """A table of sums per scenario and period (columns model and timestamp), kept like the facts:
         a newer export recomputes only the scenarios that it changed."""

@@ -5,7 +5,8 @@ it: all to its container, half to the next one, a third to the one after.  Text
 links counts against an element.  The element with the most points is the article; of
 the elements beside it, those that score well too belong to it, and so do single texts
 beside it that read as running text, unless the page marks the article itself.  Parts
-that by tag or name are no article text (menus, forms, adverts, comments and the like) never count.
+that by tag or name are no article text (menus, forms, adverts, comments and the like) don't count,
+unless the page would lose its running text with them.
 """
 
 from __future__ import annotations
@@ -36,18 +37,23 @@ CLOSES = {
     "li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
     "tr": ({"tr", "td", "th"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
 }
-# Words in a class, id or role that mark parts around an article.
+# Parts of a class, id or role name that mark what stands around an article.
 AROUND = re.compile(
-    r"(?<![a-z])(?:ad|ads|advert\w*|adbox|sponsor\w*|promo\w*|banner|nav\w*|menu\w*|breadcrumbs?|pagination|pager|sidebar\w*|side-?bar|aside|widgets?|"
+    r"ad|ads|advert\w*|adbox|sponsor\w*|promo\w*|banner|nav\w*|menu\w*|breadcrumbs?|pagination|pager|sidebar\w*|aside|widgets?|"
     r"footer|foot|header|masthead|topbar|toolbar|comments?|commentlist|replies|disqus\w*|respond|cookies?|consent|gdpr|notices?|alerts?|popup|modal|overlay|"
-    r"newsletter|subscribe|signup|login|share|sharing|social|related|recommend\w*|complementary|contentinfo|navigation|search|form|hidden|skip)(?![a-z])", re.I)
-ARTICLE = re.compile(r"(?<![a-z])(?:article|articlebody|post|entry|story|main|content|maincontent|body|text)(?![a-z])", re.I)
+    r"newsletter|subscribe|signup|login|share|sharing|social|related|recommend\w*|complementary|contentinfo|navigation|search|form|hidden|skip")
+ARTICLE = re.compile(r"article|articlebody|post|entry|story|main|content|maincontent|body|text")
+# Parts that say nothing by themselves.  A name with any other part, such as an address or a tag, marks nothing.
+NEUTRAL = re.compile(
+    r"\d*|articles|posts|stories|site|page|global|primary|secondary|top|bottom|left|right|side|upper|lower|inner|outer|sticky|fixed|floating|mobile|desktop|"
+    r"small|large|first|last|box|boxes|bar|list|items?|links?|buttons?|icons?|area|block|section|panel|pane|row|col|column|wrap|wrapper|container|holder|"
+    r"group|region|zone|slot|unit|title|message|media|js")
 
 TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>|<[!?/][^>]*>""", re.S)
-NAMES = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
-LAYOUT = re.compile(r"(?<![a-z])(?:has|with|without|no)[-_][\w-]+", re.I)  # "has-sidebar" says what stands beside
-HIDDEN = re.compile(r"""(?:^|\s)hidden(?:[\s=/]|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
+LAYOUT = re.compile(r"(?:has|with|without|no)[-_]", re.I)  # "has-sidebar" says what stands beside
+NAME_PARTS = re.compile(r"[-_:]+|(?<=[a-z])(?=[A-Z])")
 
 SHARES = (1.0, 0.5, 1 / 3)
 BESIDE = 0.2  # share of the best score that an element beside the article needs
@@ -55,27 +61,50 @@ BESIDE = 0.2  # share of the best score that an element beside the article needs
 RUNNING_CHARS, RUNNING_COMMAS = 80, 2
 
 
+def _marks(names: str) -> tuple[bool, bool]:
+    """Whether any whole name marks an element as standing around an article, and whether any marks an article."""
+    around = article = False
+    for name in names.split():
+        if LAYOUT.match(name):
+            continue
+        parts = [p.lower() for p in NAME_PARTS.split(name)]
+        known = [bool(AROUND.fullmatch(p)) for p in parts]
+        if any(known):
+            around |= all(k or ARTICLE.fullmatch(p) or NEUTRAL.fullmatch(p) for k, p in zip(known, parts))
+        else:
+            article |= any(ARTICLE.fullmatch(p) for p in parts)
+    return around, article
+
+
+def _is_running(text: str, linked: int) -> bool:
+    return linked < 0.25 * len(text) and (len(text) >= RUNNING_CHARS or text.count(",") >= RUNNING_COMMAS)
+
+
 class _Element:
-    __slots__ = ("tag", "parent", "points", "chars", "linked", "links", "skipped", "prior")
+    __slots__ = ("tag", "parent", "points", "chars", "linked", "links", "running", "removed", "around", "article", "skipped")
 
     def __init__(self, tag: str, parent: _Element | None, attributes: str) -> None:
         self.tag, self.parent = tag, parent
-        self.points, self.chars, self.linked, self.links = 0.0, 0, 0, 0
-        names = LAYOUT.sub("", " ".join(v.strip("\"'") for _, v in NAMES.findall(attributes))) if attributes else ""
-        named_article = bool(names and ARTICLE.search(names)) or tag in ("article", "main")
-        around = bool(names and AROUND.search(names)) and tag not in ("html", "body", "article", "main")
-        self.skipped = bool(parent and parent.skipped) or tag in SKIPPED or around or bool(attributes and HIDDEN.search(attributes))
-        self.prior = 1.5 if named_article else 1.0
+        self.points, self.chars, self.linked, self.links, self.running = 0.0, 0, 0, 0, 0
+        values = {n.lower(): v.strip("\"'") for n, v in ATTRIBUTE.findall(attributes)} if attributes else {}
+        around, article = _marks(" ".join(values.get(n, "") for n in ("class", "id", "role"))) if values else (False, False)
+        hidden = "hidden" in values or values.get("aria-hidden", "").lower() == "true" or "display:none" in re.sub(r"\s", "", values.get("style", "").lower())
+        self.article = article or tag in ("article", "main")
+        self.around = around and tag not in ("html", "body", "article", "main")
+        # removed: no article text for sure; skipped: that, or around the article by its name
+        self.removed = bool(parent and parent.removed) or tag in SKIPPED or hidden
+        self.skipped = False
 
     def score(self) -> float:
-        return self.points * self.prior * (1 - self.linked / self.chars) if self.chars else 0.0
+        return self.points * (1.5 if self.article else 1.0) * (1 - self.linked / self.chars) if self.chars else 0.0
 
 
-def _blocks(page: str) -> list[tuple[_Element, str, int]]:
-    """All blocks of text with their element and the characters inside links, in page order."""
+def _blocks(page: str) -> tuple[list[_Element], list[tuple[_Element, str, int, int]]]:
+    """All elements, outer ones first, and all blocks of text with their element, the characters inside
+    links and the number of links, in page order."""
     top = _Element("html", None, "")
-    stack, open_tags = [top], {}
-    blocks: list[tuple[_Element, str, int]] = []
+    elements, stack, open_tags = [top], [top], {}
+    blocks: list[tuple[_Element, str, int, int]] = []
     pieces: list[str] = []
     in_link = linked = links = 0
     at = 0
@@ -85,22 +114,7 @@ def _blocks(page: str) -> list[tuple[_Element, str, int]]:
         text = " ".join("".join(pieces).split())
         pieces.clear()
         if text:
-            element = stack[-1]
-            linked = min(linked, len(text))
-            blocks.append((element, text, linked))
-            if not element.skipped:
-                points = (1 + min(len(text) / 100, 3) + text.count(",")) * (1 - linked / len(text))
-                holder = element.parent if element.tag in TEXTS and element.parent else element
-                for share in SHARES:
-                    holder.points += points * share
-                    holder = holder.parent
-                    if holder is None:
-                        break
-                while element is not None:
-                    element.chars += len(text)
-                    element.linked += linked
-                    element.links += links
-                    element = element.parent
+            blocks.append((stack[-1], text, min(linked, len(text)), links))
         linked = links = 0
 
     def pop(tags: set[str], upto: set[str]) -> None:
@@ -121,7 +135,7 @@ def _blocks(page: str) -> list[tuple[_Element, str, int]]:
             linked += len(text.strip())
         if match is None:
             end_block()
-            return blocks
+            return elements, blocks
         at = match.end()
         closing, tag, attributes = (match[1], match[2], match[3]) if match[2] else (match[4], match[5], match[6])
         if not tag:
@@ -147,10 +161,56 @@ def _blocks(page: str) -> list[tuple[_Element, str, int]]:
                 if tag in CLOSES:
                     pop(*CLOSES[tag])
                 if tag not in EMPTY and tag not in ("html", "body"):
-                    stack.append(_Element(tag, stack[-1], attributes))
+                    elements.append(_Element(tag, stack[-1], attributes))
+                    stack.append(elements[-1])
                     open_tags[tag] = open_tags.get(tag, 0) + 1
 
 
+def _skip_surroundings(elements: list[_Element], blocks: list[tuple[_Element, str, int, int]]) -> None:
+    """Skip elements that are named as standing around the article.
+
+    Names can mislead.  An element that is also named as an article and holds most of the page's
+    running text stays; so does, where all running text would go and nothing is marked as the article,
+    the element that holds most of it."""
+    for element, text, linked, _ in blocks:
+        if not element.removed and _is_running(text, linked):
+            while element is not None:
+                element.running += len(text)
+                element = element.parent
+    for e in elements:
+        e.around = e.around and not (e.article and 2 * e.running > elements[0].running)
+
+    def skip() -> None:
+        for e in elements:
+            e.skipped = e.removed or e.around or bool(e.parent and e.parent.skipped)
+
+    def in_article(element: _Element | None) -> bool:
+        while element is not None and not element.article:
+            element = element.parent
+        return element is not None
+
+    skip()
+    if elements[0].running and not any(_is_running(t, linked) or in_article(e) for e, t, linked, _ in blocks if not e.skipped):
+        max((e for e in elements if e.around), key=lambda e: e.running).around = False
+        skip()
+
+
+def _give_points(blocks: list[tuple[_Element, str, int, int]]) -> None:
+    for element, text, linked, links in blocks:
+        points = (1 + min(len(text) / 100, 3) + text.count(",")) * (1 - linked / len(text))
+        holder = element.parent if element.tag in TEXTS and element.parent else element
+        for share in SHARES:
+            holder.points += points * share
+            holder = holder.parent
+            if holder is None:
+                break
+        while element is not None:
+            element.chars += len(text)
+            element.linked += linked
+            element.links += links
+            element = element.parent
+
+
 def _is_menu(element: _Element) -> bool:
     """A list or table that is little but several links."""
     return element.tag in ("ul", "ol", "dl", "table", "div", "section") and element.links >= 3 and element.linked > 0.8 * element.chars
@@ -158,15 +218,13 @@ def _is_menu(element: _Element) -> bool:
 
 def main_text(page: str) -> str:
     """The article of an HTML page: its blocks in page order, joined by an empty line."""
-    blocks = [b for b in _blocks(page) if not b[0].skipped]
+    elements, blocks = _blocks(page)
+    _skip_surroundings(elements, blocks)
+    blocks = [b for b in blocks if not b[0].skipped]
     if not blocks:
         return ""
-    elements: dict[int, _Element] = {}
-    for element, _, _ in blocks:
-        while element is not None and id(element) not in elements:
-            elements[id(element)] = element
-            element = element.parent
-    best = max(elements.values(), key=_Element.score)
+    _give_points(blocks)
+    best = max((e for e in elements if e.chars), key=_Element.score)
     outer = best
     while outer is not None:  # a part of an article stands for the whole
         if outer.tag in ("article", "main"):
@@ -198,10 +256,9 @@ def main_text(page: str) -> str:
     def runs_beside(element: _Element, text: str, linked: int) -> bool:
         """Running text directly beside the article, in an element of its own or in none."""
         beside = element is best.parent or element.parent is best.parent and element.tag in TEXTS
-        return (beside and best.tag not in ("article", "main") and linked < 0.25 * len(text)
-                and (len(text) >= RUNNING_CHARS or text.count(",") >= RUNNING_COMMAS))
+        return beside and best.tag not in ("article", "main") and _is_running(text, linked)
 
-    return "\n\n".join(t for e, t, linked in blocks if belongs(e) or runs_beside(e, t, linked))
+    return "\n\n".join(t for e, t, linked, _ in blocks if belongs(e) or runs_beside(e, t, linked))
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

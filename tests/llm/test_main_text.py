@@ -34,10 +34,28 @@ def test_running_text_beside_the_article_belongs_to_it(beside):
     assert main_text(page(content)) == "\n\n".join([first, *[LONG] * 10, last])
 
 
+@pytest.mark.parametrize("word", "ad advert sponsor promo banner nav menu breadcrumb pagination sidebar widget footer header toolbar comments replies "
+                         "cookies consent notice alert popup newsletter subscribe login share social related search form hidden skip".split())
+def test_a_misleading_name_costs_no_article(word):
+    for start in (f'<div class="post type-post tag-{word}">', f'<div id="post-{word}-of-renewables" class="post">', f'<div class="post {word}">',
+                  f'<div class="{word}">', f'<div id="{word}">', f'<article class="{word}" id="{word}">', f'<article title="The {word} cost, {word}">'):
+        text = [LONG, "Second. " + LONG]
+        assert main_text(page(start + "".join(f"<p>{t}</p>" for t in text) + start[:4].replace("<", "</") + ("icle>" if start[1] == "a" else ">"))) == "\n\n".join(text), start
+
+
+@pytest.mark.parametrize("attribute", ["hidden", "hidden=''", "aria-hidden=true", "style='color: red; display : none'"])
+def test_hidden_parts_are_left_out(attribute):
+    assert main_text(page(f"<article><p>{LONG}</p><p {attribute}>{LONG}</p></article>")) == LONG
+
+
 def test_a_marked_article_ends_where_it_says():
     assert main_text(f"<div><p>{LONG}</p><article><p>{LONG} {LONG}</p></article></div>") == f"{LONG} {LONG}"
 
 
+def test_a_short_article_beside_a_longer_advert():
+    assert main_text(f"<div class=ad><p>{LONG}</p></div><article><h1>Title</h1><p>Short.</p></article>") == "Title\n\nShort."
+
+
 def test_blocks_and_characters():
     content = "<article><p>a\n &amp;  b&nbsp;c<br>d &lt;e&gt;</p>loose<ul><li>one<li>two</ul><table><tr><td>1<td>2</table><pre>x\n y</pre></article>"
     assert main_text(content) == "a & b c d <e>\n\nloose\n\none\n\ntwo\n\n1\n\n2\n\nx y"

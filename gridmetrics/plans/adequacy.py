@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from gridmetrics.operators.series import day_window, duration_curve, extremes
 from gridmetrics.plans.base import area_measures, area_series, system_series
-from gridmetrics.plans.generation import FLEET
-from gridmetrics.settings import OVERALL, RESERVE_TYPES
+from gridmetrics.settings import FLEET, OVERALL, RESERVE_TYPES
 from gridmetrics.study import Study, report
 
 
@@ -25,7 +24,7 @@ def _available_rows() -> Column:
 @report
 def available_capacity_series(study: Study) -> DataFrame:
     """Hourly available capacity per technology, batteries at their power rating."""
-    f = study.of(*FLEET).where(F.col("category").isNotNull())
+    f = study.summed(*FLEET).where(F.col("category").isNotNull())
     return f.groupBy("model", "category", "timestamp").agg(
         _z(F.sum(F.when(_available_rows(), F.col("value")))).alias("available_mw")
     )
@@ -77,7 +76,7 @@ def regional_reserve(study: Study) -> DataFrame:
 @report
 def undispatched_capacity(study: Study) -> DataFrame:
     """Available but undispatched capacity, clamped at zero after summing."""
-    f = study.of(*FLEET, properties=("Available Capacity", "Generation")).where(
+    f = study.summed(*FLEET, properties=("Available Capacity", "Generation")).where(
         F.col("region").isNotNull() & F.col("category").isNotNull()
     )
     s = f.groupBy("model", "region", "category", "timestamp").agg(
@@ -195,6 +194,13 @@ def plant_inertia(study: Study) -> DataFrame:
     return plant_inertia_detail(study).select("model", "name", "timestamp", "inertia_low", "inertia_high")
 
 
+def inertia_sums(study: Study) -> DataFrame:
+    """Hourly inertia added up over plants of one region, technology and sub-technology; kept with the study."""
+    keys = ("model", "timestamp", "region", "category", "capacity_category")
+    return study.hourly_sums("inertia_sums", lambda part: plant_inertia_detail(part).groupBy(*keys).agg(
+        F.sum("inertia_low").alias("inertia_low"), F.sum("inertia_high").alias("inertia_high")))
+
+
 @report
 def system_inertia(study: Study) -> DataFrame:
     """Hourly inertia by technology, by region and in total, with daily minima.
@@ -202,7 +208,7 @@ def system_inertia(study: Study) -> DataFrame:
     One grouping-sets aggregate over plant rows: partial sums are built per
     set on the map side, so the shuffle carries only the grouped rows.
     """
-    p = plant_inertia_detail(study)
+    p = inertia_sums(study)
     g = p.groupingSets(
         [["model", "timestamp", "category"], ["model", "timestamp", "region"], ["model", "timestamp"]],
         "model", "timestamp", "category", "region",

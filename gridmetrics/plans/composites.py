@@ -20,8 +20,7 @@ from gridmetrics.operators.series import (
 )
 from gridmetrics.plans import adequacy, costs, generation, netload
 from gridmetrics.plans.base import MEASURE_NAMES, area_domain, area_measures, area_series, net_load_expr
-from gridmetrics.plans.generation import FLEET
-from gridmetrics.settings import OVERALL, RAMP_TOP_FRACTION, RESERVE_TYPES, TOP_K, TOTAL, VRE
+from gridmetrics.settings import FLEET, OVERALL, RAMP_TOP_FRACTION, RESERVE_TYPES, TOP_K, TOTAL, VRE
 from gridmetrics.sources.store import stored
 from gridmetrics.study import Study, report
 
@@ -53,7 +52,7 @@ def _fixed_columns(export: Column) -> dict[str, Column]:
 
 
 def _generation_by_category(study: Study, regions: DataFrame) -> DataFrame:
-    f = study.of(*FLEET)
+    f = study.summed(*FLEET)
     cats = domain(study.present(*FLEET), "model", "category")
     rows = f.where((F.col("property") == "Generation") & F.col("category").isNotNull() & F.col("region").isNotNull())
     rows = rows.select("model", "region", "timestamp", F.col("category").alias("series"), F.col("value").alias("value_mw"))
@@ -176,7 +175,7 @@ def _system_orig(study: Study) -> DataFrame:
 
 
 def _subtech_generation(study: Study) -> DataFrame:
-    f = study.of(*FLEET, properties=("Generation",)).where(F.col("capacity_category").isNotNull())
+    f = study.summed(*FLEET, properties=("Generation",)).where(F.col("capacity_category").isNotNull())
     val = F.when(F.col("category").isin(*VRE), F.lit(0.0)).otherwise(F.col("value"))
     return f.select("model", F.col("capacity_category").alias("sub_technology"), "timestamp", val.alias("v"))
 
@@ -246,7 +245,7 @@ def ramp_contribution(study: Study, fraction: float = RAMP_TOP_FRACTION) -> Data
 @report
 def inertia_contribution(study: Study, k: int = TOP_K) -> DataFrame:
     """Inertia of each sub-technology during the k hours of lowest system inertia."""
-    p = adequacy.plant_inertia_detail(study)
+    p = adequacy.inertia_sums(study)
     sysi = p.groupBy("model", "timestamp").agg(F.sum("inertia_low").alias("s"))
     low = top_periods(sysi, ["model"], "s", k, largest=False).select("model", "timestamp")
     plants = p.where(F.col("capacity_category").isNotNull())
@@ -386,7 +385,7 @@ def days_of_interest(study: Study) -> DataFrame:
         "net_load_max": ("net", True), "net_load_min": ("net", False)})
     seasonal = seasonal.withColumn("metric", F.concat_ws("_", "metric", "_season")).drop("_season")
 
-    inertia = adequacy.plant_inertia_detail(study).groupBy("model", "timestamp").agg(F.sum("inertia_low").alias("i"))
+    inertia = adequacy.inertia_sums(study).groupBy("model", "timestamp").agg(F.sum("inertia_low").alias("i"))
     out = hourly
     for part in (quantiles, by_day, median_day, seasonal, extremes(inertia, ["model"], {"inertia_min": ("i", False)})):
         out = out.unionByName(part)

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from gridmetrics.functions import pollutant, sumif
 from gridmetrics.operators.series import with_totals
-from gridmetrics.plans.generation import FLEET
-from gridmetrics.settings import OVERALL, TOTAL
+from gridmetrics.settings import FLEET, OVERALL, TOTAL
 from gridmetrics.study import Study, report
 
 COST_KEYS = ["model", "region", "category", "component"]

@@ -16,10 +16,9 @@ from gridmetrics.operators.series import (
     with_total,
     with_totals,
 )
-from gridmetrics.settings import OVERALL, TOTAL
+from gridmetrics.settings import FLEET, OVERALL, TOTAL
 from gridmetrics.study import Study, report
 
-FLEET = ("generators", "batteries")
 
 
 def _z(c: Column) -> Column:
@@ -73,7 +72,7 @@ def plant_summary(study: Study) -> DataFrame:
 def generation_series(study: Study) -> DataFrame:
     """Hourly generation (MW) per scenario, region and technology, zero-filled
     over technologies present in the scenario, with a system total."""
-    f = study.of(*FLEET)
+    f = study.summed(*FLEET)
     regions = domain(study.present(*FLEET), "model", "region")
     cats = domain(study.present(*FLEET), "model", "category")
     rows = f.where(F.col("property") == "Generation").where(F.col("category").isNotNull() & F.col("region").isNotNull())
@@ -149,7 +148,7 @@ def capacity_built(study: Study) -> DataFrame:
 @report
 def outage_series(study: Study) -> DataFrame:
     """Hourly forced and planned outage (MW) per scenario and technology."""
-    f = study.of("generators", properties=("Forced Outage", "Maintenance")).where(F.col("category").isNotNull())
+    f = study.summed("generators", properties=("Forced Outage", "Maintenance")).where(F.col("category").isNotNull())
     s = f.groupBy("model", "category", "timestamp").agg(
         _z(sumif(F.col("property") == "Forced Outage")).alias("forced_mw"),
         _z(sumif(F.col("property") == "Maintenance")).alias("maintenance_mw"),
@@ -161,7 +160,7 @@ def outage_series(study: Study) -> DataFrame:
 def generation_duration_curves(study: Study) -> DataFrame:
     """Duration curve of each technology's hourly output, absolute and
     relative to its installed capacity."""
-    f = study.of(*FLEET)
+    f = study.summed(*FLEET)
     cats = domain(study.present(*FLEET), "model", "category")
     rows = f.where(F.col("property") == "Generation").where(F.col("category").isNotNull()).select(
         "model", "category", "timestamp", F.col("value").alias("generation_mw")

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from gridmetrics.functions import sumif
 from gridmetrics.operators.series import dense_keys, dense_sum, duration_curve, with_total
 from gridmetrics.plans.base import area_domain, system_series
-from gridmetrics.plans.generation import FLEET, fleet_annual
-from gridmetrics.settings import CONSTRAINED_RE, COFIRING_BIO_RATIO, RE, VRE
+from gridmetrics.plans.generation import fleet_annual
+from gridmetrics.settings import COFIRING_BIO_RATIO, CONSTRAINED_RE, FLEET, RE, VRE
 from gridmetrics.study import Study, report
 
 
@@ -68,7 +68,7 @@ def available_vre_share(study: Study) -> DataFrame:
 def vre_curtailment_series(study: Study) -> DataFrame:
     """Hourly available and dispatched VRE output and curtailment per region and technology."""
     regions = area_domain(study).where(F.col("has_regions")).select("model", "region")
-    f = study.of("generators", properties=("Available Capacity", "Generation")).where(F.col("category").isin(*VRE))
+    f = study.summed("generators", properties=("Available Capacity", "Generation")).where(F.col("category").isin(*VRE))
     f = f.join(regions, ["model", "region"], "left_semi")
     rows = f.select(
         "model", "region", "category", "timestamp",
@@ -86,7 +86,7 @@ def vre_curtailment_series(study: Study) -> DataFrame:
 @report
 def vre_daily_energy(study: Study) -> DataFrame:
     """Daily available, generated and curtailed VRE energy (GWh)."""
-    f = study.of("generators", properties=("Available Capacity", "Generation")).where(F.col("category").isin(*VRE))
+    f = study.summed("generators", properties=("Available Capacity", "Generation")).where(F.col("category").isin(*VRE))
     f = f.where(F.col("region").isNotNull())
     s = f.groupBy("model", "category", "region", F.to_date("timestamp").alias("day")).agg(
         (_z(sumif(F.col("property") == "Available Capacity")) / 1000.0).alias("available_gwh"),
@@ -150,7 +150,7 @@ def vre_curtailment_rate(study: Study) -> DataFrame:
 @report
 def vre_monthly_capacity_factor(study: Study) -> DataFrame:
     """Monthly VRE energy per MW installed and as true capacity factors."""
-    f = study.of("generators", properties=("Available Capacity", "Generation")).where(F.col("category").isin(*VRE))
+    f = study.summed("generators", properties=("Available Capacity", "Generation")).where(F.col("category").isin(*VRE))
     month = F.last_day("timestamp").alias("month")
     m = f.groupBy("model", "category", month).agg(
         (_z(sumif(F.col("property") == "Generation")) / 1000.0).alias("generation_gwh"),

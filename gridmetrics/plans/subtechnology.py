@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from gridmetrics.functions import sumif
 from gridmetrics.operators.series import dense_keys, dense_sum, domain, duration_curve, lag_difference, with_total
 from gridmetrics.plans import netload, renewables
-from gridmetrics.plans.generation import FLEET, capacity_rows, fleet_annual, generation_series, installed_capacity
-from gridmetrics.settings import OVERALL
+from gridmetrics.plans.generation import capacity_rows, fleet_annual, generation_series, installed_capacity
+from gridmetrics.settings import FLEET, OVERALL
 from gridmetrics.study import Study, report
 
 # Scenarios whose raw name contains this text run co-firing plants on their second fuel.
@@ -26,7 +26,7 @@ def subtechnology_dispatch(study: Study) -> DataFrame:
     per scenario and region.  The system row adds up the regions' columns."""
     known = F.col("region").isNotNull() & F.col("capacity_category").isNotNull()
     present = study.present(*FLEET).where(known).withColumnRenamed("capacity_category", "sub_technology")
-    rows = study.of(*FLEET, properties=("Generation", "Available Capacity")).where(known).select(
+    rows = study.summed(*FLEET, properties=("Generation", "Available Capacity")).where(known).select(
         "model", "region", F.col("capacity_category").alias("sub_technology"), "timestamp",
         F.when(F.col("property") == "Generation", F.col("value")).alias("generation_mw"),
         F.when(F.col("property") == "Available Capacity", F.col("value")).alias("available_mw"))

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from gridmetrics.functions import sumif
 from gridmetrics.operators.series import duration_curve, with_total
 from gridmetrics.plans.base import area_series, net_load_expr, system_series
-from gridmetrics.plans.generation import FLEET
-from gridmetrics.settings import OVERALL
+from gridmetrics.settings import FLEET, OVERALL
 from gridmetrics.study import Study, report
 
 

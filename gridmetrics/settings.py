@@ -11,6 +11,9 @@ VRE = ("Solar", "Wind")
 CONSTRAINED_RE = ("Hydro", "Bioenergy", "Geothermal")
 RE = ("Solar", "Wind", "Hydro", "Bioenergy", "Geothermal", "Marine", "Other")
 
+# Objects that generate.
+FLEET = ("generators", "batteries")
+
 # Generator properties kept from hourly results; other objects keep all.
 GENERATOR_INTERVAL_PROPERTIES = (
     "Available Capacity",

@@ -18,6 +18,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridmetrics.settings import FLEET
 from gridmetrics.sources import facts as _facts
 from gridmetrics.sources.entities import check_entity_index, prepare_entities
 from gridmetrics.sources.prepared import PreparedTables, scenario_versions
@@ -248,25 +249,33 @@ class Study:
 
     def present(self, *objects: str, properties: tuple[str, ...] | None = None) -> DataFrame:
         """Rows of `presence` for some objects (and properties)."""
-        df = self.presence.where(F.col("object").isin(*objects))
-        if properties is not None:
-            df = df.where(F.col("property").isin(*properties))
-        return df
+        return _chosen(self.presence, objects, properties)
 
     def of(self, *objects: str, properties: tuple[str, ...] | None = None, annual: bool = False) -> DataFrame:
         """Clean facts of some objects (and properties), as a filter Catalyst
         pushes into the Parquet scan."""
-        df = self.annual if annual else self.interval
-        df = df.where(F.col("object").isin(*objects))
-        if properties is not None:
-            df = df.where(F.col("property").isin(*properties))
-        return df
+        return _chosen(self.annual if annual else self.interval, objects, properties)
+
+    def summed(self, *objects: str, properties: tuple[str, ...] | None = None) -> DataFrame:
+        """The same hourly facts of generators and batteries, added up over plants of one region,
+        technology and sub-technology: far fewer rows for reports that only add plants up."""
+        return _chosen(self.hourly_sums("plant_sums", _sum_plants), objects, properties)
+
+
+def _chosen(df: DataFrame, objects: Sequence[str], properties: Sequence[str] | None) -> DataFrame:
+    df = df.where(F.col("object").isin(*objects))
+    return df if properties is None else df.where(F.col("property").isin(*properties))
 
 
 def _series(facts: DataFrame) -> DataFrame:
     return facts.select(*[c for c in facts.columns if c not in ("timestamp", "value")]).distinct()
 
 
+def _sum_plants(study: Study) -> DataFrame:
+    keys = ("model", "object", "property", "region", "category", "capacity_category", "timestamp")
+    return study.of(*FLEET).groupBy(*keys).agg(F.sum("value").alias("value"))
+
+
 def report(metric: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Let a report of a study also run as a job: report(study) or report(spark, folder)."""
     @wraps(metric)

@@ -16,6 +16,7 @@ from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,9 @@ from gridmetrics.llm.words import slices, text_bytes
 from gridmetrics.sources.store import stored_in_buckets
 
 SLICE_BYTES = 48 << 20  # the larger, the fewer distinct words for the same text
+PICK_ROWS = 1 << 18
+
+SLICE_BITS = 9  # slices of one task; with a task's number they take the upper half of a place's address
 
 # The split pattern of byte-level vocabularies: contractions, then words, numbers and other
 # characters with at most one space before them, then white space.
@@ -106,11 +110,22 @@ def share_ranks(spark: SparkSession, path: str) -> Broadcast:
     return spark.sparkContext.broadcast(read_ranks(path))
 
 
-def _pick(values: np.ndarray, bounds: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """values[bounds[c]:bounds[c + 1]] for every c in chosen, one after another, and the cuts between them."""
-    lengths = np.diff(bounds)[chosen]
-    cuts = np.concatenate([[0], np.cumsum(lengths)])
-    return values[np.arange(cuts[-1]) + np.repeat(bounds[chosen] - cuts[:-1], lengths)], cuts
+def _pick(
+    values: np.ndarray, starts: np.ndarray, lengths: np.ndarray, chosen: np.ndarray, stops: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The runs values[starts[c]:starts[c] + lengths[c]] for every c in chosen, one after another, and how
+    many values come before each stop, a place in chosen."""
+    picked, before, total = [values[:0]], np.zeros(len(stops), np.int64), 0
+    for at in range(0, len(chosen), PICK_ROWS):  # the places of all values at once would take many times their bytes
+        some = chosen[at:at + PICK_ROWS]
+        cuts = np.concatenate([[0], np.cumsum(lengths[some])])
+        index = np.repeat(starts[some] - cuts[:-1], lengths[some])
+        index += np.arange(cuts[-1])
+        picked.append(values[index])
+        inside = slice(*np.searchsorted(stops, [at, at + len(some)], side="right"))
+        before[inside] = total + cuts[stops[inside] - at]
+        total += cuts[-1]
+    return np.concatenate(picked), before
 
 
 def _pack(places: np.ndarray) -> bytes:
@@ -120,17 +135,20 @@ def _pack(places: np.ndarray) -> bytes:
 
 def _unpack(packed: bytes, n: int) -> np.ndarray:
     planes = np.frombuffer(pa.Codec("zstd").decompress(packed, 4 * n, asbytes=True), np.uint8).reshape(4, n)
-    return np.ascontiguousarray(planes.T).view("<u4").ravel().astype(np.int64)
+    return np.ascontiguousarray(planes.T).view("<u4").ravel()
 
 
 def _slice_row(key: int, ids: list[pa.Array], places: list[np.ndarray], known: dict[str, int]) -> pa.RecordBatch:
     """One row for a slice of texts: its key, the texts' ids and numbers of words, the place of every
-    word in the list of distinct ones, and that list, frequent words first."""
-    every = np.concatenate(places)
-    order = np.argsort(-np.bincount(every, minlength=len(known)), kind="stable")
-    rank = np.empty_like(order)
-    rank[order] = np.arange(len(order))
-    words = np.array([w.encode() for w in known], object)[order]
+    word in the list of distinct ones, and that list.
+
+    Frequent words come first, those about as frequent in alphabetical order: both lists compress best so."""
+    every, words = np.concatenate(places), np.array([w.encode() for w in known], object)
+    order = np.argsort(words)
+    order = order[np.argsort(-np.frexp(np.bincount(every, minlength=len(known)))[1][order], kind="stable")]
+    rank = np.empty(len(order), np.uint32)
+    rank[order] = np.arange(len(order), dtype=np.uint32)
+    words = words[order]
     ids = pa.concat_arrays(ids)
     return pa.RecordBatch.from_arrays([
         pa.array([key], pa.int64()), pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids),
@@ -139,19 +157,20 @@ def _slice_row(key: int, ids: list[pa.Array], places: list[np.ndarray], known: d
         ["slice", "ids", "counts", "places", "words"])
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut(batches: Iterator[pa.RecordBatch], slice_bytes: int) -> Iterator[pa.RecordBatch]:
     """Number the words of a task's texts, slice by slice."""
-    key = TaskContext.get().partitionId() << 32
+    key = TaskContext.get().partitionId() << SLICE_BITS
     ids, places, known, size = [], [], {}, 0
-    for batch in slices(batches, limit=SLICE_BYTES // 8):
+    for batch in slices(batches, limit=slice_bytes // 8):
         for text in batch.column("text"):
             words = split_text(text.as_py())
             places.append(np.fromiter((known.setdefault(w, len(known)) for w in words), np.uint32, len(words)))
         ids.append(batch.column("id"))
         size += batch.column("text").nbytes
-        if size >= SLICE_BYTES:
-            yield _slice_row(key, ids, places, known)
-            key, ids, places, known, size = key + 1, [], [], {}, 0
+        if size >= slice_bytes:
+            row = _slice_row(key, ids, places, known)
+            key, ids, places, known, size = key + 1, [], [], {}, 0  # let go before the row is sent
+            yield row
     if ids:
         yield _slice_row(key, ids, places, known)
 
@@ -162,7 +181,8 @@ def _width(ranks: Broadcast) -> np.dtype:
 
 
 def _merge_words(batches: Iterator[pa.RecordBatch], ranks: Broadcast) -> Iterator[pa.RecordBatch]:
-    """Replace words, which come in order, by their token ids, merging each distinct word once."""
+    """Replace words, which come in order, by their place in the slice and token ids, merging each
+    distinct word once."""
     width = _width(ranks)
     last: dict[bytes, bytes] = {}
     for batch in batches:
@@ -172,25 +192,32 @@ def _merge_words(batches: Iterator[pa.RecordBatch], ranks: Broadcast) -> Iterato
         distinct = words.dictionary.to_pylist()
         tokens = [last[w] if w in last else np.array(merge(w, ranks.value), width).tobytes() for w in distinct]
         last = {batch.column("word")[-1].as_py(): tokens[words.indices[-1].as_py()]}
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("slice"), batch.column("place"), pa.array(tokens, pa.binary()).take(words.indices)], ["slice", "place", "tokens"])
+        address = batch.column("address").to_numpy()
+        place = pa.py_buffer(address.astype("<u4").tobytes())  # the lower half
+        place = pa.FixedSizeBinaryArray.from_buffers(pa.binary(4), len(address), [None, place]).cast(pa.binary())
+        placed = pc.binary_join_element_wise(place, pa.array(tokens, pa.binary()).take(words.indices), b"")
+        yield pa.RecordBatch.from_arrays([pa.array(address >> 32), placed], ["slice", "placed"])
 
 
 def _lay_out(texts: pa.Table, words: pa.Table, ranks: Broadcast) -> pa.Table:
     """The token ids of one slice's texts, from its places and the ids of its distinct words."""
     ids, counts = texts.column("ids").combine_chunks().flatten(), texts.column("counts").combine_chunks().flatten().to_numpy()
     places, width = _unpack(texts.column("places")[0].as_py(), int(counts.sum())), _width(ranks)
-    words = words.sort_by("place").column("tokens").combine_chunks()
-    data, bounds = text_bytes(words)
-    if len(words) <= places.max(initial=0) and len(places):
+    data, bounds = text_bytes(words.column("placed").combine_chunks())
+    place = np.frombuffer(data[bounds[:-1, None] + np.arange(4)].tobytes(), "<u4")
+    if len(places) and len(place) <= places.max():
         raise RuntimeError("a slice lacks words")
-    tokens, cuts = _pick(np.frombuffer(data.tobytes(), width), bounds // width.itemsize, places)
-    ends = cuts[np.concatenate([[0], np.cumsum(counts)])]
+    order = np.argsort(place)
+    starts, lengths = bounds[:-1][order] + 4, np.diff(bounds)[order] - 4
+    tokens, ends = _pick(
+        np.frombuffer(data.tobytes(), width), starts // width.itemsize, lengths // width.itemsize, places, np.concatenate([[0], np.cumsum(counts)]))
     packed_ids = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(ends * 4), pa.py_buffer(tokens.astype("<u4"))])
     return pa.table({"id": ids, "n_tokens": np.diff(ends), "tokens": packed_ids.cast(pa.binary())})
 
 
-def encode_by_distinct_words(docs: DataFrame, ranks: Broadcast, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def encode_by_distinct_words(
+    docs: DataFrame, ranks: Broadcast, id_column: str = "doc_id", text_column: str = "text", slice_bytes: int = SLICE_BYTES
+) -> DataFrame:
     """(id, n_tokens, tokens) for every row of docs; tokens packs each id as 4 bytes, lowest first.
 
     ranks comes from share_ranks.  Special tokens written out in a text are ordinary text.
@@ -199,10 +226,11 @@ def encode_by_distinct_words(docs: DataFrame, ranks: Broadcast, id_column: str =
     id_type = docs.schema[id_column].dataType.simpleString()
     texts = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     cut = stored_in_buckets(texts.mapInArrow(
-        _cut, f"slice long, ids array<{id_type}>, counts array<long>, places binary, words array<binary>"), "slices", "slice")
-    words = cut.select("slice", F.posexplode("words").alias("place", "word"))
+        partial(_cut, slice_bytes=slice_bytes), f"slice long, ids array<{id_type}>, counts array<long>, places binary, words array<binary>"), "slices", "slice")
+    words = cut.select("slice", F.posexplode("words").alias("place", "word")).select(
+        F.shiftleft("slice", 32).bitwiseOR(F.col("place").cast("long")).alias("address"), "word")
     merged = words.repartition("word").sortWithinPartitions("word").mapInArrow(
-        partial(_merge_words, ranks=ranks), "slice long, place int, tokens binary")
+        partial(_merge_words, ranks=ranks), "slice long, placed binary")
     return (
         cut.select("slice", "ids", "counts", "places").groupBy("slice").cogroup(merged.groupBy("slice"))
         .applyInArrow(lambda texts, words: _lay_out(texts, words, ranks), f"id {id_type}, n_tokens long, tokens binary").withColumnRenamed("id", id_column))
@@ -212,13 +240,13 @@ def _pieces(batches: Iterator[pa.RecordBatch], ranks: Broadcast) -> Iterator[pa.
     table = [b""] * (max(ranks.value.values(), default=-1) + 1)
     for piece, rank in ranks.value.items():
         table[rank] = piece
-    piece_bytes = np.frombuffer(b"".join(table), np.uint8)
-    piece_bounds = np.concatenate([[0], np.cumsum([len(p) for p in table])]).astype(np.int64)
+    piece_bytes, lengths = np.frombuffer(b"".join(table), np.uint8), np.array([len(p) for p in table], np.int64)
+    starts = np.cumsum(lengths) - lengths
     for batch in slices(batches, "tokens"):
         data, bounds = text_bytes(batch.column("tokens"))
-        text, cuts = _pick(piece_bytes, piece_bounds, np.frombuffer(data.tobytes(), "<u4").astype(np.int64))
+        text, ends = _pick(piece_bytes, starts, lengths, np.frombuffer(data.tobytes(), "<u4"), bounds // 4)
         decoded = pa.LargeBinaryArray.from_buffers(
-            pa.large_binary(), batch.num_rows, [None, pa.py_buffer(cuts[bounds // 4]), pa.py_buffer(text)]).cast(pa.binary())
+            pa.large_binary(), batch.num_rows, [None, pa.py_buffer(ends), pa.py_buffer(text)]).cast(pa.binary())
         yield pa.RecordBatch.from_arrays([batch.column("row"), decoded], ["row", "decoded"])
 
 

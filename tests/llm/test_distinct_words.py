@@ -22,11 +22,12 @@ def _library(ranks: dict[bytes, int]):
     return tiktoken.Encoding("test", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
-def test_same_ids_as_the_library_and_back(spark, ranks_file):
+@pytest.mark.parametrize("slice_bytes", [1 << 25, 4000])
+def test_same_ids_as_the_library_and_back(spark, ranks_file, slice_bytes):
     rng = random.Random(3)  # deliberately odd texts, made up for the test
     rows = ODD + [(i, "".join(rng.choice(PIECES) for _ in range(rng.randrange(1, 60)))) for i in range(800)] + [(1000, "ab" * 3000)] * 2
     docs, ranks = documents(spark, rows), share_ranks(spark, ranks_file)
-    encoded = encode_by_distinct_words(docs.withColumn("tokens", docs.text).withColumn("slice", docs.doc_id), ranks)
+    encoded = encode_by_distinct_words(docs.withColumn("tokens", docs.text).withColumn("slice", docs.doc_id), ranks, slice_bytes=slice_bytes)
     library = _library(read_ranks(ranks_file))
     found = sorted((r.doc_id or -1, r.n_tokens, np.frombuffer(r.tokens, "<u4").tolist()) for r in encoded.collect())
     wanted = [library.encode_ordinary(t or "") for _, t in rows]

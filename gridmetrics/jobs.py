@@ -107,6 +107,17 @@ from gridmetrics.plans.netload import (
     peak_ramps,
     ramp_duration_curves,
 )
+from gridmetrics.plans.operation import (
+    battery_operation,
+    capture_prices,
+    consumption_co2_intensity,
+    line_congestion,
+    mixed_resolution_energy,
+    reconcile_interval_with_annual,
+    reliability_indices,
+    representative_days,
+    shortage_day_dispatch,
+)
 from gridmetrics.plans.preparation import prepare_study
 from gridmetrics.plans.renewables import (
     available_vre_share,

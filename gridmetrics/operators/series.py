@@ -125,6 +125,11 @@ def numbered(df: DataFrame, keys: Sequence[str], order: Sequence[Column], by: st
     return in_ranges(df, keys, by, ranges, descending).withColumn(name, F.get("_starts", F.col("_range")) + place)
 
 
+def in_order(df: DataFrame, keys: Sequence[str], name: str, ranges: int = 1) -> DataFrame:
+    """df with the place of each row in its series by time, from 0."""
+    return numbered(df, keys, [F.col("timestamp")], "timestamp", ranges, name).select(*df.columns, name)
+
+
 def duration_curve(
     df: DataFrame, keys: Sequence[str], value: str, order_ts: str | None = "timestamp", rank: str = "rank", ranges: int = 1
 ) -> DataFrame:

@@ -133,27 +133,29 @@ def with_attributes(stored: DataFrame, entities: DataFrame) -> DataFrame:
 
 
 def filtered_interval(
-    raw: DataFrame, entities: DataFrame, scenarios: DataFrame, indexed: bool = True
+    raw: DataFrame, entities: DataFrame, scenarios: DataFrame, indexed: bool = True, leap_day: bool = False
 ) -> DataFrame:
     """Raw hourly rows that pass every row rule (allow-list, 29 February,
     phase, entity index), before de-duplication.  Only filters and joins with
     small tables.  A (scenario, entity, property, period) has a clean
     fact exactly when it has a row here."""
     not_listed = (F.col("object") == "generators") & ~F.col("property").isin(*GENERATOR_INTERVAL_PROPERTIES)
-    f = raw.where(~not_listed).where(~feb29("timestamp"))
-    f = _keep_phase(f, scenarios)
+    f = raw.where(~not_listed)
+    f = _keep_phase(f if leap_day else f.where(~feb29("timestamp")), scenarios)
     return f.join(_entity_keys(entities), ["object", "name"], "left_semi" if indexed else "left_anti")
 
 
 def enriched_interval(
-    raw: DataFrame, entities: DataFrame, scenarios: DataFrame, indexed: bool = True
+    raw: DataFrame, entities: DataFrame, scenarios: DataFrame, indexed: bool = True, leap_day: bool = False, as_exported: bool = False
 ) -> DataFrame:
     """Clean hourly facts with every entity attribute attached.
 
+    `leap_day` keeps 29 February, `as_exported` the unit of battery capacities (MWh).
+
     With `indexed=False` it returns instead the cleaned facts of entities
     missing from the index (such as foreign regions), without attributes.
     """
-    f = _relabel(filtered_interval(raw, entities, scenarios, indexed), scenarios)
+    f = _relabel(filtered_interval(raw, entities, scenarios, indexed, leap_day), scenarios)
     key = ["scenario", "model", "object", "name", "property", "timestamp"]
     f = f.select(*key, "band", nan_to_null("value").alias("value"))
     # One shuffle by period; both aggregations below stay partition-local, and so do later sums per period.
@@ -161,7 +163,7 @@ def enriched_interval(
     if not indexed:
         return f
     f = _attach(f, entities)
-    return _battery_power(f)
+    return f if as_exported else _battery_power(f)
 
 
 def interval_grid(raw: DataFrame, entities: DataFrame, scenarios: DataFrame) -> DataFrame:

@@ -165,18 +165,11 @@ from gridmetrics.plans.validation import (
 from gridmetrics.sources import archive
 from gridmetrics.sources import facts as _facts
 from gridmetrics.sources import store
-from gridmetrics.sources.entities import check_entity_index
 from gridmetrics.sources.tables import read_table, table_path
 from gridmetrics.streaming import ingest as streaming
 from gridmetrics.study import Study
 
 
-def _study(spark: SparkSession, folder: str, also_loaded: DataFrame | None = None) -> Study:
-    study = Study.open(spark, folder, validate=False, also_loaded=also_loaded)
-    check_entity_index(study.entities)
-    return study
-
-
 def _exported(study: Study, name: str) -> DataFrame:
     """Every scenario of an export's fact table, with clean facts or without."""
     return study.scenarios(name).select(F.col("raw_model").alias(store.PARTITION))
@@ -194,7 +187,7 @@ def store_interval_results(study: Study, dest: str, review: str) -> None:
     _require_match(study.presence, "hourly")
     scenarios = study.scenarios("interval_results")
     scenarios.where("label_shared").select("raw_model", "alias_label").write.mode("overwrite").parquet(f"{review}/alias_collisions")
-    _facts.unmatched_entities(study.table("interval_results"), study.entities, scenarios).write.mode("overwrite").parquet(f"{review}/unmatched")
+    study.unmatched("interval_results").write.mode("overwrite").parquet(f"{review}/unmatched")
     store.store_facts(study.interval, dest, _facts.INTERVAL_COLUMNS, _exported(study, "interval_results"))
 
 
@@ -202,8 +195,7 @@ def store_annual_results(study: Study, dest: str, review: str) -> None:
     """Write the clean annual fact table partitioned by scenario and the
     entities missing from the index."""
     _require_match(study.annual, "annual")
-    _facts.unmatched_entities(study.table("annual_results"), study.entities, study.scenarios("annual_results")).write.mode(
-        "overwrite").parquet(f"{review}/unmatched")
+    study.unmatched("annual_results").write.mode("overwrite").parquet(f"{review}/unmatched")
     store.store_facts(study.annual, dest, _facts.ANNUAL_COLUMNS, _exported(study, "annual_results"))
 
 
@@ -212,15 +204,14 @@ def store_relation_results(study: Study, dest: str, review: str) -> None:
     and the children missing from the index."""
     names = ("interval_relations", "annual_relations")
     for name in names:
-        _facts.unmatched_children(study.table(name), study.entities, study.scenarios(name)).write.mode(
-            "overwrite").parquet(f"{review}/{name}_unmatched")
+        study.unmatched(name).write.mode("overwrite").parquet(f"{review}/{name}_unmatched")
     relations = study.interval_relations.unionByName(study.annual_relations)
     store.store_facts(relations, dest, _facts.RELATION_COLUMNS, _exported(study, names[0]).union(_exported(study, names[1])))
 
 
 def ingest_interval_results(spark: SparkSession, folder: str, dest: str | None = None) -> DataFrame:
     """Clean and store the hourly fact table; returns the stored table."""
-    study = _study(spark, folder)
+    study = Study.open(spark, folder)
     dest = dest or store.shared_folder(spark, "interval_facts")
     store_interval_results(study, dest, dest + "_review")
     return store.read_stored(spark, dest, _facts.INTERVAL_COLUMNS, study.interval)
@@ -228,7 +219,7 @@ def ingest_interval_results(spark: SparkSession, folder: str, dest: str | None =
 
 def ingest_annual_results(spark: SparkSession, folder: str, dest: str | None = None) -> DataFrame:
     """Clean and store the annual fact table; returns the stored table."""
-    study = _study(spark, folder)
+    study = Study.open(spark, folder)
     dest = dest or store.shared_folder(spark, "annual_facts")
     store_annual_results(study, dest, dest + "_review")
     return store.read_stored(spark, dest, _facts.ANNUAL_COLUMNS, study.annual)
@@ -236,7 +227,7 @@ def ingest_annual_results(spark: SparkSession, folder: str, dest: str | None = N
 
 def ingest_relation_results(spark: SparkSession, folder: str, dest: str | None = None) -> DataFrame:
     """Clean and store reserve-provider and emission relations; returns the stored table."""
-    study = _study(spark, folder)
+    study = Study.open(spark, folder)
     dest = dest or store.shared_folder(spark, "relation_facts")
     store_relation_results(study, dest, dest + "_review")
     return store.read_stored(spark, dest, _facts.RELATION_COLUMNS, study.interval_relations)
@@ -254,7 +245,7 @@ def refresh_scenario_results(
     for path in filter(None, (interval_store, annual_store)):
         names = store.read_facts(spark, path).select(F.col(store.PARTITION).alias("raw_model")).distinct()
         loaded = names if loaded is None else loaded.union(names)
-    study = _study(spark, folder, loaded)
+    study = Study.open(spark, folder, also_loaded=loaded)
     _require_match(study.presence, "hourly")
     first_run = [interval_store is None, annual_store is None]
     interval_store = interval_store or store.shared_folder(spark, "interval_facts")
@@ -268,7 +259,7 @@ def refresh_scenario_results(
 
 
 def _run_stream(spark: SparkSession, folder: str, state: str | None, with_load: bool) -> tuple[Study, dict[str, str]]:
-    study = _study(spark, folder)
+    study = Study.open(spark, folder)
     base = (state or store.shared_folder(spark, "stream")).rstrip("/")
     paths = {k: f"{base}/{k}" for k in ("landing", "facts", "checkpoint", "load")}
     query = streaming.stream_interval_results(

@@ -4,7 +4,7 @@ A fingerprint is a Merkle tree written as text: `root:body`.  The text's section
 after blank lines) hold paragraphs (cut after line breaks), and each has a digest made
 of its parts' digests, up to the root.  Equal roots mean equal texts.  The body keeps,
 per section (;) and paragraph (,), short digests of its phrases: up to PHRASE_WORDS
-words that end with a sentence.  Branches that differ between two bodies locate an
+words that end with a sentence, or pieces of text without spaces, cut after certain characters.  Branches that differ between two bodies locate an
 edit, and the share of common phrases measures likeness.  Only SQL functions are used.
 """
 
@@ -18,7 +18,14 @@ PHRASE_WORDS = 8
 # Every character of a text is in exactly one section, paragraph and phrase.
 SECTION_START = r"(?<=\n\n)(?=[^\n])"
 PARAGRAPH_START = r"(?<=\n)(?=[^\n])"
-PHRASE = rf"\s*+(?:\S++(?<![.!?])\s++){{0,{PHRASE_WORDS - 1}}}\S++\s*+"
+# Text without spaces, such as Chinese or encoded data: longer runs than this are no words.
+WORD_CHARS, PIECE_CHARS = 40, 64
+# A piece ends after one of these, wherever it stands: CJK punctuation, a sixteenth of all other
+# characters from U+0E00 on, and some letters and digits.
+CUT = "、。！，？gqxGQX07" + "".join(f"\\x{{{c:X}}}-\\x{{{c + 0x3F:X}}}" for c in range(0x0E00, 0xD800, 0x400))
+_WORD = rf"(?!\S{{{WORD_CHARS + 1}}})\S++"
+_PIECE = rf"(?=\S{{{WORD_CHARS + 1}}})[^\s{CUT}]{{0,{PIECE_CHARS - 1}}}+\S\s*+"
+PHRASE = rf"\s*+(?:{_PIECE}|(?:{_WORD}(?<![.!?])\s++){{0,{PHRASE_WORDS - 1}}}{_WORD}\s*+)"
 
 
 def _paragraphs(section: Column) -> Column:

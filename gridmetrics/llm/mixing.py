@@ -20,7 +20,6 @@ from gridmetrics.sources.store import stored
 
 MAX_RATE = 3
 WEIGHTS = (1, 2, 3)
-STEPS = 40
 TOLERANCE = 1e-6
 GROUP_DOCUMENTS = 2_000
 
@@ -61,9 +60,7 @@ def _multipliers(sizes: DataFrame, targets: DataFrame, max_rate: int) -> DataFra
     state = stored(targets.where("words > 0").select(
         "*", (F.col("words") / F.col("n_docs")).alias("unit"), F.lit(0.0).alias("a"),
         F.lit(-1e9).alias("low"), F.lit(1e9).alias("high"), (F.col("target") < max_rate * F.col("words")).alias("open")), "multipliers")
-    for _ in range(STEPS):
-        if state.where("open").isEmpty():
-            break
+    while not state.where("open").isEmpty():
         rate = _rate(F.col("a"), F.col("size"), F.col("unit"), max_rate)
         slopes = histogram.join(state.where("open"), F.col("of").eqNullSafe(F.col("source"))).groupBy("of").agg(
             F.sum(F.col("n") * F.col("size") * rate).alias("taken"),
@@ -77,10 +74,11 @@ def _multipliers(sizes: DataFrame, targets: DataFrame, max_rate: int) -> DataFra
             .withColumn("left", F.greatest("low", F.col("a") - step)).withColumn("right", F.least("high", F.col("a") + step))
             .withColumn("newton", F.when(F.col("slope") > 0, F.col("a") - F.col("error") / F.nullif(F.col("slope"), F.lit(0.0))))
             .withColumn("newton", F.least(F.greatest("newton", F.col("a") - step), F.col("a") + step))
-            .withColumn("open", F.col("open") & (F.abs("error") > TOLERANCE * F.col("target")))
-            .withColumn("a", F.when(~F.col("open"), F.col("a"))
-                        .when((F.col("newton") > F.col("low")) & (F.col("newton") < F.col("high")), F.col("newton"))
-                        .otherwise((F.col("left") + F.col("right")) / 2)))
+            .withColumn("next", F.when((F.col("newton") > F.col("low")) & (F.col("newton") < F.col("high")), F.col("newton"))
+                        .otherwise((F.col("left") + F.col("right")) / 2))
+            # Done when the words meet the target, or when no number lies between the bounds any more.
+            .withColumn("open", F.col("open") & (F.abs("error") > TOLERANCE * F.col("target")) & (F.col("next") != F.col("a")))
+            .withColumn("a", F.when(F.col("open"), F.col("next")).otherwise(F.col("a"))))
         state = stored(moved.select(*state.columns), "multipliers")
     return state.select("source", "words", "n_docs", "target", "unit", "a")
 

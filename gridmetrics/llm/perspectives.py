@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SYSTEM = "system"
-PART_TURNS = 64
 
 
 def _escaped(text: F.Column) -> F.Column:
@@ -21,7 +20,7 @@ def _escaped(text: F.Column) -> F.Column:
 
 
 def rotate_perspectives(turns: DataFrame, id_column: str = "conv_id", turn_column: str = "turn",
-                        role_column: str = "role", text_column: str = "text") -> DataFrame:
+                        role_column: str = "role", text_column: str = "text", part_turns: int | None = None) -> DataFrame:
     """(id, speaker, part, n_turns, messages, masks, prompt) for every conversation and participant.
 
     messages holds (role, name, text) in turn order; masks is 1 where speaker talks and 0
@@ -31,21 +30,24 @@ def rotate_perspectives(turns: DataFrame, id_column: str = "conv_id", turn_colum
     Null texts are empty messages.  Rows without a conversation id or turn number are left out,
     since they have no place.
 
-    A conversation is rendered in parts of PART_TURNS turn numbers, so that no task gathers
-    one of unbounded length.  Every participant gets every part, also those in which they are
-    silent.  A part's messages open with the system turns of all earlier parts; n_turns counts
-    only its own turns, which come last, so these in order of part are the whole rendering.
+    Every participant gets the whole dialogue, as part 0.  With part_turns it comes in parts of
+    that many turn numbers, for dialogues too long for one row: also those in which the speaker is
+    silent.  A part's messages then open with the system turns of all earlier parts; n_turns
+    counts only its own turns, which come last, so these in order of part are the whole rendering.
     """
+    def part(turn: F.Column) -> F.Column:
+        return F.floor(turn / part_turns) if part_turns else F.lit(0).cast("long")
+
     rows = turns.select(
         F.col(id_column).alias("id"), F.col(turn_column).alias("turn"),
         F.coalesce(F.col(role_column), F.lit("unknown")).alias("name"), F.coalesce(F.col(text_column), F.lit("")).alias("text"),
-    ).where("id is not null and turn is not null").distinct().withColumn("part", F.floor(F.col("turn") / PART_TURNS))
+    ).where("id is not null and turn is not null").distinct().withColumn("part", part(F.col("turn")))
     parts = rows.groupBy("id", "part").agg(
         F.array_sort(F.collect_list(F.struct("turn", "name", "text"))).alias("said"))
     shared = rows.groupBy("id").agg(
         F.array_sort(F.collect_set(F.when(F.col("name") != SYSTEM, F.col("name")))).alias("speakers"),
         F.array_sort(F.collect_list(F.when(F.col("name") == SYSTEM, F.struct("turn", "name", "text")))).alias("instructions"))
-    earlier = F.filter("instructions", lambda t: F.floor(t["turn"] / PART_TURNS) < F.col("part"))
+    earlier = F.filter("instructions", lambda t: part(t["turn"]) < F.col("part"))
 
     def message(t: F.Column) -> F.Column:
         role = F.when(t["name"] == SYSTEM, SYSTEM).when(t["name"] == F.col("speaker"), "assistant").otherwise("user")

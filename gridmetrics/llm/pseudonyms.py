@@ -9,7 +9,7 @@ the other half.  Only SQL functions are used.
 ==============  =====================================================================
 card numbers    13 to 19 digits with a valid checksum; all but the last are permuted, the
                 last makes the checksum valid again.  Other long numbers stay
-phone numbers   permuted digits behind an unchanged country code
+phone numbers   permuted digits behind an unchanged country code, in any notation
 identity        000-00-0000 with permuted digits
 numbers
 IPv4 addresses  permuted bytes
@@ -32,7 +32,7 @@ ROUNDS = 8
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)*\.[A-Za-z]{2,}+",
     "secret": r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?![0-9A-Za-z])",
-    "address": r"(?<![0-9.])(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?![0-9]|\.[0-9])",
+    "address": r"(?<![0-9.])(?<![Vv])(?<![Vv]ersion )(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?![0-9]|\.[0-9])",
     "day": r"(?<![0-9./-])(?:(?:19|20)[0-9]{2}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}([./])[0-9]{1,2}\1(?:19|20)[0-9]{2})(?![0-9]|[./-][0-9])",
     "identity": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
     "phone": r"(?<![0-9A-Za-z])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9A-Za-z])|\+[0-9]{1,3}(?:[ .-]?[0-9]){8,12}(?![0-9A-Za-z])",
@@ -95,15 +95,24 @@ def _pattern(text: str) -> str:
             f"transform(array({_card_numbers(text)}), cards -> if(size(cards) = 0, {others}, {with_cards}))[0], {others})")
 
 
+def _in_places(m: str, digits: str) -> str:
+    """SQL that writes digits, as many as m has, in the places of m's own."""
+    places = f"filter(split({m}, ''), c -> c <> '')"
+    return (f"transform(array({digits}), q -> array_join(transform({places}, (c, i) -> if(c rlike '^[0-9]$', "
+            f"substring(q, 1 + size(filter(slice({places}, 1, i), b -> b rlike '^[0-9]$')), 1), c)), ''))[0]")
+
+
+def _phone(m: str, key: str) -> str:
+    """Permute the digits after the country code; how they are grouped has no part in it."""
+    return _in_places(m, _characters(f"regexp_replace({m}, '[^0-9]', '')", key, "phone"))
+
+
 def _card(m: str, key: str) -> str:
     """Permute all digits but the last; the last one brings back the checksum."""
     plain = f"regexp_replace({m}, '[^0-9]', '')"
     body = _characters(f"substring({plain}, 1, length({plain}) - 1)", key, "card")
     restored = f"concat(p, string(pmod({_checksum(plain)} - {_checksum('concat(p, 0)')}, 10)))"
-    digits = f"transform(array({body}), p -> {restored})[0]"
-    places = f"filter(split({m}, ''), c -> c <> '')"
-    return (f"transform(array({digits}), q -> array_join(transform({places}, (c, i) -> if(c rlike '^[0-9]$', "
-            f"substring(q, 1 + size(filter(slice({places}, 1, i), b -> b rlike '^[0-9]$')), 1), c)), ''))[0]")
+    return _in_places(m, f"transform(array({body}), p -> {restored})[0]")
 
 
 def _day(m: str, key: str) -> str:
@@ -136,7 +145,7 @@ def _pseudonym(m: str, key: str) -> str:
         when {m} rlike {full("address")} then array_join(transform({octets}, e -> string(e.v)), '.')
         when {m} rlike {full("day")} then {_day(m, key)}
         when {m} rlike {full("identity")} then {_characters(m, key, "identity")}
-        when {m} rlike {full("phone")} then concat({country}, {_characters(f"substring({m}, length({country}) + 1)", key, "phone")})
+        when {m} rlike {full("phone")} then concat({country}, {_phone(f"substring({m}, length({country}) + 1)", key)})
         else {_card(m, key)} end"""
 
 

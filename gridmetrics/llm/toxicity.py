@@ -31,7 +31,6 @@ from pyspark.sql import functions as F
 from gridmetrics.llm.words import Words, first_of_each, slices, span_hashes, split_words
 
 TRAINING_TEXTS = 30_000   # labelled texts that the lexicon and the curve are learned from, at most (about)
-LEXICON_TERMS = 20_000    # word beginnings taken over from the counts, at most
 BEGINNINGS = range(3, 13)  # lengths in bytes
 
 # Small closed word classes, in English, German, French and Spanish.
@@ -199,7 +198,7 @@ def _learn_lexicon(texts: DataFrame) -> dict[int, tuple[np.ndarray, np.ndarray]]
     surplus = F.col("toxic") * F.log(share / rate) + F.when(
         F.col("clean") > 0, F.col("clean") * F.log((1 - share) / (1 - rate))).otherwise(0.0)
     found = counts.where((F.col("toxic") >= 3) & (share > 0.9)).withColumn("surplus", surplus).where(
-        F.col("surplus") > math.log(totals["n"])).orderBy(F.desc("surplus"), "length", "key").limit(LEXICON_TERMS).toPandas()
+        F.col("surplus") > math.log(totals["n"])).orderBy(F.desc("surplus"), "length", "key").toPandas()  # bounded by the training texts
     # Of a chain of beginnings that occur in practically the same texts, the longest says it best.
     best = {(r.length, r.key): r for r in found.itertuples()}
     replaced = {(r.length - 1, r.parent) for r in found.itertuples()

@@ -1,5 +1,8 @@
 from __future__ import annotations
 
+import random
+import string
+
 from pyspark.sql import functions as F
 
 from gridmetrics.llm.fingerprints import changed_paragraphs, fingerprint, likeness
@@ -29,6 +32,14 @@ def test_likeness_grows_with_what_two_texts_share(spark):
     assert scores == sorted(scores) and scores[0] < 0.3 and scores[-1] == 1
 
 
+def test_texts_without_spaces(spark):
+    rng = random.Random(6)  # made-up characters, no real text
+    han, base64 = ("".join(rng.choice(a) for _ in range(1200)) for a in ([chr(c) for c in range(0x4E00, 0x9FA0)], string.ascii_letters + string.digits))
+    for text in (han, base64):
+        start, inside, other = compared(spark, [(text[:1000], text[:900] + text[1100:]), (text[:1000], text[:500] + "x" + text[500:1000]), (text[:500], text[600:1100])])
+        assert start.like > 0.8 and inside.like > 0.9 and other.like < 0.1
+
+
 def test_odd_rows(spark):
     docs = documents(spark, ODD + ODD).withColumn("print", fingerprint(F.col("text")))
     found = docs.select("doc_id", "text", "print").distinct().collect()

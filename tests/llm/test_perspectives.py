@@ -1,12 +1,13 @@
 from __future__ import annotations
 
-from gridmetrics.llm.perspectives import PART_TURNS, rotate_perspectives
+from gridmetrics.llm.perspectives import rotate_perspectives
 
 SCHEMA = "conv_id long, turn long, role string, text string, speaker string, id string, part int"
+PART_TURNS = 64
 
 
-def rotated(spark, rows: list[tuple]):
-    return rotate_perspectives(spark.createDataFrame([(*r, "s", "i", 3) for r in rows], SCHEMA).repartition(3))
+def rotated(spark, rows: list[tuple], part_turns: int | None = None):
+    return rotate_perspectives(spark.createDataFrame([(*r, "s", "i", 3) for r in rows], SCHEMA).repartition(3), part_turns=part_turns)
 
 
 def test_everyone_is_the_assistant_once(spark):
@@ -21,8 +22,20 @@ def test_everyone_is_the_assistant_once(spark):
     assert "<|im_start|>user name=Bo_Li\nHello<|im_end|>" in prompt
 
 
-def test_long_dialogues_come_in_parts(spark):
-    found = rotated(spark, [(1, t, "ab"[t % 2], str(t)) for t in range(2 * PART_TURNS + 1)]).collect()
+def test_long_dialogues_stay_whole(spark):
+    # Every speaker's rendering against one built turn by turn, for a made-up dialogue of 200 turns.
+    rows = [(1, t, "system" if t == 90 else ["Ann", "Bo", "Cy"][t * t % 3], f"turn {t}") for t in range(200)]
+    found = {r.speaker: r for r in rotated(spark, rows).collect()}
+    speakers = {name for _, _, name, _ in rows} - {"system"}
+    assert set(found) == speakers
+    for speaker in speakers:
+        wanted = [("system" if n == "system" else "assistant" if n == speaker else "user", n if n not in ("system", speaker) else None, text) for _, _, n, text in rows]
+        assert [tuple(m) for m in found[speaker].messages] == wanted and found[speaker].n_turns == 200
+        assert found[speaker].masks == [int(role == "assistant") for role, _, _ in wanted]
+
+
+def test_long_dialogues_can_come_in_parts(spark):
+    found = rotated(spark, [(1, t, "ab"[t % 2], str(t)) for t in range(2 * PART_TURNS + 1)], PART_TURNS).collect()
     assert sorted((r.part, r.speaker, r.n_turns) for r in found) == [(0, "a", 64), (0, "b", 64), (1, "a", 64), (1, "b", 64), (2, "a", 1), (2, "b", 1)]
 
 
@@ -30,7 +43,7 @@ def test_parts_give_the_whole_rendering(spark):
     # A made-up dialogue: "late" speaks in the last part only, a second system turn comes in the middle one.
     names = {0: "system", PART_TURNS + 5: "system", 2 * PART_TURNS: "late"}
     rows = [(1, t, names.get(t, "ab"[t % 2]), str(t)) for t in range(2 * PART_TURNS + 1)]
-    found = sorted(rotated(spark, rows).collect(), key=lambda r: r.part)
+    found = sorted(rotated(spark, rows, PART_TURNS).collect(), key=lambda r: r.part)
     for speaker in ("a", "b", "late"):
         own = [r for r in found if r.speaker == speaker]
         whole = [m for r in own for m in r.messages[-r.n_turns:]]

@@ -61,6 +61,19 @@ def test_only_valid_card_numbers_are_replaced(spark):
     assert new[5] == f"{spaced} 123" and new[6] == f"No 12345 {spaced}"
 
 
+def test_one_phone_number_keeps_one_pseudonym(spark):
+    notations = ["555-123-4567", "(555) 123-4567", "555.123.4567", "+1 555-123-4567", "+1 (555) 123 4567", "+15551234567"]
+    new = replaced(spark, {**dict(enumerate(notations)), 99: "555-123-4568"})
+    digits = {i: re.sub("[^0-9]", "", t)[-10:] for i, t in new.items()}
+    assert len({digits[i] for i in range(len(notations))}) == 1 and digits[0] != digits[99] and digits[0] != "5551234567"
+    assert [re.sub("[0-9]", "0", new[i]) for i in range(6)] == [re.sub("[0-9]", "0", t) for t in notations] and new[3].startswith("+1 ")
+
+
+def test_version_numbers_are_no_addresses(spark):
+    new = replaced(spark, {1: "version 10.2.3.4 and v10.2.3.4", 2: "host 10.2.3.4"})
+    assert new[1] == "version 10.2.3.4 and v10.2.3.4" and new[2] != "host 10.2.3.4"
+
+
 def test_different_values_never_meet(spark):
     days = [date(1900, 1, 1) + timedelta(d) for d in range(0, 73049, 7)]
     texts = {i: f"{d} {i:03d}-00-{i % 10000:04d} 10.0.{i // 256}.{i % 256}" for i, d in enumerate(days[:1000])}

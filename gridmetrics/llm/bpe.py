@@ -12,6 +12,7 @@ import os
 import re
 import tempfile
 import unicodedata
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache, partial
 
@@ -27,6 +28,7 @@ from gridmetrics.llm.lexicon import Lexicon, compile_lexicon, open_lexicon, save
 from gridmetrics.llm.words import slices, span_hashes, text_bytes
 
 SLICE_BYTES = 1 << 20  # a text's tokens and their places take many times its bytes
+FREQUENT_WORDS = 30_000  # words of the corpus that the automaton holds; all others are merged to the same ids
 
 # The split pattern of byte-level vocabularies: contractions, then words, numbers and other
 # characters with at most one space before them, then white space.
@@ -76,13 +78,19 @@ def _gather(values: np.ndarray, bounds: np.ndarray, chosen: np.ndarray) -> tuple
     return values[places], ends
 
 
-def encode_slice(texts: pa.Array, lexicon: Lexicon) -> tuple[np.ndarray, np.ndarray]:
-    """All token ids of the texts, one after another, and where each text's ids end."""
-    data, bounds = text_bytes(texts)
+def _distinct_units(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Where units start and end, one place and the number of times of each distinct unit, and which one each is."""
     starts = _unit_starts(data, bounds)
     ends = np.append(starts[1:], len(data))
     hashes = span_hashes(data.astype(np.uint64) + np.uint64(1), starts, ends)
-    _, sample, unit_of = np.unique(hashes, return_index=True, return_inverse=True)
+    _, sample, unit_of, times = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
+    return starts, ends, sample, times, unit_of
+
+
+def encode_slice(texts: pa.Array, lexicon: Lexicon) -> tuple[np.ndarray, np.ndarray]:
+    """All token ids of the texts, one after another, and where each text's ids end."""
+    data, bounds = text_bytes(texts)
+    starts, ends, sample, _, unit_of = _distinct_units(data, bounds)
 
     numbers: dict[bytes, int] = {}
     special = re.compile("(" + "|".join(map(re.escape, lexicon.special)) + ")") if lexicon.special else None
@@ -134,9 +142,29 @@ def _decode(batches: Iterator[pa.RecordBatch], lexicon: str) -> Iterator[pa.Reco
         yield batch.set_column(at, "text", pa.array(texts, pa.string()))
 
 
-def share_lexicon(spark: SparkSession, vocabulary_file: str) -> str:
-    """Compile a vocabulary and send it to all executors; returns the name they find it by."""
-    tables, special = compile_lexicon(vocabulary_file)
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often words occur in units that a slice of texts holds more than once."""
+    for batch in slices(batches):
+        data, bounds = text_bytes(batch.column("text"))
+        starts, ends, sample, times, _ = _distinct_units(data, bounds)
+        raw, counts = data.tobytes(), Counter()
+        for k in np.flatnonzero(times > 1).tolist():
+            for word in split_unit(raw[starts[sample[k]]:ends[sample[k]]].decode()):
+                counts[word] += int(times[k])
+        yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())], ["word", "n"])
+
+
+def frequent_words(docs: DataFrame, text_column: str = "text", most: int = FREQUENT_WORDS) -> tuple[str, ...]:
+    """The words that texts repeat most, for the lexicon: they save merging and change no id."""
+    counts = docs.select(F.col(text_column).alias("text")).where("text is not null").mapInArrow(_count_words, "word string, n long")
+    top = counts.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(most)
+    return tuple(r.word for r in top.select("word").collect())
+
+
+def share_lexicon(spark: SparkSession, vocabulary_file: str, words: tuple[str, ...] = ()) -> str:
+    """Compile a vocabulary, with the frequent words of a corpus, and send it to all executors; returns the
+    name they find it by."""
+    tables, special = compile_lexicon(vocabulary_file, words)
     handle, path = tempfile.mkstemp(prefix="lexicon-", suffix=".bin")
     os.close(handle)
     save_lexicon(path, tables, special)

@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmetrics.llm.bpe import decode_ids, encode_texts, share_lexicon
+from gridmetrics.llm.bpe import decode_ids, encode_texts, frequent_words, share_lexicon
 from gridmetrics.llm.distinct_words import decode_tokens, encode_by_distinct_words, share_ranks
 from gridmetrics.llm.filter_audit import audit_filters
 from gridmetrics.llm.main_text import extract_main_text
@@ -55,8 +55,9 @@ def byte_pair_tokens(spark: SparkSession, folder: str, vocabulary_file: str | No
     """Every document encoded with a byte-level vocabulary and decoded again, as digests.
 
     The vocabulary defaults to byte_bpe_50k.json in the folder that TOKENIZER_DIR names."""
-    lexicon = share_lexicon(spark, vocabulary_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    encoded = encode_texts(table(spark, folder, "documents"), lexicon)
+    docs = table(spark, folder, "documents")
+    lexicon = share_lexicon(spark, vocabulary_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), frequent_words(docs))
+    encoded = encode_texts(docs, lexicon)
     digests = encoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), "ids")
     return decode_ids(digests, lexicon).select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
 

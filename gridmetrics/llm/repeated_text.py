@@ -139,16 +139,15 @@ def _remove(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Recor
         codes = source.dictionary_encode().indices.to_numpy(zero_copy_only=False)
         start, end = at + words.first[text], at + words.first[text] + n - 1 + window
 
-        cover = np.zeros(len(words.starts) + 1, np.int64)
-        np.add.at(cover, start, 1)
-        np.subtract.at(cover, end, 1)
-        keep = np.cumsum(cover[:-1]) == 0
-
         # A factor goes on while the next span follows at once in the text and in its source.
         goes_on = np.zeros(len(at), bool)
         goes_on[1:] = (text[1:] == text[:-1]) & (codes[1:] == codes[:-1]) & (at[1:] == at[:-1] + n[:-1]) & (at[1:] - source_at[1:] == at[:-1] - source_at[:-1])
         begins = np.flatnonzero(~goes_on)
         stops = np.append(begins[1:], len(at)) - 1
+        cover = np.zeros(len(words.starts) + 1, np.int64)  # the factors are what is removed
+        np.add.at(cover, start[begins], 1)
+        np.subtract.at(cover, end[stops] if len(at) else at, 1)
+        keep = np.cumsum(cover[:-1]) == 0
         factors = pa.StructArray.from_arrays(
             [pa.array(at[begins]), pa.array((end[stops] - start[begins]) if len(at) else at), source.take(pa.array(begins)), pa.array(source_at[begins])],
             ["start", "length", "source_id", "source_start"])

@@ -5,9 +5,10 @@ import random
 
 import numpy as np
 import pytest
+from pyspark import SparkFiles
 
-from gridmetrics.llm.bpe import decode_ids, encode_texts, share_lexicon
-from gridmetrics.llm.lexicon import Lexicon, automaton, compile_lexicon
+from gridmetrics.llm.bpe import decode_ids, encode_texts, frequent_words, share_lexicon
+from gridmetrics.llm.lexicon import Lexicon, automaton, compile_lexicon, open_lexicon
 from tests.llm.made_up import ODD, documents
 
 tokenizers = pytest.importorskip("tokenizers")
@@ -50,3 +51,15 @@ def test_words_of_the_automaton_have_their_merged_ids(vocabulary):
     words = [b"the", b" the", b"unbelievable", b" frequently", "é".encode()]
     assert (machine.numbers(words) >= 0).all()
     assert machine.encode(words) == machine.merge(words)
+
+
+def test_frequent_words_are_looked_up_and_change_no_id(spark, vocabulary):
+    made_up = "Zwolfington"  # a word of several tokens
+    docs = documents(spark, [(i, f"The {made_up} of {i} and the {made_up}, once{i}") for i in range(50)] + ODD)
+    words = frequent_words(docs)
+    assert f" {made_up}" in words and " once7" not in words and len(frequent_words(docs, most=3)) == 3
+    with_words, plain = share_lexicon(spark, vocabulary, words), share_lexicon(spark, vocabulary)
+    lexicons = [open_lexicon(SparkFiles.get(name)) for name in (with_words, plain)]
+    assert [m.numbers([f" {made_up}".encode()])[0] >= 0 for m in lexicons] == [True, False]
+    assert sorted(encode_texts(docs, with_words).collect(), key=repr) == sorted(encode_texts(docs, plain).collect(), key=repr)
+    assert frequent_words(docs.where("false")) == ()

@@ -16,7 +16,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmetrics.llm.bpe import encode_texts, share_lexicon
+from gridmetrics.llm.bpe import encode_texts, frequent_words, share_lexicon
 from gridmetrics.llm.jobs import pseudonym_key, table
 from gridmetrics.llm.mixing import mixed_documents
 from gridmetrics.llm.near_duplicates import without_near_duplicates
@@ -26,24 +26,29 @@ from gridmetrics.sources.store import stored
 
 
 def quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """The documents that pass every rule; those without words fail."""
     return passing_documents(docs)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """One document of each group of near-duplicates; those too short to compare stay."""
     return without_near_duplicates(docs)
 
 
 def pseudonyms(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """All documents, with personal data replaced and n_chars as the text has them now."""
     return pseudonymize(docs, pseudonym_key(spark)).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mixing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Each document as often as the mix takes it, so some go and others repeat."""
     return mixed_documents(docs)
 
 
 def tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids by the vocabulary byte_bpe_50k.json in the folder that TOKENIZER_DIR names."""
-    return encode_texts(docs, share_lexicon(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return encode_texts(docs, share_lexicon(spark, vocabulary, frequent_words(docs)))
 
 
 STAGES = [

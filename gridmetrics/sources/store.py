@@ -40,10 +40,47 @@ def shared_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+_scratch: list[list[str]] = []  # folders written by stored() within each open scratch_tables()
+
+
+class Scratch:
+    """Tables stored since scratch_tables() began."""
+
+    def __init__(self, spark: SparkSession, paths: list[str]):
+        self._spark, self._paths = spark, paths
+
+    def clear(self, keep: DataFrame | None = None) -> None:
+        """Delete them, but for those that `keep` reads."""
+        needed = keep.inputFiles() if keep is not None else []
+        for path in list(self._paths):
+            name = path.rsplit("/", 1)[-1]  # unique
+            if not any(f"/{name}/" in file for file in needed):
+                target = self._spark._jvm.org.apache.hadoop.fs.Path(path)
+                target.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(target, True)
+                self._paths.remove(path)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Scratch]:
+    """Within it, tables that jobs store on the way can be deleted as soon as a result is written.
+    If the work fails, all of them are."""
+    _scratch.append([])
+    scratch = Scratch(spark, _scratch[-1])
+    try:
+        yield scratch
+    except BaseException:
+        scratch.clear()
+        raise
+    finally:
+        _scratch.pop()
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write df under the shared folder and read it back: it is computed once,
     survives lost executors, and the planner knows its size."""
     path = shared_folder(df.sparkSession, name)
+    if _scratch:
+        _scratch[-1].append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

@@ -67,3 +67,22 @@ def test_reports_from_the_stored_fact_table(spark, small_study):
         a = sorted(map(tuple, report(stored).collect()), key=repr)
         b = sorted(map(tuple, report(raw).collect()), key=repr)
         assert a == b
+
+
+def test_scratch_tables_go_once_their_result_is_stored(spark):
+    folders = lambda: {d for d in os.listdir(store.shared_root(spark).removeprefix("file:")) if d.startswith("scratch-")}
+    before = store.stored(spark.range(3), "scratch-before")
+    with store.scratch_tables(spark) as scratch:
+        part = store.stored(spark.range(5), "scratch-part")
+        result = store.stored(part.selectExpr("id * 2 id"), "scratch-result")
+        assert len(folders()) == 3
+        scratch.clear(keep=result)
+        assert len(folders()) == 2
+    assert result.count() == 5 and before.count() == 3
+    try:
+        with store.scratch_tables(spark):
+            store.stored(spark.range(1), "scratch-failed")
+            raise KeyError("made up for the test")
+    except KeyError:
+        pass
+    assert len(folders()) == 2

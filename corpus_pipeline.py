@@ -22,7 +22,7 @@ from gridmetrics.llm.mixing import mixed_documents
 from gridmetrics.llm.near_duplicates import without_near_duplicates
 from gridmetrics.llm.pseudonyms import pseudonymize
 from gridmetrics.llm.quality import passing_documents
-from gridmetrics.sources.store import stored
+from gridmetrics.sources.store import scratch_tables, stored
 
 
 def quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -61,8 +61,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """All stages over the folder's documents; each one's result is stored before the next reads it."""
+    """All stages over the folder's documents; each one's result is stored before the next reads it.
+    What a stage needed on the way, and the result before it, is then deleted."""
     docs = table(spark, folder, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, folder), name)
+    with scratch_tables(spark) as scratch:
+        for name, stage in STAGES:
+            docs = stored(stage(spark, docs, folder), name)
+            scratch.clear(keep=docs)
     return docs

@@ -1,23 +1,21 @@
 """Column expressions used across the metrics (all JVM-side built-ins)."""
 
 from gridmetrics.functions.scalar import (
-    clamp_low,
     feb29,
     nan_to_null,
     norm_object_type,
     pollutant,
-    safe_ratio,
+    ratio,
     simplify_technology,
     sumif,
 )
 
 __all__ = [
-    "clamp_low",
     "feb29",
     "nan_to_null",
     "norm_object_type",
     "pollutant",
-    "safe_ratio",
+    "ratio",
     "simplify_technology",
     "sumif",
 ]

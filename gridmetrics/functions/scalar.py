@@ -47,17 +47,9 @@ def sumif(cond: Column, value: str | Column = "value") -> Column:
     return F.sum(F.when(cond, col(value)))
 
 
-def safe_ratio(a: Column, b: Column, default: Column | float | None = None) -> Column:
-    """a / b, with division by zero (or a NULL operand) giving `default`."""
-    r = F.try_divide(a, b)
-    if default is None:
-        return r
-    return F.coalesce(r, F.lit(default) if not isinstance(default, Column) else default)
-
-
-def clamp_low(c: Column, low: float = 0.0) -> Column:
-    """max(c, low); NULL stays NULL."""
-    return F.when(c.isNull(), c).otherwise(F.greatest(c, F.lit(low)))
+def ratio(a: str | Column, b: str | Column) -> Column:
+    """a / b; NULL where b is 0 or either is NULL."""
+    return F.try_divide(col(a), col(b))
 
 
 def pollutant(parent: str | Column) -> Column:

@@ -10,7 +10,6 @@ summing to the level they report (regions or the system).
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 from functools import reduce
 
@@ -86,15 +85,6 @@ def area_domain(study: Study) -> DataFrame:
     return f.groupBy("model", "region").agg(*[F.max(c).alias(n) for n, c in domain_flags().items()])
 
 
-def referenced_measures(columns) -> list[str]:
-    """Names of the shared measures that some expressions use.
-
-    A measure is referenced when its name appears as a column identifier in
-    the expression text, e.g. `(customer_load - vre_available)`."""
-    text = " ".join(str(c) for c in columns)
-    return [m for m in MEASURE_NAMES if re.search(rf"(?<![\w`]){m}(?![\w`])", text)]
-
-
 def _all_measures(study: Study) -> DataFrame:
     rules = measure_rules()
     f = study.interval.where(F.col("object").isin(*_OBJECTS) & F.col("property").isin(*_PROPERTIES)).where(
@@ -124,13 +114,13 @@ def area_series(
 ) -> DataFrame:
     """Regional series of derived columns, plus an 'Overall' system row.
 
-    `columns` are expressions over the shared measures; only the measures
-    they reference are computed.  The system row sums the measures over the
+    `columns` are expressions over the shared measures; only those that they
+    use are read.  The system row sums the measures over the
     kept regions first and then evaluates the expressions, so non-linear ones
     (clamps, ratios) are system-level.
     """
     if measures is None:
-        measures = area_measures(study, referenced_measures(columns.values()))
+        measures = area_measures(study)
     m = measures.where(F.col("region").isNotNull())
     if domain_flag is not None:
         dom = area_domain(study).where(domain_flag).select("model", "region")
@@ -144,7 +134,7 @@ def area_series(
 
 def system_series(study: Study, columns: dict[str, Column]) -> DataFrame:
     """System-level (all regions summed) series of derived columns."""
-    m = area_measures(study, referenced_measures(columns.values()))
+    m = area_measures(study)
     sums = [c for c in m.columns if c in MEASURE_NAMES]
     tot = m.groupBy("model", "timestamp").agg(*[F.sum(c).alias(c) for c in sums])
     return tot.select("model", "timestamp", *[e.alias(n) for n, e in columns.items()])

@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridmetrics.functions import ratio
 from gridmetrics.operators.series import in_order
 from gridmetrics.plans.base import area_domain, area_series, system_series
 from gridmetrics.plans.subtechnology import line_flow_series, subtechnology_dispatch
@@ -24,11 +25,6 @@ def _z(c: Column | str) -> Column:
     return F.coalesce(c, F.lit(0.0))
 
 
-def _ratio(a: Column | str, b: Column | str) -> Column:
-    """a / b, NULL where b is 0."""
-    return (F.col(a) if isinstance(a, str) else a) / F.nullif(b, F.lit(0.0))
-
-
 # --- shortages ---------------------------------------------------------------
 
 def _demand(study: Study) -> DataFrame:
@@ -54,7 +50,7 @@ def reliability_indices(study: Study) -> DataFrame:
     short = F.col("use") > 0
     s = _demand(study).groupBy("model", "region").agg(
         F.count_if(short).alias("shortage_hours"), F.count_distinct(F.when(short, F.to_date("timestamp"))).alias("shortage_days"),
-        (F.sum("use") / 1000).alias("use_gwh"), _ratio(F.sum("use"), F.sum("demand")).alias("use_share"), F.max("use").alias("max_use_mw"))
+        (F.sum("use") / 1000).alias("use_gwh"), ratio(F.sum("use"), F.sum("demand")).alias("use_share"), F.max("use").alias("max_use_mw"))
     events = stored(shortage_events(study), "shortage-events")
     worst = F.max(F.struct("energy_gwh", (-F.unix_micros(F.col("start").cast("timestamp"))).alias("earliest"), "start"))
     e = events.groupBy("model", "region").agg(F.count(F.lit(1)).alias("events"), F.max("hours").alias("longest_event_hours"), worst.alias("worst"))
@@ -102,8 +98,8 @@ def battery_operation(study: Study) -> DataFrame:
     size = _facts.enriched_interval(raw, study.entities, study.scenarios("interval_results"), as_exported=True).groupBy("model", "name").agg(
         F.max("value").alias("capacity_mwh"))
     return s.join(size, ["model", "name"], "left").select(
-        "model", "name", "region", "discharged_gwh", "charged_gwh", _ratio("discharged_gwh", "charged_gwh").alias("efficiency"),
-        "capacity_mwh", _ratio(F.col("discharged_gwh") * 1000, "capacity_mwh").alias("full_cycles"), "mean_soc_mwh", "max_soc_mwh", "earnings_musd")
+        "model", "name", "region", "discharged_gwh", "charged_gwh", ratio("discharged_gwh", "charged_gwh").alias("efficiency"),
+        "capacity_mwh", ratio(F.col("discharged_gwh") * 1000, "capacity_mwh").alias("full_cycles"), "mean_soc_mwh", "max_soc_mwh", "earnings_musd")
 
 
 @report
@@ -116,9 +112,9 @@ def capture_prices(study: Study) -> DataFrame:
         "model", "region", "category").agg(
         (F.sum("value") / 1000).alias("generation_gwh"), (F.sum(F.col("value") * F.col("price")) / 1e6).alias("revenue_musd"))
     mean = prices.groupBy("model", "region").agg(F.avg("price").alias("mean_price"))
-    capture = _ratio(F.col("revenue_musd") * 1000, "generation_gwh")
+    capture = ratio(F.col("revenue_musd") * 1000, "generation_gwh")
     return s.join(mean, ["model", "region"]).withColumn("capture_price", capture).select(
-        *s.columns, "capture_price", "mean_price", _ratio("capture_price", "mean_price").alias("value_factor"))
+        *s.columns, "capture_price", "mean_price", ratio("capture_price", "mean_price").alias("value_factor"))
 
 
 @report
@@ -179,7 +175,7 @@ def reconcile_interval_with_annual(study: Study) -> DataFrame:
     both = study.scenarios("annual_results").select(F.col("raw_model").alias("model")).join(steps, "model")
     s = a.join(sums, keys, "full").join(both, "model").withColumn("interval_gwh", F.col("mw") * F.col("step_hours") / 1000)
     difference = F.col("interval_gwh") - F.col("annual_gwh")
-    return s.select(*keys, "annual_gwh", "interval_gwh", "interval_days", difference.alias("difference_gwh"), _ratio(difference, "annual_gwh").alias("difference_rel"))
+    return s.select(*keys, "annual_gwh", "interval_gwh", "interval_days", difference.alias("difference_gwh"), ratio(difference, "annual_gwh").alias("difference_rel"))
 
 
 # --- carbon intensity of consumption -------------------------------------------------
@@ -226,7 +222,7 @@ def consumption_co2_intensity(study: Study) -> DataFrame:
     produced = study.annual_relations.where(F.col("object").eqNullSafe("emissions_generators") & F.col("parent").contains("CO2") & (F.col("property") == "Production"))
     co2 = produced.groupBy("model", F.col("child").alias("name")).agg(F.sum("value").alias("t"))
     made = study.of("generators", properties=("Generation",), annual=True).groupBy("model", "name").agg(F.sum("value").alias("gwh"))
-    factor = co2.join(made, ["model", "name"]).select("model", "name", F.lit("generators").alias("object"), _ratio("t", "gwh").alias("factor"))
+    factor = co2.join(made, ["model", "name"]).select("model", "name", F.lit("generators").alias("object"), ratio("t", "gwh").alias("factor"))
 
     output = study.of(*FLEET, properties=("Generation",)).where(F.col("region").isNotNull())
     positive = F.greatest(_z("value"), F.lit(0.0))

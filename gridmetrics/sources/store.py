@@ -129,12 +129,12 @@ def _table_name(spark: SparkSession) -> Iterator[str]:
         spark.conf.set(setting, before)
 
 
-def write_partitioned(df: DataFrame, path: str, partition: str = PARTITION) -> None:
-    """Write `df` under `path`, replacing only the partitions present in `df`."""
+def write_partitioned(df: DataFrame, path: str, *partitions: str) -> None:
+    """Write `df` under `path` by scenario, or other columns, replacing only the partitions present in `df`."""
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition)
+        .partitionBy(*(partitions or (PARTITION,)))
         .parquet(path)
     )
 

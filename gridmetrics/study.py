@@ -117,6 +117,12 @@ class Study:
         """One row per scenario of a fact table: raw name, phase kept, display label."""
         return self._all_scenarios.where(F.col("source") == fact_table).drop("source")
 
+    def with_scenarios(self, scenarios: DataFrame) -> "Study":
+        """The same study with labels and phases already decided, for facts that are part of a larger table."""
+        out = Study(self.spark, self._loader, self._validate, self._also_loaded)
+        out.__dict__["_all_scenarios"] = scenarios
+        return out
+
     def scenarios_elsewhere(self, fact_table: str) -> DataFrame:
         """(raw_model) of every other fact table: their display labels are taken."""
         return self._all_scenarios.where(F.col("source") != fact_table).select("raw_model").distinct()

@@ -4,6 +4,8 @@ Exports are small parts of a study, changed for the test."""
 
 from __future__ import annotations
 
+import datetime as dt
+import glob
 import os
 import tempfile
 
@@ -108,3 +110,24 @@ def test_a_stream_names_scenarios_like_the_batch(spark, small_study):
           scenario_aliases=lambda df: spark.createDataFrame([(first, "Plan"), ("annual only", "Plan")], df.schema))
     assert {r.model for r in jobs.stream_interval_results(spark, folder).select("model").distinct().collect()} == {first}
     assert {r.model for r in jobs.ingest_interval_results(spark, folder).select("model").distinct().collect()} == {first}
+
+
+def test_a_later_month_leaves_earlier_ones_alone_unless_the_phase_changes(spark):
+    """Made-up exports of one region: expansion results first, then dispatch results of a later month."""
+    folder, state = tempfile.mkdtemp(prefix="export-"), tempfile.mkdtemp(prefix="stream-")
+    schema = "model string, phase string, object string, name string, property string, band int, timestamp timestamp_ntz, value double"
+    spark.createDataFrame([("Region", "R", "R")], "object_type string, name string, region string").write.parquet(f"{folder}/entities.parquet")
+
+    def arrive(phase: str, month: int, value: float) -> list[tuple]:
+        hours = [("S", phase, "regions", "R", "Load", 1, dt.datetime(2040, month, 1, h), value) for h in range(3)]
+        spark.createDataFrame(hours, schema).coalesce(1).write.mode("append").parquet(f"{folder}/interval_results.parquet")
+        found = jobs.stream_interval_results(spark, folder, state)
+        batch = spark.read.parquet(f"{folder}/interval_results.parquet")
+        assert rows(found) == rows(Study.from_frames(spark, interval_results=batch, entities=spark.read.parquet(f"{folder}/entities.parquet")).interval)
+        return sorted({(r.timestamp.month, r.value) for r in found.collect()})
+
+    files = lambda month: set(glob.glob(f"{state}/facts/scenario=S/month=2040-{month:02d}/*.parquet"))
+    assert arrive("LT", 1, 1.0) == [(1, 1.0)]
+    january = files(1)
+    assert arrive("LT", 3, 2.0) == [(1, 1.0), (3, 2.0)] and files(1) == january
+    assert arrive("ST", 5, 3.0) == [(5, 3.0)]  # dispatch results replace the expansion model's

@@ -191,7 +191,7 @@ class Study:
         """A table of sums per scenario and period (columns model and timestamp), kept like the facts:
         a newer export recomputes only the scenarios that it changed."""
         if name not in self._sums:
-            labels = self.scenarios("interval_results").select(F.col("raw_model").alias("scenario"), "model")
+            labels = self.presence.select("scenario", "model").distinct()  # as the facts have them, wherever they come from
 
             def of(chosen: DataFrame | None) -> DataFrame:
                 part = self if chosen is None else self._restricted(chosen.join(labels, chosen.raw_model == labels.scenario).select("model"))

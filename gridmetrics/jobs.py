@@ -214,7 +214,7 @@ def ingest_interval_results(spark: SparkSession, folder: str, dest: str | None =
     study = Study.open(spark, folder)
     dest = dest or store.shared_folder(spark, "interval_facts")
     store_interval_results(study, dest, dest + "_review")
-    return store.read_stored(spark, dest, _facts.INTERVAL_COLUMNS, study.interval)
+    return store.read_stored(spark, dest, _facts.INTERVAL_COLUMNS)
 
 
 def ingest_annual_results(spark: SparkSession, folder: str, dest: str | None = None) -> DataFrame:
@@ -222,7 +222,7 @@ def ingest_annual_results(spark: SparkSession, folder: str, dest: str | None = N
     study = Study.open(spark, folder)
     dest = dest or store.shared_folder(spark, "annual_facts")
     store_annual_results(study, dest, dest + "_review")
-    return store.read_stored(spark, dest, _facts.ANNUAL_COLUMNS, study.annual)
+    return store.read_stored(spark, dest, _facts.ANNUAL_COLUMNS)
 
 
 def ingest_relation_results(spark: SparkSession, folder: str, dest: str | None = None) -> DataFrame:
@@ -230,7 +230,7 @@ def ingest_relation_results(spark: SparkSession, folder: str, dest: str | None =
     study = Study.open(spark, folder)
     dest = dest or store.shared_folder(spark, "relation_facts")
     store_relation_results(study, dest, dest + "_review")
-    return store.read_stored(spark, dest, _facts.RELATION_COLUMNS, study.interval_relations)
+    return store.read_stored(spark, dest, _facts.RELATION_COLUMNS)
 
 
 def refresh_scenario_results(
@@ -255,7 +255,7 @@ def refresh_scenario_results(
             store.store_facts(study.interval, interval_store, _facts.INTERVAL_COLUMNS, _exported(study, "interval_results"))
         if first_run[1] or not again:
             store.store_facts(study.annual, annual_store, _facts.ANNUAL_COLUMNS, _exported(study, "annual_results"))
-    return store.read_stored(spark, interval_store, _facts.INTERVAL_COLUMNS, study.interval)
+    return store.read_stored(spark, interval_store, _facts.INTERVAL_COLUMNS)
 
 
 def _run_stream(spark: SparkSession, folder: str, state: str | None, with_load: bool) -> tuple[Study, dict[str, str]]:
@@ -278,7 +278,7 @@ def stream_interval_results(spark: SparkSession, folder: str, state: str | None
     `state` is the folder of the stream's progress and tables: a run with the
     same one goes on where the last run stopped.  Without it a new one is made."""
     study, paths = _run_stream(spark, folder, state, with_load=False)
-    return store.read_stored(spark, paths["facts"], _facts.INTERVAL_COLUMNS, study.interval)
+    return store.read_stored(spark, paths["facts"], _facts.INTERVAL_COLUMNS)
 
 
 def stream_system_load(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
@@ -286,8 +286,7 @@ def stream_system_load(spark: SparkSession, folder: str, state: str | None = Non
     returns the demand table after all available files are read.  `state` is as
     for stream_interval_results."""
     study, paths = _run_stream(spark, folder, state, with_load=True)
-    like = demand.customer_load_series(study).select(*streaming.LOAD_COLUMNS)
-    return store.read_stored(spark, paths["load"], streaming.LOAD_COLUMNS, like)
+    return store.read_stored(spark, paths["load"], streaming.LOAD_COLUMNS)
 
 
 def extract_build_units(spark: SparkSession, folder: str, dest: str | None = None) -> DataFrame:

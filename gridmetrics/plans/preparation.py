@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gridmetrics.functions import feb29
 from gridmetrics.settings import GENERATOR_INTERVAL_PROPERTIES
-from gridmetrics.sources.facts import child_object
+from gridmetrics.sources.facts import by_period, child_object
 from gridmetrics.sources.store import stored
 from gridmetrics.study import Study, report
 
@@ -23,14 +23,16 @@ def _account(study: Study, source: str) -> DataFrame:
     if source.startswith("interval"):
         dropped = (F.col("object") == "generators") & ~F.col("property").isin(*GENERATOR_INTERVAL_PROPERTIES)
         excluded = feb29("timestamp") if relation else feb29("timestamp") | dropped
-    distinct = raw.groupBy(*[c for c in raw.columns if c != "value"]).agg(F.count(F.lit(1)).alias("n"))
+    # Most rows differ, so adding them up before the shuffle would only cost memory.
+    dealt = by_period(raw, study.tasks(source)) if source.startswith("interval") else raw
+    distinct = dealt.groupBy(*[c for c in raw.columns if c != "value"]).agg(F.count(F.lit(1)).alias("n"))
     known = study.entities.where(F.col("object").isNotNull()).select(
         F.col("object").alias("entity_object"), F.col("name").alias("entity"), F.lit(True).alias("known")).distinct()
     scenarios = study.scenarios(source).select(F.col("raw_model").alias("model"), F.col("phase").alias("kept_phase"), F.col("model").alias("label"))
     rows = (
         distinct.withColumn("entity_object", child_object() if relation else F.col("object"))
         .withColumn("entity", F.col("child" if relation else "name"))
-        .join(scenarios, "model").join(known, ["entity_object", "entity"], "left"))
+        .join(F.broadcast(scenarios), "model").join(F.broadcast(known), ["entity_object", "entity"], "left"))
     fate = (
         F.when(F.col("phase") != F.col("kept_phase"), F.lit("other_phase_rows"))
         .when(excluded, F.lit("excluded_rows")).when(F.col("known").isNull(), F.lit("unmatched_rows")).otherwise(F.lit("kept_rows")))

@@ -28,6 +28,42 @@ def test_hourly_sums_are_read_without_a_shuffle(spark, small_study):
         assert "Exchange" not in sums._jdf.queryExecution().toString()
 
 
+def test_large_tables_are_shared_by_more_tasks(spark, small_study, monkeypatch):
+    rows = lambda study: sorted(map(str, study.interval.select("model", "object", "name", "property", "timestamp", "value", "region").collect()))
+    wanted = rows(Study.open(spark, export(spark, small_study, 1)))
+    monkeypatch.setattr("gridmetrics.study.ROWS_PER_TASK", 1_000)
+    study = Study.open(spark, export(spark, small_study, 1))
+    tasks = -(-study.table("interval_results").count() // 1_000)
+    assert tasks > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert f"{tasks} out of {tasks}" in study.interval.groupBy("model", "timestamp").count()._jdf.queryExecution().toString()
+    assert rows(study) == wanted
+
+
+def test_some_scenarios_are_chosen_without_a_shuffle_by_scenario(spark, small_study):
+    study = Study.open(spark, small_study)
+    model = study.grid.first().model
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        part = study._restricted([model]).interval
+        assert "Exchange" not in part._jdf.queryExecution().toString()
+        assert [r.model for r in part.select("model").distinct().collect()] == [model]
+    finally:
+        spark.conf.set(setting, before)
+
+
+def test_a_scenarios_rows_are_read_once_for_its_version(spark, small_study, monkeypatch):
+    from gridmetrics import study as module
+
+    asked, versions = [], module.scenario_versions
+    monkeypatch.setattr(module, "scenario_versions", lambda *tables: asked.append(1) or versions(*tables))
+    study = Study.open(spark, export(spark, small_study, 1))
+    area_measures(study, ["load"])
+    study.summed("generators")
+    assert len(asked) == 1
+
+
 def test_only_changed_scenarios_are_made_again(spark, small_study):
     folder = export(spark, small_study, 3)
     names = sorted(r.model for r in spark.read.parquet(f"{folder}/interval_results.parquet").select("model").distinct().collect())

@@ -39,6 +39,25 @@ def test_large_tables_are_shared_by_more_tasks(spark, small_study, monkeypatch):
     assert rows(study) == wanted
 
 
+def test_kept_facts_have_one_file_a_bucket_for_all_scenarios(spark, small_study):
+    study = Study.open(spark, export(spark, small_study, 2))
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert study.interval.select("scenario").distinct().count() == 2
+    for table in (study.interval, area_measures(study)):
+        assert len(table.inputFiles()) <= buckets
+
+
+def test_exports_are_cleaned_in_small_portions(spark, small_study, monkeypatch):
+    from gridmetrics.sources import prepared
+
+    setting, seen, write_buckets = "spark.sql.files.maxPartitionBytes", [], prepared.write_buckets
+    monkeypatch.setattr(prepared, "write_buckets", lambda *args, **options: seen.append(spark.conf.get(setting)) or write_buckets(*args, **options))
+    before = spark.conf.get(setting)
+    Study.open(spark, export(spark, small_study, 1)).interval
+    assert seen == ["8m"]
+    assert spark.conf.get(setting) == before
+
+
 def test_some_scenarios_are_chosen_without_a_shuffle_by_scenario(spark, small_study):
     study = Study.open(spark, small_study)
     model = study.grid.first().model

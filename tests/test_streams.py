@@ -19,6 +19,14 @@ def test_many_files_make_one_batch(spark, small_study, tmp_path):
     assert facts.count() == Study.open(spark, folder).interval.count()
 
 
+def test_a_month_lies_in_one_file_however_many_files_arrived(spark, small_study, tmp_path):
+    folder = export(spark, small_study, 2, interval_results=lambda df: df.repartition(24))
+    jobs.stream_system_load(spark, folder, str(tmp_path))
+    for table in ("landing", "facts", "load"):
+        months = [str(file.parent) for file in (tmp_path / table).glob("scenario=*/month=*/*.parquet")]
+        assert months and len(months) == len(set(months))
+
+
 def test_a_stream_prepares_no_study(spark, small_study, tmp_path):
     folder = export(spark, small_study, 1)
     load = jobs.stream_system_load(spark, folder, str(tmp_path))

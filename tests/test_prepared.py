@@ -47,6 +47,17 @@ def test_kept_facts_have_one_file_a_bucket_for_all_scenarios(spark, small_study)
         assert len(table.inputFiles()) <= buckets
 
 
+def test_series_are_found_by_their_names_alone(spark, small_study):
+    from gridmetrics.study import _series
+
+    study = Study.open(spark, export(spark, small_study, 2))
+    found = _series(study.interval, study.entities)
+    scans = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "ReadSchema" in line and "scenario" in line]
+    assert scans and not any("capacity_category" in line for line in scans)
+    wanted = study.interval.drop("timestamp", "value").distinct()
+    assert sorted(map(repr, found.collect())) == sorted(map(repr, wanted.collect()))
+
+
 def test_exports_are_cleaned_in_small_portions(spark, small_study, monkeypatch):
     from gridmetrics.sources import prepared
 

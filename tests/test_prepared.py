@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from gridmetrics import jobs
 from gridmetrics.plans.base import area_measures
+from gridmetrics.sources.facts import by_period
 from gridmetrics.sources.prepared import PreparedTables
 from gridmetrics.study import Study
 from tests.test_exports import export, write
@@ -39,6 +40,18 @@ def test_large_tables_are_shared_by_more_tasks(spark, small_study, monkeypatch):
     assert rows(study) == wanted
 
 
+def test_many_rows_are_not_merged_into_few_tasks(spark, small_study, monkeypatch):
+    cores, before = spark.sparkContext.defaultParallelism, spark.conf.get("spark.sql.shuffle.partitions")
+    raw = Study.open(spark, small_study).table("interval_results")
+    monkeypatch.setattr("gridmetrics.study.ROWS_PER_TASK", raw.count() // (4 * cores))
+    spark.conf.set("spark.sql.shuffle.partitions", "1000")  # more than the rows need
+    try:
+        dealt = by_period(raw, Study.open(spark, small_study).tasks("interval_results"))
+        assert dealt.select(F.spark_partition_id().alias("task")).groupBy("task").count().count() > 2 * cores
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def test_kept_facts_have_one_file_a_bucket_for_all_scenarios(spark, small_study):
     study = Study.open(spark, export(spark, small_study, 2))
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))

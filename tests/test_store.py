@@ -86,3 +86,16 @@ def test_scratch_tables_go_once_their_result_is_stored(spark):
     except KeyError:
         pass
     assert len(folders()) == 2
+
+
+def test_small_tasks_do_not_sort_rows_by_the_file_they_go_to(spark):
+    folder = store.shared_folder(spark, "thirds")
+    spark.sql(f"CREATE TABLE thirds (id BIGINT, third BIGINT) USING parquet PARTITIONED BY (third) LOCATION '{folder}'")
+    try:
+        insert = "INSERT INTO thirds SELECT id, id % 3 FROM range(9)"
+        with store.small_tasks(spark):
+            assert "Sort" not in spark.sql(f"EXPLAIN {insert}").first()[0]
+            spark.sql(insert)
+        assert spark.read.parquet(folder).where("third = id % 3").count() == 9
+    finally:
+        spark.sql("DROP TABLE thirds")

@@ -40,6 +40,13 @@ def test_large_tables_are_shared_by_more_tasks(spark, small_study, monkeypatch):
     assert rows(study) == wanted
 
 
+def test_sums_made_later_do_not_read_the_export_again(spark, small_study, monkeypatch):
+    folder = export(spark, small_study, 2)
+    wanted = Study.open(spark, folder).interval.where("object = 'regions' and property = 'Load'").agg(F.sum("value")).first()[0]
+    monkeypatch.delattr("gridmetrics.study.scenario_versions")
+    assert area_measures(Study.open(spark, folder), ["load"]).agg(F.sum("load")).first()[0] == pytest.approx(wanted)
+
+
 def test_many_rows_are_not_merged_into_few_tasks(spark, small_study, monkeypatch):
     cores, before = spark.sparkContext.defaultParallelism, spark.conf.get("spark.sql.shuffle.partitions")
     raw = Study.open(spark, small_study).table("interval_results")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from gridmetrics import jobs
 from gridmetrics.plans.base import area_measures
 from gridmetrics.sources.facts import by_period
-from gridmetrics.sources.prepared import PreparedTables
+from gridmetrics.sources.prepared import PreparedTables, row_digest
 from gridmetrics.study import Study
 from tests.test_exports import export, write
 
@@ -179,3 +179,11 @@ def test_preparing_an_export_that_matches_nothing_fails(spark, small_study):
     folder = export(spark, small_study, 1, annual_results=lambda df: df.withColumn("name", F.lit("nowhere")))
     with pytest.raises(ValueError, match="annual_results"):
         jobs.prepare_study(spark, folder)
+
+
+def test_a_digest_of_rows_adds_up_whole_numbers_and_sees_changed_copies(spark):
+    of = lambda *rows: row_digest(spark.createDataFrame(rows, "model string, value double"), "model")
+    assert {kind for name, kind in of(("a", 1.0)).dtypes if name != "model"} == {"bigint"}
+    twice = of(("a", 1.0), ("a", 1.0), ("a", None)).collect()
+    assert of(("a", None), ("a", 1.0), ("a", 1.0)).collect() == twice
+    assert of(("a", 2.0), ("a", 2.0), ("a", None)).collect() != twice
